@@ -1,0 +1,86 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexmill.functions.arrays import indexes
+from lexmill.sources.filesystem import files_fit
+from lexmill.sources.scratch import materialize
+
+# Any key beyond the heaviest 10,000 holds less than a ten-thousandth of the rows.
+SALTED_KEYS = 10_000
+ROWS_PER_SALT = 1_000_000
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
+def lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    weight: str | None = None,
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, with the ``facts`` known about each key.
+
+    ``facts`` must be a stored table, or a selection from one, so that its files bound its size.
+    It is broadcast if they are within the session's broadcast threshold. Otherwise the join is
+    shuffled and the hot keys are salted. ``weight`` names a column of ``facts`` that says about
+    how many rows have the key; without it they are counted. ``how`` is an inner or a left join.
+    """
+    keys = list(on)
+    if files_fit(facts, _broadcast_limit(rows.sparkSession)):
+        return rows.join(F.broadcast(facts), keys, how)
+    if weight is None:
+        loads = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    else:
+        loads = facts.select(*keys, F.col(weight).alias("_rows"))
+    return _salted_join(rows, facts, keys, how, loads)
+
+
+def _salted_join(
+    rows: DataFrame, facts: DataFrame, keys: list[str], how: str, loads: DataFrame
+) -> DataFrame:
+    hot = materialize(
+        loads.where(F.col("_rows") > ROWS_PER_SALT)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.max("_rows") / ROWS_PER_SALT).cast("int").alias("_salts"))
+        .orderBy(F.desc("_salts"))
+        .limit(SALTED_KEYS)
+    )
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+        return marked.drop("_key").fillna(1, ["_salts"])
+
+    # The partition number separates rows that are equal in every column.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+    dealt = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
+    copied = with_salt_count(facts).withColumn("_salt", F.explode(indexes(F.col("_salts"))))
+    return shuffled_join(dealt, copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join without broadcasting either side.
+
+    Spark sizes an exploded table by the files it came from, and so may try to broadcast one that
+    is many times larger.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply, which Spark would else pack into a few tasks."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)

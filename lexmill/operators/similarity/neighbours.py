@@ -1,0 +1,75 @@
+"""Nearest neighbours by cosine among vectors of a fixed width."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexmill.functions.arrays import indexes, once
+from lexmill.functions.vectors import closest_across
+from lexmill.operators.pairs import tile_pairs
+from lexmill.operators.ranking import top_per_group
+from lexmill.sources.scratch import materialize
+
+VECTORS_PER_TILE = 1024
+
+
+def nearest_neighbours(vectors: DataFrame, width: int, k: int, cell_size: int = 10_000) -> DataFrame:
+    """``(owner, rank, neighbour, similarity)``: up to ``k`` positive neighbours of each vector.
+
+    ``vectors`` is a stored table of an ``owner``, its ascending ``dimensions`` and their non-zero
+    ``values``. K-means divides them into cells of about ``cell_size`` and each cell is searched
+    exactly, so the search grows in line with the vectors. A neighbour in another cell is missed.
+    """
+    members = _with_cells(vectors, width, math.ceil(vectors.count() / cell_size)).select(
+        "bucket", F.struct("owner", "dimensions", "values").alias("member")
+    )
+    left, right = F.col("left"), F.col("right")
+    closest = (
+        tile_pairs(members, VECTORS_PER_TILE)
+        .select(
+            once(
+                xs=left["owner"], ys=right["owner"], best=closest_across(left, right, width, k + 1)
+            )
+        )
+        .select("xs", "ys", F.inline(F.arrays_zip("best.i", "best.j", "best.cosine")))
+        .select(F.get("xs", "i").alias("x"), F.get("ys", "j").alias("y"), F.round("cosine", 6))
+        .toDF("x", "y", "similarity")
+        .where((F.col("x") != F.col("y")) & (F.col("similarity") > 0))
+    )
+    both_ways = (
+        closest.select(F.stack(F.lit(2), "x", "y", "y", "x").alias("owner", "neighbour"), "similarity")
+        .groupBy("owner", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    best = top_per_group(both_ways, ["owner"], [F.desc("similarity"), "neighbour"], k)
+    return best.select("owner", "rank", "neighbour", "similarity")
+
+
+def _with_cells(vectors: DataFrame, width: int, n_cells: int) -> DataFrame:
+    if n_cells < 2:
+        return vectors.withColumn("bucket", F.lit(0))
+    dimensions, values, zero = F.col("dimensions"), F.col("values"), F.lit(0.0)
+
+    def with_zeros_before(i):
+        gap = dimensions[i] - F.coalesce(F.get(dimensions, i - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(zero, gap), values[i])
+
+    dense = F.concat(
+        F.flatten(F.transform(indexes(F.size(values)), with_zeros_before)),
+        F.array_repeat(zero, width - 1 - F.array_max(dimensions)),
+    )
+    points = vectors.withColumn("features", array_to_vector(dense))
+    cells = KMeans(
+        k=n_cells,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=8,
+        seed=0,
+        predictionCol="bucket",
+    )
+    return materialize(cells.fit(points).transform(points).drop("features"))
