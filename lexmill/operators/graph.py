@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes
 from lexmill.operators.joins import lookup
+from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
 LINKS_PER_SLICE = 100_000
@@ -23,6 +24,10 @@ def _both_ways(links: DataFrame, *kept: str) -> DataFrame:
     return links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"), *kept)
 
 
+def _sum(column: str) -> Column:
+    return F.sum(column).alias(column)
+
+
 def _own(column: str) -> Column:
     """An aggregate for the value that a node sent to itself."""
     return F.max(F.when(F.col("node") == F.col("neighbour"), F.col(column))).alias(column)
@@ -36,7 +41,8 @@ class Graph:
     """
 
     def __init__(self, links: DataFrame):
-        edges = _both_ways(materialize(links), "weight")
+        self.links = materialize(links)
+        edges = _both_ways(self.links, "weight")
         self.nodes = materialize(
             edges.groupBy("node").agg(
                 F.count("*").alias("n_links"), F.sum("weight").alias("strength")
@@ -104,15 +110,6 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
                 return state.select("node", "n_links", F.col("plain").alias("score"))
 
 
-def name_groups(members: DataFrame) -> DataFrame:
-    """``(node, group_id, group_size)`` from ``(node, label)``; a group is named by its least node."""
-    members = materialize(members.select("node", "label"))
-    groups = members.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup(members, materialize(groups), ["label"], weight="group_size").drop("label")
-
-
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Put the ``label`` of each end in its place, and drop the links that then join nothing."""
     for end in ("a", "b"):
@@ -123,24 +120,30 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     return crossing.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
-def _follow(labels: DataFrame, coarser: DataFrame) -> DataFrame:
-    """Relabel stored ``(node, label)`` rows by what became of their labels in a later pass."""
-    onward = coarser.select("node", "label").toDF("label", "onward")
-    joined = lookup(labels, onward, ["label"], "left")
-    return joined.select("node", F.coalesce("onward", "label").alias("label"))
+def _trace(levels: list[DataFrame]) -> DataFrame:
+    """Follow each node through stored ``(node, label)`` tables, each of which merges the labels of
+    the one before, and name the final groups. Working back from the smallest keeps joins small."""
+    labels = levels[-1].select("node", "label")
+    for finer in reversed(levels[:-1]):
+        joined = lookup(finer, labels.toDF("label", "onward"), ["label"], "left")
+        labels = materialize(joined.select("node", F.coalesce("onward", "label").alias("label")))
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(labels, materialize(groups), ["label"], weight="group_size").drop("label")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, group_id, group_size)`` for every linked node.
+    """``(node, group_id, group_size)`` for every linked node; a group is named by its least node.
 
     In each pass every node merges into the neighbour, or itself, that comes first in a new hash
     order. That shrinks any graph by a constant share (Bögeholz, Brand and Todor, 2020), so even a
     long chain takes a logarithmic number of passes.
     """
-    links, passes = materialize(links.select("a", "b")), []
-    while not passes or not links.isEmpty():
+    links, levels = materialize(links.select("a", "b")), []
+    while not levels or not links.isEmpty():
         own, other = (
-            F.struct(F.xxhash64(F.lit(len(passes)), end).alias("order"), F.col(end).alias("name"))
+            F.struct(F.xxhash64(F.lit(len(levels)), end).alias("order"), F.col(end).alias("name"))
             for end in ("node", "neighbour")
         )
         labels = (
@@ -148,50 +151,51 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min(F.least(own, other))["name"].alias("label"), F.count("*").alias("n_links"))
         )
-        passes.append(materialize(labels))
-        links = materialize(_contract(links, passes[-1]).distinct())
-
-    labels = passes.pop()
-    while passes:
-        labels = materialize(_follow(passes.pop(), labels))
-    return name_groups(labels)
+        levels.append(materialize(labels))
+        links = materialize(_contract(links, levels[-1]).distinct())
+    return _trace(levels)
 
 
-def communities(links: DataFrame, passes: int = 8) -> DataFrame:
-    """``(node, group_id, group_size)``: groups that are linked more densely than chance would have.
+def communities(links: DataFrame, n_levels: int = 2, passes: int = 4) -> DataFrame:
+    """``(node, group_id, group_size)``: groups that are linked more densely than by chance.
 
-    Nodes move to the neighbouring community that gains most modularity, as in the first phase of
-    the Louvain method. Unlike plain label propagation, that does not let hubs swallow the graph.
-    All nodes move at once, so passes allow moves only down or only up the order of labels in turn,
-    which keeps two nodes from swapping places for ever.
+    This is the Louvain method (Blondel et al., 2008): nodes move to the neighbouring community that
+    gains most modularity, and on the next level the communities are the nodes. Unlike plain label
+    propagation, it does not let hubs swallow the graph.
     """
-    graph = Graph(links)
-    if graph.n_nodes == 0:
-        return name_groups(graph.nodes.withColumn("label", F.col("node")))
-    members = graph.nodes.withColumn("label", F.col("node"))
-    for number in range(passes):
-        members = materialize(_move_nodes(graph, members, downward=number % 2 == 0))
-    return name_groups(members)
-
-
-def _move_nodes(graph: Graph, members: DataFrame, downward: bool) -> DataFrame:
+    require_positive(n_levels=n_levels, passes=passes)
+    graph, levels = Graph(links), []
+    nodes, total = graph.nodes, graph.total_strength
+    while True:
+        members = nodes.withColumn("label", F.col("node"))
+        for number in range(passes):
+            members = materialize(_move_nodes(graph, members, total, upward_only=number % 2 == 0))
+        levels.append(members)
+        if len(levels) == n_levels or graph.n_nodes == 0:
+            return _trace(levels)
+        graph = Graph(_contract(graph.links, members).groupBy("a", "b").agg(_sum("weight")))
+        strengths = members.groupBy(F.col("label").alias("node")).agg(_sum("strength"))
+        nodes = materialize(graph.nodes.drop("strength").join(strengths, "node"))
+
+
+def _move_nodes(graph: Graph, members: DataFrame, total: int, upward_only: bool) -> DataFrame:
+    """Move all nodes at once. With ``upward_only`` they may join only larger communities, which
+    breaks the cycles in which two nodes keep swapping places."""
     volumes = members.groupBy(F.col("label").alias("option")).agg(
         F.sum("strength").alias("volume"), F.sum("n_links").alias("reach")
     )
-    pulls = (
-        graph.send(members)
-        .groupBy("neighbour", "label")
-        .agg(F.sum("weight"))
-        .toDF("node", "option", "pull")
-    )
+    pulls = graph.send(members).groupBy("neighbour", "label").agg(_sum("weight"))
+    pulls = pulls.toDF("node", "option", "pull")
     options = lookup(pulls, materialize(volumes), ["option"], weight="reach")
     options = lookup(options, members, ["node"], weight="n_links")
 
-    option, label, strength = F.col("option"), F.col("label"), F.col("strength")
-    others = F.col("volume") - F.when(option == label, strength).otherwise(0)
-    gain = F.col("pull") - strength / graph.total_strength * others
-    return (
-        options.where(option <= label if downward else option >= label)
-        .groupBy("node", "n_links", "strength")
-        .agg(F.min_by(option, F.struct(-gain, option != label, option)).alias("label"))
+    strength, stays = F.col("strength"), F.col("option") == F.col("label")
+    others = F.col("volume") - F.when(stays, strength).otherwise(0)
+    gain = F.col("pull") - strength / total * others
+    community = F.struct("volume", "option")
+    choices = options.groupBy("node", "n_links", "strength").agg(
+        F.max_by(community, F.struct(gain, stays, "option")).alias("best"),
+        F.max(F.when(stays, community)).alias("present"),
     )
+    chosen = F.greatest("best", "present") if upward_only else F.col("best")
+    return choices.select("node", "n_links", "strength", chosen["option"].alias("label"))

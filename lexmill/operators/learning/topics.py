@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.operators.joins import fan_out
+from lexmill.sources.scratch import materialize
+
 
 class TopicModel:
     """A vocabulary and the topics over it."""
@@ -23,31 +26,34 @@ class TopicModel:
         n_topics: int,
         max_share: float = 0.2,
         vocabulary_size: int = 2**16,
-        steps: int = 20,
+        steps: int = 12,
+        starts: int = 2,
     ) -> TopicModel:
         """Learn from the ``terms`` of stored cases, by online variational Bayes.
 
         Terms of a single case, or of more than ``max_share`` of them, say nothing about subjects.
-        The model holds ``n_topics * vocabulary_size`` weights, whatever the size of the collection.
+        The model holds ``n_topics * vocabulary_size`` weights, however large the collection. A run
+        can end with two subjects in one topic, so the likeliest of several ``starts`` is kept.
         """
-        stages = [
-            CountVectorizer(
-                inputCol="terms",
-                outputCol="features",
-                minDF=2,
-                maxDF=max(2.0, max_share * cases.count()),
-                vocabSize=vocabulary_size,
-            ),
-            LDA(
-                k=n_topics,
-                maxIter=steps,
-                subsamplingRate=0.5,
-                learningOffset=1.0,
-                optimizeDocConcentration=False,
-                seed=0,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(cases))
+        vectorizer = CountVectorizer(
+            inputCol="terms",
+            outputCol="features",
+            minDF=2,
+            maxDF=max(2.0, max_share * cases.count()),
+            vocabSize=vocabulary_size,
+        ).fit(cases)
+        if not vectorizer.vocabulary:
+            raise ValueError("the cases share no terms from which topics could be learnt")
+        learner = LDA(
+            k=n_topics,
+            maxIter=steps,
+            subsamplingRate=0.5,
+            learningOffset=1.0,
+            optimizeDocConcentration=False,
+        )
+        counts = materialize(fan_out(vectorizer.transform(cases).select("features")))
+        runs = [learner.fit(counts, {learner.seed: seed}) for seed in range(starts)]
+        return cls(PipelineModel([vectorizer, max(runs, key=lambda run: run.logLikelihood(counts))]))
 
     def save(self, path: str) -> None:
         """Store the model in a folder that does not exist yet."""

@@ -91,6 +91,13 @@ def update_collection(
     return stored.cases()
 
 
+def compact_collection(spark: SparkSession, collection: str) -> DataFrame:
+    """Fold the updates of a stored collection into one load, and return its field statistics."""
+    stored = Collection(spark, collection)
+    stored.compact()
+    return stored.index().field_stats
+
+
 def decode_archive(
     spark: SparkSession, input_path: str, output: str, *, input_format: str = "files"
 ) -> DataFrame:

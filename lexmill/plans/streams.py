@@ -1,7 +1,7 @@
 """Streaming jobs over the tables of a data folder, to which new Parquet files may be added.
 
 Each call processes the files that have arrived and stops. Called again with the same ``output``, it
-resumes with the newer files. To follow a folder without stopping, use the job's ``start``.
+resumes with the newer files. With ``every``, such as ``"1 minute"``, it keeps following the input.
 """
 
 from __future__ import annotations
@@ -22,67 +22,73 @@ def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_ngram_index(
-    spark: SparkSession, data_dir: str, *, n: int = 3, min_count: int = 3, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = 3,
+    min_count: int = 3,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the n-gram index current while new text arrives."""
     job = corpus.NgramIndexStream(spark, output_or_scratch(spark, output), n, min_count)
-    return job.catch_up(_arriving(spark, data_dir, "corpus_lines"))
+    return job.run(_arriving(spark, data_dir, "corpus_lines"), every=every)
 
 
 def stream_payload_stats(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every URL's payload statistics current while the log grows."""
     job = logs.PayloadStatsStream(spark, output_or_scratch(spark, output))
-    return job.catch_up(_arriving(spark, data_dir, "request_log"))
+    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
 
 
 def stream_payload_hourly(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep hourly statistics per URL, and set lines aside that come over an hour late."""
     job = logs.HourlyPayloadStream(spark, output_or_scratch(spark, output))
-    return job.catch_up(_arriving(spark, data_dir, "request_log"))
+    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
 
 
 def stream_log_ingest(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load the arriving log into a typed table exactly once, although lines come again."""
     job = logs.LogIngestStream(spark, output_or_scratch(spark, output))
-    return job.catch_up(_arriving(spark, data_dir, "request_log"))
+    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
 
 
 def stream_url_activity(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track each URL's periods of traffic without a pause of over half an hour."""
     job = logs.UrlActivityStream(spark, output_or_scratch(spark, output))
-    return job.catch_up(_arriving(spark, data_dir, "request_log"))
+    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
 
 
 def stream_index_documents(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean, enrich, store and index cases as their files arrive."""
     enrich = partial(enrich_delivery, responses=read_table(spark, data_dir, "tagger_responses"))
     job = cases.CaseIndexStream(spark, output_or_scratch(spark, output), enrich)
-    return job.catch_up(_arriving(spark, data_dir, "case_updates"))
+    return job.run(_arriving(spark, data_dir, "case_updates"), every=every)
 
 
 def stream_search_alerts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Alert each saved search when an arriving case file matches it."""
     searches = read_table(spark, data_dir, "saved_searches")
     job = cases.SearchAlertStream(spark, output_or_scratch(spark, output), searches)
-    return job.catch_up(_arriving(spark, data_dir, "case_updates"))
+    return job.run(_arriving(spark, data_dir, "case_updates"), every=every)
 
 
 def stream_case_enrichment(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair arriving case files with the answers that the tagger gives within an hour."""
     job = cases.CaseEnrichmentStream(spark, output_or_scratch(spark, output))
     updates = _arriving(spark, data_dir, "case_updates")
-    return job.catch_up(updates, _arriving(spark, data_dir, "tagger_responses"))
+    return job.run(updates, _arriving(spark, data_dir, "tagger_responses"), every=every)

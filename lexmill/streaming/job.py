@@ -88,9 +88,9 @@ class StreamJob(ABC):
         )
         return [triggered(writer, every).start()]
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process the files that have arrived since the last run, stop, and return the result."""
-        wait_for(self.start(*streams))
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """Run until the job has caught up, or with ``every`` until it is stopped."""
+        wait_for(self.start(*streams, every=every))
         return self.result()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
