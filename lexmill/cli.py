@@ -58,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_arguments(command, job)
-        command.add_argument("--save", help="a new folder for the result; else a few rows are shown")
+        command.add_argument("--save", help="a new folder for the result; else some rows are shown")
         command.set_defaults(job=job)
     return parser
 

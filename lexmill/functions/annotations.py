@@ -5,31 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexmill.functions.arrays import let
+
 # The entity classes, in the order in which a tag that names several is read.
 KINDS = ("PERSON", "LOCATION", "ORGANIZATION")
 OUTSIDE = "O"
 
 SENTENCES_TYPE = "array<struct<tokens: array<struct<originalText: string, ner: string>>>>"
-_END_MARK = "end of answer"
+_ENVELOPE = f"answers array<struct<sentences: {SENTENCES_TYPE}>>, closed boolean, misfit string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def parse_answer(body: Column) -> Column:
-    """An answer as a variant, for ``is_json`` and ``answer_sentences``.
+    """A struct of ``is_json`` and the answer's ``sentences``; those are null without that array.
 
     Spark's JSON readers stop after the first value and so overlook trailing garbage. The body is
-    therefore parsed inside a list, in which an end mark must come next.
+    therefore read inside an envelope that must close right after it. Reading by schema is fast but
+    cannot tell bad syntax from a misshapen member, so the few bodies that fail are read again as
+    variants, in which a misshapen item is just null.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-
+    envelope = F.concat(F.lit('{"answers":['), body, F.lit('],"closed":true}'))
 
-def is_json(answer: Column) -> Column:
-    """Whether a parsed answer was exactly one JSON value, with no member named twice."""
-    return F.try_variant_get(answer, "$[1]", "string").eqNullSafe(_END_MARK)
+    def opened(parsed: Column) -> Column:
+        is_json = (parsed["closed"] & (F.size(parsed["answers"]) == 1)).eqNullSafe(True)
+        sentences = F.when(is_json, F.get(parsed["answers"], 0)["sentences"])
+        return F.struct(is_json.alias("is_json"), sentences.alias("sentences"))
 
+    def or_as_variant(parsed: Column) -> Column:
+        again = F.try_variant_get(F.try_parse_json(parsed["misfit"]), "$", f"struct<{_ENVELOPE}>")
+        return F.when(parsed["misfit"].isNull(), parsed).otherwise(again)
 
-def answer_sentences(answer: Column) -> Column:
-    """The ``sentences`` array of a parsed answer, or null. A misshapen item reads as null."""
-    return F.when(is_json(answer), F.try_variant_get(answer, "$[0].sentences", SENTENCES_TYPE))
+    return let(let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), or_as_variant), opened)
 
 
 def token_text(item: Column) -> Column:

@@ -27,6 +27,11 @@ def once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed a single time however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """A 128-bit hash, wide enough to stand in for its input among trillions of values."""
     return F.struct(

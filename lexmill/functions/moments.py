@@ -59,7 +59,7 @@ def merged_moments(window: WindowSpec | None = None) -> list[Column]:
 
 
 def _floor_divmod(dividend: Column, divisor: Column) -> tuple[Column, Column]:
-    # Decimal ``div`` wraps at 64 bits and ``/`` rounds, so only exact multiples are divided.
+    # Decimal ``div`` wraps at 64 bits and ``/`` is inexact, so only exact multiples are divided.
     remainder = F.pmod(dividend, divisor)
     return ((dividend - remainder) / divisor).cast(WIDE), remainder
 
@@ -92,9 +92,13 @@ def mean_and_variance() -> list[Column]:
 def deviates(amount: Column, mean: Column, variance: Column, sigmas: int) -> Column:
     """Whether ``(amount - mean)**2 > sigmas**2 * variance``, compared exactly.
 
-    Both sides are divided by ``sigmas**2`` first. A square that overflows even then is greater than
-    any variance.
+    Floating point settles all but the close calls. For those, both sides are divided by
+    ``sigmas**2`` so that they fit a decimal.
     """
+    difference = F.coalesce(F.try_subtract(amount, mean), amount.cast("double") - mean)
+    square, limit = difference * difference, variance.cast("double") * sigmas**2
+
     whole, part = _floor_divmod(F.abs(amount.cast("decimal(20,0)") - mean), F.lit(sigmas))
     spill, _ = _floor_divmod((2 * sigmas * whole + part) * part + sigmas**2 - 1, F.lit(sigmas**2))
-    return F.coalesce(F.try_multiply(whole, whole) > variance - spill, F.lit(True))
+    is_close = F.abs(square - limit) < 1e-9 * limit
+    return F.when(is_close, whole * whole + spill > variance).otherwise(square > limit)

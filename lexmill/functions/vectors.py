@@ -72,7 +72,7 @@ def _best_cells(cosines: np.ndarray, k: int) -> np.ndarray:
 def closest_across(left: Column, right: Column, width: int, k: int) -> Column:
     """Meet two arrays of sparse ``(dimensions, values)`` vectors in one matrix product.
 
-    Gives parallel arrays ``i``, ``j`` and ``cosine`` with each vector's ``k`` best on the other side.
+    Gives parallel arrays ``i``, ``j`` and ``cosine``: each vector's ``k`` best on the other side.
     """
 
     def meet(*sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from lexmill.functions.arrays import once
 from lexmill.functions.case_fields import catchphrase_label, flatten_catchphrases
 from lexmill.functions.text import strip_control_chars, terms
 from lexmill.operators.cases.parsing import cleaned_elements
-from lexmill.operators.joins import lookup, shuffled_join
+from lexmill.operators.skew import lookup, shuffled_join
 from lexmill.sources.scratch import materialize
 
 
@@ -41,7 +41,8 @@ def directory(cases: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.min_by("text", F.struct(-F.col("count"), "text")).alias("spelling"))
     )
-    return reach.join(spellings, "label").select("label", "n_cases", "n_uses", "spelling", "first_id")
+    described = reach.join(spellings, "label")
+    return described.select("label", "n_cases", "n_uses", "spelling", "first_id")
 
 
 def best_sentences(cases: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def best_sentences(cases: DataFrame) -> DataFrame:
     phrases = (
         cleaned_elements(cases, "catchphrase")
         .select("id", "catchphrase_no", once(terms=F.array_distinct(terms("text"))))
-        .select("id", "catchphrase_no", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+        .select("*", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
     )
     wanted = cases.select("*", once(wanted=terms(flatten_catchphrases(F.col("parts.catchphrase")))))
     sentences = cleaned_elements(wanted, "sentence").select(
@@ -68,7 +69,7 @@ def best_sentences(cases: DataFrame) -> DataFrame:
         .groupBy(*phrase)
         .agg(
             F.max("matched").alias("matched_terms"),
-            F.min_by("sentence_no", F.struct(-F.col("matched"), "sentence_no")).alias("sentence_no"),
+            F.min(F.struct(-F.col("matched"), "sentence_no"))["sentence_no"].alias("sentence_no"),
         )
     )
 
@@ -93,7 +94,9 @@ def itemsets(cases: DataFrame, max_size: int, min_cases: int, min_support: Fract
     needed = max(min_cases, math.ceil(total * min_support))
 
     itemset, levels = ["head", "last"], []
-    held = baskets.select("basket", "weight", F.lit("").alias("head"), F.explode("labels").alias("last"))
+    held = baskets.select(
+        "basket", "weight", F.lit("").alias("head"), F.explode("labels").alias("last")
+    )
     for size in range(1, max_size + 1):
         counts = held.groupBy(*itemset).agg(F.sum("weight").alias("n_cases"))
         common = materialize(counts.where(F.col("n_cases") >= needed))

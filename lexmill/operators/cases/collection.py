@@ -11,7 +11,8 @@ from lexmill.functions.case_fields import CASE_FIELDS
 from lexmill.operators.cases import parsing
 from lexmill.operators.ranking import first_per_group
 from lexmill.operators.search.index import SearchIndex, field_lengths, postings_of
-from lexmill.sources.ledger import Ledger, Load, LoadId
+from lexmill.operators.skew import lookup
+from lexmill.sources.ledger import Ledger, LoadId
 from lexmill.sources.scratch import materialize, scratch_scope
 
 # Adds the three entity lists to cases that have their text fields and ``file_id``.
@@ -37,7 +38,8 @@ class Collection:
         rows = _stored_form(cases.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
         with self.ledger.load() as load:
             stored = load.write("cases", rows, replace=True)
-            _write_index(load, postings_of(stored), _length_totals(stored), replace=True)
+            load.write("postings", _sorted_postings(stored), ["field"], replace=True)
+            load.write("field_stats", _field_stats(_length_totals(stored)), replace=True)
         return self
 
     def upsert(self, updates: DataFrame, enrich: Enricher, load_id: LoadId | None = None) -> None:
@@ -50,33 +52,38 @@ class Collection:
         with scratch_scope(self.ledger.spark), self.ledger.load(load_id) as load:
             parsed = materialize(parsing.parse_files(parsing.case_files_only(updates)))
             load.write("rejected", parsing.malformed(parsed))
-            versions = parsing.well_formed(parsed).withColumnRenamed("modified_at", "updated_at")
-            newest = first_per_group(versions, ["id"], [F.desc(name) for name in VERSION])
-            winners = materialize(parsing.with_text_fields(self._newer_than_stored(newest)))
+            winners = materialize(parsing.with_text_fields(self._winners(parsed)))
             stored = load.write("cases", _stored_form(enrich(winners)))
-            _write_index(load, postings_of(stored), self._totals_after(stored), replace=False)
-
-    def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
-        if not self.ledger.has_table("cases"):
-            return versions
-        held = self.versioned_cases().select("id", F.struct(*VERSION).alias("held"))
-        is_newer = F.col("held").isNull() | (F.struct(*VERSION) > F.col("held"))
-        return versions.join(held, "id", "left").where(is_newer).drop("held")
-
-    def _totals_after(self, incoming: DataFrame) -> DataFrame:
-        totals = _length_totals(incoming)
+            load.write("postings", _sorted_postings(stored), ["field"])
+
+            totals = _length_totals(stored)
+            if self.ledger.has_table("cases"):
+                replaced = _length_totals(winners.select("held.field_lengths"), sign=-1)
+                earlier = self.ledger.read("field_stats").select(*totals.columns)
+                totals = totals.union(replaced).union(earlier)
+            load.write("field_stats", _field_stats(totals), replace=True)
+
+    def _winners(self, parsed: DataFrame) -> DataFrame:
+        """Per id the newest delivered file, if it is newer than the version ``held`` so far."""
+        versions = parsing.well_formed(parsed).withColumnRenamed("modified_at", "updated_at")
+        newest = first_per_group(versions, ["id"], [F.desc(name) for name in VERSION])
         if not self.ledger.has_table("cases"):
-            return totals
-        outgoing = self.versioned_cases().join(incoming.select("id"), "id", "left_semi")
-        earlier = self.ledger.read("field_stats").select(*totals.columns)
-        return totals.union(_length_totals(outgoing, sign=-1)).union(earlier)
+            return newest
+        bookkeeping = F.struct(F.struct(*VERSION).alias("version"), "field_lengths")
+        held = self.versioned_cases().select("id", bookkeeping.alias("held"))
+        held = lookup(held, parsed.select("id"), ["id"], "left_semi")
+        is_newer = F.col("held").isNull() | (F.struct(*VERSION) > F.col("held.version"))
+        return newest.join(held, "id", "left").where(is_newer)
 
     def compact(self) -> None:
-        """Rewrite what is in force as one load, without analysing any case again."""
-        index = self.index()
+        """Rewrite what is in force as one load, without analysing any case again.
+
+        Each file of postings then covers a narrow range of terms, so a lookup reads few of them.
+        """
+        postings = self.index().postings.orderBy("field", "term", "id")
         with self.ledger.load() as load:
             load.write("cases", self.versioned_cases(), replace=True)
-            _write_index(load, index.postings, index.field_stats, replace=True)
+            load.write("postings", postings, ["field"], replace=True)
 
     def versioned_cases(self) -> DataFrame:
         """The cases with their ``file_id`` and, if they came as an update, its ``updated_at``."""
@@ -110,11 +117,14 @@ def _length_totals(stored: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
-def _write_index(load: Load, postings: DataFrame, totals: DataFrame, replace: bool) -> None:
-    load.write("postings", postings, partition_by=["field"], order_by=["term", "id"], replace=replace)
-    field_stats = (
+def _field_stats(totals: DataFrame) -> DataFrame:
+    return (
         totals.groupBy("field")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("total_terms").alias("total_terms"))
         .withColumn("avg_len", F.try_divide("total_terms", "n_docs"))
     )
-    load.write("field_stats", field_stats, replace=True)
+
+
+def _sorted_postings(stored: DataFrame) -> DataFrame:
+    """Each task indexes its own cases and sorts only its own postings, so nothing is shuffled."""
+    return postings_of(stored).sortWithinPartitions("field", "term")

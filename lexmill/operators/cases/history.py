@@ -29,9 +29,8 @@ def version_history(originals: DataFrame, updates: DataFrame) -> DataFrame:
     changes = (
         delivered.join(before, ["id", "place"], "left")
         .where(~F.col("prints").eqNullSafe(F.col("before")))
-        .select(
-            "id", "place", "file_id", "valid_from", F.concat_ws(",", *differing).alias("changed_fields")
-        )
+        .withColumn("changed_fields", F.concat_ws(",", *differing))
+        .select("id", "place", "file_id", "valid_from", "changed_fields")
     )
     kept = _numbered(changes, ["place"], "version")
 

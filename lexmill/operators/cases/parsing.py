@@ -1,4 +1,4 @@
-"""From case files to clean cases: name filter, XML validation, one file per id, flat text fields."""
+"""From case files to clean cases: name filter, validation, one file per id, flat text fields."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ from lexmill.functions.case_fields import (
 )
 from lexmill.functions.case_xml import PART_PATHS, decode_xml, parse_case
 from lexmill.functions.text import strip_control_chars
-from lexmill.operators.joins import lookup
 from lexmill.operators.ranking import first_per_group
+from lexmill.operators.skew import lookup
 from lexmill.operators.validation import OnError, keep_valid
 from lexmill.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ def clean_cases(files: DataFrame, on_error: OnError = "fail") -> DataFrame:
 
 
 def cleaned_elements(parsed: DataFrame, part: str) -> DataFrame:
-    """One row per element of a part, with its place ``<part>_no`` from 1 and its cleaned ``text``."""
+    """One row per element of a part: its place ``<part>_no`` from 1 and its cleaned ``text``."""
     kept = [name for name in parsed.columns if name != "parts"]
     elements = parsed.select(*kept, F.posexplode(F.col("parts")[part]).alias("_index", "_text"))
     return elements.select(
@@ -129,7 +129,9 @@ def audit(files: DataFrame, parsed: DataFrame) -> DataFrame:
         .where(F.col("n_files") > 1)
     )
     superseded = is_well_formed() & (F.col("winner") != F.col("file_id"))
-    status = F.when(superseded, "superseded").when(is_well_formed(), "stored").otherwise("malformed")
+    status = (
+        F.when(superseded, "superseded").when(is_well_formed(), "stored").otherwise("malformed")
+    )
     judged = lookup(parsed, materialize(rivals), ["id"], "left").select(
         "file_id",
         "file_name",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.corpus.ngrams import count_token_runs
-from lexmill.operators.joins import lookup
+from lexmill.operators.skew import lookup
 from lexmill.sources.ledger import Ledger, Load
 from lexmill.sources.scratch import materialize
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.arrays import fingerprint, indexes, once
 from lexmill.functions.text import ngram_at
 from lexmill.operators.corpus.ngrams import frequent, long_enough, tokenize_lines
-from lexmill.operators.joins import lookup
+from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def _frequent_phrases(places: DataFrame, min_count: int) -> DataFrame:
 
 
 def _maximal_or_open(phrases: DataFrame, width: int, min_count: int) -> DataFrame:
-    """The maximal phrases below ``2 * width`` tokens, and the possible beginnings of longer ones."""
+    """The maximal phrases below ``2 * width`` tokens, and possible beginnings of longer ones."""
     promising = F.when(F.col("n_tokens") == 2 * width, F.col("room") >= min_count).otherwise(
         ~F.col("grows_left")
     )

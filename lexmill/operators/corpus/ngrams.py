@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes, indexes_where, once
 from lexmill.functions.text import LINE_BREAK, TOKEN, ngram_at, split_lines, whitespace_tokens
-from lexmill.operators.joins import lookup
+from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
@@ -29,9 +29,11 @@ def locate_lines(texts: DataFrame, text: str = "text") -> DataFrame:
     """As ``tokenize_lines``, plus each line's ``offset``: the tokens before it in its text."""
     kept = [name for name in texts.columns if name != text]
     items, ends = F.col("_items"), F.col("_ends")
-    closed = F.concat(text, F.lit("\n"))
+    tokens_and_breaks = F.regexp_extract_all(
+        F.concat(text, F.lit("\n")), F.lit(f"{TOKEN}|{LINE_BREAK}"), 0
+    )
     lines = (
-        texts.select(*kept, once(_items=F.regexp_extract_all(closed, F.lit(f"{TOKEN}|{LINE_BREAK}"), 0)))
+        texts.select(*kept, once(_items=tokens_and_breaks))
         .select("*", once(_ends=indexes_where(items, lambda i: items[i].isin("\r", "\n"))))
         .select("*", F.posexplode(ends).alias("_number", "_end"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.text import ngram_at, whitespace_tokens
 from lexmill.operators.corpus.ngrams import explode_ngrams, locate_lines, ngram_occurrences
-from lexmill.operators.joins import lookup
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 
 

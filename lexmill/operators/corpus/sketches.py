@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.corpus.ngrams import ngram_occurrences, occurrences_up_to
+from lexmill.operators.skew import task_group
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# Task sketches are merged in this many groups first, so that no task receives all of them.
-MERGE_GROUPS = 512
-
 # Spark tracks at most a million items, and four are tracked per part of the error.
 FINEST_SHARE = 125_000
 
@@ -22,10 +20,12 @@ def estimate_distinct(texts: DataFrame, max_n: int) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("ngram"), DISTINCT_SKETCH_BITS)
     found = (
         occurrences_up_to(texts.select("text"), max_n)
+        .groupBy("n", task_group())
+        .agg(F.count("*").alias("occurrences"), sketch.alias("sketch"))
         .groupBy("n")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.sum("occurrences").alias("occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
     lengths = texts.sparkSession.range(1, max_n + 1).select(F.col("id").cast("int").alias("n"))
@@ -43,13 +43,14 @@ def estimate_frequent(texts: DataFrame, n: int, one_in: int) -> DataFrame:
     tracked = F.lit(8 * one_in)
     partial = (
         ngram_occurrences(texts.select("text"), n)
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(task_group())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("ngram"), tracked).alias("sketch"),
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty corpus, where there is nothing to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )

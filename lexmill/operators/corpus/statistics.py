@@ -13,8 +13,8 @@ from lexmill.operators.corpus.ngrams import (
     ngram_occurrences,
     occurrences_up_to,
 )
-from lexmill.operators.joins import lookup
 from lexmill.operators.ranking import top_per_group
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 
 

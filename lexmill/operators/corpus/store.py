@@ -5,24 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.corpus.ngrams import count_ngrams, frequent, ngram_occurrences
+from lexmill.operators.corpus.ngrams import (
+    count_ngrams,
+    frequent,
+    ngram_occurrences,
+    sum_over_sources,
+)
 from lexmill.operators.validation import require_positive
 from lexmill.sources.ledger import Ledger, LoadId
 
 
 class NgramStore:
-    """The counts of all n-grams, however rare, since any may reach a threshold later.
+    """The counts of all n-grams per source, however rare, since any may reach a threshold later.
 
-    A load writes its own counts per n-gram and source, and the new totals of the n-grams that it
-    touches. It never needs earlier text, and no stored row holds a list of sources.
+    Counts add up, so a load writes only its own and costs the same however large the index is.
+    Readers sum over the loads, after any filter on the n-gram. No stored row lists sources.
     """
 
     def __init__(self, spark: SparkSession, path: str, n: int):
         require_positive(n=n)
         self.ledger = Ledger(spark, path)
         self._n = n
-        self._counts = f"counts_{n}"
-        self._entries = f"entries_{n}"
+        self._table = f"counts_{n}"
 
     def add(self, load_id: LoadId, texts: DataFrame) -> None:
         """Merge the ``(source, text)`` rows of a load, unless that load is already in."""
@@ -30,53 +34,32 @@ class NgramStore:
             return
         counts = count_ngrams(ngram_occurrences(texts.select("source", "text"), self._n), "source")
         with self.ledger.load(load_id) as load:
-            counts = load.write(self._counts, self._mark_new_sources(counts))
-            entries = self._new_totals(counts).withColumn("changed_by", F.lit(str(load_id)))
-            load.write(self._entries, entries)
-
-    def _mark_new_sources(self, counts: DataFrame) -> DataFrame:
-        if not self.ledger.has_table(self._counts):
-            return counts.withColumn("is_new", F.lit(True))
-        known = self.ledger.read(self._counts).where("is_new")
-        known = known.select("ngram", "source", F.lit(False).alias("is_new"))
-        return counts.join(known, ["ngram", "source"], "left").fillna(True, ["is_new"])
-
-    def _new_totals(self, counts: DataFrame) -> DataFrame:
-        added = counts.groupBy("ngram").agg(
-            F.sum("freq").alias("freq"), F.count_if("is_new").alias("n_sources")
-        )
-        if not self.ledger.has_table(self._entries):
-            return added.withColumn("old_freq", F.lit(0).cast("bigint"))
-        both = added.join(self.entries().toDF("ngram", "old_freq", "old_sources"), "ngram", "left")
-        return both.fillna(0).select(
-            "ngram",
-            (F.col("freq") + F.col("old_freq")).alias("freq"),
-            (F.col("n_sources") + F.col("old_sources")).alias("n_sources"),
-            "old_freq",
-        )
-
-    def entries(self, min_count: int = 1) -> DataFrame:
-        """``(ngram, freq, n_sources)`` for the n-grams seen at least ``min_count`` times so far."""
-        latest = self.ledger.read_latest(self._entries, ["ngram"])
-        return frequent(latest, min_count).select("ngram", "freq", "n_sources")
+            load.write(self._table, counts.withColumn("load_id", F.lit(str(load_id))))
 
     def source_counts(self) -> DataFrame:
         """``(ngram, source, freq)`` for every source that holds an n-gram."""
-        counts = self.ledger.read(self._counts)
+        counts = self.ledger.read(self._table)
         return counts.groupBy("ngram", "source").agg(F.sum("freq").alias("freq"))
 
+    def entries(self, min_count: int = 1) -> DataFrame:
+        """``(ngram, freq, n_sources)`` for the n-grams seen at least ``min_count`` times so far."""
+        return frequent(sum_over_sources(self.source_counts()), min_count)
+
     def changes(self, load_id: LoadId, min_count: int) -> DataFrame:
-        """The entries that one load made appear or change, until the next compaction."""
-        written = self.ledger.read(self._entries).where(F.col("changed_by") == str(load_id))
-        status = F.when(F.col("old_freq") < min_count, "new").otherwise("updated")
-        return frequent(written, min_count).select(
-            "ngram", "old_freq", "freq", "n_sources", status.alias("status")
+        """The entries that would be missing or smaller without a load that is not yet compacted."""
+        elsewhere = F.when(F.col("load_id") == str(load_id), 0).otherwise(F.col("freq"))
+        totals = self.ledger.read(self._table).groupBy("ngram")
+        totals = totals.agg(
+            F.sum(elsewhere).alias("old_freq"),
+            F.sum("freq").alias("freq"),
+            F.count_distinct("source").alias("n_sources"),
         )
+        status = F.when(F.col("old_freq") < min_count, "new").otherwise("updated")
+        changed = frequent(totals, min_count).where(F.col("freq") > F.col("old_freq"))
+        return changed.withColumn("status", status)
 
     def compact(self) -> None:
         """Fold all loads into one, sorted for lookups by n-gram."""
-        counts = self.source_counts().withColumn("is_new", F.lit(True))
-        entries = self.ledger.read_latest(self._entries, ["ngram"])
+        counts = self.source_counts().withColumn("load_id", F.lit(None).cast("string"))
         with self.ledger.load() as load:
-            load.write(self._counts, counts, order_by=["ngram", "source"], replace=True)
-            load.write(self._entries, entries, order_by=["ngram"], replace=True)
+            load.write(self._table, counts.orderBy("ngram", "source"), replace=True)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.case_fields import ENTITY_FIELDS
 from lexmill.operators.entities.lists import entity_mentions
-from lexmill.operators.joins import lookup
 from lexmill.operators.pairs import bucket_pairs
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def directory(cases: DataFrame) -> DataFrame:
 
 
 def shared_cases(cases: DataFrame) -> DataFrame:
-    """``(a, b, weight, cases_a, cases_b)`` for all entities, as ``KIND:value``, that share two cases.
+    """``(a, b, weight, cases_a, cases_b)`` for entities, as ``KIND:value``, that share two cases.
 
     Two such entities also meet in a case that is the largest of neither. So candidates come only
     from there, and a huge case that names entities found nowhere larger gives none. A pair's count
@@ -50,7 +50,8 @@ def shared_cases(cases: DataFrame) -> DataFrame:
     members = (
         lookup(mentions, materialize(recurring), ["entity"], weight="n_cases")
         .where(F.col("id") != F.col("largest.id"))
-        .select(F.col("id").alias("bucket"), F.struct("entity", "n_cases", "largest").alias("member"))
+        .select("id", F.struct("entity", "n_cases", "largest"))
+        .toDF("bucket", "member")
     )
     a, b = F.col("a"), F.col("b")
     other = F.when(a["largest"] < b["largest"], b["entity"]).otherwise(a["entity"])

@@ -5,27 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.functions.annotations import (
-    answer_sentences,
-    entity_kind,
-    is_json,
-    parse_answer,
-    token_tag,
-    token_text,
-)
+from lexmill.functions.annotations import entity_kind, parse_answer, token_tag, token_text
 from lexmill.functions.arrays import once
 from lexmill.operators.entities.lists import only_entities, texts_to_tag, with_entity_lists
-from lexmill.operators.joins import lookup
+from lexmill.operators.skew import lookup
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``is_json`` and the parsed ``sentences``. Only what is not JSON keeps its ``body``."""
-    answer = F.col("_answer")
-    return (
-        responses.select("*", once(_answer=parse_answer(F.col("body"))))
-        .select(*responses.columns, once(is_json=is_json(answer), sentences=answer_sentences(answer)))
-        .withColumn("body", F.when(~F.col("is_json"), F.col("body")))
-    )
+    parsed = responses.select("*", once(_answer=parse_answer(F.col("body"))))
+    parsed = parsed.select(*responses.columns, "_answer.*")
+    return parsed.withColumn("body", F.when(~F.col("is_json"), F.col("body")))
 
 
 def is_usable() -> Column:
@@ -39,16 +29,14 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 
 
 def tagged_sentences(parsed: DataFrame) -> DataFrame:
-    """One row per sentence of parsed responses, with its ``sentence_no`` and its token ``items``."""
-    response = ["response_id", "file_id", "field"]
-    sentences = parsed.select(*response, F.posexplode("sentences").alias("index", "sentence"))
-    return sentences.select(
-        *response, (F.col("index") + 1).alias("sentence_no"), F.col("sentence.tokens").alias("items")
-    )
+    """One row per sentence of parsed responses: its ``sentence_no`` and its token ``items``."""
+    places = F.posexplode("sentences.tokens").alias("sentence_no", "items")
+    sentences = parsed.select("response_id", "file_id", "field", places)
+    return sentences.withColumn("sentence_no", F.col("sentence_no") + 1)
 
 
 def tagged_tokens(parsed: DataFrame) -> DataFrame:
-    """One row per token of parsed responses, with its places from 1, its ``tag`` and its ``kind``."""
+    """One row per token of parsed responses, with its places from 1, ``tag`` and ``kind``."""
     item = F.col("item")
     items = tagged_sentences(parsed).select("*", F.posexplode("items").alias("index", "item"))
     return items.select(

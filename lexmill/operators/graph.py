@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes
-from lexmill.operators.joins import lookup
+from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
@@ -49,10 +49,11 @@ class Graph:
             )
         )
         self.n_nodes, self.total_strength = self.nodes.agg(F.count("*"), F.sum("strength")).first()
-        sliced = lookup(edges, self.nodes, ["node"], weight="n_links").select(
-            "node", F.pmod(F.hash("neighbour"), self._slices()).alias("slice"), "neighbour", "weight"
-        )
-        self._edges = materialize(sliced.union(self.nodes.select("node", F.lit(0), "node", F.lit(0))))
+        slice_no = F.pmod(F.hash("neighbour"), self._slices()).alias("slice")
+        sliced = lookup(edges, self.nodes, ["node"], weight="n_links")
+        sliced = sliced.select("node", slice_no, "neighbour", "weight")
+        loops = self.nodes.select("node", F.lit(0), "node", F.lit(0))
+        self._edges = materialize(sliced.union(loops))
 
     @staticmethod
     def _slices() -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.joins import fan_out, lookup
 from lexmill.operators.ranking import top_per_group
+from lexmill.operators.skew import fan_out, lookup
 from lexmill.sources.ledger import Ledger
 from lexmill.sources.scratch import materialize
 
@@ -21,6 +21,9 @@ SMOOTHING = 5
 # The log-likelihood ratio from which a term and a label meet too often for chance (p < 0.002).
 SIGNIFICANCE = 5
 
+# Weaker evidence is noise. Without it a term points to few labels, however many there are.
+LEAST_EVIDENCE = 0.02
+
 
 class SubjectModel:
     """A model stored in a folder."""
@@ -38,7 +41,8 @@ class SubjectModel:
         labels = labelled.groupBy("label").agg(F.count("*").alias("label_cases"))
         reach = cases.select(F.explode("terms").alias("term")).groupBy("term").count()
         with self._ledger.load() as load:
-            labels = load.write("labels", labels.where(F.col("label_cases") >= min_cases), replace=True)
+            labels = labels.where(F.col("label_cases") >= min_cases)
+            labels = load.write("labels", labels, replace=True)
             meetings = (
                 lookup(labelled, labels, ["label"], weight="label_cases")
                 .select("label", "label_cases", F.explode("terms").alias("term"))
@@ -51,7 +55,7 @@ class SubjectModel:
             strength = (seen - expected) / (F.col("count") + SMOOTHING)
             evidence = (
                 lookup(meetings, materialize(reach), ["term"], weight="count")
-                .where((seen > expected) & (surprise >= SIGNIFICANCE))
+                .where((strength >= LEAST_EVIDENCE) & (surprise >= SIGNIFICANCE))
                 .select("term", "label", strength.alias("evidence"))
             )
             load.write("evidence", evidence, replace=True)
@@ -72,7 +76,8 @@ class SubjectModel:
         scores = (
             supported.unionByName(fallback, allowMissingColumns=True)
             .groupBy("id", "label")
-            .agg(F.round(F.sum("evidence"), 9).alias("score"), F.min("usual_rank").alias("usual_rank"))
+            .agg(F.round(F.sum("evidence"), 9), F.min("usual_rank"))
+            .toDF("id", "label", "score", "usual_rank")
         )
         order = [F.desc_nulls_last("score"), F.asc_nulls_last("usual_rank"), "label"]
         return top_per_group(scores, ["id"], order, k).select("id", "rank", "label")

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.joins import fan_out
+from lexmill.operators.skew import fan_out
 from lexmill.sources.scratch import materialize
 
+MIX_SCHEMA = "id string, topic int, share double, topic_words string"
+
+
+def _word_entropy(run: LDAModel) -> float:
+    """How uncertain a word is once its topic is known."""
+    weights = run.topicsMatrix().toArray()
+    return -(weights * np.log(weights / weights.sum(axis=0))).sum() / weights.sum()
+
 
 class TopicModel:
-    """A vocabulary and the topics over it."""
+    """A vocabulary and the topics over it. Cases that share no terms give neither."""
 
     def __init__(self, model: PipelineModel):
         self._model = model
@@ -33,7 +42,7 @@ class TopicModel:
 
         Terms of a single case, or of more than ``max_share`` of them, say nothing about subjects.
         The model holds ``n_topics * vocabulary_size`` weights, however large the collection. A run
-        can end with two subjects in one topic, so the likeliest of several ``starts`` is kept.
+        can end with two subjects in one topic, so the sharpest of several ``starts`` is kept.
         """
         vectorizer = CountVectorizer(
             inputCol="terms",
@@ -43,7 +52,7 @@ class TopicModel:
             vocabSize=vocabulary_size,
         ).fit(cases)
         if not vectorizer.vocabulary:
-            raise ValueError("the cases share no terms from which topics could be learnt")
+            return cls(PipelineModel([vectorizer]))
         learner = LDA(
             k=n_topics,
             maxIter=steps,
@@ -53,7 +62,7 @@ class TopicModel:
         )
         counts = materialize(fan_out(vectorizer.transform(cases).select("features")))
         runs = [learner.fit(counts, {learner.seed: seed}) for seed in range(starts)]
-        return cls(PipelineModel([vectorizer, max(runs, key=lambda run: run.logLikelihood(counts))]))
+        return cls(PipelineModel([vectorizer, min(runs, key=_word_entropy)]))
 
     def save(self, path: str) -> None:
         """Store the model in a folder that does not exist yet."""
@@ -66,8 +75,9 @@ class TopicModel:
 
     def topic_words(self, n_words: int) -> list[list[str]]:
         """The likeliest words of each topic, best first."""
-        vectorizer, topics = self._model.stages
-        vocabulary = vectorizer.vocabulary
+        vocabulary, topics = self._model.stages[0].vocabulary, self._model.stages[-1]
+        if not vocabulary:
+            return []
         described = sorted(topics.describeTopics(n_words).collect(), key=lambda row: row.topic)
         return [[vocabulary[index] for index in row.termIndices] for row in described]
 
@@ -77,6 +87,8 @@ class TopicModel:
         A case without a known term has equal shares.
         """
         words = self.topic_words(n_words)
+        if not words:
+            return cases.sparkSession.createDataFrame([], MIX_SCHEMA)
         shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
         return (
             self._model.transform(cases)

@@ -48,9 +48,8 @@ def nearest_centre(centres: list[Point]) -> Column:
     """The number of the centre that is nearest to a row's point."""
     if not centres:
         return F.lit(None).cast("int")
-    distances = F.array(
-        *[F.hypot(F.col("mean_log") - mean, F.col("spread_log") - spread) for mean, spread in centres]
-    )
+    mean, spread = map(F.col, COORDINATES)
+    distances = F.array(*[F.hypot(mean - x, spread - y) for x, y in centres])
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

@@ -50,7 +50,7 @@ def valid_requests(log: DataFrame, on_error: OnError = "fail") -> DataFrame:
 
 
 def parse_for_routing(log: DataFrame) -> DataFrame:
-    """As ``parse_lines``, but only bad lines keep their raw text, so the result is cheap to store."""
+    """As ``parse_lines``, but only bad lines keep their raw text, so it is cheap to store."""
     parsed = parse_lines(log).drop("payload")
     return parsed.withColumn("line", F.when(~is_valid(), F.col("line")))
 

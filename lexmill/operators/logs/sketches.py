@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.clock import week_start
+from lexmill.operators.skew import task_group
 
 # A KLL sketch of this width is off by about 0.1% of the ranks, and returns sizes that occur.
 QUANTILE_SKETCH_WIDTH = 2048
@@ -22,8 +23,12 @@ def estimate_percentiles(
     """Each group's exact ``n_lines`` and estimated percentiles, such as ``p50_bytes``."""
     sketch = F.kll_sketch_agg_bigint("bytes", QUANTILE_SKETCH_WIDTH)
     ranks = F.array(*[F.lit(percent / 100) for percent in percents])
-    groups = requests.groupBy(*keys).agg(
-        F.count("*").alias("n_lines"), F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("sizes")
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), ranks)
+    groups = (
+        requests.groupBy(*keys, task_group())
+        .agg(F.count("*").alias("n_lines"), sketch.alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("n_lines").alias("n_lines"), quantiles.alias("sizes"))
     )
     sizes = [F.get("sizes", i).alias(f"p{percent}_bytes") for i, percent in enumerate(percents)]
     return groups.select(*keys, "n_lines", *sizes)

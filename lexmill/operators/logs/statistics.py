@@ -19,8 +19,8 @@ from lexmill.functions.moments import (
     moments,
 )
 from lexmill.functions.sizes import format_bytes
-from lexmill.operators.joins import lookup
 from lexmill.operators.logs.requests import endpoint_path, logged_day
+from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
@@ -99,7 +99,8 @@ def outliers(requests: DataFrame, sigmas: int) -> DataFrame:
         return deviates(F.col(amount), F.col("mean_bytes"), F.col("variance"), sigmas)
 
     # A URL has an outlier only if one of its extremes is one, which spares most URLs the join.
-    suspects = statistics_by(requests, "base_url").where(far_out("min_bytes") | far_out("max_bytes"))
+    urls = statistics_by(requests, "base_url")
+    suspects = urls.where(far_out("min_bytes") | far_out("max_bytes"))
     suspects = materialize(suspects.select("base_url", "n_lines", "mean_bytes", "variance"))
     return (
         lookup(requests, suspects, ["base_url"], weight="n_lines")

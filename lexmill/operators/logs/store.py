@@ -10,6 +10,7 @@ from lexmill.operators.logs.requests import logged_day
 from lexmill.operators.logs.statistics import describe, moments_by
 from lexmill.sources.ledger import Ledger, LoadId
 from lexmill.sources.scratch import materialize, scratch_scope
+from lexmill.sources.sinks import by_partition
 
 TABLE = "daily_payloads"
 KEYS = ("base_url", "day")
@@ -29,7 +30,7 @@ class DailyPayloads:
         with scratch_scope(self.ledger.spark), self.ledger.load(load_id) as load:
             if self.ledger.has_table(TABLE):
                 groups = self._merged_with_stored(materialize(groups))
-            load.write(TABLE, groups, partition_by=["day"])
+            load.write(TABLE, by_partition(groups, "day"), ["day"])
 
     def _merged_with_stored(self, groups: DataFrame) -> DataFrame:
         """The new moments of the groups in a load. Only the days that it spans are read."""
@@ -54,4 +55,4 @@ class DailyPayloads:
     def compact(self) -> None:
         """Fold all loads into one."""
         with self.ledger.load() as load:
-            load.write(TABLE, self._groups(), partition_by=["day"], replace=True)
+            load.write(TABLE, by_partition(self._groups(), "day"), ["day"], replace=True)

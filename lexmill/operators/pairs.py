@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.joins import fan_out, lookup
+from lexmill.operators.skew import fan_out, lookup
 from lexmill.sources.scratch import materialize
 
 TILE_SIZE = 256

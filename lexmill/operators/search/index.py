@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.arrays import indexes_where, once
 from lexmill.functions.case_fields import CASE_FIELDS, field_text
 from lexmill.functions.text import terms
-from lexmill.operators.joins import lookup
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 
 # Up to this many query terms become a filter on the scan; more are only joined.
@@ -77,7 +77,8 @@ def describe_fields(postings: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_terms"),
         F.max("max_len").alias("max_len"),
     )
-    fields = postings.sparkSession.range(1).select(F.explode(F.lit(list(CASE_FIELDS))).alias("field"))
+    every_field = F.explode(F.lit(list(CASE_FIELDS))).alias("field")
+    fields = postings.sparkSession.range(1).select(every_field)
     described = fields.join(per_field, "field", "left").fillna(0)
     return described.withColumn("avg_len", F.try_divide("total_terms", "n_docs"))
 

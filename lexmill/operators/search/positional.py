@@ -60,7 +60,8 @@ def match_nearby(index: SearchIndex, searches: DataFrame, max_span: int) -> Data
         different = F.array_distinct(ahead["term"])
         last = F.array_position(ahead["term"], F.get(different, F.col("n_terms") - 1))
         span = F.get(ahead["at"], last.cast("int") - 1) - hit["at"] + 1
-        return F.when(span <= max_span, F.struct(span.alias("span"), hit["at"].alias("start_position")))
+        run = F.struct(span.alias("span"), hit["at"].alias("start_position"))
+        return F.when(span <= max_span, run)
 
     wanted = wanted_terms(searches, ["near"]).where(F.col("n_terms") <= max_span)
     return (

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lexmill.functions.arrays import once
 from lexmill.functions.text import strip_control_chars, terms
 from lexmill.operators.entities.lists import entity_mentions
-from lexmill.operators.joins import lookup
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.search.index import SearchIndex
 from lexmill.operators.search.matching import match_terms, query_terms, satisfied, wanted_terms
 from lexmill.operators.similarity.cosine import cosines_to_seeds, tfidf_weights
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 
 
@@ -40,9 +40,8 @@ def rank_matches(
 
 def with_snippets(hits: DataFrame, searches: DataFrame, parsed_cases: DataFrame) -> DataFrame:
     """Give each hit the earliest sentence of its case that holds most terms of the search."""
-    sentences = parsed_cases.select(
-        "id", F.transform("parts.sentence", lambda text: strip_control_chars(text)).alias("sentences")
-    )
+    cleaned = F.transform("parts.sentence", strip_control_chars)
+    sentences = parsed_cases.select("id", cleaned.alias("sentences"))
     asked = hits.join(searches.select("search_id", query_terms().alias("asked")), "search_id")
     counts = F.transform("sentences", lambda text: F.size(F.array_intersect(terms(text), "asked")))
     most = F.coalesce(F.array_max("counts"), F.lit(0))
@@ -95,14 +94,17 @@ def significant_terms(
     holdings = _sentence_counts(index)
     overall = holdings.groupBy("term").agg(F.count("*").alias("all_cases"))
     asked = searches.select("search_id", query_terms().alias("asked"))
-    inside, everywhere = F.col("match_cases") / F.col("n_matches"), F.col("all_cases") / n_cases
-    candidates = (
+    sizes = materialize(_match_counts(matches).join(asked, "search_id"))
+    counts = materialize(
         holdings.join(matches, "id")
         .groupBy("search_id", "term")
         .agg(F.count("*").alias("match_cases"))
         .where(F.col("match_cases") >= min_cases)
+    )
+    inside, everywhere = F.col("match_cases") / F.col("n_matches"), F.col("all_cases") / n_cases
+    candidates = (
+        lookup(counts, sizes, ["search_id"])
         .join(overall, "term")
-        .join(_match_counts(matches).join(asked, "search_id"), "search_id")
         .where((inside > everywhere) & ~F.array_contains("asked", F.col("term")))
         .withColumn("score", F.round((inside - everywhere) * inside / everywhere, 6))
     )
@@ -111,7 +113,7 @@ def significant_terms(
 
 
 def more_like_this(index: SearchIndex, seeds: DataFrame, k: int) -> DataFrame:
-    """For each seed ``id``, the ``k`` cases whose sentences are most like its own by tf-idf cosine."""
+    """For each seed ``id``, the ``k`` cases whose sentences are most like its own by tf-idf."""
     cosines = cosines_to_seeds(tfidf_weights(_sentence_counts(index)), seeds)
     similar = cosines.withColumn("similarity", F.round("similarity", 6)).where("similarity > 0")
     best = top_per_group(similar, ["seed_id"], [F.desc("similarity"), "id"], k)

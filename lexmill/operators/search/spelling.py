@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import terms
-from lexmill.operators.joins import lookup
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.search.index import SearchIndex
 from lexmill.operators.search.matching import chosen_fields, wanted_terms
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 
 # One more than the most edits allowed, so that some piece of a fitting term is untouched.
@@ -50,7 +50,9 @@ def match_fuzzy(index: SearchIndex, searches: DataFrame) -> DataFrame:
         .withColumn("edits", _allowed_edits(F.length("typed")))
         .withColumn("length", F.explode(F.transform(around, lambda more: F.length("typed") + more)))
         .withColumn("piece_no", piece_numbers)
-        .withColumn("piece", F.explode(F.array_distinct(F.transform(around, lambda shift: _piece("typed", shift)))))
+        .withColumn("shift", F.explode(around))
+        .withColumn("piece", _piece("typed", F.col("shift")))
+        .drop("shift")
     )
     pieces = (
         index.postings.select("field", "term")
@@ -74,7 +76,7 @@ def match_fuzzy(index: SearchIndex, searches: DataFrame) -> DataFrame:
 
 
 def complete_prefixes(index: SearchIndex, searches: DataFrame, k: int) -> DataFrame:
-    """For each search of kind ``prefix``, the ``k`` terms of most cases that its last term begins."""
+    """For each ``prefix`` search, the ``k`` terms of most cases that its last term begins."""
     prefixes = (
         searches.where(F.col("kind") == "prefix")
         .select(
@@ -86,8 +88,9 @@ def complete_prefixes(index: SearchIndex, searches: DataFrame, k: int) -> DataFr
     )
     lead_lengths = F.sequence(F.lit(1), F.least(F.length("term"), F.lit(LEAD)))
     leads = index.postings.select("field", "term", "id", F.explode(lead_lengths).alias("length"))
+    leads = leads.withColumn("lead", F.left("term", "length"))
     candidates = (
-        lookup(leads.withColumn("lead", F.left("term", "length")), materialize(prefixes), ["field", "lead"])
+        lookup(leads, materialize(prefixes), ["field", "lead"])
         .where(F.startswith("term", "prefix"))
         .groupBy("search_id", "term")
         .agg(F.count_distinct("id").alias("n_cases"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.joins import fan_out, lookup
+from lexmill.operators.skew import fan_out, lookup
 from lexmill.sources.scratch import materialize
 
+COPIES_PER_TILE = 1024
+
 
 def content_key(entry: Column) -> Column:
     """An aggregate that identifies a set by the fingerprints of its entries, in any order."""
@@ -15,7 +17,7 @@ def content_key(entry: Column) -> Column:
 
 
 def group_copies(owners: DataFrame) -> DataFrame:
-    """Add to a stored ``(owner, content, ...)`` table the ``original`` that stands for its content."""
+    """Add to stored ``(owner, content, ...)`` rows the ``original`` that stands for the content."""
     originals = owners.groupBy("content").agg(
         F.min("owner").alias("original"), F.count("*").alias("copies")
     )
@@ -30,13 +32,21 @@ def originals_of(copies: DataFrame) -> DataFrame:
 def expand_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn pairs ``(a, b, ...)`` of originals into all the pairs of owners that they stand for.
 
-    An original that is paired with itself stands for the pairs among its own copies.
+    An original that is paired with itself stands for the pairs among its own copies. Large groups
+    of copies are expanded tile by tile, in many tasks.
     """
     measures = [name for name in pairs.columns if name not in ("a", "b")]
-    members = copies.select("original", "owner")
-    halfway = materialize(lookup(materialize(pairs), members.toDF("a", "x"), ["a"]))
+    tiles = (
+        copies.where(F.col("copies") > 1)
+        .groupBy("original", F.pmod(F.xxhash64("owner"), F.ceil(F.col("copies") / COPIES_PER_TILE)))
+        .agg(F.collect_list("owner"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(tiles.toDF(side, f"{side}_tile", f"{side}_copies"), side, "left")
     return (
-        lookup(fan_out(halfway, "x", "b"), members.toDF("b", "y"), ["b"])
+        fan_out(pairs, "a", "b", "a_tile", "b_tile")
+        .withColumn("x", F.explode(F.coalesce("a_copies", F.array("a"))))
+        .withColumn("y", F.explode(F.coalesce("b_copies", F.array("b"))))
         .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), *measures)
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import fingerprint, once
 from lexmill.functions.vectors import weighted_minhash_bands
-from lexmill.operators.joins import fan_out, lookup
 from lexmill.operators.pairs import bucket_pairs
 from lexmill.operators.similarity.copies import (
     content_key,
@@ -15,6 +14,7 @@ from lexmill.operators.similarity.copies import (
     group_copies,
     originals_of,
 )
+from lexmill.operators.skew import fan_out, lookup
 from lexmill.sources.scratch import materialize
 
 
@@ -49,7 +49,9 @@ def cosines_to_seeds(weights: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def cosine_pairs(weights: DataFrame, threshold: float, bands: int = 96, draws: int = 4) -> DataFrame:
+def cosine_pairs(
+    weights: DataFrame, threshold: float, bands: int = 96, draws: int = 4
+) -> DataFrame:
     """``(a, b, similarity)`` for nearly all documents whose cosine reaches ``threshold``.
 
     Candidates agree in a band of weighted MinHash draws (Moulton and Jiang, 2018) and are then

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import fingerprint
-from lexmill.operators.joins import lookup, shuffled_join
 from lexmill.operators.pairs import bucket_pairs
 from lexmill.operators.similarity.copies import (
     content_key,
@@ -19,6 +18,7 @@ from lexmill.operators.similarity.copies import (
     group_copies,
     originals_of,
 )
+from lexmill.operators.skew import lookup, shuffled_join
 from lexmill.sources.scratch import materialize
 
 # Items that are equally common are ordered by this many hash classes.

@@ -18,7 +18,7 @@ from lexmill.sources.scratch import materialize
 VECTORS_PER_TILE = 1024
 
 
-def nearest_neighbours(vectors: DataFrame, width: int, k: int, cell_size: int = 10_000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, width: int, k: int, cell_size: int = 8192) -> DataFrame:
     """``(owner, rank, neighbour, similarity)``: up to ``k`` positive neighbours of each vector.
 
     ``vectors`` is a stored table of an ``owner``, its ascending ``dimensions`` and their non-zero
@@ -41,8 +41,9 @@ def nearest_neighbours(vectors: DataFrame, width: int, k: int, cell_size: int =
         .toDF("x", "y", "similarity")
         .where((F.col("x") != F.col("y")) & (F.col("similarity") > 0))
     )
+    directions = F.stack(F.lit(2), "x", "y", "y", "x").alias("owner", "neighbour")
     both_ways = (
-        closest.select(F.stack(F.lit(2), "x", "y", "y", "x").alias("owner", "neighbour"), "similarity")
+        closest.select(directions, "similarity")
         .groupBy("owner", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
     )

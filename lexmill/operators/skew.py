@@ -1,20 +1,21 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Ways to keep tasks balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes
-from lexmill.sources.filesystem import files_fit
+from lexmill.sources.filesystem import size_within
 from lexmill.sources.scratch import materialize
 
 # Any key beyond the heaviest 10,000 holds less than a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
+TASKS_PER_MERGE = 1000
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -38,7 +39,7 @@ def lookup(
     how many rows have the key; without it they are counted. ``how`` is an inner or a left join.
     """
     keys = list(on)
-    if files_fit(facts, _broadcast_limit(rows.sparkSession)):
+    if size_within(facts, _broadcast_limit(rows.sparkSession)) is not None:
         return rows.join(F.broadcast(facts), keys, how)
     if weight is None:
         loads = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -62,8 +63,10 @@ def _salted_join(
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
         return marked.drop("_key").fillna(1, ["_salts"])
 
+    # A task that runs again must salt alike, which rules out chance and floating-point sums.
     # The partition number separates rows that are equal in every column.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+    stable = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *stable), F.col("_salts"))
     dealt = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
     copied = with_salt_count(facts).withColumn("_salt", F.explode(indexes(F.col("_salts"))))
     return shuffled_join(dealt, copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
@@ -84,3 +87,8 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply, which Spark would else pack into a few tasks."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys)
+
+
+def task_group() -> Column:
+    """A key for merging sketches in two steps, so that no task receives one from every other."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)

@@ -1,4 +1,4 @@
-"""Jobs on legal cases: building and updating the collection, audits, exports and subject indexes."""
+"""Jobs on legal cases: building and updating the collection, audits, exports and subjects."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ from lexmill.sources.sinks import write_lines, write_table, write_with_quarantin
 from lexmill.sources.tables import read_parquet, read_table, table_path
 
 
-def _read_files(spark: SparkSession, path: str, input_format: str, table: str, key: str) -> DataFrame:
+def _read_files(
+    spark: SparkSession, path: str, input_format: str, table: str, key: str
+) -> DataFrame:
     """A folder's files as bytes, keyed by a hash of their names, or a table of such files."""
     require_choice("input_format", input_format, ("files", "table"))
     if input_format == "files":
@@ -228,7 +230,9 @@ def catchphrase_itemsets(
     return catchphrases.itemsets(parsed_cases(spark, data_dir), max_size, min_cases, min_support)
 
 
-def approx_related_cases(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
+def approx_related_cases(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.7
+) -> DataFrame:
     """Pairs of cases with closely similar sentences, such as appeals that quote a judgment."""
     postings = postings_of(clean_cases(spark, data_dir), ["sentences"])
     weights = tfidf_weights(materialize(postings.select("id", "term", "tf")))

@@ -17,7 +17,7 @@ from lexmill.sources.files import read_text_lines
 from lexmill.sources.filesystem import require_unused
 from lexmill.sources.scratch import materialize, output_or_scratch
 from lexmill.sources.sinks import write_lines, write_table
-from lexmill.sources.tables import read_parquet, read_table, table_path
+from lexmill.sources.tables import read_parquet, read_table, spread, table_path
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +82,15 @@ def ngram_index_from_table(
     spark: SparkSession,
     data_dir: str,
     *,
+    table: str = "documents",
     text: str = "text",
     source: str = "source",
     n: int = 3,
     min_count: int = 3,
     output: str | None = None,
 ) -> DataFrame:
-    """The n-gram index of a table of whole, multi-line texts, stored as a table."""
-    texts = read_table(spark, data_dir, "documents")
+    """The n-gram index of any table of whole, multi-line texts, stored as a table."""
+    texts = spread(spark.read.parquet(table_path(data_dir, table)))
     entries = ngrams.index_entries(texts, n, min_count, text, source)
     return write_table(entries, output_or_scratch(spark, output))
 
@@ -117,7 +118,7 @@ def ngram_source_counts(
 ) -> DataFrame:
     """The n-gram index with one row per n-gram and file, stored in order of n-gram."""
     counts = ngrams.source_counts(_corpus(spark, data_dir), n, min_count)
-    return write_table(counts, output_or_scratch(spark, output), order_by=["ngram", "source"])
+    return write_table(counts.orderBy("ngram", "source"), output_or_scratch(spark, output))
 
 
 def ngram_counts_all_orders(

@@ -54,7 +54,8 @@ def learn_gazetteer(
     """Learn and store a name list from the tagger's answers, and mark the names that are new."""
     names = read_table(spark, data_dir, "gazetteer")
     learnt = materialize(gazetteer.learn(answered_tokens(spark, data_dir), names, min_votes))
-    write_table(learnt.select("token", F.col("kind").alias("tag")), output_or_scratch(spark, output))
+    as_gazetteer = learnt.select("token", F.col("kind").alias("tag"))
+    write_table(as_gazetteer, output_or_scratch(spark, output))
     return learnt
 
 

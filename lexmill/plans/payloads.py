@@ -14,7 +14,7 @@ from lexmill.plans.inputs import logged_requests
 from lexmill.sources.files import read_log_lines
 from lexmill.sources.filesystem import require_unused
 from lexmill.sources.scratch import materialize, output_or_scratch
-from lexmill.sources.sinks import write_lines, write_table, write_with_quarantine
+from lexmill.sources.sinks import by_partition, write_lines, write_table, write_with_quarantine
 from lexmill.sources.tables import read_parquet, read_table, table_path
 
 PERCENTS = (50, 95, 99)
@@ -67,8 +67,8 @@ def parse_request_log(
     """Store the valid lines as typed requests by day, and quarantine the others with a reason."""
     parsed = requests.parse_lines(read_table(spark, data_dir, "request_log"))
     valid = parsed.where(requests.is_valid()).select(*requests.TYPED_COLUMNS, requests.logged_day())
-    output = output_or_scratch(spark, output)
-    return write_with_quarantine(valid, requests.bad_lines(parsed), output, ["day"]).drop("day")
+    bad, output = requests.bad_lines(parsed), output_or_scratch(spark, output)
+    return write_with_quarantine(by_partition(valid, "day"), bad, output, ["day"]).drop("day")
 
 
 def request_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def approx_distinct_endpoints(
 ) -> DataFrame:
     """Store a sketch per URL and day, and estimate each week's different resources from them."""
     daily = sketches.daily_resource_sketches(logged_requests(spark, data_dir))
-    stored = write_table(daily, output_or_scratch(spark, output), partition_by=["day"])
+    stored = write_table(by_partition(daily, "day"), output_or_scratch(spark, output), ["day"])
     return sketches.weekly_resources(stored)
 
 

@@ -7,13 +7,12 @@ collection from the data folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexmill.operators.cases import parsing
 from lexmill.operators.cases.collection import Collection
-from lexmill.operators.joins import lookup
 from lexmill.operators.search import matching, positional, relevance, spelling
 from lexmill.operators.search.index import SearchIndex, describe_fields, postings_of
+from lexmill.operators.skew import lookup
 from lexmill.plans.inputs import enriched_cases, stored_collection
 from lexmill.sources.scratch import materialize
 from lexmill.sources.tables import SCHEMAS, read_table
@@ -140,7 +139,8 @@ def search_significant_terms(
 ) -> DataFrame:
     """Words to refine each saved search: those far commoner in its matches than elsewhere."""
     stored, searches = _open(spark, data_dir, collection), _searches(spark, data_dir)
-    return relevance.significant_terms(stored.index(), searches, stored.cases().count(), min_cases, k)
+    n_cases = stored.cases().count()
+    return relevance.significant_terms(stored.index(), searches, n_cases, min_cases, k)
 
 
 def search_more_like_this(

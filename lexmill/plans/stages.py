@@ -1,4 +1,4 @@
-"""The stages of the three main jobs, each on its own, for inspecting or reusing what lies between."""
+"""The stages of the three main jobs, each on its own, to inspect or reuse what lies between."""
 
 from __future__ import annotations
 

@@ -106,13 +106,12 @@ def require_unused(spark: SparkSession, path: str) -> Location:
     return location
 
 
-def files_fit(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` is read from files that together take at most ``limit`` bytes."""
-    jvm = rows.sparkSession.sparkContext._jvm
-    files = rows.inputFiles()
-    for uri in files:
+def size_within(rows: DataFrame, limit: int) -> int | None:
+    """The bytes of the files that ``rows`` is read from; None if over ``limit`` or not stored."""
+    jvm, total = rows.sparkSession.sparkContext._jvm, None
+    for uri in rows.inputFiles():
         path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
-        limit -= Location(rows.sparkSession, path).size()
-        if limit < 0:
-            return False
-    return bool(files)
+        total = (total or 0) + Location(rows.sparkSession, path).size()
+        if total > limit:
+            return None
+    return total

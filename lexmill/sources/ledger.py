@@ -47,16 +47,11 @@ class Load:
         self._folder = f"{manifest.number:010d}-{uuid4().hex[:8]}"
 
     def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        order_by: Sequence[str] = (),
-        replace: bool = False,
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replace: bool = False
     ) -> DataFrame:
         """Add rows to a table, or ``replace`` all its rows, and return them as written."""
         path = f"{self._root}/{table}/{LOAD}={self._folder}"
-        save_parquet(rows, path, partition_by, order_by)
+        save_parquet(rows, path, partition_by)
         earlier = [] if replace else self._manifest.folders.get(table, [])
         self._manifest.folders[table] = [*earlier, self._folder]
         self._manifest.schemas[table] = rows.schema.jsonValue()

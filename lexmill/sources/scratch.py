@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.sources.filesystem import TemporaryFolder
+from lexmill.sources.sinks import read_back, save_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -68,5 +69,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    save_parquet(rows, path)
+    return read_back(rows, path)

@@ -35,17 +35,13 @@ def write_lines(rows: DataFrame, line: Column, path: str, order_by: Sequence[str
         _unmarked(ordered.select(line)).text(draft)
 
 
-def save_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
-) -> None:
-    """Write rows as few files of even size, however skewed the partitions.
-
-    Sorted output gives each file a narrow key range, so that a lookup can skip the others.
-    """
-    if order_by:
-        rows = rows.orderBy(*partition_by, *order_by)
-    elif partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+def by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """Gather rows into few files per value of a partition column; a hot value is split."""
+    return rows.hint("rebalance", column)
+
+
+def save_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows, as they are arranged, to a folder that does not exist yet."""
     _unmarked(rows).partitionBy(*partition_by).parquet(path)
 
 
@@ -54,12 +50,10 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     with _publishing(rows.sparkSession, path) as draft:
-        save_parquet(rows, draft, partition_by, order_by)
+        save_parquet(rows, draft, partition_by)
     return read_back(rows, path)
 
 

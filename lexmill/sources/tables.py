@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexmill.sources.filesystem import files_fit, require_input
+from lexmill.sources.filesystem import require_input, size_within
 
 SCHEMAS = {
     "corpus_lines": "line_id bigint, source string, added_at timestamp_ntz, text string",
@@ -28,9 +29,9 @@ SCHEMAS = {
     ),
 }
 
-# Below the first size a shuffle costs more than it saves; above the second, files split well.
-TOO_SMALL_TO_SPREAD = 256 * 1024
-SPREAD_BELOW_PER_CORE = 32 * 1024 * 1024
+LEAST_BYTES_PER_TASK = 128 * 1024
+SMALLEST_SPARK_SPLIT = 4 * 1024**2
+LARGEST_SPREAD_INPUT = 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,8 +51,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input of few files out to all cores. Large inputs are never shuffled."""
+    """Deal out a small Parquet input that would leave most cores idle.
+
+    That is one too small for Spark to split, or one with few row groups, which cannot be split.
+    Large inputs are never shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or files_fit(rows, TOO_SMALL_TO_SPREAD):
-        return rows
-    return rows.repartition(cores) if files_fit(rows, cores * SPREAD_BELOW_PER_CORE) else rows
+    size = size_within(rows, LARGEST_SPREAD_INPUT) or 0
+    wanted = min(cores, size // LEAST_BYTES_PER_TASK)
+    if size < cores * SMALLEST_SPARK_SPLIT:
+        readers = len(rows.inputFiles()) if wanted else 0
+    else:
+        readers = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(wanted) if 0 < 2 * readers <= wanted else rows

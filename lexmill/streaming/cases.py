@@ -13,16 +13,11 @@ from lexmill.functions.clock import as_instant
 from lexmill.operators.cases import parsing
 from lexmill.operators.cases.collection import Collection, Enricher
 from lexmill.operators.entities.responses import is_usable, parse_responses
-from lexmill.operators.joins import lookup
 from lexmill.operators.search.index import analyze
 from lexmill.operators.search.matching import satisfied, wanted_terms
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
-from lexmill.streaming.job import StreamJob
-
-
-def _time_of(rows: DataFrame, moment: Column) -> Column:
-    """An aggregated time as a literal, which lets a scan skip the files that lie before it."""
-    return F.lit(rows.agg(moment.cast("string")).first()[0]).cast("timestamp_ntz")
+from lexmill.streaming.job import StreamJob, time_of
 
 
 class CaseIndexStream(StreamJob):
@@ -50,8 +45,8 @@ class CaseIndexStream(StreamJob):
 class SearchAlertStream(StreamJob):
     """Records one alert for each ``any`` or ``all`` search that an arriving file matches.
 
-    Files may come again, in any order. A copy has the ``received_at`` of its first delivery, so only
-    the alerts from the batch's earliest time on are checked for repeats.
+    Files may come again, in any order. A copy has the ``received_at`` of its first delivery, so
+    only the alerts from the batch's earliest time on are checked for repeats.
     """
 
     def __init__(self, spark: SparkSession, path: str, searches: DataFrame):
@@ -70,7 +65,7 @@ class SearchAlertStream(StreamJob):
         alerts = satisfied(lookup(held, self._wanted, ["field", "term"]), file)
         if self.ledger.has_table("alerts"):
             alerts = materialize(alerts)
-            since = _time_of(alerts, F.min("received_at"))
+            since = time_of(alerts, F.min("received_at"))
             sent = self.result().where(F.col("received_at") >= since)
             alerts = alerts.join(sent, ["search_id", "file_id"], "left_anti")
         with self.ledger.load(batch_id) as load:
@@ -139,7 +134,7 @@ class CaseEnrichmentStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         events = batch
         if self.ledger.has_table("events"):
-            since = _time_of(batch, F.min("received_at"))
+            since = time_of(batch, F.min("received_at"))
             earlier = self.ledger.read("events").where(F.col("received_at") >= since)
             touched = materialize(batch.select("file_id").distinct())
             events = batch.unionByName(lookup(earlier, touched, ["file_id"], "left_semi"))
@@ -154,9 +149,9 @@ class CaseEnrichmentStream(StreamJob):
         return self._latest_outcomes().drop("received_at")
 
     def overdue(self) -> DataFrame:
-        """The files that are still incomplete, although their time ran out before the newest came."""
+        """The incomplete files whose time ran out before the newest file came."""
         outcomes = self._latest_outcomes()
-        now = _time_of(outcomes, F.max("received_at"))
+        now = time_of(outcomes, F.max("received_at"))
         return outcomes.where(~F.col("complete") & (F.col("received_at") + self._patience < now))
 
     def compact(self) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lexmill.sources.filesystem import require_input
@@ -29,6 +30,11 @@ def read_stream(
     return single.repartition(spark.sparkContext.defaultParallelism)
 
 
+def time_of(rows: DataFrame, moment: Column) -> Column:
+    """An aggregated time as a literal, which lets a scan skip the files that lie before it."""
+    return F.lit(rows.agg(moment.cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Look for new files at an interval such as ``"1 minute"``, or catch up once and stop."""
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -48,8 +54,8 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 class StreamJob(ABC):
     """A stream that keeps the tables in one folder current.
 
-    The checkpoint lies in the same folder, so starting the job again resumes it. Spark may hand over
-    a batch twice after a stop; each batch is one load of the tables, so it counts once.
+    The checkpoint lies in the same folder, so starting the job again resumes it. Spark may hand
+    over a batch twice after a stop; each batch is one load of the tables, so it counts once.
     """
 
     # Whether the stream keeps state of its own, which Spark saves only as a batch is read in full.

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexmill.functions.clock import as_instant, hour_start
 from lexmill.functions.moments import merged_moments
-from lexmill.operators.joins import lookup
 from lexmill.operators.logs import requests
 from lexmill.operators.logs.activity import bursts, join_periods
 from lexmill.operators.logs.statistics import describe, moments_by
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
-from lexmill.streaming.job import StreamJob, triggered
+from lexmill.streaming.job import StreamJob, time_of, triggered
 
 
 def _by_arrival(log: DataFrame, disorder: str) -> DataFrame:
@@ -103,14 +103,14 @@ class HourlyPayloadStream(StreamJob):
 
     def compact(self) -> None:
         with self.ledger.load() as load:
-            load.write("hours", self._hours_by_arrival(), order_by=["hour_start"], replace=True)
+            load.write("hours", self._hours_by_arrival().orderBy("hour_start"), replace=True)
 
 
 class LogIngestStream(StreamJob):
     """Loads each line of the log into a typed table once, and quarantines the bad ones.
 
-    Copies of a line share its ``received_at``. One that comes soon is recognised by its id; one that
-    comes after the id has been forgotten is behind the watermark. So the state stays bounded,
+    Copies of a line share its ``received_at``. One that comes soon is recognised by its id; one
+    that comes after the id has been forgotten is behind the watermark. So the state stays bounded,
     provided that no new line is more than ``disorder`` behind the newest.
     """
 
@@ -166,8 +166,10 @@ class UrlActivityStream(StreamJob):
                 load.write("periods", join_periods(pieces, self._gap))
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
-        reach = pieces.groupBy("base_url").agg((F.min("first_at") - F.lit(self._gap)).alias("since"))
-        nearby = lookup(self.result(), materialize(reach), ["base_url"])
+        since = F.min("first_at") - F.lit(self._gap)
+        recent = self.result().where(F.col("last_at") >= time_of(pieces, since))
+        reach = materialize(pieces.groupBy("base_url").agg(since.alias("since")))
+        nearby = lookup(recent, reach, ["base_url"])
         nearby = materialize(nearby.where(F.col("last_at") >= F.col("since")).drop("since"))
         joined = materialize(join_periods(pieces.unionByName(nearby), self._gap))
         swallowed = nearby.join(joined, list(self.KEYS), "left_anti")

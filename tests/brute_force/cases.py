@@ -102,7 +102,7 @@ def versions(data_dir, table):
                 "austlii": clean("".join(parts["AustLII"])),
                 "catchphrases": "".join(clean(text) + " " for text in parts["catchphrase"]),
                 "sentences": clean("".join(parts["sentence"])),
-                **{kind.lower(): sorted(_entities(data_dir)[file["file_id"], kind]) for kind in KINDS},
+                **{k.lower(): sorted(_entities(data_dir)[file["file_id"], k]) for k in KINDS},
             }
     return list(cases.values())
 
@@ -129,12 +129,16 @@ def row(case, *more):
 def term_counts(cases):
     """The occurrences of each ``(field, term, id)``."""
     return Counter(
-        (field, term, case["id"]) for case in cases for field in FIELDS for term in terms(case[field])
+        (field, term, case["id"])
+        for case in cases
+        for field in FIELDS
+        for term in terms(case[field])
     )
 
 
 def labels(case):
-    return [label for text in case["parts"]["catchphrase"] if (label := " ".join(terms(clean(text))))]
+    every = [" ".join(terms(clean(text))) for text in case["parts"]["catchphrase"]]
+    return [label for label in every if label]
 
 
 def unit_vectors(cases):

@@ -60,7 +60,8 @@ def greedy_communities(links):
             volumes[a] += weight
             volumes[b] += weight
             between[a, b] += weight * (a != b)
-        gain, a, b = max((w - volumes[a] * volumes[b] / total, a, b) for (a, b), w in between.items())
+        gains = [(w - volumes[a] * volumes[b] / total, a, b) for (a, b), w in between.items()]
+        gain, a, b = max(gains)
         if gain <= 0:
             return community_of
         community_of = {node: a if own == b else own for node, own in community_of.items()}

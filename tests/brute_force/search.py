@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
 from tests.brute_force.cases import FIELDS, KINDS, clean, collection, cosine, terms, unit_vectors
@@ -33,6 +34,11 @@ def matched(kind, text, case, fields):
     return len(found) if kind == "any" or found == asked else 0
 
 
+def six_places(value):
+    """To six decimal places, with halves going up as in SQL."""
+    return float(Decimal(repr(value)).quantize(Decimal("0.000001"), ROUND_HALF_UP))
+
+
 def best(scores, k):
     """``(rank, name, score)`` of the greatest scores, ties by name."""
     ordered = sorted(scores.items(), key=lambda item: (-item[1], item[0]))
@@ -42,9 +48,9 @@ def best(scores, k):
 @cache
 def matches(data_dir):
     """``(search_id, query_text, fields, {id: matched terms})`` of each word search."""
-    found = []
+    cases, found = analysed(data_dir), []
     for search_id, kind, text, fields in searches(data_dir, "any", "all"):
-        counts = {key: matched(kind, text, case, fields) for key, case in analysed(data_dir).items()}
+        counts = {key: matched(kind, text, case, fields) for key, case in cases.items()}
         found.append((search_id, text, fields, {key: n for key, n in counts.items() if n}))
     return found
 
@@ -63,11 +69,12 @@ def search_top_k(data_dir):
     def bm25(case, field, term):
         tf, n, held_by = case[field].count(term), n_docs[field], df[field, term]
         idf = math.log(1 + (n - held_by + 0.5) / (held_by + 0.5))
-        return tf and idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len(case[field]) * n / total[field]))
+        relative_length = tf and len(case[field]) * n / total[field]
+        return idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * relative_length))
 
     for search_id, text, fields, found in matches(data_dir):
         asked = [(field, term) for field in fields for term in set(terms(text))]
-        scores = {key: round(sum(bm25(cases[key], *pair) for pair in asked), 6) for key in found}
+        scores = {key: six_places(sum(bm25(cases[key], *pair) for pair in asked)) for key in found}
         yield from ((search_id, *hit) for hit in best(scores, 10))
 
 
@@ -102,7 +109,8 @@ def search_phrase(data_dir):
 def search_proximity(data_dir):
     for key, asked, text in _chosen_fields(data_dir, "near"):
         starts = [i for i, term in enumerate(text) if term in asked]
-        runs = [(n, i + 1) for n in range(1, 11) for i in starts if set(asked) <= set(text[i : i + n])]
+        windows = [(span, i + 1, text[i : i + span]) for span in range(1, 11) for i in starts]
+        runs = [(span, start) for span, start, window in windows if set(asked) <= set(window)]
         if runs:
             yield *key, *min(runs)
 
@@ -133,7 +141,8 @@ def search_fuzzy(data_dir):
 def suggest_terms(data_dir):
     for search_id, _, text, fields in searches(data_dir, "prefix"):
         for prefix in terms(text)[-1:]:
-            known = Counter(term for case in analysed(data_dir).values() for term in held(case, fields))
+            cases = analysed(data_dir).values()
+            known = Counter(term for case in cases for term in held(case, fields))
             fitting = {term: n for term, n in known.items() if term.startswith(prefix)}
             yield from ((search_id, *hit) for hit in best(fitting, 10))
 
@@ -166,7 +175,7 @@ def search_significant_terms(data_dir):
         for term in inside.keys() - terms(text):
             f, b = inside[term] / len(found), overall[term] / len(cases)
             if inside[term] >= 3 and f > b:
-                scores[term] = round((f - b) * f / b, 6)
+                scores[term] = six_places((f - b) * f / b)
         for rank, term, score in best(scores, 10):
             yield search_id, rank, term, inside[term], overall[term], score
 
@@ -175,6 +184,6 @@ def search_more_like_this(data_dir):
     vectors = unit_vectors(collection(data_dir).values())
     seeds = {case_id for _, rank, case_id, _ in search_top_k(data_dir) if rank == 1}
     for seed in seeds & vectors.keys():
-        scores = {key: round(cosine(vectors[seed], vector), 6) for key, vector in vectors.items()}
+        scores = {key: six_places(cosine(vectors[seed], vector)) for key, vector in vectors.items()}
         similar = {key: score for key, score in scores.items() if score > 0 and key != seed}
         yield from ((seed, *hit) for hit in best(similar, 10))

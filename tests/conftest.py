@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lexmill.operators import graph, joins, pairs
+from lexmill.operators import graph, pairs, skew
 from lexmill.operators.search import index
 from lexmill.session import get_session
 from tests.support import awkward
@@ -19,9 +19,9 @@ TABLE_SETS = os.environ.get("TEST_TABLES", f"{AWKWARD},sf0.01").split(",")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Clocks here jump within the weeks that the tables cover, which must not move any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -51,8 +51,8 @@ def data_dir(request):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Send small data down the paths meant for large: no broadcasts, many ranges, salts and tiles."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    """Send small data down the paths for large: no broadcasts, but ranges, salts and tiles."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(pairs, "TILE_SIZE", 2)
     monkeypatch.setattr(graph, "LINKS_PER_SLICE", 2)
     monkeypatch.setattr(index, "PUSHED_TERMS", 1)

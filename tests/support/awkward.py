@@ -15,7 +15,7 @@ NAMES = {
     "LOCATION": ["Perth", "Lowick", "Vane"],
     "ORGANIZATION": ["Borel", "Kestrel", "ACME"],
 }
-SUBJECTS = ["Contract", "contract!", "costs order", "Costs - order", "ap\npeal", "tort", "--", "lien"]
+SUBJECTS = ["Lease", "lease!", "costs order", "Costs - order", "ap\npeal", "tort", "--", "lien"]
 
 
 def at(days=0, **more):
@@ -102,17 +102,24 @@ def _random_case(chance, name):
 
 
 ODD_FILES = [
-    ("c1.xml", case_xml("Ames v\tBorel", ["appeal by Ames", ""], ["Nora sued.", ' "It" was\nlost\\'])),
-    ("c1_xml", case_xml("Rival", ["tide tide"], ["tide tide tide. Lamp-oak, TIDE", "ΟΔΟΣ İz"])),
+    ("c1.xml", case_xml("Ames v Borel", ["appeal by Ames"], ["Nora sued."])),
+    (
+        "c1_xml",
+        case_xml(
+            'Rival\t"one"\n',
+            ["tide tide", ""],
+            ["tide tide tide. Lamp-oak, TIDE", "ΟΔΟΣ İz", ' "It" was\nlost\\'],
+        ),
+    ),
     ("c1~xml", "<case><name>greatest name, but malformed</case>"),
     ("c1-xml", case_xml("Least")),
     ("c1.xml.bak", case_xml("Backup")),
     ("C2.XML", case_xml("Skipped")),
     ("notes.txt", None),
     ("xml", "<other><name>a</name><Name>b</Name><x><name>c</name></x><name> d </name></other>"),
-    ("inline.xml", case_xml("&#233;&amp;", ["a<!-- b -->c"], ["A <b>b<i>c</i></b><![CDATA[<&]]>\r\nd"])),
-    ("twice.xml", "<c><sentences><sentence/></sentences><sentences><sentence>oak</sentence></sentences></c>"),
-    ("declared é.xml", '<?xml version="1.0" encoding="ISO-8859-1"?><case><name>Zoë</name></case>'),
+    ("inline.xml", case_xml("&#233;&amp;", ["a<!--b-->c"], ["<b>b<i>c</i></b><![CDATA[<&]]>\r\n"])),
+    ("two.xml", "<c>" + "<sentences><sentence/><sentence>oak</sentence></sentences>" * 2 + "</c>"),
+    ("é.xml", '<?xml version="1.0" encoding="ISO-8859-1"?><case><name>Zoë</name></case>'),
     ("bare.xml", "<case/>"),
     ("null.xml", None),
     ("empty.xml", ""),
@@ -122,7 +129,9 @@ ODD_FILES = [
     ("attribute.xml", "<case id=1></case>"),
     ("trailing.xml", "<case/> and more"),
     ("far.xml", case_xml("", [], ["kiln 1 2 3 4 5 6 7 8 reed 1 2 3 4 5 6 7 8 9 moss"])),
-] + [(f"copy{i}.xml", case_xml("Copy", ["lien"], ["rare quoted words " * 2 + "oak" * (i // 3)])) for i in range(4)]
+    *[(f"copy{i}.xml", case_xml("Copy", ["lien"], ["rare quoted words " * 2])) for i in range(3)],
+    ("near copy.xml", case_xml("Copy", ["lien"], ["rare quoted words " * 2 + "oak"])),
+]
 
 ODD_ANSWERS = [
     None,
@@ -136,7 +145,10 @@ ODD_ANSWERS = [
     "{'sentences': []}",
     answer([("Cut", "PERSON")])[:-1],
     answer([("Trailing", "PERSON")]) + " x",
-    '{"sentences": [{}, null, {"tokens": null}, {"tokens": [{"ner": "PERSON"}, {}, null]}], "x": 1}',
+    '{"sentences":[{}, null, {"tokens":null}, {"tokens":[{"ner":"PERSON"}, {}, null]}], "x":1}',
+    '{"sentences":["", {"tokens":[{"originalText":"After", "ner":"PERSON"}]}]}',
+    '{"x":1, "x":2, "sentences":[]}',
+    '{"sentences":[]}, {}',
     answer([('"', "PERSON"), ('"Nora"', "I-PERSON"), ("Ames", "B-PERSON"), ("Vane", "PERSON")]),
     answer([("Vane", "ORGANIZATION|LOCATION"), ("Perth", "CITY"), ("x", "person"), ("y", None)]),
 ]
@@ -164,19 +176,20 @@ def case_tables(chance):
 
     for number in range(45):
         content, named = _random_case(chance, "Revised")
-        content = chance.choice([content, content, case_xml("Same"), case_xml("Same"), "<case>", None])
+        content = chance.choice([content, case_xml("Same")] * 2 + ["<case>", None])
         name = chance.choice(["m1.xml", "m1.xml", "m1_xml", f"m{number}.xml", "new.xml", "m2.txt"])
         received = at(minutes=50 * number)
         updates.append((1000 + number, name, at(chance.randint(-3, 3)), received, content))
         if number % 7:
-            respond(1000 + number, received + timedelta(seconds=chance.choice([0, 9, 9, 4000])), named)
+            delay = timedelta(seconds=chance.choice([0, 9, 9, 4000]))
+            respond(1000 + number, received + delay, named)
     updates.append((2000, "bare.xml", at(0), at(3), "<case></case>"))
     return files, updates + updates[::6], [(i, *row) for i, row in enumerate(answers)]
 
 
 def case_archive():
     def declared(encoding, name="Zoë"):
-        return f"<?xml version='1.0' encoding={encoding}?>" + case_xml(name, [], ["a\r\nb", " é"[0]])
+        return f"<?xml version='1.0' encoding={encoding}?>" + case_xml(name, [], ["a\r\nb", " "])
 
     files = [
         declared('"ISO-8859-1"').encode("latin-1"),
@@ -218,11 +231,19 @@ QUERY_TEXTS = {
     "any": ["TIDE tide kiln", "ames", "Rival οδος", "nowhere", "?!", None],
     "all": ["tide oak", "vane matter", "oak nowhere", "m1", ""],
     "phrase": ["tide tide", "tide lamp oak", "Lamp, oak!", "la la la", "oak", NOTICE, " ", None],
-    "near": ["reed kiln", "reed moss", "oak tide lamp tide", "salt", " ".join("123456789") + " a b"],
-    "fuzzy": ["tied", "tid", "ox", "x", "kestrl", "kesrtel", "contrct lamb", "волны", "m11", None],
-    "prefix": ["m", "oak CO", "contra", "café", "cafe", "zz", "-", None],
-    "query": ["+tide -oak kiln", "+person:Vane  name:matter oak oak", "-oak", "+title:re oak",
-              "+ oak/kiln name:", ":oak +-salt", "sentences:oak:kiln -:x", None],
+    "near": ["reed kiln", "reed moss", "oak tide lamp tide", "salt", " ".join("123456789ab")],
+    "fuzzy": ["tied", "tid", "ox", "x", "kestrl", "kesrtel", "apeals lamb", "волны", "m11", None],
+    "prefix": ["m", "oak CO", "appe", "café", "cafe", "zz", "-", None],
+    "query": [
+        "+tide -oak kiln",
+        "+person:Vane  name:matter oak oak",
+        "-oak",
+        "+title:re oak",
+        "+ oak/kiln name:",
+        ":oak +-salt",
+        "sentences:oak:kiln -:x",
+        None,
+    ],
     "ANY": ["tide"],
     None: ["tide"],
 }

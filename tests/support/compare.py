@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from inspect import isfunction
 
 import duckdb
 
@@ -34,8 +35,9 @@ def assert_rows(frame, expected, columns=None, tolerance=1e-9):
     assert not surplus and not missing, f"surplus: {surplus[:5]}, missing: {missing[:5]}"
     for key in wanted:
         for ours, theirs in zip(sorted(got[key]), sorted(wanted[key])):
-            close = [math.isclose(*two, rel_tol=tolerance, abs_tol=1e-12) for two in zip(ours, theirs)]
-            assert all(close), f"{key}: {ours} != {theirs}"
+            for value, target in zip(ours, theirs):
+                is_close = math.isclose(value, target, rel_tol=tolerance, abs_tol=1e-12)
+                assert is_close, f"{key}: {ours} != {theirs}"
 
 
 def run_sql(sql, data_dir):
@@ -56,5 +58,5 @@ def assert_matches_sql(frame, sql, data_dir):
 
 def jobs_with_sql(jobs, statements):
     """The names of a module's jobs for which another module has SQL under the upper-case name."""
-    public = [name for name in vars(jobs) if name.islower() and not name.startswith("_")]
+    public = [name for name, job in vars(jobs).items() if isfunction(job) and name[0] != "_"]
     return [name for name in public if hasattr(statements, name.upper())]

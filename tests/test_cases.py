@@ -39,7 +39,8 @@ def test_collection_and_index(spark, data_dir, tmp_path):
 
 def test_upsert_reports_what_became_of_each_case(spark, data_dir):
     old, new = brute.collection(data_dir), brute.newest_updates(data_dir)
-    actions = dict.fromkeys(old, "kept") | {key: "replaced" if key in old else "inserted" for key in new}
+    actions = dict.fromkeys(old, "kept")
+    actions |= {key: "replaced" if key in old else "inserted" for key in new}
     assert_rows(
         cases.upsert_documents(spark, data_dir),
         [(*brute.row(case, "file_id"), actions[key]) for key, case in (old | new).items()],
@@ -84,9 +85,8 @@ class TestFolderToCollection:
         (folder / "year=2020").mkdir(parents=True)
         (folder / "year=2020" / "nested.xml").write_text(case_xml("Nested"))
         (folder / "notes.txt").write_text("not a case")
-        (folder / "c1.xml").write_text(
-            case_xml("Ames v Borel", [], ["Nora Ames sued Borel in Perth.", " The appeal was\nlost."])
-        )
+        sentences = ["Nora Ames sued Borel in Perth.", " The appeal was\nlost."]
+        (folder / "c1.xml").write_text(case_xml("Ames v Borel", [], sentences))
         latin = '<?xml version="1.0" encoding="ISO-8859-1"?>' + case_xml(
             "Zoë", [], ["Borel left Perth.", "Borel paid."]
         )

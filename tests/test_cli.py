@@ -15,7 +15,8 @@ def shared_session(spark, monkeypatch):
 
 
 def test_arguments_are_read_by_the_types_of_the_job():
-    parsed = cli.build_parser().parse_args("ngram-index-merge in --n 2 --new-from 2030-01-02".split())
+    command = "ngram-index-merge in --n 2 --new-from 2030-01-02"
+    parsed = cli.build_parser().parse_args(command.split())
     assert (parsed.n, parsed.min_count, parsed.new_from) == (2, 3, date(2030, 1, 2))
 
 

@@ -143,7 +143,8 @@ def test_language_model_is_a_distribution_after_seen_and_unseen_contexts(spark,
     TrigramModel(spark, tmp_path).fit(texts(spark, ("s", "a b c a b d a b c b c a")))
     contexts = ["a b", "d b", "q q"]
     probes = texts(spark, *[("s", f"{context} {word}") for context in contexts for word in "abcdz"])
-    scores = {row.ngram: row.probability for row in TrigramModel(spark, tmp_path).score(probes).collect()}
+    scored = TrigramModel(spark, tmp_path).score(probes)
+    scores = {row.ngram: row.probability for row in scored.collect()}
     for context in contexts:
         assert sum(scores[f"{context} {word}"] for word in "abcd") == pytest.approx(1)
         assert scores[f"{context} a"] > scores[f"{context} z"] == 0

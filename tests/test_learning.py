@@ -89,13 +89,15 @@ class TestCallersOwnModel:
 
 def test_proposed_catchphrases_beat_the_three_commonest(spark, data_dir):
     cases = brute.collection(data_dir)
-    held_out = {key: set(brute.labels(case)) for key, case in cases.items() if case["file_id"] % 5 == 0}
-    counts = Counter(label for key in cases.keys() - held_out for label in set(brute.labels(cases[key])))
-    candidates = [label for label in sorted(counts, key=lambda x: (-counts[x], x)) if counts[label] >= 3]
+    labels = {key: set(brute.labels(case)) for key, case in cases.items()}
+    held_out = {key: labels[key] for key, case in cases.items() if case["file_id"] % 5 == 0}
+    counts = Counter(sorted(label for key in cases.keys() - held_out for label in labels[key]))
+    candidates = [label for label, count in counts.most_common() if count >= 3]
 
     proposals = learning.predict_catchphrases(spark, data_dir).collect()
     ranks = range(1, len(candidates[:3]) + 1)
-    assert sorted(row[:2] for row in proposals) == [(key, n) for key in sorted(held_out) for n in ranks]
+    places = [(key, rank) for key in sorted(held_out) for rank in ranks]
+    assert sorted(row[:2] for row in proposals) == places
     assert len({(row.id, row.label) for row in proposals}) == len(proposals)
     for row in proposals:
         assert row.label in candidates
@@ -121,7 +123,7 @@ def test_every_case_has_a_mix_of_topics(spark, data_dir):
 def test_planted_subjects_become_topics(spark, tmp_path):
     chance = random.Random(0)
     subjects = {name: [f"{name}{i}" for i in range(8)] for name in ("sea", "tax", "land")}
-    rows = [(name, chance.choices(words, k=30)) for name, words in subjects.items() for _ in range(40)]
+    rows = [(name, chance.choices(subjects[name], k=30)) for name in subjects for _ in range(40)]
     cases = spark.createDataFrame(rows, ["id", "terms"])
     TopicModel.train(cases, n_topics=3, max_share=0.5).save(str(tmp_path / "model"))
     mixes = TopicModel.load(str(tmp_path / "model")).mixes(cases, n_words=8)
@@ -137,7 +139,7 @@ def test_planted_synonyms_are_each_others_nearest_terms(spark):
         before, after = (f"{side}{frame}x{chance.randrange(5)}" for side in ("pre", "post"))
         sentences.append(([before, f"word{frame}{chance.choice('ab')}", after],))
     related = related_terms(spark.createDataFrame(sentences, ["terms"]), k=1)
-    expected = [(f"word{frame}{x}", f"word{frame}{y}") for frame in range(10) for x, y in ("ab", "ba")]
+    expected = [(f"word{i}{x}", f"word{i}{y}") for i in range(10) for x, y in ("ab", "ba")]
     assert_rows(related.where("term LIKE 'word%'").select("term", "related_term"), expected)
 
 

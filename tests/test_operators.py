@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexmill.operators import graph
-from lexmill.operators.joins import lookup
 from lexmill.operators.pairs import bucket_pairs
 from lexmill.operators.ranking import running_totals
 from lexmill.operators.similarity import neighbours
 from lexmill.operators.similarity.cosine import cosine_pairs
 from lexmill.operators.similarity.jaccard import jaccard_pairs
+from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 from tests.brute_force import graph as brute
 from tests.support.compare import assert_rows
@@ -36,7 +36,7 @@ def test_a_hot_key_of_equal_rows_is_shared_among_tasks(spark, as_if_large, how,
 
 def test_running_totals_continue_across_ranges(spark, as_if_large):
     groups = {"hot": list(range(-50, 250)), "a": [7], "z": [1, 2]}
-    rows = spark.createDataFrame([(k, x) for k, xs in groups.items() for x in xs], "k string, x long")
+    rows = spark.createDataFrame([(k, x) for k, xs in groups.items() for x in xs], ["k", "x"])
     expected = [(k, *pair, sum(xs)) for k, xs in groups.items() for pair in zip(xs, accumulate(xs))]
     assert_rows(running_totals(rows, ["k"], ["x"], {"total": F.col("x")}), expected)
 
@@ -54,8 +54,11 @@ def test_jaccard_join_misses_no_pair(spark, threshold):
     sets = {owner: set(chance.sample(range(12), chance.randint(1, 9))) for owner in range(70)}
     sets |= {100 + owner: sets[owner % 2] for owner in range(5)}
     items = spark.createDataFrame([(o, i) for o in sets for i in sets[o]], "owner int, item int")
-    measured = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
-    expected = [(a, b, both, both / either) for a, b, both, either in measured if both / either >= threshold]
+    expected = [
+        (a, b, len(sets[a] & sets[b]), overlap)
+        for a, b in combinations(sets, 2)
+        if (overlap := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
+    ]
     assert_rows(jaccard_pairs(items, threshold), expected)
 
 
@@ -79,7 +82,8 @@ class TestNearestNeighbours:
 
     def neighbours(self, spark, points, **options):
         rows = [(i, p.nonzero()[0].tolist(), p[p != 0].tolist()) for i, p in enumerate(points)]
-        vectors = spark.createDataFrame(rows, "owner int, dimensions array<int>, values array<double>")
+        schema = "owner int, dimensions array<int>, values array<double>"
+        vectors = spark.createDataFrame(rows, schema)
         found = neighbours.nearest_neighbours(materialize(vectors), 8, 3, **options)
         return found.select("owner", "rank", "neighbour")
 
@@ -97,7 +101,8 @@ class TestNearestNeighbours:
 
 
 def as_links(spark, links):
-    return spark.createDataFrame([(*pair, w) for pair, w in links.items()], "a int, b int, weight long")
+    rows = [(*pair, weight) for pair, weight in links.items()]
+    return spark.createDataFrame(rows, "a int, b int, weight long")
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

@@ -34,7 +34,9 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(result, getattr(payloads_sql, job.upper()), data_dir)
 
 
-@pytest.mark.parametrize("job", ["payload_percentiles", "payload_traffic_share", "payload_outliers"])
+@pytest.mark.parametrize(
+    "job", ["payload_percentiles", "payload_traffic_share", "payload_outliers"]
+)
 def test_salted_and_ranged_plans_give_the_same_rows(spark, awkward_dir, as_if_large, job):
     result = getattr(payloads, job)(spark, awkward_dir)
     assert_matches_sql(result, getattr(payloads_sql, job.upper()), awkward_dir)
@@ -63,8 +65,9 @@ def test_mean_variance_and_outliers_are_exact_for_all_64_bit_sizes(spark, groups
         variance = sum((size - mean) ** 2 for size in sizes) // count
         described.append((url, count, total, min(sizes), max(sizes), mean, variance))
         rows += [(0, url, "/", size) for size in sizes]
-        far_out += [(0, url, "/", x, mean, variance) for x in sizes if (x - mean) ** 2 > 9 * variance]
-    requests = spark.createDataFrame(rows, "line_id long, base_url long, endpoint string, bytes long")
+        outliers = [size for size in sizes if (size - mean) ** 2 > 9 * variance]
+        far_out += [(0, url, "/", size, mean, variance) for size in outliers]
+    requests = spark.createDataFrame(rows, ["line_id", "base_url", "endpoint", "bytes"])
     assert_rows(statistics.statistics_by(requests, "base_url"), described)
     assert_rows(statistics.outliers(requests, 3), far_out)
 

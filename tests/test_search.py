@@ -79,8 +79,8 @@ def test_field_statistics(spark, data_dir):
     for field in brute_cases.FIELDS:
         texts = [case[field] for case in brute.analysed(data_dir).values() if case[field]]
         lengths, vocabulary = list(map(len, texts)), set().union(*texts)
-        total = sum(lengths)
-        expected.append((field, len(texts), total, len(vocabulary), max(lengths), total / len(texts)))
+        count, total = len(lengths), sum(lengths)
+        expected.append((field, count, total, len(vocabulary), max(lengths), total / count))
     assert_rows(
         search.index_field_stats(spark, data_dir),
         expected,

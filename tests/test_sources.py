@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lexmill.sources import files, scratch, sinks
-from lexmill.sources.filesystem import files_fit
+from lexmill.sources.filesystem import size_within
 from lexmill.sources.ledger import Ledger
 from tests.support.compare import assert_rows
 
@@ -50,7 +50,8 @@ def test_a_table_and_its_quarantine_appear_together_or_not_at_all(spark, tmp_pat
     with pytest.raises(PySparkException):
         sinks.write_with_quarantine(spark.range(3), failing(spark), tmp_path / "out")
     assert not (tmp_path / "out").exists()
-    assert sinks.write_with_quarantine(spark.range(3), spark.range(0), tmp_path / "out").count() == 3
+    accepted = sinks.write_with_quarantine(spark.range(3), spark.range(0), tmp_path / "out")
+    assert accepted.count() == 3
 
 
 class TestLedger:
@@ -100,5 +101,6 @@ class TestScratch:
 
     def test_only_stored_rows_have_a_known_size(self, spark):
         stored = scratch.materialize(spark.range(5))
-        assert files_fit(stored, 10**6)
-        assert not files_fit(stored, 10) and not files_fit(spark.range(5), 10**6)
+        assert 10 < size_within(stored, 10**6)
+        assert size_within(stored, 10) is None
+        assert size_within(spark.range(5), 10**6) is None

@@ -55,7 +55,8 @@ def test_raw_parts_of_every_well_formed_file(spark, data_dir):
 
 
 def test_gazetteer_tags_of_each_field(spark, data_dir):
-    listed = {tuple(row.values()) for row in read_rows(data_dir, "gazetteer") if row["tag"] is not None}
+    rows = read_rows(data_dir, "gazetteer")
+    listed = {(row["token"], row["tag"]) for row in rows if row["tag"] is not None}
     expected = []
     for key, case in brute.collection(data_dir).items():
         for field in ("catchphrases", "sentences"):
