@@ -36,10 +36,10 @@ class Collection:
     def replace(self, cases: DataFrame) -> Collection:
         """Store enriched cases in place of everything earlier. Any update outranks them."""
         rows = _stored_form(cases.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-        with self.ledger.load() as load:
-            stored = load.write("cases", rows, replace=True)
-            load.write("postings", _sorted_postings(stored), ["field"], replace=True)
-            load.write("field_stats", _field_stats(_length_totals(stored)), replace=True)
+        with self.ledger.load(afresh=True) as load:
+            stored = load.write("cases", rows)
+            load.write("postings", _sorted_postings(stored), ["field"])
+            load.write("field_stats", _field_stats(_length_totals(stored)))
         return self
 
     def upsert(self, updates: DataFrame, enrich: Enricher, load_id: LoadId | None = None) -> None:

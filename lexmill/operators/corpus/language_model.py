@@ -37,40 +37,47 @@ class TrigramModel:
         unigrams = bigrams.groupBy("w").agg(
             F.count("*").alias("freq"), (F.count("*") / bigrams.count()).alias("probability")
         )
-        with self._ledger.load() as load:
-            unigrams = load.write("unigrams", unigrams, replace=True)
+        with self._ledger.load(afresh=True) as load:
+            unigrams = load.write("unigrams", unigrams)
             bigrams = _write_order(load, "bigram", BIGRAM, bigrams, unigrams, discount)
             _write_order(load, "trigram", TRIGRAM, trigrams, bigrams, discount)
         return self
 
     def seen_trigrams(self) -> DataFrame:
         """``(ngram, freq, probability)`` for every trigram of the training text."""
-        trigrams = self._ledger.read("trigrams")
-        return trigrams.select(F.concat_ws(" ", *TRIGRAM).alias("ngram"), "freq", "probability")
+        return _spelt_out(self._ledger.read("trigrams"))
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``(ngram, freq, probability)`` for every trigram of other texts, seen or not.
 
         A last token that ended no trigram of the training text has probability 0.
         """
-        scored = count_token_runs(texts, TRIGRAM)
-        for table, keys, value in (
-            ("trigrams", TRIGRAM, "probability"),
-            ("trigram_contexts", TRIGRAM[:-1], "backoff"),
-            ("bigrams", BIGRAM, "probability"),
-            ("bigram_contexts", BIGRAM[:-1], "backoff"),
-            ("unigrams", BIGRAM[1:], "probability"),
-        ):
-            known = self._ledger.read(table).select(*keys, F.col(value).alias(table))
-            scored = lookup(materialize(scored), known, keys, "left")
-        scored = scored.fillna({"trigram_contexts": 1.0, "bigram_contexts": 1.0, "unigrams": 0.0})
-        lower = F.coalesce("bigrams", F.col("bigram_contexts") * F.col("unigrams"))
-        probability = F.coalesce("trigrams", F.col("trigram_contexts") * lower)
-        return scored.select(
-            F.concat_ws(" ", *TRIGRAM).alias("ngram"), "freq", probability.alias("probability")
+        trigrams = materialize(count_token_runs(texts, TRIGRAM))
+        endings = materialize(trigrams.groupBy(*BIGRAM).agg(F.count("*").alias("freq")))
+        bigrams = self._score_order("bigram", BIGRAM, endings, self._ledger.read("unigrams"))
+        return _spelt_out(self._score_order("trigram", TRIGRAM, trigrams, materialize(bigrams)))
+
+    def _score_order(
+        self, name: str, tokens: Sequence[str], asked: DataFrame, lower: DataFrame
+    ) -> DataFrame:
+        """Add each n-gram's stored ``probability``, or else back off to the ``lower`` order."""
+        context, ending = tokens[:-1], tokens[1:]
+        backoffs = self._ledger.read(f"{name}_contexts").select(*context, "backoff")
+        lower = lower.select(*ending, F.col("probability").alias("lower"))
+        seen = self._ledger.read(f"{name}s").drop("freq")
+        probability = F.coalesce("probability", F.col("backoff") * F.col("lower"))
+        return (
+            lookup(lookup(asked, backoffs, context, "left"), lower, ending, "left")
+            .fillna({"backoff": 1.0, "lower": 0.0})
+            .join(seen, list(tokens), "left")
+            .select(*tokens, "freq", probability.alias("probability"))
         )
 
 
+def _spelt_out(trigrams: DataFrame) -> DataFrame:
+    return trigrams.select(F.concat_ws(" ", *TRIGRAM).alias("ngram"), "freq", "probability")
+
+
 def _write_order(
     load: Load,
     name: str,
@@ -86,9 +93,9 @@ def _write_order(
         F.count("*").alias("forms"),
         (discount * F.count("*") / F.sum("freq")).alias("backoff"),
     )
-    contexts = load.write(f"{name}_contexts", contexts, replace=True)
+    contexts = load.write(f"{name}_contexts", contexts)
     lower = lower.select(*ending, F.col("freq").alias("uses"), F.col("probability").alias("lower"))
     joined = lookup(lookup(counts, contexts, context, weight="forms"), lower, ending, weight="uses")
     probability = (F.col("freq") - discount) / F.col("total") + F.col("backoff") * F.col("lower")
     smoothed = joined.select(*tokens, "freq", probability.alias("probability"))
-    return load.write(f"{name}s", smoothed, replace=True)
+    return load.write(f"{name}s", smoothed)

@@ -67,6 +67,25 @@ def enrich_delivery(cases: DataFrame, responses: DataFrame) -> DataFrame:
     return enrich_from_responses(cases, own)
 
 
+def audit(responses: DataFrame) -> DataFrame:
+    """Per field and ``status``: the answers, the files that they are for, and the first of them."""
+    status = (
+        F.when(is_usable(), "usable")
+        .when(F.col("is_json"), "no_sentences")
+        .when(F.col("body") != "", "not_json")
+        .otherwise("empty")
+    )
+    return (
+        parse_responses(responses)
+        .groupBy("field", status.alias("status"))
+        .agg(
+            F.count("*").alias("n_responses"),
+            F.count_distinct("file_id").alias("n_files"),
+            F.min("response_id").alias("first_response_id"),
+        )
+    )
+
+
 def backlog(cases: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``text`` of each case field that has no usable answer yet, with the attempts so far."""
     attempts = (

@@ -40,9 +40,9 @@ class SubjectModel:
         labelled = cases.select(F.explode("labels").alias("label"), "terms")
         labels = labelled.groupBy("label").agg(F.count("*").alias("label_cases"))
         reach = cases.select(F.explode("terms").alias("term")).groupBy("term").count()
-        with self._ledger.load() as load:
+        with self._ledger.load(afresh=True) as load:
             labels = labels.where(F.col("label_cases") >= min_cases)
-            labels = load.write("labels", labels, replace=True)
+            labels = load.write("labels", labels)
             meetings = (
                 lookup(labelled, labels, ["label"], weight="label_cases")
                 .select("label", "label_cases", F.explode("terms").alias("term"))
@@ -58,7 +58,7 @@ class SubjectModel:
                 .where((strength >= LEAST_EVIDENCE) & (surprise >= SIGNIFICANCE))
                 .select("term", "label", strength.alias("evidence"))
             )
-            load.write("evidence", evidence, replace=True)
+            load.write("evidence", evidence)
         return self
 
     def propose(self, cases: DataFrame, k: int) -> DataFrame:

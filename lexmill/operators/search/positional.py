@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import once
@@ -54,7 +54,7 @@ def match_nearby(index: SearchIndex, searches: DataFrame, max_span: int) -> Data
         ),
     )
 
-    def run_from(hit, i):
+    def run_from(hit: Column, i: Column) -> Column:
         # A run of max_span terms holds no more hits than that, and ends at the last new term.
         ahead = F.slice("hits", i + 1, max_span)
         different = F.array_distinct(ahead["term"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import terms
-from lexmill.operators.ranking import top_per_group
+from lexmill.operators.ranking import first_per_group, top_per_group
 from lexmill.operators.search.index import SearchIndex
 from lexmill.operators.search.matching import chosen_fields, wanted_terms
 from lexmill.operators.skew import lookup
@@ -32,27 +32,23 @@ def _piece(text: str, shift: Column | int = 0) -> Column:
     return F.substring(text, (begin + shift + 1).cast("int"), (end - begin).cast("int"))
 
 
-def match_fuzzy(index: SearchIndex, searches: DataFrame) -> DataFrame:
-    """``(search_id, id, term, distance)`` for the searches of kind ``fuzzy``.
+def _postings_near(index: SearchIndex, wanted: DataFrame) -> DataFrame:
+    """The postings of the terms that fit a ``typed`` query term, with their ``distance``.
 
     A term fits a query term of up to two characters exactly, one of up to five within one edit,
-    and a longer one within two. Each case is given with its closest term.
-
-    Two edits leave one of a term's three pieces whole, shifted by two places at most. So terms are
-    joined on their pieces (Li et al., 2011), and only those that meet are measured.
+    and a longer one within two. Two edits leave one of a term's three pieces whole, shifted by two
+    places at most. So terms are joined on their pieces (Li et al., 2011), and only those that meet
+    are measured.
     """
-    edits = F.col("edits")
-    around = F.sequence(-edits, edits)
+    edits, around = F.col("edits"), F.sequence(-F.col("edits"), "edits")
     piece_numbers = F.explode(F.lit(list(range(PIECES))))
     probes = (
-        wanted_terms(searches, ["fuzzy"])
-        .select("search_id", "field", F.col("term").alias("typed"))
+        wanted.select("search_id", "field", F.col("term").alias("typed"))
         .withColumn("edits", _allowed_edits(F.length("typed")))
         .withColumn("length", F.explode(F.transform(around, lambda more: F.length("typed") + more)))
         .withColumn("piece_no", piece_numbers)
         .withColumn("shift", F.explode(around))
         .withColumn("piece", _piece("typed", F.col("shift")))
-        .drop("shift")
     )
     pieces = (
         index.postings.select("field", "term")
@@ -64,17 +60,35 @@ def match_fuzzy(index: SearchIndex, searches: DataFrame) -> DataFrame:
         lookup(pieces, materialize(probes), ["field", "length", "piece_no", "piece"])
         .withColumn("distance", F.levenshtein("typed", "term"))
         .where(F.col("distance") <= edits)
-        .groupBy("search_id", "field", "term")
-        .agg(F.min("distance").alias("distance"))
     )
+    return index.find(fitting.select("search_id", "typed", "field", "term", "distance").distinct())
+
+
+def match_fuzzy(index: SearchIndex, searches: DataFrame) -> DataFrame:
+    """``(search_id, id, term, distance)``: each case's closest term for each ``fuzzy`` search."""
     return (
-        index.find(fitting)
+        _postings_near(index, wanted_terms(searches, ["fuzzy"]))
         .groupBy("search_id", "id")
         .agg(F.min(F.struct("distance", "term")).alias("best"))
         .select("search_id", "id", "best.term", "best.distance")
     )
 
 
+def corrections(index: SearchIndex, searches: DataFrame) -> DataFrame:
+    """``(search_id, typed, term, distance, n_cases)`` for query terms that no chosen field holds.
+
+    The proposed term is the closest that fits, and of those the one that most cases hold.
+    """
+    wanted = wanted_terms(searches, ["any", "all", "phrase", "near", "fuzzy"])
+    options = (
+        _postings_near(index, wanted)
+        .groupBy("search_id", "typed", "term", "distance")
+        .agg(F.count_distinct("id").alias("n_cases"))
+    )
+    best = first_per_group(options, ["search_id", "typed"], ["distance", F.desc("n_cases"), "term"])
+    return best.where(F.col("distance") > 0)
+
+
 def complete_prefixes(index: SearchIndex, searches: DataFrame, k: int) -> DataFrame:
     """For each ``prefix`` search, the ``k`` terms of most cases that its last term begins."""
     prefixes = (

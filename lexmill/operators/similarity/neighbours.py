@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes, once
@@ -53,10 +53,10 @@ def nearest_neighbours(vectors: DataFrame, width: int, k: int, cell_size: int =
 
 def _with_cells(vectors: DataFrame, width: int, n_cells: int) -> DataFrame:
     if n_cells < 2:
-        return vectors.withColumn("bucket", F.lit(0))
+        return materialize(vectors.withColumn("bucket", F.lit(0)))
     dimensions, values, zero = F.col("dimensions"), F.col("values"), F.lit(0.0)
 
-    def with_zeros_before(i):
+    def with_zeros_before(i: Column) -> Column:
         gap = dimensions[i] - F.coalesce(F.get(dimensions, i - 1) + 1, F.lit(0))
         return F.array_append(F.array_repeat(zero, gap), values[i])
 

@@ -39,13 +39,17 @@ def _read_files(
 
 
 def _enricher(
-    spark: SparkSession, responses: str | None, gazetteer: str | None, model: str | None
+    spark: SparkSession,
+    responses: str | None,
+    gazetteer: str | None,
+    model: str | None,
+    is_delivery: bool = False,
 ) -> Enricher:
     if sum(source is not None for source in (responses, gazetteer, model)) > 1:
         raise ValueError("give at most one of responses, gazetteer and model")
     if responses is not None:
         answers = read_parquet(spark, responses, "tagger_responses")
-        return partial(enrich_from_responses, responses=answers)
+        return partial(enrich_delivery if is_delivery else enrich_from_responses, responses=answers)
     if gazetteer is not None:
         return partial(enrich_from_gazetteer, gazetteer=read_parquet(spark, gazetteer, "gazetteer"))
     if model is not None:
@@ -66,10 +70,11 @@ def build_collection(
 ) -> DataFrame:
     """Clean, enrich, store and index a folder of XML cases, in place of any earlier collection.
 
-    Entities come from a table of tagger ``responses``, a ``gazetteer`` or a stored ``model``. With
-    ``input_format="table"`` the input is a table of the files. A malformed file fails the job
-    unless ``on_error="drop"``; a job that fails leaves the earlier collection as it was. Returns
-    the stored cases.
+    Entities come from a table of tagger ``responses``, a ``gazetteer`` or a stored ``model``.
+    Responses name a file by its ``file_id``: in a folder that is the ``xxhash64`` of its name, and
+    with ``input_format="table"`` the input is a table of files that has its own. A malformed file
+    fails the job unless ``on_error="drop"``; a job that fails leaves the earlier collection as it
+    was. Returns the stored cases.
     """
     files = _read_files(spark, input_path, input_format, "case_files", "file_id")
     enrich = _enricher(spark, responses, gazetteer, model)
@@ -89,7 +94,7 @@ def update_collection(
     """Merge a table of delivered case files into a stored collection and its index."""
     files = read_parquet(spark, updates, "case_updates")
     stored = Collection(spark, collection)
-    stored.upsert(files, _enricher(spark, responses, gazetteer, model))
+    stored.upsert(files, _enricher(spark, responses, gazetteer, model, is_delivery=True))
     return stored.cases()
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.functions.clock import midnight
 from lexmill.operators.corpus import ngrams, passages, sketches, statistics
 from lexmill.operators.corpus.language_model import TrigramModel
 from lexmill.operators.corpus.maximal_phrases import maximal_phrases
@@ -24,6 +25,10 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines")
 
 
+def _added_from(day: date) -> Column:
+    return F.col("added_at").isNotNull() & (F.col("added_at") >= midnight(day))
+
+
 def _read_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
     require_choice("input_format", input_format, ("files", "table"))
     if input_format == "files":
@@ -105,8 +110,7 @@ def ngram_index_merge(
     output: str | None = None,
 ) -> DataFrame:
     """Index the lines added before a day, merge the later ones, and report the changed entries."""
-    lines = _corpus(spark, data_dir)
-    is_new = (F.to_date("added_at") >= new_from).eqNullSafe(True)
+    lines, is_new = _corpus(spark, data_dir), _added_from(new_from)
     store = NgramStore(spark, output_or_scratch(spark, output), n)
     store.add(f"before {new_from}", lines.where(~is_new))
     store.add(f"from {new_from}", lines.where(is_new))
@@ -210,3 +214,21 @@ def ngram_language_model(
     """Estimate and store a smoothed trigram model, and list the trigrams that it has seen."""
     model = TrigramModel(spark, output_or_scratch(spark, output))
     return model.fit(_corpus(spark, data_dir), discount).seen_trigrams()
+
+
+def ngram_score_new_text(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    new_from: date = date(2025, 3, 24),
+    model: str | None = None,
+) -> DataFrame:
+    """The probability of every trigram in the lines added from a day, seen before or not.
+
+    Without a stored ``model``, one is first estimated from the earlier lines.
+    """
+    lines, is_new = _corpus(spark, data_dir), _added_from(new_from)
+    trigrams = TrigramModel(spark, output_or_scratch(spark, model))
+    if model is None:
+        trigrams.fit(lines.where(~is_new))
+    return trigrams.score(lines.where(is_new))

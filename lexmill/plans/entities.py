@@ -23,6 +23,11 @@ def explode_annotations(
     return responses.tagged_tokens(parsed)
 
 
+def tagger_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the tagger's answers are usable, and why the others are not."""
+    return responses.audit(read_table(spark, data_dir, "tagger_responses"))
+
+
 def tagging_backlog(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the texts that must go to the tagger again as a work list, and list them."""
     answers = read_table(spark, data_dir, "tagger_responses")

@@ -7,6 +7,15 @@ _KIND = """CASE WHEN contains(tag, 'PERSON') THEN 'PERSON'
 ANSWERS = """(
     SELECT * EXCLUDE (body), if(json_valid(body), body, 'null') AS answer FROM tagger_responses)"""
 
+TAGGER_RESPONSE_AUDIT = """
+SELECT field,
+       CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN NOT json_valid(body) THEN 'not_json'
+            WHEN json_type(body, '$.sentences') = 'ARRAY' THEN 'usable'
+            ELSE 'no_sentences' END AS status,
+       count(*) AS n_responses, count(DISTINCT file_id) AS n_files,
+       min(response_id) AS first_response_id
+FROM tagger_responses GROUP BY ALL"""
+
 EXPLODE_ANNOTATIONS = f"""
 WITH sentences AS (
     SELECT response_id, file_id, field, unnest(list) AS sentence,

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.functions.clock import midnight
 from lexmill.operators.logs import clusters, distribution, requests, sketches, statistics
 from lexmill.operators.logs.store import DailyPayloads
 from lexmill.operators.validation import OnError, require_choice
@@ -85,7 +86,7 @@ def payload_daily_merge(
 ) -> DataFrame:
     """Store daily statistics of the lines received before a day, then merge the later lines."""
     valid = logged_requests(spark, data_dir)
-    is_new = F.to_date("received_at") >= new_from
+    is_new = F.col("received_at") >= midnight(new_from)
     daily = DailyPayloads(spark, output_or_scratch(spark, output))
     daily.add(f"before {new_from}", valid.where(~is_new))
     daily.add(f"from {new_from}", valid.where(is_new))

@@ -99,6 +99,13 @@ def search_fuzzy(spark: SparkSession, data_dir: str, *, collection: str | None =
     return spelling.match_fuzzy(_index(spark, data_dir, collection), _searches(spark, data_dir))
 
 
+def suggest_spellings(
+    spark: SparkSession, data_dir: str, *, collection: str | None = None
+) -> DataFrame:
+    """For each word of a saved search that finds nothing, the term that was likely meant."""
+    return spelling.corrections(_index(spark, data_dir, collection), _searches(spark, data_dir))
+
+
 def suggest_terms(
     spark: SparkSession, data_dir: str, *, k: int = 10, collection: str | None = None
 ) -> DataFrame:

@@ -70,6 +70,10 @@ class Ledger:
         newest = self._manifests.last_match("*.json")
         return Manifest(**json.loads(newest.read_text())) if newest else Manifest()
 
+    def version(self) -> int:
+        """How many loads have ever been put into force."""
+        return self._manifest().number
+
     def has_applied(self, load_id: LoadId) -> bool:
         """Whether a load is on record already."""
         manifest = self._manifest()
@@ -82,9 +86,12 @@ class Ledger:
         return table in self._manifest().folders
 
     @contextmanager
-    def load(self, load_id: LoadId | None = None) -> Iterator[Load]:
-        """Put everything written inside the block into force at once, if the block succeeds."""
-        manifest = self._manifest()
+    def load(self, load_id: LoadId | None = None, afresh: bool = False) -> Iterator[Load]:
+        """Put everything written inside the block into force at once, if the block succeeds.
+
+        A load that starts ``afresh`` takes the place of all earlier tables and loads.
+        """
+        manifest = Manifest(self.version()) if afresh else self._manifest()
         manifest.number += 1
         yield Load(self.root, manifest)
         if isinstance(load_id, int):

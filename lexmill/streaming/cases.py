@@ -46,7 +46,7 @@ class SearchAlertStream(StreamJob):
     """Records one alert for each ``any`` or ``all`` search that an arriving file matches.
 
     Files may come again, in any order. A copy has the ``received_at`` of its first delivery, so
-    only the alerts from the batch's earliest time on are checked for repeats.
+    only the alerts from the batch's own span of time are checked for repeats.
     """
 
     def __init__(self, spark: SparkSession, path: str, searches: DataFrame):
@@ -62,21 +62,13 @@ class SearchAlertStream(StreamJob):
         held = analyze(batch, TEXT_FIELDS, file).select(
             *file, "field", F.explode(F.array_distinct("terms")).alias("term")
         )
-        alerts = satisfied(lookup(held, self._wanted, ["field", "term"]), file)
-        if self.ledger.has_table("alerts"):
-            alerts = materialize(alerts)
-            since = time_of(alerts, F.min("received_at"))
-            sent = self.result().where(F.col("received_at") >= since)
-            alerts = alerts.join(sent, ["search_id", "file_id"], "left_anti")
+        alerts = materialize(satisfied(lookup(held, self._wanted, ["field", "term"]), file))
         with self.ledger.load(batch_id) as load:
-            load.write("alerts", alerts)
+            load.write("alerts", self.not_yet_in("alerts", alerts, ["search_id", "file_id"]))
 
     def result(self) -> DataFrame:
         return self.ledger.read("alerts")
 
-    def compact(self) -> None:
-        """Nothing to fold: no stored row is ever superseded."""
-
 
 class CaseEnrichmentStream(StreamJob):
     """Pairs arriving files with the answers that follow within ``patience``, and stores outcomes.

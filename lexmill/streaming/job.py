@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from lexmill.sources.ledger import Ledger
 from lexmill.sources.scratch import materialize, scratch_scope
 from lexmill.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
+SECONDS_BETWEEN_CHECKS = 10
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -40,12 +45,23 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def _warn_of_lost_rows(query: StreamingQuery, warned: set[tuple[str, int]]) -> None:
+    for progress in query.recentProgress:
+        lost = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if lost and (query.id, progress.batchId) not in warned:
+            warned.add((query.id, progress.batchId))
+            log.warning("batch %d lost %d rows behind its watermark", progress.batchId, lost)
+
+
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running, warned = list(queries), set()
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for query in list(running):
+                if query.awaitTermination(SECONDS_BETWEEN_CHECKS):
+                    running.remove(query)
+                _warn_of_lost_rows(query, warned)
     finally:
         for query in running:
             query.stop()
@@ -80,9 +96,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of its last batch."""
 
-    @abstractmethod
     def compact(self) -> None:
-        """Fold the loads so far into one, so that reading stays cheap."""
+        """Fold the loads so far into one. A job whose rows are never superseded need not."""
+
+    def not_yet_in(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose keys a table lacks, given that copies share their ``received_at``."""
+        if not self.ledger.has_table(table):
+            return rows
+        first, last = (time_of(rows, extreme("received_at")) for extreme in (F.min, F.max))
+        earlier = self.ledger.read(table).where(F.col("received_at").between(first, last))
+        return rows.join(earlier, list(keys), "left_anti")
 
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job and return its running queries."""
@@ -109,5 +132,5 @@ class StreamJob(ABC):
             if self.ledger.has_applied(batch_id):
                 return
             self.store(batch, batch_id)
-        if batch_id > 0 and batch_id % self.batches_between_compactions == 0:
+        if self.ledger.version() % self.batches_between_compactions == 0:
             self.compact()

@@ -18,13 +18,6 @@ from lexmill.sources.scratch import materialize
 from lexmill.streaming.job import StreamJob, time_of, triggered
 
 
-def _by_arrival(log: DataFrame, disorder: str) -> DataFrame:
-    """Add ``arrival``, the collector's clock, with a watermark. Unlike the time of a request, it
-    cannot be pushed ahead by a sender whose clock is wrong."""
-    timed = log.withColumn("arrival", as_instant(F.col("received_at")))
-    return timed.withWatermark("arrival", disorder)
-
-
 class PayloadStatsStream(StreamJob):
     """Running statistics of every URL, from lines in any order.
 
@@ -52,7 +45,8 @@ class PayloadStatsStream(StreamJob):
 class HourlyPayloadStream(StreamJob):
     """Statistics per URL and hour of the request. Late lines go to a side table.
 
-    A line is late by its own two times, so where batches are cut makes no difference. State is kept
+    A line is late by its own two times, so where batches are cut makes no difference. The watermark
+    follows the collector's clock, which no sender with a wrong clock can push ahead. State is kept
     per hour of arrival and expires once files are more than ``disorder`` past that hour.
     """
 
@@ -74,10 +68,14 @@ class HourlyPayloadStream(StreamJob):
         return (F.col("logged_at") >= F.col("received_at") - F.lit(self._lateness)).eqNullSafe(True)
 
     def transform(self, log: DataFrame) -> DataFrame:
-        timely = requests.valid_requests(log, "drop").where(self._in_time())
+        timely = (
+            requests.valid_requests(log, "drop")
+            .where(self._in_time())
+            .withColumn("arrival", as_instant(F.col("received_at")))
+            .withWatermark("arrival", self._disorder)
+        )
         hour = hour_start("logged_at").alias("hour_start")
-        arrived = F.window("arrival", "1 hour").alias("arrived")
-        return moments_by(_by_arrival(timely, self._disorder), "base_url", hour, arrived)
+        return moments_by(timely, "base_url", hour, F.window("arrival", "1 hour").alias("arrived"))
 
     def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         late = requests.valid_requests(log, "drop").where(~self._in_time())
@@ -109,36 +107,30 @@ class HourlyPayloadStream(StreamJob):
 class LogIngestStream(StreamJob):
     """Loads each line of the log into a typed table once, and quarantines the bad ones.
 
-    Copies of a line share its ``received_at``. One that comes soon is recognised by its id; one
-    that comes after the id has been forgotten is behind the watermark. So the state stays bounded,
-    provided that no new line is more than ``disorder`` behind the newest.
+    Copies of a line share its ``received_at``, so a batch is checked only against the stored ids
+    from its own span of time. Unlike deduplication under a watermark, that keeps no state and loses
+    no line, however long it was held up.
     """
 
-    stateful = True
-
-    def __init__(self, spark: SparkSession, path: str, disorder: str = "1 day"):
-        super().__init__(spark, path)
-        self._disorder = disorder
-
     def transform(self, log: DataFrame) -> DataFrame:
-        fresh = _by_arrival(log, self._disorder).dropDuplicates(["line_id", "arrival"])
-        return requests.parse_for_routing(fresh.drop("arrival"))
+        return log
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        lines = materialize(requests.parse_for_routing(batch.distinct()))
+        valid = lines.where(requests.is_valid()).select(*requests.TYPED_COLUMNS, "received_at")
         with self.ledger.load(batch_id) as load:
-            load.write("requests", batch.where(requests.is_valid()).select(*requests.TYPED_COLUMNS))
-            load.write("quarantine", requests.bad_lines(batch))
+            load.write("requests", self.not_yet_in("requests", valid, ["line_id"]))
+            load.write(
+                "quarantine", self.not_yet_in("quarantine", requests.bad_lines(lines), ["line_id"])
+            )
 
     def result(self) -> DataFrame:
-        return self.ledger.read("requests")
+        return self.ledger.read("requests").drop("received_at")
 
     def quarantine(self) -> DataFrame:
         """The bad lines, each with its reason."""
         return self.ledger.read("quarantine")
 
-    def compact(self) -> None:
-        """Nothing to fold: no stored row is ever superseded."""
-
 
 class UrlActivityStream(StreamJob):
     """Each URL's periods of unbroken traffic, the open ones included.

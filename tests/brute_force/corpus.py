@@ -6,10 +6,10 @@ from collections import Counter, defaultdict
 from tests.support.tables import read_rows
 
 
-def token_lines(data_dir):
+def token_lines(data_dir, wanted=lambda row: True):
     return [
         (row["source"], tuple(token for token in re.split("[ \t\f]", line) if token))
-        for row in read_rows(data_dir, "corpus_lines")
+        for row in filter(wanted, read_rows(data_dir, "corpus_lines"))
         for line in re.split("[\r\n]", row["text"] or "")
     ]
 
@@ -20,6 +20,28 @@ def ngram_counts(lines, n):
     )
 
 
+def kneser_ney(lines):
+    """A function that gives the smoothed probability of the last of three tokens."""
+    counts = {3: Counter({tuple(text.split(" ")): n for text, n in ngram_counts(lines, 3).items()})}
+    for n in (2, 1):
+        counts[n] = Counter(ngram[1:] for ngram in counts[n + 1])
+    totals, forms = Counter(), Counter()
+    for ngram, count in (counts[3] + counts[2]).items():
+        totals[ngram[:-1]] += count
+        forms[ngram[:-1]] += 1
+
+    def probability(ngram):
+        if len(ngram) == 1:
+            return counts[1][ngram] / len(counts[2])
+        context, lower = ngram[:-1], probability(ngram[1:])
+        if context not in totals:
+            return lower
+        kept = max(counts[len(ngram)][ngram] - 0.75, 0)
+        return (kept + 0.75 * forms[context] * lower) / totals[context]
+
+    return probability
+
+
 def maximal_phrases(lines, min_count):
     """Grow every frequent phrase one token at a time, then drop those inside a longer one."""
     frequent, n = {}, 2

@@ -138,6 +138,17 @@ def search_fuzzy(data_dir):
                 yield search_id, case_id, *min(fits)[::-1]
 
 
+def suggest_spellings(data_dir):
+    cases = analysed(data_dir).values()
+    for search_id, _, text, fields in searches(data_dir, "any", "all", "phrase", "near", "fuzzy"):
+        known = Counter(term for case in cases for term in held(case, fields))
+        for typed in set(terms(text)) - known.keys():
+            options = [(edit_distance(typed, term), -n, term) for term, n in known.items()]
+            distance, _, term = min(options, default=(3, 0, ""))
+            if distance <= (len(typed) > 2) + (len(typed) > 5):
+                yield search_id, typed, term, distance, known[term]
+
+
 def suggest_terms(data_dir):
     for search_id, _, text, fields in searches(data_dir, "prefix"):
         for prefix in terms(text)[-1:]:

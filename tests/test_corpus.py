@@ -1,6 +1,7 @@
 """The n-gram index and the other corpus jobs."""
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -148,3 +149,13 @@ def test_language_model_is_a_distribution_after_seen_and_unseen_contexts(spark,
     for context in contexts:
         assert sum(scores[f"{context} {word}"] for word in "abcd") == pytest.approx(1)
         assert scores[f"{context} a"] > scores[f"{context} z"] == 0
+
+
+def test_new_text_is_scored_by_the_model_of_the_old(spark, data_dir):
+    def is_new(row):
+        return row["added_at"] is not None and row["added_at"] >= datetime(2025, 3, 24)
+
+    probability = brute.kneser_ney(brute.token_lines(data_dir, lambda row: not is_new(row)))
+    counts = brute.ngram_counts(brute.token_lines(data_dir, is_new), 3)
+    expected = [(text, n, probability(tuple(text.split(" ")))) for text, n in counts.items()]
+    assert_rows(corpus.ngram_score_new_text(spark, data_dir), expected)

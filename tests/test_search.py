@@ -16,6 +16,9 @@ COLUMNS = {
     "search_phrase": "search_id bigint, id string, field string, hits bigint, first_position int",
     "search_proximity": "search_id bigint, id string, field string, span int, start_position int",
     "search_fuzzy": "search_id bigint, id string, term string, distance int",
+    "suggest_spellings": (
+        "search_id bigint, typed string, term string, distance int, n_cases bigint"
+    ),
     "suggest_terms": "search_id bigint, rank int, term string, n_cases bigint",
     "search_entity_facets": (
         "search_id bigint, kind string, rank int, entity string, n_cases bigint, n_matches bigint"

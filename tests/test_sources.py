@@ -80,6 +80,19 @@ class TestLedger:
         assert not ledger.has_applied("two") and not ledger.has_table("other")
         assert_rows(ledger.read("t"), [("a", 1)])
 
+    def test_of_two_writers_at_once_the_second_to_finish_fails(self, spark, tmp_path):
+        ledger = Ledger(spark, tmp_path)
+        with pytest.raises(FileExistsError), ledger.load("slow"):
+            self.put(ledger, "quick", ("a", 1))
+        assert ledger.has_applied("quick") and not ledger.has_applied("slow")
+
+    def test_starting_afresh_forgets_tables_and_loads(self, spark, tmp_path):
+        ledger = Ledger(spark, tmp_path)
+        self.put(ledger, "one", ("a", 1))
+        with ledger.load(afresh=True) as load:
+            load.write("other", spark.range(1))
+        assert not ledger.has_applied("one") and not ledger.has_table("t")
+
 
 class TestScratch:
     def file_of(self, rows):
