@@ -48,6 +48,14 @@ def format_entity_list(entities: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(entities, ","), F.lit("]"))
 
 
+def json_line(*fields: str) -> Column:
+    """Fields as a JSON object that stays on one line, whatever a reader takes for a line end."""
+    line = F.to_json(F.struct(*fields))
+    for separator in "\x85\u2028\u2029":
+        line = F.replace(line, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
+    return line
+
+
 def field_text(field: str) -> Column:
     """The searchable text of a field; an entity list reads as comma-joined."""
     return F.array_join(field, ",") if field in ENTITY_FIELDS else F.col(field)

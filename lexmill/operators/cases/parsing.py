@@ -14,6 +14,7 @@ from lexmill.functions.case_fields import (
     flatten_sentences,
     format_entity_list,
     is_case_file,
+    json_line,
 )
 from lexmill.functions.case_xml import PART_PATHS, decode_xml, parse_case
 from lexmill.functions.text import strip_control_chars
@@ -148,4 +149,4 @@ def audit(files: DataFrame, parsed: DataFrame) -> DataFrame:
 def as_json_documents(cases: DataFrame) -> DataFrame:
     """Add each case's one-line JSON ``document``, in which entity lists read as ``"[a,b]"``."""
     flat = cases.withColumns({field: format_entity_list(field) for field in ENTITY_FIELDS})
-    return flat.select("id", *ENTITY_FIELDS, F.to_json(F.struct(*EXPORT_FIELDS)).alias("document"))
+    return flat.select("id", *ENTITY_FIELDS, json_line(*EXPORT_FIELDS).alias("document"))

@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from lexmill.functions.arrays import fingerprint, indexes, once
 from lexmill.functions.text import ngram_at
 from lexmill.operators.corpus.ngrams import frequent, long_enough, tokenize_lines
-from lexmill.operators.skew import lookup
+from lexmill.operators.skew import fan_out, lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
+WIDE = 32
+PLACES_PER_SHARE = 128
+
 
 def maximal_phrases(texts: DataFrame, min_count: int) -> DataFrame:
     """``(phrase, n_tokens, freq, n_sources)`` for the maximal phrases of two or more tokens."""
@@ -36,7 +39,7 @@ def maximal_phrases(texts: DataFrame, min_count: int) -> DataFrame:
         "*", once(runs=_doubled(F.col("tokens"), 1), starts=indexes(F.size("tokens") - 1))
     )
     while True:
-        places = _places(open_lines, width)
+        places = _places(_shared_out(open_lines) if width >= WIDE else open_lines, width)
         wanted = _maximal_or_open(_frequent_phrases(places, min_count), width, min_count)
         hits = materialize(
             lookup(places.drop("stem", "before"), wanted, ["key"], "left_semi", weight="freq")
@@ -61,6 +64,15 @@ def _doubled(runs: Column, width: int) -> Column:
     )
 
 
+def _shared_out(open_lines: DataFrame) -> DataFrame:
+    """Give the open places of one line to several tasks. In a line that repeats a few words over
+    and over, all places stay open, and its cost grows with the square of its length."""
+    firsts = F.sequence(F.lit(1), F.size("starts"), F.lit(PLACES_PER_SHARE))
+    shares = open_lines.withColumn("first", F.explode(firsts))
+    shares = shares.withColumn("starts", F.slice("starts", F.col("first"), PLACES_PER_SHARE))
+    return fan_out(shares, "line", "first")
+
+
 def _places(open_lines: DataFrame, width: int) -> DataFrame:
     """One row per open place and length: the phrase's ``key``, the key of its ``stem`` without the
     last token, and the token ``before`` it."""

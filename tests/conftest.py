@@ -16,14 +16,11 @@ TABLE_SETS = os.environ.get("TEST_TABLES", f"{AWKWARD},sf0.01").split(",")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        # Tiny jobs spend their time compiling and allocating, so do less of both.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Clocks here jump within the weeks that the tables cover, which must not move any result.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -106,7 +106,7 @@ ODD_FILES = [
     (
         "c1_xml",
         case_xml(
-            'Rival\t"one"\n',
+            'Rival\t"one"\n\\\u2028',
             ["tide tide", ""],
             ["tide tide tide. Lamp-oak, TIDE", "ΟΔΟΣ İz", ' "It" was\nlost\\'],
         ),

@@ -146,6 +146,7 @@ def test_exported_documents_parse_back_to_the_cases(spark, data_dir, tmp_path):
         case = expected[row.id]
         texts = [(key, case[key]) for key in ("id", "austlii", "name", "catchphrases", "sentences")]
         lists = [(key, f"[{','.join(case[key])}]") for key in exported.columns[1:4]]
+        assert row.document.splitlines() == [row.document]
         assert list(json.loads(row.document).items()) == texts + lists
         assert [(key, row[key]) for key, _ in lists] == lists
 

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -79,14 +80,19 @@ ROWS_WITHOUT_INPUT = {"approx-distinct-ngrams": 5, "index-field-stats": 8}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def runs_on_empty_tables(spark, tmp_path_factory):
+    """Every job's finished run. They run side by side, as they may in one application."""
     folder = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
         write_rows(folder / f"{table}.parquet", table, [])
-    return folder
+
+    def run(job):
+        return job(spark, folder).collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in DATA_FOLDER_JOBS.items()}
 
 
 @pytest.mark.parametrize("name", DATA_FOLDER_JOBS)
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
-    rows = DATA_FOLDER_JOBS[name](spark, empty_dir).collect()
-    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_give_empty_results(runs_on_empty_tables, name):
+    assert len(runs_on_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -104,7 +104,7 @@ class TestScratch:
             scoped = self.file_of(scratch.materialize(kept))
             assert scoped.exists()
         assert not scoped.exists()
-        assert self.file_of(kept).is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING))
+        assert self.file_of(kept).is_relative_to(urlparse(scratch.shared_folder(spark)).path)
         assert kept.count() == 5
 
     def test_a_cluster_must_name_its_folder(self):
