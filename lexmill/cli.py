@@ -10,6 +10,7 @@ from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+import lexmill
 from lexmill.plans import cases, corpus, entities, learning, payloads, search, stages, streams
 from lexmill.session import get_session
 from lexmill.sources.filesystem import require_unused
@@ -47,15 +48,16 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(parameter.name, **reading)
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="%(default)s", **reading)
+            hint = "default: %(default)s" if parameter.default else None
+            command.add_argument(flag, default=parameter.default, help=hint, **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="lexmill", description=__doc__)
+    parser = argparse.ArgumentParser(prog="lexmill", description=lexmill.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_arguments(command, job)
         command.add_argument("--save", help="a new folder for the result; else some rows are shown")
@@ -63,13 +65,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save = arguments.pop("job"), arguments.pop("save")
+def _run(job: Job, save: str | None, **arguments: object) -> None:
     spark = get_session(f"lexmill {job.__name__}")
     if save is None:
         job(spark, **arguments).show(truncate=60)
     else:
         require_unused(spark, save)
         write_table(job(spark, **arguments), save)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
+    parser = build_parser()
+    try:
+        _run(**vars(parser.parse_args(argv)))
+    except (FileExistsError, FileNotFoundError) as problem:
+        parser.exit(1, f"lexmill: {problem}\n")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def labelled(values: Mapping[str, Column]) -> Column:
+    """A generator of one ``(label, value)`` row per entry."""
+    cells = [cell for label, value in values.items() for cell in (F.lit(label), value)]
+    return F.stack(F.lit(len(values)), *cells)
+
+
+def both_ways(a: str, b: str) -> Column:
+    """A generator of the two rows ``(a, b)`` and ``(b, a)``."""
+    return F.stack(F.lit(2), a, b, b, a)
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """A 128-bit hash, wide enough to stand in for its input among trillions of values."""
     return F.struct(

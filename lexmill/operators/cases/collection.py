@@ -12,7 +12,7 @@ from lexmill.operators.cases import parsing
 from lexmill.operators.ranking import first_per_group
 from lexmill.operators.search.index import SearchIndex, field_lengths, postings_of
 from lexmill.operators.skew import lookup
-from lexmill.sources.ledger import Ledger, LoadId
+from lexmill.sources.ledger import Layout, Ledger, LoadId
 from lexmill.sources.scratch import materialize, scratch_scope
 
 # Adds the three entity lists to cases that have their text fields and ``file_id``.
@@ -20,6 +20,11 @@ Enricher = Callable[[DataFrame], DataFrame]
 
 VERSION = ("updated_at", "file_id")
 
+CASES = Layout(keys=["id"])
+
+# Each task indexes its own cases and sorts only its own postings, so nothing is shuffled.
+POSTINGS = Layout(keys=["id"], owner="cases", partition_by=["field"], sort_by=["term"])
+
 
 class Collection:
     """Cases by id, their postings and their field statistics, which always change together.
@@ -37,8 +42,8 @@ class Collection:
         """Store enriched cases in place of everything earlier. Any update outranks them."""
         rows = _stored_form(cases.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
         with self.ledger.load(afresh=True) as load:
-            stored = load.write("cases", rows)
-            load.write("postings", _sorted_postings(stored), ["field"])
+            stored = load.write("cases", rows, CASES)
+            load.write("postings", postings_of(stored), POSTINGS)
             load.write("field_stats", _field_stats(_length_totals(stored)))
         return self
 
@@ -53,15 +58,15 @@ class Collection:
             parsed = materialize(parsing.parse_files(parsing.case_files_only(updates)))
             load.write("rejected", parsing.malformed(parsed))
             winners = materialize(parsing.with_text_fields(self._winners(parsed)))
-            stored = load.write("cases", _stored_form(enrich(winners)))
-            load.write("postings", _sorted_postings(stored), ["field"])
+            stored = load.write("cases", _stored_form(enrich(winners)), CASES)
+            load.write("postings", postings_of(stored), POSTINGS)
 
             totals = _length_totals(stored)
             if self.ledger.has_table("cases"):
                 replaced = _length_totals(winners.select("held.field_lengths"), sign=-1)
                 earlier = self.ledger.read("field_stats").select(*totals.columns)
                 totals = totals.union(replaced).union(earlier)
-            load.write("field_stats", _field_stats(totals), replace=True)
+            load.replace("field_stats", _field_stats(totals))
 
     def _winners(self, parsed: DataFrame) -> DataFrame:
         """Per id the newest delivered file, if it is newer than the version ``held`` so far."""
@@ -80,14 +85,14 @@ class Collection:
 
         Each file of postings then covers a narrow range of terms, so a lookup reads few of them.
         """
-        postings = self.index().postings.orderBy("field", "term", "id")
+        postings = self.index().postings.repartitionByRange("field", "term", "id")
         with self.ledger.load() as load:
-            load.write("cases", self.versioned_cases(), replace=True)
-            load.write("postings", postings, ["field"], replace=True)
+            load.replace("cases", self.versioned_cases(), CASES)
+            load.replace("postings", postings, POSTINGS)
 
     def versioned_cases(self) -> DataFrame:
         """The cases with their ``file_id`` and, if they came as an update, its ``updated_at``."""
-        return self.ledger.read_latest("cases", ["id"])
+        return self.ledger.read("cases")
 
     def cases(self) -> DataFrame:
         """The cases in their fixed schema of eight fields."""
@@ -95,8 +100,7 @@ class Collection:
 
     def index(self) -> SearchIndex:
         """The index as it is now. Later changes to the collection do not affect it."""
-        postings = self.ledger.read_latest("postings", ["id"], owner="cases")
-        return SearchIndex(postings, self.ledger.read("field_stats"))
+        return SearchIndex(self.ledger.read("postings"), self.ledger.read("field_stats"))
 
     def rejected(self) -> DataFrame:
         """The delivered files that were set aside as malformed, each once."""
@@ -123,8 +127,3 @@ def _field_stats(totals: DataFrame) -> DataFrame:
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("total_terms").alias("total_terms"))
         .withColumn("avg_len", F.try_divide("total_terms", "n_docs"))
     )
-
-
-def _sorted_postings(stored: DataFrame) -> DataFrame:
-    """Each task indexes its own cases and sorts only its own postings, so nothing is shuffled."""
-    return postings_of(stored).sortWithinPartitions("field", "term")

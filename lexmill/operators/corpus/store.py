@@ -62,4 +62,4 @@ class NgramStore:
         """Fold all loads into one, sorted for lookups by n-gram."""
         counts = self.source_counts().withColumn("load_id", F.lit(None).cast("string"))
         with self.ledger.load() as load:
-            load.write(self._table, counts.orderBy("ngram", "source"), replace=True)
+            load.replace(self._table, counts.orderBy("ngram", "source"))

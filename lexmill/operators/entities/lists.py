@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.annotations import KINDS, OUTSIDE
+from lexmill.functions.arrays import labelled
 from lexmill.functions.case_fields import ENTITY_FIELDS, TAGGED_FIELDS
 
 FIELD_OF_KIND = dict(zip(KINDS, ENTITY_FIELDS))
@@ -13,8 +14,8 @@ FIELD_OF_KIND = dict(zip(KINDS, ENTITY_FIELDS))
 
 def texts_to_tag(cases: DataFrame, *keys: str) -> DataFrame:
     """``(*keys, field, text)``: the non-empty catchphrases and sentences of clean cases."""
-    texts = [item for field in TAGGED_FIELDS for item in (F.lit(field), F.col(field))]
-    stacked = cases.select(*keys, F.stack(F.lit(len(TAGGED_FIELDS)), *texts).alias("field", "text"))
+    texts = labelled({field: F.col(field) for field in TAGGED_FIELDS})
+    stacked = cases.select(*keys, texts.alias("field", "text"))
     return stacked.where(F.col("text") != "")
 
 
@@ -41,6 +42,6 @@ def with_empty_lists(cases: DataFrame) -> DataFrame:
 
 def entity_mentions(cases: DataFrame, *kept: str) -> DataFrame:
     """``(id, *kept, kind, entity)``: the lists of enriched cases, one value per row."""
-    lists = [item for kind, field in FIELD_OF_KIND.items() for item in (F.lit(kind), F.col(field))]
-    stacked = cases.select("id", *kept, F.stack(F.lit(len(KINDS)), *lists).alias("kind", "entity"))
+    lists = labelled({kind: F.col(field) for kind, field in FIELD_OF_KIND.items()})
+    stacked = cases.select("id", *kept, lists.alias("kind", "entity"))
     return stacked.withColumn("entity", F.explode("entity"))

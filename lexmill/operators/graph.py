@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.arrays import indexes
+from lexmill.functions.arrays import both_ways, indexes
 from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
@@ -20,8 +20,8 @@ LINKS_PER_SLICE = 100_000
 STEPS_PER_WRITE = 6
 
 
-def _both_ways(links: DataFrame, *kept: str) -> DataFrame:
-    return links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"), *kept)
+def _edges_of(links: DataFrame, *kept: str) -> DataFrame:
+    return links.select(both_ways("a", "b").alias("node", "neighbour"), *kept)
 
 
 def _sum(column: str) -> Column:
@@ -42,7 +42,7 @@ class Graph:
 
     def __init__(self, links: DataFrame):
         self.links = materialize(links)
-        edges = _both_ways(self.links, "weight")
+        edges = _edges_of(self.links, "weight")
         self.nodes = materialize(
             edges.groupBy("node").agg(
                 F.count("*").alias("n_links"), F.sum("weight").alias("strength")
@@ -148,7 +148,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             for end in ("node", "neighbour")
         )
         labels = (
-            _both_ways(links)
+            _edges_of(links)
             .groupBy("node")
             .agg(F.min(F.least(own, other))["name"].alias("label"), F.count("*").alias("n_links"))
         )

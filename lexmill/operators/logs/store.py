@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lexmill.functions.moments import merged_moments
 from lexmill.operators.logs.requests import logged_day
 from lexmill.operators.logs.statistics import describe, moments_by
-from lexmill.sources.ledger import Ledger, LoadId
+from lexmill.sources.ledger import Layout, Ledger, LoadId
 from lexmill.sources.scratch import materialize, scratch_scope
 from lexmill.sources.sinks import by_partition
 
 TABLE = "daily_payloads"
 KEYS = ("base_url", "day")
+LAYOUT = Layout(KEYS, partition_by=["day"])
 
 
 class DailyPayloads:
@@ -30,7 +31,7 @@ class DailyPayloads:
         with scratch_scope(self.ledger.spark), self.ledger.load(load_id) as load:
             if self.ledger.has_table(TABLE):
                 groups = self._merged_with_stored(materialize(groups))
-            load.write(TABLE, by_partition(groups, "day"), ["day"])
+            load.write(TABLE, by_partition(groups, "day"), LAYOUT)
 
     def _merged_with_stored(self, groups: DataFrame) -> DataFrame:
         """The new moments of the groups in a load. Only the days that it spans are read."""
@@ -46,7 +47,7 @@ class DailyPayloads:
         )
 
     def _groups(self) -> DataFrame:
-        return self.ledger.read_latest(TABLE, KEYS)
+        return self.ledger.read(TABLE)
 
     def statistics(self) -> DataFrame:
         """Count, sum, extremes, mean and variance per URL and day, over all loads so far."""
@@ -55,4 +56,4 @@ class DailyPayloads:
     def compact(self) -> None:
         """Fold all loads into one."""
         with self.ledger.load() as load:
-            load.write(TABLE, by_partition(self._groups(), "day"), ["day"], replace=True)
+            load.replace(TABLE, by_partition(self._groups(), "day"), LAYOUT)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.arrays import indexes_where, once
+from lexmill.functions.arrays import indexes_where, labelled, once
 from lexmill.functions.case_fields import CASE_FIELDS, field_text
 from lexmill.functions.text import terms
 from lexmill.operators.skew import lookup
@@ -22,8 +22,8 @@ def analyze(
     cases: DataFrame, fields: Sequence[str] = CASE_FIELDS, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
     """``(*keys, field, terms)``: each field's terms in order. There is no stemming or stop list."""
-    texts = [item for field in fields for item in (F.lit(field), field_text(field))]
-    stacked = cases.select(*keys, F.stack(F.lit(len(fields)), *texts).alias("field", "text"))
+    texts = labelled({field: field_text(field) for field in fields})
+    stacked = cases.select(*keys, texts.alias("field", "text"))
     return stacked.select(*keys, "field", once(terms=terms("text")))
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.arrays import indexes, once
+from lexmill.functions.arrays import both_ways, indexes, once
 from lexmill.functions.vectors import closest_across
 from lexmill.operators.pairs import tile_pairs
 from lexmill.operators.ranking import top_per_group
@@ -41,13 +41,12 @@ def nearest_neighbours(vectors: DataFrame, width: int, k: int, cell_size: int =
         .toDF("x", "y", "similarity")
         .where((F.col("x") != F.col("y")) & (F.col("similarity") > 0))
     )
-    directions = F.stack(F.lit(2), "x", "y", "y", "x").alias("owner", "neighbour")
-    both_ways = (
-        closest.select(directions, "similarity")
+    candidates = (
+        closest.select(both_ways("x", "y").alias("owner", "neighbour"), "similarity")
         .groupBy("owner", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
     )
-    best = top_per_group(both_ways, ["owner"], [F.desc("similarity"), "neighbour"], k)
+    best = top_per_group(candidates, ["owner"], [F.desc("similarity"), "neighbour"], k)
     return best.select("owner", "rank", "neighbour", "similarity")
 
 

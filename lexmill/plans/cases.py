@@ -20,22 +20,11 @@ from lexmill.operators.entities.responses import enrich_delivery, enrich_from_re
 from lexmill.operators.learning.token_tagger import TokenTagger
 from lexmill.operators.search.index import posting_changes, postings_of
 from lexmill.operators.similarity.cosine import cosine_pairs, tfidf_weights
-from lexmill.operators.validation import OnError, require_choice
+from lexmill.operators.validation import OnError
 from lexmill.plans.inputs import clean_cases, enriched_cases, parsed_cases, stored_collection
-from lexmill.sources.files import read_binary_files
 from lexmill.sources.scratch import materialize, output_or_scratch
 from lexmill.sources.sinks import write_lines, write_table, write_with_quarantine
-from lexmill.sources.tables import read_parquet, read_table, table_path
-
-
-def _read_files(
-    spark: SparkSession, path: str, input_format: str, table: str, key: str
-) -> DataFrame:
-    """A folder's files as bytes, keyed by a hash of their names, or a table of such files."""
-    require_choice("input_format", input_format, ("files", "table"))
-    if input_format == "files":
-        return read_binary_files(spark, path).withColumn(key, F.xxhash64("file_name"))
-    return read_parquet(spark, path, table)
+from lexmill.sources.tables import InputFormat, read_input, read_parquet, read_table, table_path
 
 
 def _enricher(
@@ -66,7 +55,7 @@ def build_collection(
     gazetteer: str | None = None,
     model: str | None = None,
     on_error: OnError = "fail",
-    input_format: str = "files",
+    input_format: InputFormat = "files",
 ) -> DataFrame:
     """Clean, enrich, store and index a folder of XML cases, in place of any earlier collection.
 
@@ -76,7 +65,7 @@ def build_collection(
     fails the job unless ``on_error="drop"``; a job that fails leaves the earlier collection as it
     was. Returns the stored cases.
     """
-    files = _read_files(spark, input_path, input_format, "case_files", "file_id")
+    files = read_input(spark, input_path, "case_files", input_format)
     enrich = _enricher(spark, responses, gazetteer, model)
     cases = enrich(parsing.clean_cases(files, on_error))
     return Collection(spark, collection).replace(cases).cases()
@@ -106,13 +95,13 @@ def compact_collection(spark: SparkSession, collection: str) -> DataFrame:
 
 
 def decode_archive(
-    spark: SparkSession, input_path: str, output: str, *, input_format: str = "files"
+    spark: SparkSession, input_path: str, output: str, *, input_format: InputFormat = "files"
 ) -> DataFrame:
     """Decode a folder of case files in mixed encodings, and quarantine those that cannot be read.
 
     With ``input_format="table"`` the input is a table of the files. Returns one row per file.
     """
-    files = _read_files(spark, input_path, input_format, "case_archive", "archive_id")
+    files = read_input(spark, input_path, "case_archive", input_format)
     parsed = materialize(parsing.parse_files(files))
     rejected = parsing.malformed(parsed).drop("encoding")
     accepted = parsing.with_text_fields(parsing.well_formed(parsed))

@@ -13,12 +13,11 @@ from lexmill.operators.corpus.language_model import TrigramModel
 from lexmill.operators.corpus.maximal_phrases import maximal_phrases
 from lexmill.operators.corpus.store import NgramStore
 from lexmill.operators.similarity.jaccard import jaccard_pairs
-from lexmill.operators.validation import require_choice, require_positive
-from lexmill.sources.files import read_text_lines
-from lexmill.sources.filesystem import require_unused
+from lexmill.operators.validation import require_positive
+from lexmill.sources.filesystem import literally, require_unused
 from lexmill.sources.scratch import materialize, output_or_scratch
 from lexmill.sources.sinks import write_lines, write_table
-from lexmill.sources.tables import read_parquet, read_table, spread, table_path
+from lexmill.sources.tables import InputFormat, read_input, read_table, spread, table_path
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +28,6 @@ def _added_from(day: date) -> Column:
     return F.col("added_at").isNotNull() & (F.col("added_at") >= midnight(day))
 
 
-def _read_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
-    require_choice("input_format", input_format, ("files", "table"))
-    if input_format == "files":
-        return read_text_lines(spark, path)
-    return read_parquet(spark, path, "corpus_lines")
-
-
 def build_ngram_index(
     spark: SparkSession,
     n: int,
@@ -43,7 +35,7 @@ def build_ngram_index(
     input_path: str,
     output: str,
     *,
-    input_format: str = "files",
+    input_format: InputFormat = "files",
 ) -> DataFrame:
     """Index the n-grams of a folder of text files, and write the index as sorted text.
 
@@ -52,7 +44,7 @@ def build_ngram_index(
     exist. Returns the entries as ``(ngram, freq, sources)``.
     """
     require_positive(n=n)
-    lines = _read_lines(spark, input_path, input_format)
+    lines = read_input(spark, input_path, "corpus_lines", input_format)
     require_unused(spark, output)
     entries = materialize(ngrams.index_entries(lines, n, min_count))
     write_lines(entries, ngrams.entry_line(), output, order_by=["ngram"])
@@ -67,11 +59,11 @@ def add_text_load(
     *,
     n: int = 3,
     min_count: int = 3,
-    input_format: str = "files",
+    input_format: InputFormat = "files",
 ) -> DataFrame:
     """Merge new text into a stored n-gram index, once per ``load_id``, and report what changed."""
     store = NgramStore(spark, index, n)
-    store.add(load_id, _read_lines(spark, input_path, input_format))
+    store.add(load_id, read_input(spark, input_path, "corpus_lines", input_format))
     return store.changes(load_id, min_count)
 
 
@@ -95,7 +87,7 @@ def ngram_index_from_table(
     output: str | None = None,
 ) -> DataFrame:
     """The n-gram index of any table of whole, multi-line texts, stored as a table."""
-    texts = spread(spark.read.parquet(table_path(data_dir, table)))
+    texts = spread(spark.read.parquet(literally(table_path(data_dir, table))))
     entries = ngrams.index_entries(texts, n, min_count, text, source)
     return write_table(entries, output_or_scratch(spark, output))
 

@@ -10,31 +10,23 @@ from pyspark.sql import functions as F
 from lexmill.functions.clock import midnight
 from lexmill.operators.logs import clusters, distribution, requests, sketches, statistics
 from lexmill.operators.logs.store import DailyPayloads
-from lexmill.operators.validation import OnError, require_choice
+from lexmill.operators.validation import OnError
 from lexmill.plans.inputs import logged_requests
-from lexmill.sources.files import read_log_lines
 from lexmill.sources.filesystem import require_unused
 from lexmill.sources.scratch import materialize, output_or_scratch
 from lexmill.sources.sinks import by_partition, write_lines, write_table, write_with_quarantine
-from lexmill.sources.tables import read_parquet, read_table, table_path
+from lexmill.sources.tables import InputFormat, read_input, read_table, table_path
 
 PERCENTS = (50, 95, 99)
 
 
-def _read_log(spark: SparkSession, path: str, input_format: str) -> DataFrame:
-    require_choice("input_format", input_format, ("files", "table"))
-    if input_format == "files":
-        return read_log_lines(spark, path)
-    return read_parquet(spark, path, "request_log")
-
-
 def build_payload_report(
     spark: SparkSession,
     input_path: str,
     output: str,
     *,
     on_error: OnError = "fail",
-    input_format: str = "files",
+    input_format: InputFormat = "files",
 ) -> DataFrame:
     """Write minimum, maximum, mean and variance of the payloads of each URL in a log, as text.
 
@@ -42,7 +34,8 @@ def build_payload_report(
     lines. A bad line fails the job unless ``on_error="drop"``. The report is sorted by URL, and its
     folder must not exist. Returns the statistics with their report lines.
     """
-    valid = requests.valid_requests(_read_log(spark, input_path, input_format), on_error)
+    log = read_input(spark, input_path, "request_log", input_format)
+    valid = requests.valid_requests(log, on_error)
     require_unused(spark, output)
     report = materialize(statistics.url_report(valid))
     write_lines(report, F.col("report_line"), output, order_by=["base_url"])
@@ -51,8 +44,8 @@ def build_payload_report(
 
 def add_log_load(spark: SparkSession, input_path: str, table: str, load_id: str) -> DataFrame:
     """Merge a table of new log lines into stored daily statistics, once per ``load_id``."""
-    daily = DailyPayloads(spark, table)
-    daily.add(load_id, requests.valid_requests(_read_log(spark, input_path, "table"), "drop"))
+    log, daily = read_input(spark, input_path, "request_log", "table"), DailyPayloads(spark, table)
+    daily.add(load_id, requests.valid_requests(log, "drop"))
     return daily.statistics()
 
 

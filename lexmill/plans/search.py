@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexmill.functions.case_fields import CASE_FIELDS
 from lexmill.operators.cases import parsing
 from lexmill.operators.cases.collection import Collection
 from lexmill.operators.search import matching, positional, relevance, spelling
 from lexmill.operators.search.index import SearchIndex, describe_fields, postings_of
 from lexmill.operators.skew import lookup
+from lexmill.operators.validation import require_choice
 from lexmill.plans.inputs import enriched_cases, stored_collection
 from lexmill.sources.scratch import materialize
 from lexmill.sources.tables import SCHEMAS, read_table
@@ -40,7 +42,10 @@ def search_collection(
     k: int = 10,
 ) -> DataFrame:
     """The best cases for one query. ``fields`` are comma-separated, as in ``person,location``."""
-    search = (0, "all" if require_all else "any", query_text, fields.split(",") if fields else None)
+    chosen = fields.split(",") if fields else []
+    for field in chosen:
+        require_choice("a field", field, CASE_FIELDS)
+    search = (0, "all" if require_all else "any", query_text, chosen)
     searches = spark.createDataFrame([search], SCHEMAS["saved_searches"])
     hits = relevance.rank_matches(Collection(spark, collection).index(), searches, k)
     return hits.drop("search_id").orderBy("rank")

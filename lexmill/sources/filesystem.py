@@ -5,9 +5,16 @@ They go through Hadoop, so they work on every file system that Spark can write t
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def literally(path: object) -> str:
+    """A path as a reader must be given it, which would take brackets and stars for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", str(path))
+
+
 class Location:
     """A file or folder, local or remote."""
 
@@ -49,7 +56,7 @@ class Location:
 
     def last_match(self, pattern: str) -> Location | None:
         """The child with the greatest name among those that match a glob pattern."""
-        matches = self._fs.globStatus((self / pattern)._path)
+        matches = self._fs.globStatus(Location(self._spark, f"{literally(self)}/{pattern}")._path)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:

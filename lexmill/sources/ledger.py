@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexmill.sources.filesystem import Location
+from lexmill.sources.filesystem import Location, literally
 from lexmill.sources.sinks import read_back, save_parquet
 
 LOAD = "load"
@@ -27,12 +27,27 @@ LOAD = "load"
 LoadId = str | int
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's loads combine, and how its files are arranged.
+
+    Without ``keys`` loads add up. With them, a row goes out of force when a later load writes its
+    key again: to this table, or to the table ``owner``, as a case does to its postings.
+    """
+
+    keys: Sequence[str] = ()
+    owner: str | None = None
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+
 @dataclass
 class Manifest:
-    """What is in force after a load: each table's schema and folders, and the loads so far."""
+    """What is in force after a load: the tables with their folders, and the loads so far."""
 
     number: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
+    layouts: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     applied: list[str] = field(default_factory=list)
     last_batch: int = -1
@@ -46,17 +61,24 @@ class Load:
         self._manifest = manifest
         self._folder = f"{manifest.number:010d}-{uuid4().hex[:8]}"
 
-    def write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replace: bool = False
-    ) -> DataFrame:
-        """Add rows to a table, or ``replace`` all its rows, and return them as written."""
+    def write(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Add rows to a table, without shuffling them, and return them as written."""
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         path = f"{self._root}/{table}/{LOAD}={self._folder}"
-        save_parquet(rows, path, partition_by)
-        earlier = [] if replace else self._manifest.folders.get(table, [])
-        self._manifest.folders[table] = [*earlier, self._folder]
+        save_parquet(rows, path, layout.partition_by)
+        self._manifest.folders.setdefault(table, []).append(self._folder)
         self._manifest.schemas[table] = rows.schema.jsonValue()
+        self._manifest.layouts[table] = asdict(layout)
         return read_back(rows, path)
 
+    def replace(
+        self, table: str, rows: DataFrame, layout: Layout = Layout(), keep: int = 0
+    ) -> None:
+        """Write rows in place of all but the first ``keep`` loads of a table."""
+        self._manifest.folders[table] = self._manifest.folders.get(table, [])[:keep]
+        self.write(table, rows, layout)
+
 
 class Ledger:
     """A folder of tables and the record of the loads that made them."""
@@ -102,37 +124,49 @@ class Ledger:
         draft.write_text(json.dumps(asdict(manifest)))
         draft.rename_to(self._manifests / f"{manifest.number:010d}.json")
 
-    def _rows(self, manifest: Manifest, table: str) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table that are in force now. Later loads do not affect them."""
+        return self._in_force(self._manifest(), table).drop(LOAD)
+
+    def fold_recent(self) -> None:
+        """Merge each table's most recent loads into one, so that a stream leaves few folders.
+
+        The first load is left alone, and an earlier merge only joins once as many loads have come
+        after it. So a row is rewritten a logarithmic number of times.
+        """
+        before = self._manifest()
+        now = before.number + 1
+        with self.load() as load:
+            for table, folders in before.folders.items():
+                ends = [int(folder.split("-")[0]) for folder in folders]
+                keep = len(folders) - 1
+                while keep > 1 and ends[keep - 1] - ends[keep - 2] <= now - ends[keep - 1]:
+                    keep -= 1
+                if keep < len(folders) - 1:
+                    recent = self._in_force(before, table).where(F.col(LOAD) >= folders[keep])
+                    load.replace(table, recent.drop(LOAD), Layout(**before.layouts[table]), keep)
+
+    def _written(self, manifest: Manifest, table: str) -> DataFrame:
         if table not in manifest.folders:
             raise FileNotFoundError(f"{self.root} holds no table {table!r}")
         base = f"{self.root}/{table}"
         schema = StructType.fromJson(manifest.schemas[table]).add(LOAD, "string")
-        paths = [f"{base}/{LOAD}={folder}" for folder in manifest.folders[table]]
+        paths = [literally(f"{base}/{LOAD}={folder}") for folder in manifest.folders[table]]
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         return rows.select(*schema.names)
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of all loads of a table."""
-        return self._rows(self._manifest(), table).drop(LOAD)
-
-    def read_latest(self, table: str, keys: Sequence[str], owner: str | None = None) -> DataFrame:
-        """For each key, the rows of the last load that wrote it.
-
-        With ``owner``, rows go out of force when that table gets their key again, as the postings
-        of a document do when the document is replaced. Only the keys of the loads after the first
-        are aggregated, so the bulk of the table is merely filtered.
-        """
-        manifest = self._manifest()
-        rows = self._rows(manifest, table)
-        first, *later = manifest.folders[owner or table]
-        if not later:
-            return rows.drop(LOAD)
+    def _in_force(self, manifest: Manifest, table: str) -> DataFrame:
+        """Only the keys of the loads after the first are aggregated; the bulk is just filtered."""
+        rows, layout = self._written(manifest, table), Layout(**manifest.layouts[table])
+        owner = layout.owner or table
+        first, *later = manifest.folders[owner]
+        if not layout.keys or not later:
+            return rows
         rewritten = (
-            self._rows(manifest, owner or table)
+            self._written(manifest, owner)
             .where(F.col(LOAD) > first)
-            .groupBy(*[F.col(key).alias(f"_new_{key}") for key in keys])
+            .groupBy(*[F.col(key).alias(f"_new_{key}") for key in layout.keys])
             .agg(F.max(LOAD).alias("_new_load"))
         )
-        same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-        outdated = [*same_key, F.col(LOAD) < F.col("_new_load")]
-        return rows.join(rewritten, outdated, "left_anti").drop(LOAD)
+        same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in layout.keys]
+        return rows.join(rewritten, [*same_key, F.col(LOAD) < F.col("_new_load")], "left_anti")

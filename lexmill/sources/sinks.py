@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from lexmill.sources.filesystem import require_unused
+from lexmill.sources.filesystem import literally, require_unused
 
 
 @contextmanager
@@ -47,7 +47,8 @@ def save_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """Read what ``rows`` was written to, in its schema and order of columns."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literally(path))
+    return stored.select(*rows.columns)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

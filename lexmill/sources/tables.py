@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.sources.filesystem import require_input, size_within
+from lexmill.sources.files import read_binary_files, read_log_lines, read_text_lines
+from lexmill.sources.filesystem import literally, require_input, size_within
 
 SCHEMAS = {
     "corpus_lines": "line_id bigint, source string, added_at timestamp_ntz, text string",
@@ -29,6 +32,8 @@ SCHEMAS = {
     ),
 }
 
+InputFormat = Literal["files", "table"]
+
 LEAST_BYTES_PER_TASK = 128 * 1024
 SMALLEST_SPARK_SPLIT = 4 * 1024**2
 LARGEST_SPREAD_INPUT = 1024**3
@@ -42,7 +47,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet data in the schema of the named table."""
     location = require_input(spark, path)
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(str(location)))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(literally(location)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +55,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
+def read_input(spark: SparkSession, path: str, name: str, input_format: InputFormat) -> DataFrame:
+    """Read a job's input from a folder of plain ``files``, or from a ``table`` of their contents.
+
+    A table suits millions of small files better. Whole files from a folder get the ``xxhash64`` of
+    their name as their id.
+    """
+    if input_format == "table":
+        return read_parquet(spark, path, name)
+    if input_format != "files":
+        raise ValueError(f"input_format must be files or table, not {input_format!r}")
+    if name == "corpus_lines":
+        return read_text_lines(spark, path)
+    if name == "request_log":
+        return read_log_lines(spark, path)
+    id_column = SCHEMAS[name].split()[0]
+    return read_binary_files(spark, path).withColumn(id_column, F.xxhash64("file_name"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a small Parquet input that would leave most cores idle.
 

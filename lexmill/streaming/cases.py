@@ -16,6 +16,7 @@ from lexmill.operators.entities.responses import is_usable, parse_responses
 from lexmill.operators.search.index import analyze
 from lexmill.operators.search.matching import satisfied, wanted_terms
 from lexmill.operators.skew import lookup
+from lexmill.sources.ledger import Layout
 from lexmill.sources.scratch import materialize
 from lexmill.streaming.job import StreamJob, time_of
 
@@ -38,9 +39,6 @@ class CaseIndexStream(StreamJob):
         cases = self.collection.versioned_cases()
         return cases.select(*CASE_FIELDS, "file_id", F.col("updated_at").alias("modified_at"))
 
-    def compact(self) -> None:
-        self.collection.compact()
-
 
 class SearchAlertStream(StreamJob):
     """Records one alert for each ``any`` or ``all`` search that an arriving file matches.
@@ -132,24 +130,17 @@ class CaseEnrichmentStream(StreamJob):
             events = batch.unionByName(lookup(earlier, touched, ["file_id"], "left_semi"))
         with self.ledger.load(batch_id) as load:
             load.write("events", batch)
-            load.write("outcomes", _outcomes(events))
-
-    def _latest_outcomes(self) -> DataFrame:
-        return self.ledger.read_latest("outcomes", ["file_id"])
+            load.write("outcomes", _outcomes(events), Layout(["file_id"]))
 
     def result(self) -> DataFrame:
-        return self._latest_outcomes().drop("received_at")
+        return self.ledger.read("outcomes").drop("received_at")
 
     def overdue(self) -> DataFrame:
         """The incomplete files whose time ran out before the newest file came."""
-        outcomes = self._latest_outcomes()
+        outcomes = self.ledger.read("outcomes")
         now = time_of(outcomes, F.max("received_at"))
         return outcomes.where(~F.col("complete") & (F.col("received_at") + self._patience < now))
 
-    def compact(self) -> None:
-        with self.ledger.load() as load:
-            load.write("outcomes", self._latest_outcomes(), replace=True)
-
 
 def _entities() -> Column:
     """The distinct entities of a parsed response, as ``KIND:token``."""

@@ -28,6 +28,3 @@ class NgramIndexStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.index.entries(self._min_count)
-
-    def compact(self) -> None:
-        self.index.compact()

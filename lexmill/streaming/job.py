@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lexmill.sources.filesystem import require_input
+from lexmill.sources.filesystem import literally, require_input
 from lexmill.sources.ledger import Ledger
 from lexmill.sources.scratch import materialize, scratch_scope
 from lexmill.sources.tables import SCHEMAS
@@ -28,11 +28,10 @@ def read_stream(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if location.is_folder():
-        return reader.parquet(str(location))
-    # A file source takes a folder or a pattern, so a single file is named by a pattern.
-    single = reader.parquet(f"{location.parent}/{{{location.name}}}")
-    return single.repartition(spark.sparkContext.defaultParallelism)
+    # Named by a pattern, since a file source takes any plain path for a folder.
+    stream = reader.parquet(f"{literally(location.parent)}/{{{literally(location.name)}}}")
+    cores = spark.sparkContext.defaultParallelism
+    return stream if location.is_folder() else stream.repartition(cores)
 
 
 def time_of(rows: DataFrame, moment: Column) -> Column:
@@ -77,7 +76,7 @@ class StreamJob(ABC):
     # Whether the stream keeps state of its own, which Spark saves only as a batch is read in full.
     stateful = False
     output_mode = "append"
-    batches_between_compactions = 100
+    loads_between_folds = 16
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -96,9 +95,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of its last batch."""
 
-    def compact(self) -> None:
-        """Fold the loads so far into one. A job whose rows are never superseded need not."""
-
     def not_yet_in(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``rows`` whose keys a table lacks, given that copies share their ``received_at``."""
         if not self.ledger.has_table(table):
@@ -132,5 +128,5 @@ class StreamJob(ABC):
             if self.ledger.has_applied(batch_id):
                 return
             self.store(batch, batch_id)
-        if self.ledger.version() % self.batches_between_compactions == 0:
-            self.compact()
+        if self.ledger.version() % self.loads_between_folds == 0:
+            self.ledger.fold_recent()

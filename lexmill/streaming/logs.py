@@ -14,6 +14,7 @@ from lexmill.operators.logs import requests
 from lexmill.operators.logs.activity import bursts, join_periods
 from lexmill.operators.logs.statistics import describe, moments_by
 from lexmill.operators.skew import lookup
+from lexmill.sources.ledger import Layout
 from lexmill.sources.scratch import materialize
 from lexmill.streaming.job import StreamJob, time_of, triggered
 
@@ -32,14 +33,10 @@ class PayloadStatsStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with self.ledger.load(batch_id) as load:
-            load.write("statistics", describe(batch).drop("total_bytes"))
+            load.write("statistics", describe(batch).drop("total_bytes"), Layout(["base_url"]))
 
     def result(self) -> DataFrame:
-        return self.ledger.read_latest("statistics", ["base_url"])
-
-    def compact(self) -> None:
-        with self.ledger.load() as load:
-            load.write("statistics", self.result(), replace=True)
+        return self.ledger.read("statistics")
 
 
 class HourlyPayloadStream(StreamJob):
@@ -86,23 +83,16 @@ class HourlyPayloadStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with self.ledger.load(batch_id) as load:
-            load.write("hours", batch)
-
-    def _hours_by_arrival(self) -> DataFrame:
-        return self.ledger.read_latest("hours", ["base_url", "hour_start", "arrived"])
+            load.write("hours", batch, Layout(["base_url", "hour_start", "arrived"]))
 
     def result(self) -> DataFrame:
-        hours = self._hours_by_arrival().groupBy("base_url", "hour_start").agg(*merged_moments())
+        hours = self.ledger.read("hours").groupBy("base_url", "hour_start").agg(*merged_moments())
         return describe(hours).drop("total_bytes")
 
     def late_lines(self) -> DataFrame:
         """The valid lines that were left out as late."""
         return self.spark.read.parquet(f"{self.path}/late_lines")
 
-    def compact(self) -> None:
-        with self.ledger.load() as load:
-            load.write("hours", self._hours_by_arrival().orderBy("hour_start"), replace=True)
-
 
 class LogIngestStream(StreamJob):
     """Loads each line of the log into a typed table once, and quarantines the bad ones.
@@ -151,11 +141,12 @@ class UrlActivityStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         pieces = bursts(batch, self._gap)
+        if self.ledger.has_table("periods"):
+            periods = self._changes(materialize(pieces))
+        else:
+            periods = join_periods(pieces, self._gap)
         with self.ledger.load(batch_id) as load:
-            if self.ledger.has_table("periods"):
-                load.write("periods", self._changes(materialize(pieces)))
-            else:
-                load.write("periods", join_periods(pieces, self._gap))
+            load.write("periods", periods, Layout(self.KEYS))
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         since = F.min("first_at") - F.lit(self._gap)
@@ -168,8 +159,4 @@ class UrlActivityStream(StreamJob):
         return joined.unionByName(swallowed.withColumn("n_lines", F.lit(0)))
 
     def result(self) -> DataFrame:
-        return self.ledger.read_latest("periods", self.KEYS).where(F.col("n_lines") > 0)
-
-    def compact(self) -> None:
-        with self.ledger.load() as load:
-            load.write("periods", self.result(), replace=True)
+        return self.ledger.read("periods").where(F.col("n_lines") > 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexmill.sources import files, scratch, sinks
 from lexmill.sources.filesystem import size_within
-from lexmill.sources.ledger import Ledger
+from lexmill.sources.ledger import Layout, Ledger
 from tests.support.compare import assert_rows
 
 NAMES = ["a b.txt", "a+b.txt", "a%20b.txt", "100%.txt", "[x] (3).txt", "é{1}.txt"]
@@ -18,7 +18,7 @@ NAMES = ["a b.txt", "a+b.txt", "a%20b.txt", "100%.txt", "[x] (3).txt", "é{1}.tx
 
 @pytest.fixture
 def folder(tmp_path):
-    folder = tmp_path / "some files"
+    folder = tmp_path / "some [files]"
     (folder / "day=1").mkdir(parents=True)
     (folder / "day=1" / "nested.txt").write_text("nested")
     (folder / "empty.txt").touch()
@@ -58,24 +58,37 @@ class TestLedger:
     def put(self, ledger, load_id, *rows):
         with ledger.load(load_id) as load:
             frame = ledger.spark.createDataFrame(list(rows), "k string, v int")
-            load.write("t", frame, partition_by=["k"])
+            load.write("t", frame, Layout(["k"], partition_by=["k"]))
 
     def test_the_last_load_of_each_key_is_in_force(self, spark, tmp_path):
-        ledger = Ledger(spark, tmp_path / "a ledger")
+        ledger = Ledger(spark, tmp_path / "a [ledger]")
         self.put(ledger, "one", ("a", 1), ("b", 1), (None, 1))
-        earlier = ledger.read_latest("t", ["k"])
+        earlier = ledger.read("t")
         for number in range(2, 5):
             self.put(ledger, number, ("a", number), (None, number))
         self.put(ledger, None)
-        assert_rows(ledger.read_latest("t", ["k"]), [("a", 4), ("b", 1), (None, 4)])
+        assert_rows(ledger.read("t"), [("a", 4), ("b", 1), (None, 4)])
         assert_rows(earlier, [("a", 1), ("b", 1), (None, 1)])
         assert [ledger.has_applied(each) for each in ("one", "two", 4, 5)] == [True, False] * 2
 
+    def test_folding_keeps_the_rows_and_spares_the_first_load(self, spark, tmp_path):
+        ledger = Ledger(spark, tmp_path)
+        self.put(ledger, 0, ("a", 0), ("b", 0))
+        first_files = set(ledger.read("t").inputFiles())
+        for number in range(1, 7):
+            self.put(ledger, number, ("a", number), (str(number), number))
+            if number % 2 == 0:
+                ledger.fold_recent()
+        rows = ledger.read("t")
+        assert_rows(rows, [("a", 6), ("b", 0), *[(str(n), n) for n in range(1, 7)]])
+        assert first_files <= set(rows.inputFiles())
+        assert len({Path(file).parents[1] for file in rows.inputFiles()}) <= 3
+
     def test_a_load_that_stops_leaves_no_trace(self, spark, tmp_path):
         ledger = Ledger(spark, tmp_path)
         self.put(ledger, "one", ("a", 1))
         with pytest.raises(PySparkException), ledger.load("two") as load:
-            load.write("t", ledger.read("t").withColumn("v", F.lit(2)), replace=True)
+            load.replace("t", ledger.read("t").withColumn("v", F.lit(2)))
             load.write("other", failing(spark))
         assert not ledger.has_applied("two") and not ledger.has_table("other")
         assert_rows(ledger.read("t"), [("a", 1)])
