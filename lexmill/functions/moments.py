@@ -72,16 +72,20 @@ def truncated_mean() -> Column:
 def truncated_variance() -> Column:
     """The variance of a row of moments, as a ``decimal(38,0)``.
 
-    With ``sum = n * mean + rest`` it is ``floor((squares - 2 * mean * rest) / n) - mean**2``.
-    The division is done limb by limb, so the sum of squares is never formed.
+    With ``sum = n * mean + rest`` it is ``floor((squares - 2 * mean * rest) / n) - mean**2``. If
+    all sizes fit the low limb, one division gives that. Otherwise it is done limb by limb, so that
+    the sum of squares is never formed.
     """
-    count = F.col("n_lines").cast("decimal(19,0)")
-    mean = truncated_mean().cast("decimal(19,0)")
-    rest = F.col("total_bytes") % count
+    count, total = F.col("n_lines").cast("decimal(19,0)"), F.col("total_bytes")
+    mean, rest = truncated_mean().cast("decimal(19,0)"), total % count
+    all_low = (F.col("min_bytes") >= 0) & (F.col("max_bytes") < LIMB)
+    directly = F.call_function("div", F.col("low_low") - mean * (total + rest), count)
+
     high, carry = _floor_divmod(F.col("high_high"), count)
     middle, carry = _floor_divmod(carry * LIMB + 2 * F.col("high_low"), count)
     low, _ = _floor_divmod(carry * LIMB + F.col("low_low") - 2 * mean * rest, count)
-    return ((high * LIMB + middle) * LIMB + low - mean * mean).cast(WIDE)
+    by_limbs = (high * LIMB + middle) * LIMB + low - mean * mean
+    return F.when(all_low, directly).otherwise(by_limbs).cast(WIDE)
 
 
 def mean_and_variance() -> list[Column]:

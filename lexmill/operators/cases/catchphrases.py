@@ -13,9 +13,11 @@ from lexmill.functions.arrays import once
 from lexmill.functions.case_fields import catchphrase_label, flatten_catchphrases
 from lexmill.functions.text import strip_control_chars, terms
 from lexmill.operators.cases.parsing import cleaned_elements
-from lexmill.operators.skew import lookup, shuffled_join
+from lexmill.operators.skew import fan_out, lookup, shuffled_join
 from lexmill.sources.scratch import materialize
 
+SENTENCES_PER_BLOCK = 256
+
 
 def case_labels() -> Column:
     """The distinct, non-empty labels of a parsed case's catchphrases, sorted."""
@@ -49,21 +51,26 @@ def best_sentences(cases: DataFrame) -> DataFrame:
     """For each catchphrase, the earliest sentence of its case that holds most of its terms.
 
     A catchphrase meets only the sentences with which it shares a term, and the other terms of a
-    sentence never leave the task that read it.
+    sentence never leave the task that read it. A long case is matched in blocks, by many tasks.
     """
     cases = materialize(cases.select("id", "parts"))
+    blocks = F.sequence(F.lit(0), F.floor(F.size("parts.sentence") / SENTENCES_PER_BLOCK))
     phrases = (
-        cleaned_elements(cases, "catchphrase")
-        .select("id", "catchphrase_no", once(terms=F.array_distinct(terms("text"))))
+        cleaned_elements(cases.withColumn("block", blocks), "catchphrase")
+        .select("id", "catchphrase_no", "block", once(terms=F.array_distinct(terms("text"))))
         .select("*", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+        .withColumn("block", F.explode("block"))
     )
     wanted = cases.select("*", once(wanted=terms(flatten_catchphrases(F.col("parts.catchphrase")))))
     sentences = cleaned_elements(wanted, "sentence").select(
-        "id", "sentence_no", F.explode(F.array_intersect(terms("text"), "wanted")).alias("term")
+        "id",
+        "sentence_no",
+        F.floor(F.col("sentence_no") / SENTENCES_PER_BLOCK).alias("block"),
+        F.explode(F.array_intersect("wanted", terms("text"))).alias("term"),
     )
-    phrase = ["id", "catchphrase_no", "n_terms"]
+    phrase, key = ["id", "catchphrase_no", "n_terms"], ["id", "block", "term"]
     return (
-        shuffled_join(phrases, sentences, ["id", "term"], "left")
+        shuffled_join(fan_out(phrases, *key), sentences, key, "left")
         .groupBy(*phrase, "sentence_no")
         .agg(F.count("sentence_no").cast("int").alias("matched"))
         .groupBy(*phrase)

@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs, given as ``(a, b, weight)`` with each link once.
 
-Every pass is a join and a map-side aggregation, and state is written out between passes, so a lost
-executor costs one step. No node's neighbours are ever gathered in one place.
+Every pass is a join and a map-side aggregation, and state is written out along the way, so a lost
+executor costs little. No node's neighbours are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import both_ways, indexes
-from lexmill.operators.skew import lookup
+from lexmill.operators.skew import fits_broadcast, lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
 LINKS_PER_SLICE = 100_000
-STEPS_PER_WRITE = 6
+STEPS_PER_WRITE = 3
 
 
 def _edges_of(links: DataFrame, *kept: str) -> DataFrame:
@@ -54,6 +54,8 @@ class Graph:
         sliced = sliced.select("node", slice_no, "neighbour", "weight")
         loops = self.nodes.select("node", F.lit(0), "node", F.lit(0))
         self._edges = materialize(sliced.union(loops))
+        # State has one row per node, so the size of the nodes decides how it meets the links.
+        self._state_join = "broadcast" if fits_broadcast(self.nodes) else "shuffle_hash"
 
     @staticmethod
     def _slices() -> Column:
@@ -62,7 +64,7 @@ class Graph:
     def send(self, state: DataFrame) -> DataFrame:
         """Each ``(node, n_links, ...)`` row once per ``neighbour``, with the link's ``weight``."""
         copies = state.withColumn("slice", F.explode(indexes(self._slices())))
-        return copies.join(self._edges, ["node", "slice"])
+        return self._edges.join(copies.hint(self._state_join), ["node", "slice"])
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:

@@ -11,12 +11,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmill.functions.arrays import once
 from lexmill.functions.moments import (
     MOMENT_COLUMNS,
     deviates,
     mean_and_variance,
     merged_moments,
     moments,
+    truncated_mean,
+    truncated_variance,
 )
 from lexmill.functions.sizes import format_bytes
 from lexmill.operators.logs.requests import endpoint_path, logged_day
@@ -99,7 +102,8 @@ def outliers(requests: DataFrame, sigmas: int) -> DataFrame:
         return deviates(F.col(amount), F.col("mean_bytes"), F.col("variance"), sigmas)
 
     # A URL has an outlier only if one of its extremes is one, which spares most URLs the join.
-    urls = statistics_by(requests, "base_url")
+    spread = once(mean_bytes=truncated_mean(), variance=truncated_variance())
+    urls = moments_by(requests, "base_url").select("*", spread)
     suspects = urls.where(far_out("min_bytes") | far_out("max_bytes"))
     suspects = materialize(suspects.select("base_url", "n_lines", "mean_bytes", "variance"))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes
@@ -18,10 +18,12 @@ ROWS_PER_SALT = 1_000_000
 TASKS_PER_MERGE = 1000
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's broadcast threshold."""
+    setting = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    limit = int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    return size_within(stored, limit) is not None
 
 
 def lookup(
@@ -39,7 +41,7 @@ def lookup(
     how many rows have the key; without it they are counted. ``how`` is an inner or a left join.
     """
     keys = list(on)
-    if size_within(facts, _broadcast_limit(rows.sparkSession)) is not None:
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), keys, how)
     if weight is None:
         loads = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

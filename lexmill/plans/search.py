@@ -1,7 +1,7 @@
 """Jobs that build the term index and answer searches from it.
 
-A search job uses the stored ``collection`` that it is given. Without one it first builds a
-collection from the data folder.
+A search job that is given a stored ``collection`` uses it. Otherwise it first builds one from the
+data folder.
 """
 
 from __future__ import annotations

@@ -109,10 +109,8 @@ class LogIngestStream(StreamJob):
         lines = materialize(requests.parse_for_routing(batch.distinct()))
         valid = lines.where(requests.is_valid()).select(*requests.TYPED_COLUMNS, "received_at")
         with self.ledger.load(batch_id) as load:
-            load.write("requests", self.not_yet_in("requests", valid, ["line_id"]))
-            load.write(
-                "quarantine", self.not_yet_in("quarantine", requests.bad_lines(lines), ["line_id"])
-            )
+            for table, rows in (("requests", valid), ("quarantine", requests.bad_lines(lines))):
+                load.write(table, self.not_yet_in(table, rows, ["line_id"]))
 
     def result(self) -> DataFrame:
         return self.ledger.read("requests").drop("received_at")

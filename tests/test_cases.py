@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.errors import PySparkException
 
+from lexmill.operators.cases import catchphrases
 from lexmill.operators.cases.collection import Collection
 from lexmill.operators.entities.lists import with_empty_lists
 from lexmill.plans import cases, search
@@ -263,7 +264,9 @@ def test_catchphrase_directory(spark, data_dir):
     )
 
 
-def test_best_sentence_of_each_catchphrase(spark, data_dir):
+@pytest.mark.parametrize("block", [2, catchphrases.SENTENCES_PER_BLOCK])
+def test_best_sentence_of_each_catchphrase(spark, data_dir, monkeypatch, block):
+    monkeypatch.setattr(catchphrases, "SENTENCES_PER_BLOCK", block)
     expected = []
     for key, case in brute.collection(data_dir).items():
         sentences = [set(brute.terms(brute.clean(text))) for text in case["parts"]["sentence"]]
