@@ -97,10 +97,12 @@ def index_entries(
     entry lists all its sources, so where those are too many for one row use ``source_counts``.
     """
     named = texts.select(F.col(source).alias("source"), F.col(text).alias("text"))
+    # Spark collects sets by sorting on the key, which is faster if the key begins with a hash.
     entries = (
         ngram_occurrences(named, n)
-        .groupBy("ngram")
+        .groupBy(F.xxhash64("ngram").alias("_hash"), "ngram")
         .agg(F.count("*").alias("freq"), F.collect_set("source").alias("sources"))
+        .drop("_hash")
     )
     return frequent(entries, min_count).withColumn("sources", F.sort_array("sources"))
 
