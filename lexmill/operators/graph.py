@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.arrays import both_ways, indexes
 from lexmill.operators.skew import fits_broadcast, lookup
 from lexmill.operators.validation import require_positive
-from lexmill.sources.scratch import materialize
+from lexmill.sources.scratch import materialize, release
 
 LINKS_PER_SLICE = 100_000
 STEPS_PER_WRITE = 3
@@ -136,26 +136,30 @@ def _trace(levels: list[DataFrame]) -> DataFrame:
     return lookup(labels, materialize(groups), ["label"], weight="group_size").drop("label")
 
 
+def _in_order_of_pass(number: int, node: str) -> Column:
+    order = F.xxhash64(F.lit(number), node) if number % 2 else F.lit(0)
+    return F.struct(order.alias("order"), F.col(node).alias("name"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, group_id, group_size)`` for every linked node; a group is named by its least node.
 
-    In each pass every node merges into the neighbour, or itself, that comes first in a new hash
-    order. That shrinks any graph by a constant share (Bögeholz, Brand and Todor, 2020), so even a
-    long chain takes a logarithmic number of passes.
+    In each pass every node merges into the neighbour, or itself, that comes first. Every second
+    pass takes a new hash order, which shrinks any graph by a constant share (Bögeholz, Brand and
+    Todor, 2020), so even a long chain takes a logarithmic number of passes. The others take the
+    nodes' own order, which closes a star around its least node at once.
     """
     links, levels = materialize(links.select("a", "b")), []
     while not levels or not links.isEmpty():
-        own, other = (
-            F.struct(F.xxhash64(F.lit(len(levels)), end).alias("order"), F.col(end).alias("name"))
-            for end in ("node", "neighbour")
-        )
+        own, other = (_in_order_of_pass(len(levels), end) for end in ("node", "neighbour"))
         labels = (
             _edges_of(links)
             .groupBy("node")
             .agg(F.min(F.least(own, other))["name"].alias("label"), F.count("*").alias("n_links"))
         )
         levels.append(materialize(labels))
-        links = materialize(_contract(links, levels[-1]).distinct())
+        earlier, links = links, materialize(_contract(links, levels[-1]).distinct())
+        release(earlier)
     return _trace(levels)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes
-from lexmill.sources.filesystem import size_within
+from lexmill.sources.filesystem import stored_size
 from lexmill.sources.scratch import materialize
 
 # Any key beyond the heaviest 10,000 holds less than a ten-thousandth of the rows.
@@ -23,7 +23,7 @@ def fits_broadcast(stored: DataFrame) -> bool:
     setting = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
     limit = int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
-    return size_within(stored, limit) is not None
+    return stored_size(stored) <= limit
 
 
 def lookup(

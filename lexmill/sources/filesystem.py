@@ -83,18 +83,19 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new folder that this application makes, and removes at the latest when it ends."""
+    """A new folder that this application makes, and therefore may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{self} already exists")
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
 
 
 def require_input(spark: SparkSession, path: str) -> Location:
@@ -113,12 +114,15 @@ def require_unused(spark: SparkSession, path: str) -> Location:
     return location
 
 
-def size_within(rows: DataFrame, limit: int) -> int | None:
-    """The bytes of the files that ``rows`` is read from; None if over ``limit`` or not stored."""
-    jvm, total = rows.sparkSession.sparkContext._jvm, None
-    for uri in rows.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
-        total = (total or 0) + Location(rows.sparkSession, path).size()
-        if total > limit:
-            return None
-    return total
+def stored_size(rows: DataFrame) -> int:
+    """The bytes of the tables that ``rows`` is read from, as Spark noted them when it listed them.
+
+    Spark takes a table of unknown size to be as large as can be.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files that ``rows`` is read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())

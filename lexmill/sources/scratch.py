@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from lexmill.sources.sinks import read_back, save_parquet
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lexmill-"))
     return context.getCheckpointDir()
@@ -40,6 +42,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
         _application_folders[key] = TemporaryFolder(spark, f"{root}/lexmill-{uuid4().hex}")
+        _application_folders[key].remove_at_exit()
     return _application_folders[key]
 
 
@@ -68,6 +71,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
-    path = scratch_path(rows.sparkSession)
-    save_parquet(rows, path)
-    return read_back(rows, path)
+    folder = TemporaryFolder(rows.sparkSession, scratch_path(rows.sparkSession))
+    save_parquet(rows, f"{folder}/rows")
+    table = read_back(rows, f"{folder}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if table in _table_folders:
+            _table_folders.pop(table).remove()

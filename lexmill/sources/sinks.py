@@ -48,7 +48,7 @@ def save_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """Read what ``rows`` was written to, in its schema and order of columns."""
     stored = rows.sparkSession.read.schema(rows.schema).parquet(literally(path))
-    return stored.select(*rows.columns)
+    return stored.select(*["`" + name.replace("`", "``") + "`" for name in rows.columns])
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

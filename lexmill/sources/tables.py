@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.sources.files import read_binary_files, read_log_lines, read_text_lines
-from lexmill.sources.filesystem import literally, require_input, size_within
+from lexmill.sources.filesystem import file_count, literally, require_input, stored_size
 
 SCHEMAS = {
     "corpus_lines": "line_id bigint, source string, added_at timestamp_ntz, text string",
@@ -36,7 +36,6 @@ InputFormat = Literal["files", "table"]
 
 LEAST_BYTES_PER_TASK = 128 * 1024
 SMALLEST_SPARK_SPLIT = 4 * 1024**2
-LARGEST_SPREAD_INPUT = 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,16 +73,13 @@ def read_input(spark: SparkSession, path: str, name: str, input_format: InputFor
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a small Parquet input that would leave most cores idle.
+    """Deal out a Parquet input whose layout would leave at least half of the cores idle.
 
-    That is one too small for Spark to split, or one with few row groups, which cannot be split.
-    Large inputs are never shuffled.
+    That is one of a few files with few row groups, which cannot be split, whatever their size.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = size_within(rows, LARGEST_SPREAD_INPUT) or 0
+    size, readers = stored_size(rows), file_count(rows)
     wanted = min(cores, size // LEAST_BYTES_PER_TASK)
-    if size < cores * SMALLEST_SPARK_SPLIT:
-        readers = len(rows.inputFiles()) if wanted else 0
-    else:
+    if 2 * readers <= wanted and size >= cores * SMALLEST_SPARK_SPLIT:
         readers = rows.select(F.spark_partition_id()).distinct().count()
     return rows.repartition(wanted) if 0 < 2 * readers <= wanted else rows
