@@ -11,8 +11,13 @@ from lexmill.operators.corpus.ngrams import (
     ngram_occurrences,
     sum_over_sources,
 )
+from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
-from lexmill.sources.ledger import Ledger, LoadId
+from lexmill.sources.ledger import Layout, Ledger, LoadId
+from lexmill.sources.pruning import narrowed
+from lexmill.sources.scratch import materialize
+
+BY_NGRAM = Layout(sort_by=["ngram"])
 
 
 class NgramStore:
@@ -34,7 +39,7 @@ class NgramStore:
             return
         counts = count_ngrams(ngram_occurrences(texts.select("source", "text"), self._n), "source")
         with self.ledger.load(load_id) as load:
-            load.write(self._table, counts.withColumn("load_id", F.lit(str(load_id))))
+            load.write(self._table, counts.withColumn("load_id", F.lit(str(load_id))), BY_NGRAM)
 
     def source_counts(self) -> DataFrame:
         """``(ngram, source, freq)`` for every source that holds an n-gram."""
@@ -46,10 +51,15 @@ class NgramStore:
         return frequent(sum_over_sources(self.source_counts()), min_count)
 
     def changes(self, load_id: LoadId, min_count: int) -> DataFrame:
-        """The entries that would be missing or smaller without a load that is not yet compacted."""
-        elsewhere = F.when(F.col("load_id") == str(load_id), 0).otherwise(F.col("freq"))
-        totals = self.ledger.read(self._table).groupBy("ngram")
-        totals = totals.agg(
+        """The entries that would be missing or smaller without a load that is not yet compacted.
+
+        Only the stored counts of that load's own n-grams are aggregated.
+        """
+        counts, in_load = self.ledger.read(self._table), F.col("load_id") == str(load_id)
+        own = materialize(counts.where(in_load).groupBy("ngram").count())
+        touched = lookup(narrowed(counts, "ngram", own), own, ["ngram"], "left_semi", "count")
+        elsewhere = F.when(in_load, 0).otherwise(F.col("freq"))
+        totals = touched.groupBy("ngram").agg(
             F.sum(elsewhere).alias("old_freq"),
             F.sum("freq").alias("freq"),
             F.count_distinct("source").alias("n_sources"),
@@ -62,4 +72,5 @@ class NgramStore:
         """Fold all loads into one, sorted for lookups by n-gram."""
         counts = self.source_counts().withColumn("load_id", F.lit(None).cast("string"))
         with self.ledger.load() as load:
-            load.replace(self._table, counts.orderBy("ngram", "source"))
+            load.replace(self._table, counts.repartitionByRange("ngram", "source"), BY_NGRAM)
+        self.ledger.retire_unused(self._table)

@@ -36,15 +36,17 @@ def build_ngram_index(
     output: str,
     *,
     input_format: InputFormat = "files",
+    recursive: bool = False,
 ) -> DataFrame:
     """Index the n-grams of a folder of text files, and write the index as sorted text.
 
     Each output line has an n-gram, its count and the files that hold it, separated by tabs. With
-    ``input_format="table"`` the input is a table of such files' lines. The output folder must not
-    exist. Returns the entries as ``(ngram, freq, sources)``.
+    ``input_format="table"`` the input is a table of such files' lines. With ``recursive``,
+    subfolders are read too, and files of one name are one source. The output folder must not exist.
+    Returns the entries as ``(ngram, freq, sources)``.
     """
     require_positive(n=n)
-    lines = read_input(spark, input_path, "corpus_lines", input_format)
+    lines = read_input(spark, input_path, "corpus_lines", input_format, recursive)
     require_unused(spark, output)
     entries = materialize(ngrams.index_entries(lines, n, min_count))
     write_lines(entries, ngrams.entry_line(), output, order_by=["ngram"])

@@ -51,14 +51,21 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(Location(self._spark, f"{literally(self)}/{pattern}")._path)
+
+    def matches(self, pattern: str) -> list[Location]:
+        """The children whose names match a glob pattern. Meant for a few folders, not for files."""
+        return [self / match.getPath().getName() for match in self._glob(pattern) or []]
 
     def last_match(self, pattern: str) -> Location | None:
         """The child with the greatest name among those that match a glob pattern."""
-        matches = self._fs.globStatus(Location(self._spark, f"{literally(self)}/{pattern}")._path)
+        matches = self._glob(pattern)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -89,7 +96,7 @@ class TemporaryFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{self} already exists")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -22,6 +22,8 @@ from lexmill.sources.filesystem import Location, literally
 from lexmill.sources.sinks import read_back, save_parquet
 
 LOAD = "load"
+LOAD_FOLDER = f"{LOAD}={'[0-9]' * 10}-{'[0-9a-f]' * 8}"
+RETIRED = "_retired"
 
 # A name chosen by the caller, or the ascending batch number of the stream that feeds the tables.
 LoadId = str | int
@@ -74,10 +76,10 @@ class Load:
 
     def replace(
         self, table: str, rows: DataFrame, layout: Layout = Layout(), keep: int = 0
-    ) -> None:
+    ) -> DataFrame:
         """Write rows in place of all but the first ``keep`` loads of a table."""
         self._manifest.folders[table] = self._manifest.folders.get(table, [])[:keep]
-        self.write(table, rows, layout)
+        return self.write(table, rows, layout)
 
 
 class Ledger:
@@ -146,6 +148,21 @@ class Ledger:
                     recent = self._in_force(before, table).where(F.col(LOAD) >= folders[keep])
                     load.replace(table, recent.drop(LOAD), Layout(**before.layouts[table]), keep)
 
+    def retire_unused(self, *tables: str) -> None:
+        """Set aside, in ``_retired``, the loads of some tables that were replaced or stopped.
+
+        A table's folder then holds only loads that are in force. The others are kept for their
+        owner. A reader that began before they were replaced must start again.
+        """
+        in_force = self._manifest().folders
+        for table in tables:
+            listed = {f"{LOAD}={folder}" for folder in in_force.get(table, [])}
+            shelf = Location(self.spark, f"{self.root}/{RETIRED}/{table}")
+            for folder in Location(self.spark, f"{self.root}/{table}").matches(LOAD_FOLDER):
+                if folder.name not in listed:
+                    shelf.make_folder()
+                    folder.rename_to(shelf / folder.name)
+
     def _written(self, manifest: Manifest, table: str) -> DataFrame:
         if table not in manifest.folders:
             raise FileNotFoundError(f"{self.root} holds no table {table!r}")

@@ -27,6 +27,7 @@ SCHEMAS = {
         "response_id bigint, file_id bigint, field string, responded_at timestamp_ntz, body string"
     ),
     "gazetteer": "token string, tag string",
+    "entity_model": "feature string, value string, tag string, weight int",
     "saved_searches": (
         "search_id bigint, kind string, query_text string, search_fields array<string>"
     ),
@@ -54,18 +55,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
-def read_input(spark: SparkSession, path: str, name: str, input_format: InputFormat) -> DataFrame:
+def read_input(
+    spark: SparkSession, path: str, name: str, input_format: InputFormat, recursive: bool = False
+) -> DataFrame:
     """Read a job's input from a folder of plain ``files``, or from a ``table`` of their contents.
 
     A table suits millions of small files better. Whole files from a folder get the ``xxhash64`` of
-    their name as their id.
+    their name as their id. Only a text corpus can be read from ``recursive`` subfolders.
     """
     if input_format == "table":
         return read_parquet(spark, path, name)
     if input_format != "files":
         raise ValueError(f"input_format must be files or table, not {input_format!r}")
     if name == "corpus_lines":
-        return read_text_lines(spark, path)
+        return read_text_lines(spark, path, recursive)
     if name == "request_log":
         return read_log_lines(spark, path)
     id_column = SCHEMAS[name].split()[0]

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from lexmill.operators import graph, pairs, skew
-from lexmill.operators.search import index
 from lexmill.session import get_session
+from lexmill.sources import pruning
 from tests.support import awkward
 
 # The made-up tables full of odd rows. Any other name is a folder in TEST_DATA_DIR.
@@ -36,16 +36,22 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(params=TABLE_SETS)
 def data_dir(request):
     if request.param == AWKWARD:
         return request.getfixturevalue("awkward_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return sample_folder(request.param)
 
 
 @pytest.fixture
@@ -54,7 +60,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(pairs, "TILE_SIZE", 2)
     monkeypatch.setattr(graph, "LINKS_PER_SLICE", 2)
-    monkeypatch.setattr(index, "PUSHED_TERMS", 1)
+    monkeypatch.setattr(pruning, "PUSHED_VALUES", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -227,6 +227,19 @@ GAZETTEER = [
     (None, "PERSON"),
 ]
 
+ENTITY_MODEL = [
+    ("word", "Nora", "B-PERSON", 5),
+    ("word", "Nora", "B-PERSON", 5),
+    ("word", "Nora", "TITLE", 6),
+    ("initial", "V", "B-PERSON", 2),
+    ("tag_before", "B-PERSON", "I-PERSON", 1),
+    ("ending", "rth", "B-LOCATION", 3),
+    ("before", "", "O", 2),
+    ("after", "oak", "B-ORGANIZATION", 3),
+    ("word", "tide", "B-ORGANIZATION", -3),
+    ("shape", "tide", "B-PERSON", 99),
+]
+
 QUERY_TEXTS = {
     "any": ["TIDE tide kiln", "ames", "Rival οδος", "nowhere", "?!", None],
     "all": ["tide oak", "vane matter", "oak nowhere", "m1", ""],
@@ -273,6 +286,7 @@ def write_tables(folder):
         "tagger_responses": responses,
         "case_archive": case_archive(),
         "gazetteer": GAZETTEER,
+        "entity_model": ENTITY_MODEL,
         "saved_searches": saved_searches(),
     }
     for name, rows in tables.items():

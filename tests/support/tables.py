@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from lexmill.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "string": pa.string(),
     "binary": pa.binary(),
@@ -21,10 +22,15 @@ def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def arrow_schema(table):
+    """A table's declared schema, for Arrow."""
+    columns = [column.split() for column in SCHEMAS[table].split(", ")]
+    return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
+
+
 def write_rows(path, table, rows):
     """Write tuples or dictionaries to one Parquet file in a table's schema."""
-    columns = [column.split() for column in SCHEMAS[table].split(", ")]
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
+    schema = arrow_schema(table)
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(named, schema), path)

@@ -9,9 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lexmill.sources import files, scratch, sinks
-from lexmill.sources.filesystem import size_within
+from lexmill.sources.filesystem import Location, stored_size
 from lexmill.sources.ledger import Layout, Ledger
+from lexmill.sources.tables import read_table
 from tests.support.compare import assert_rows
+from tests.support.tables import deliver
 
 NAMES = ["a b.txt", "a+b.txt", "a%20b.txt", "100%.txt", "[x] (3).txt", "é{1}.txt"]
 
@@ -37,6 +39,29 @@ def test_whole_files_include_empty_ones_but_no_subfolders(spark, folder):
     assert_rows(files.read_whole_files(spark, folder), expected, "file_name string, content string")
 
 
+def test_subfolders_are_read_on_request(spark, folder):
+    lines = files.read_text_lines(spark, folder, recursive=True)
+    assert_rows(lines.where("text = 'nested'"), [("nested.txt", "nested")])
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "US-ASCII"])
+def test_a_file_in_another_encoding_is_named_or_dropped(spark, tmp_path, encoding):
+    (tmp_path / "good.txt").write_bytes(b"Zoe")
+    (tmp_path / "bad.txt").write_bytes(b"Zo\xeb")
+    with pytest.raises(PySparkException, match=f"bad.txt is not valid {encoding}"):
+        files.read_whole_files(spark, tmp_path, encoding).collect()
+    assert_rows(files.read_whole_files(spark, tmp_path, encoding, "drop"), [("good.txt", "Zoe")])
+
+
+def test_opening_a_table_does_not_visit_its_files_one_by_one(spark, tmp_path, monkeypatch):
+    for number in range(20):
+        deliver(tmp_path, "gazetteer", [(str(number), "O")])
+    visited, visit = [], Location.__init__
+    monkeypatch.setattr(Location, "__init__", lambda *given: visited.append(visit(*given)))
+    assert read_table(spark, tmp_path, "gazetteer").count() == 20
+    assert len(visited) == 1
+
+
 def test_an_empty_folder_has_no_rows(spark, tmp_path):
     assert files.read_text_lines(spark, tmp_path).isEmpty()
     assert files.read_binary_files(spark, tmp_path).isEmpty()
@@ -125,8 +150,14 @@ class TestScratch:
         with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
             scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
-    def test_only_stored_rows_have_a_known_size(self, spark):
-        stored = scratch.materialize(spark.range(5))
-        assert 10 < size_within(stored, 10**6)
-        assert size_within(stored, 10) is None
-        assert size_within(spark.range(5), 10**6) is None
+    def test_a_stored_table_is_as_large_as_its_files(self, spark):
+        stored = scratch.materialize(spark.range(5, numPartitions=1))
+        assert stored_size(stored.where("id > 3")) == self.file_of(stored).stat().st_size
+
+    def test_only_scratch_tables_are_released(self, spark, tmp_path):
+        own = scratch.materialize(spark.range(5))
+        file, foreign = self.file_of(own), sinks.write_table(spark.range(5), tmp_path / "table")
+        scratch.release(own.where("id > 3"), foreign)
+        assert file.exists() and foreign.count() == 5
+        scratch.release(own)
+        assert not file.exists()
