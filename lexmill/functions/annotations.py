@@ -11,8 +11,9 @@ from lexmill.functions.arrays import let
 KINDS = ("PERSON", "LOCATION", "ORGANIZATION")
 OUTSIDE = "O"
 
-SENTENCES_TYPE = "array<struct<tokens: array<struct<originalText: string, ner: string>>>>"
-_ENVELOPE = f"answers array<struct<sentences: {SENTENCES_TYPE}>>, closed boolean, misfit string"
+TOKEN_TYPE = "struct<originalText: string, ner: string>"
+SENTENCES_TYPE = f"array<struct<tokens: array<{TOKEN_TYPE}>>>"
+_ENVELOPE = f"answers array<struct<sentences: {SENTENCES_TYPE}, seal: string>>, misfit string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,26 +21,52 @@ _STRICT_JSON = {
 }
 
 
+def _is_sealed(items: Column, seal: Column) -> Column:
+    intact = (F.size(items) == 3) & (F.get(items, 0) == seal) & (F.get(items, 2) == seal)
+    return intact.eqNullSafe(True)
+
+
+def _misshapen_sentences(body: Column) -> Column:
+    """The sentences of valid JSON that does not fit the schema; a misshapen item is null.
+
+    A variant cannot hold an object with a repeated key, so such a body is read level by level.
+    """
+
+    def items(parent: Column, member: str) -> Column:
+        return F.from_json(parent, f"{member} array<string>")[member]
+
+    def sentence(text: Column) -> Column:
+        tokens = F.transform(items(text, "tokens"), lambda token: F.from_json(token, TOKEN_TYPE))
+        return F.struct(tokens.alias("tokens"))
+
+    as_variant = F.try_variant_get(F.try_parse_json(body), "$.sentences", SENTENCES_TYPE)
+    return F.coalesce(as_variant, F.transform(items(body, "sentences"), sentence))
+
+
 def parse_answer(body: Column) -> Column:
     """A struct of ``is_json`` and the answer's ``sentences``; those are null without that array.
 
     Spark's JSON readers stop after the first value and so overlook trailing garbage. The body is
-    therefore read inside an envelope that must close right after it. Reading by schema is fast but
-    cannot tell bad syntax from a misshapen member, so the few bodies that fail are read again as
-    variants, in which a misshapen item is just null.
+    therefore read as the only item between two seals, which hold its hash so that it cannot forge
+    them. Reading by schema is fast but cannot tell bad syntax from a misshapen member, so the few
+    bodies that fail are checked again for their syntax alone.
     """
-    envelope = F.concat(F.lit('{"answers":['), body, F.lit('],"closed":true}'))
+    digest = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit("["), seal, F.lit(","), body, F.lit(","), seal, F.lit("]"))
 
-    def opened(parsed: Column) -> Column:
-        is_json = (parsed["closed"] & (F.size(parsed["answers"]) == 1)).eqNullSafe(True)
-        sentences = F.when(is_json, F.get(parsed["answers"], 0)["sentences"])
-        return F.struct(is_json.alias("is_json"), sentences.alias("sentences"))
-
-    def or_as_variant(parsed: Column) -> Column:
-        again = F.try_variant_get(F.try_parse_json(parsed["misfit"]), "$", f"struct<{_ENVELOPE}>")
-        return F.when(parsed["misfit"].isNull(), parsed).otherwise(again)
+    def verdict(is_json: Column, sentences: Column) -> Column:
+        return F.struct(is_json.alias("is_json"), F.when(is_json, sentences).alias("sentences"))
 
-    return let(let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), or_as_variant), opened)
+    def opened(parsed: Column) -> Column:
+        answers = parsed["answers"]
+        by_schema = verdict(_is_sealed(answers["seal"], digest), F.get(answers, 1)["sentences"])
+        has_syntax = _is_sealed(F.from_json(sealed, "array<string>", _STRICT_JSON), seal)
+        by_syntax = let(has_syntax, lambda is_json: verdict(is_json, _misshapen_sentences(body)))
+        return F.when(parsed["misfit"].isNull(), by_schema).otherwise(by_syntax)
+
+    envelope = F.concat(F.lit('{"answers":'), sealed, F.lit("}"))
+    return let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), opened)
 
 
 def token_text(item: Column) -> Column:

@@ -30,12 +30,28 @@ _PARTS_SCHEMA = ", ".join(f"{part} array<string>" for part in PART_PATHS)
 _PARTS_TYPE = pa.struct([(part, pa.list_(pa.string())) for part in PART_PATHS])
 _DECODED_TYPE = pa.struct([("encoding", pa.string()), ("text", pa.string())])
 
-_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([^"']*)["']""")
-_STANDARD_NAMES = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-8-sig": "UTF-8"}
+_DECLARED_ENCODING = re.compile(r"""<\?xml\s[^>]*?encoding\s*=\s*["']([^"']*)["']""")
+
+# How a declaration begins in UTF-16 without a byte order mark.
+_UNMARKED_UTF16 = {b"<\0?\0": "utf-16-le", b"\0<\0?": "utf-16-be"}
+
+# Python's names for real character sets. Its other codecs, such as unicode_escape, rewrite text.
+_CHARACTER_SET = re.compile(
+    r"utf-8|utf-16(-[lb]e)?|ascii|iso8859-\d+|cp\d+|tis-620"
+    r"|(koi8-|mac-|euc_|shift_jis|iso2022_|gb|big5).*"
+)
+_STANDARD_NAMES = {
+    "iso8859-1": "ISO-8859-1",
+    "ascii": "US-ASCII",
+    "utf-8-sig": "UTF-8",
+    "utf-16-le": "UTF-16",
+    "utf-16-be": "UTF-16",
+}
 
 
 def _parts(content: str | None) -> dict[str, list[str]] | None:
-    if content is None:
+    # XML allows no NUL, but expat would take one near the start for a sign of UTF-16.
+    if content is None or "\0" in content:
         return None
     tree = TreeBuilder()
     parser = expat.ParserCreate()
@@ -59,8 +75,12 @@ def _codec_of(raw: bytes) -> str:
         return "utf-8-sig"
     if raw.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return "utf-16"
-    declared = _DECLARED_ENCODING.match(raw)
-    return codecs.lookup(declared[1].decode("ascii")).name if declared else "utf-8"
+    unmarked = _UNMARKED_UTF16.get(raw[:4])
+    declared = _DECLARED_ENCODING.match(raw.decode(unmarked or "latin-1"))
+    codec = codecs.lookup(declared[1]).name if declared else "utf-8"
+    if not _CHARACTER_SET.fullmatch(codec):
+        raise LookupError(f"{codec} is not a character set")
+    return unmarked if unmarked and codec == "utf-16" else codec
 
 
 def _decoded(raw: bytes | None) -> dict[str, str] | None:

@@ -113,6 +113,34 @@ def collection(data_dir):
     return {case["id"]: case for case in files}
 
 
+def with_listed_entities(data_dir, cases):
+    """The cases with the entities that the name list gives them."""
+    listed = {(row["token"], kind_of(row["tag"])) for row in read_rows(data_dir, "gazetteer")}
+    for case in cases:
+        held = sorted({*words(case["catchphrases"]), *words(case["sentences"])})
+        yield case | {kind.lower(): [w for w in held if (w, kind) in listed] for kind in KINDS}
+
+
+def with_model_entities(data_dir, cases):
+    """The cases with the entities that the table of weights gives them."""
+    weights = defaultdict(Counter)
+    for feature, value, tag, weight in {(*r.values(),) for r in read_rows(data_dir, "entity_model")}:
+        weights[feature, value][tag] += weight
+    tags = ["O", *sorted(set().union(*weights.values()))]
+    token = r"""[\p{L}\p{M}\p{N}]+(?:['-][\p{L}\p{M}\p{N}]+)*|[^\s"]"""
+    for case in cases:
+        found = defaultdict(set)
+        for text in (case["catchphrases"], case["sentences"]):
+            for sentence in regex.findall(r"[^.!?]*[.!?]*", text):
+                padded, tag = ["", *regex.findall(token, sentence), ""], ""
+                for before, word, after in zip(padded, padded[1:], padded[2:]):
+                    own = {"word": word, "initial": word[0], "ending": word[-3:]}
+                    seen = (own | {"before": before, "after": after, "tag_before": tag}).items()
+                    tag = max(tags, key=lambda option: sum(weights[cue][option] for cue in seen))
+                    found[kind_of(tag)].add(word)
+        yield case | {kind.lower(): sorted(found[kind]) for kind in KINDS}
+
+
 def updates_in_order(data_dir):
     updates = versions(data_dir, "case_updates")
     return sorted(updates, key=lambda case: (case["modified_at"], case["file_id"]))

@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lexmill.functions.annotations import parse_answer
 from lexmill.plans import entities, entities_sql
 from tests.brute_force import cases as brute
 from tests.brute_force import graph
+from tests.support.awkward import answer
 from tests.support.compare import assert_matches_sql, assert_rows, jobs_with_sql, run_sql
 from tests.support.tables import read_rows
 
@@ -23,6 +25,23 @@ def test_answers_that_are_not_json_are_set_aside(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sql, awkward_dir)
 
 
+def test_only_whole_valid_json_gives_tokens(spark):
+    # These answers are made up, and most are corrupted on purpose.
+    good, token = answer([("Ames", "PERSON")]), '{"originalText":"Ames"}'
+    tails = ['],"x":[1', '],"closed":true} junk', '],"answers":[{},{}', ',{"seal":"1"}]}', ",", "]"]
+    expected = [(good + tail, False, None) for tail in tails]
+    expected += [
+        (good, True, "Ames"),
+        (f'{{"x":1,"x":2,"sentences":[5,{{"tokens":[{token}]}}]}}', True, "Ames"),
+        (f'{{"sentences":[5,{{"tokens":[{token}]}}],"x":}}', False, None),
+        ("[1]", True, None),
+    ]
+    bodies = spark.createDataFrame([row[:1] for row in expected], "body string")
+    parsed = bodies.select("body", parse_answer(bodies.body).alias("answer"))
+    last_token = "try_element_at(answer.sentences, -1).tokens[0].originalText"
+    assert_rows(parsed.selectExpr("body", "answer.is_json", last_token), expected)
+
+
 def test_the_learnt_list_is_stored_as_a_gazetteer(spark, awkward_dir, tmp_path):
     entities.learn_gazetteer(spark, awkward_dir, output=tmp_path / "out")
     _, learnt = run_sql(f"SELECT token, kind FROM ({entities_sql.LEARN_GAZETTEER})", awkward_dir)
@@ -51,12 +70,8 @@ def test_backlog_lists_the_fields_without_a_usable_answer(spark, data_dir, tmp_p
 
 
 def test_gazetteer_puts_a_token_into_every_class_that_lists_it(spark, data_dir):
-    listed = {(row["token"], brute.kind_of(row["tag"])) for row in read_rows(data_dir, "gazetteer")}
-    expected = []
-    for key, case in brute.collection(data_dir).items():
-        words = sorted({*brute.words(case["catchphrases"]), *brute.words(case["sentences"])})
-        lists = [[word for word in words if (word, kind) in listed] for kind in brute.KINDS]
-        expected.append((key, *lists))
+    tagged = brute.with_listed_entities(data_dir, brute.collection(data_dir).values())
+    expected = [(case["id"], *brute.row(case)[5:]) for case in tagged]
     assert_rows(
         entities.tag_entities_gazetteer(spark, data_dir),
         expected,
