@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.case_fields import CASE_FIELDS
 from lexmill.operators.cases import parsing
 from lexmill.operators.ranking import first_per_group
-from lexmill.operators.search.index import SearchIndex, field_lengths, postings_of
+from lexmill.operators.search.index import (
+    TALLIES,
+    SearchIndex,
+    dictionary_of,
+    field_statistics,
+    postings_of,
+)
 from lexmill.operators.skew import lookup
-from lexmill.sources.ledger import Layout, Ledger, LoadId
+from lexmill.sources.ledger import Layout, Ledger, Load, LoadId
+from lexmill.sources.pruning import narrowed
 from lexmill.sources.scratch import materialize, scratch_scope
 
 # Adds the three entity lists to cases that have their text fields and ``file_id``.
@@ -20,19 +27,20 @@ Enricher = Callable[[DataFrame], DataFrame]
 
 VERSION = ("updated_at", "file_id")
 
-CASES = Layout(keys=["id"])
-
-# Each task indexes its own cases and sorts only its own postings, so nothing is shuffled.
-POSTINGS = Layout(keys=["id"], owner="cases", partition_by=["field"], sort_by=["term"])
+# A new row in ``versions`` puts the earlier case with its id out of force, and its postings too.
+VERSIONS = Layout(keys=["id"], sort_by=["id"])
+CASES = Layout(keys=["id"], owner="versions", sort_by=["id"])
+POSTINGS = Layout(keys=["id"], owner="versions", partition_by=["field"], sort_by=["term"])
+DICTIONARY = Layout(keys=["field", "term"], sort_by=["term"])
+TABLES = ("versions", "cases", "postings", "dictionary", "field_stats", "rejected", "receipts")
 
 
 class Collection:
-    """Cases by id, their postings and their field statistics, which always change together.
+    """Cases by id with their postings, dictionary and field statistics, which change together.
 
-    Beside its eight fields a case records the version it came from and the lengths of its fields.
-    An upsert reads only those narrow columns of the stored cases, and writes and analyses only the
-    cases that change. The postings of a replaced case go out of force with it at once; ``compact``
-    drops them from the files.
+    The table ``cases`` has the eight fields and nothing else; where each case came from is in
+    ``versions``. A change writes and analyses only the cases that it touches. What it supersedes
+    goes out of force at once, and ``compact`` drops that from the tables' files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,11 +48,10 @@ class Collection:
 
     def replace(self, cases: DataFrame) -> Collection:
         """Store enriched cases in place of everything earlier. Any update outranks them."""
-        rows = _stored_form(cases.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-        with self.ledger.load(afresh=True) as load:
-            stored = load.write("cases", rows, CASES)
-            load.write("postings", postings_of(stored), POSTINGS)
-            load.write("field_stats", _field_stats(_length_totals(stored)))
+        with scratch_scope(self.ledger.spark), self.ledger.load(afresh=True) as load:
+            cases = materialize(cases)
+            self._write(load, _versions(cases), cases, is_first=True)
+        self.ledger.retire_unused(*TABLES)
         return self
 
     def upsert(self, updates: DataFrame, enrich: Enricher, load_id: LoadId | None = None) -> None:
@@ -57,73 +64,127 @@ class Collection:
         with scratch_scope(self.ledger.spark), self.ledger.load(load_id) as load:
             parsed = materialize(parsing.parse_files(parsing.case_files_only(updates)))
             load.write("rejected", parsing.malformed(parsed))
-            winners = materialize(parsing.with_text_fields(self._winners(parsed)))
-            stored = load.write("cases", _stored_form(enrich(winners)), CASES)
-            load.write("postings", postings_of(stored), POSTINGS)
-
-            totals = _length_totals(stored)
-            if self.ledger.has_table("cases"):
-                replaced = _length_totals(winners.select("held.field_lengths"), sign=-1)
-                earlier = self.ledger.read("field_stats").select(*totals.columns)
-                totals = totals.union(replaced).union(earlier)
-            load.replace("field_stats", _field_stats(totals))
-
-    def _winners(self, parsed: DataFrame) -> DataFrame:
-        """Per id the newest delivered file, if it is newer than the version ``held`` so far."""
-        versions = parsing.well_formed(parsed).withColumnRenamed("modified_at", "updated_at")
-        newest = first_per_group(versions, ["id"], [F.desc(name) for name in VERSION])
-        if not self.ledger.has_table("cases"):
-            return newest
-        bookkeeping = F.struct(F.struct(*VERSION).alias("version"), "field_lengths")
-        held = self.versioned_cases().select("id", bookkeeping.alias("held"))
-        held = lookup(held, parsed.select("id"), ["id"], "left_semi")
-        is_newer = F.col("held").isNull() | (F.struct(*VERSION) > F.col("held.version"))
-        return newest.join(held, "id", "left").where(is_newer)
+            usable = parsing.well_formed(parsed).withColumnRenamed("modified_at", "updated_at")
+            newest = first_per_group(usable, ["id"], [F.desc(name) for name in VERSION])
+            is_newer = F.struct(*VERSION) > F.col("held_version")
+            self._store(load, newest, is_newer, enrich, load_id)
 
-    def compact(self) -> None:
-        """Rewrite what is in force as one load, without analysing any case again.
+    def put(self, files: DataFrame, enrich: Enricher, load_id: LoadId | None = None) -> None:
+        """Store the files of one folder by id, each in place of the case that had its id.
 
-        Each file of postings then covers a narrow range of terms, so a lookup reads few of them.
+        Within the folder the greatest name wins. ``receipts`` says what became of every file.
         """
-        postings = self.index().postings.repartitionByRange("field", "term", "id")
-        with self.ledger.load() as load:
-            load.replace("cases", self.versioned_cases(), CASES)
-            load.replace("postings", postings, POSTINGS)
+        if load_id is not None and self.ledger.has_applied(load_id):
+            return
+        with scratch_scope(self.ledger.spark), self.ledger.load(load_id) as load:
+            parsed = materialize(parsing.parse_files(parsing.case_files_only(files)))
+            set_aside = parsing.malformed(parsed).select("file_id", "raw_bytes")
+            receipts = parsing.audit(files, parsed).join(set_aside, "file_id", "left")
+            load.write("receipts", receipts.withColumn("delivery", _name_of(load_id)))
+            winners = first_per_group(parsing.well_formed(parsed), ["id"], [F.desc("file_name")])
+            self._store(load, winners, F.lit(True), enrich, load_id)
+
+    def delete(self, ids: DataFrame) -> None:
+        """Withdraw the cases with some ``id``. Only a later version brings one back."""
+        with scratch_scope(self.ledger.spark), self.ledger.load() as load:
+            held = _with_ids(self.versions(), materialize(ids.select("id").distinct()))
+            self._write(load, held.withColumn("deleted", F.lit(True)), self.cases().limit(0))
+
+    def _store(
+        self, load: Load, files: DataFrame, wins: Column, enrich: Enricher, load_id: LoadId | None
+    ) -> None:
+        """Store parsed files, one per id, where the id is new or the file ``wins``."""
+        is_first, n_writes = not self.ledger.has_table("versions"), F.lit(1)
+        files = materialize(parsing.with_text_fields(files))
+        if not is_first:
+            held = _with_ids(self.ledger.read("versions"), materialize(files.select("id")))
+            held = held.select("id", F.struct(*VERSION).alias("held_version"), "n_writes")
+            is_new = F.col("n_writes").isNull()
+            files = materialize(files.join(held, "id", "left").where(is_new | wins))
+            n_writes += F.coalesce("n_writes", F.lit(0))
+        self._write(load, _versions(files, load_id, n_writes), enrich(files), is_first)
+
+    def _write(
+        self, load: Load, versions: DataFrame, cases: DataFrame, is_first: bool = False
+    ) -> None:
+        """Write new versions with their cases, and bring the index in step with them."""
+        versions = load.write("versions", versions, VERSIONS)
+        cases = load.write("cases", cases.select(*CASE_FIELDS), CASES)
+        added = dictionary_of(load.write("postings", _by_term(postings_of(cases)), POSTINGS))
+        if is_first:
+            load.write("field_stats", field_statistics(load.write("dictionary", added, DICTIONARY)))
+            return
+        before, key = self.index(), ["field", "term"]
+        removed = dictionary_of(postings_of(_with_ids(self.cases(), versions.select("id"))))
+        changes = materialize(added.union(removed.withColumns({n: -F.col(n) for n in TALLIES})))
+        touched = before.dictionary.join(changes, key, "left_semi").unionByName(changes)
+        entries = touched.groupBy(*key).agg(*[F.sum(name).alias(name) for name in TALLIES])
+        load.write("dictionary", entries, DICTIONARY)
+        totals = before.field_stats.select("field", F.col("n_docs").alias("n_first"), "total_terms")
+        load.replace("field_stats", field_statistics(totals.union(changes.select(*totals.columns))))
 
-    def versioned_cases(self) -> DataFrame:
-        """The cases with their ``file_id`` and, if they came as an update, its ``updated_at``."""
-        return self.ledger.read("cases")
+    def compact(self) -> None:
+        """Rewrite what is in force as one load, without analysing any case again."""
+        index = self.index()
+        with self.ledger.load() as load:
+            load.replace("versions", self.ledger.read("versions"), VERSIONS)
+            load.replace("cases", self.cases(), CASES)
+            load.replace("postings", _by_term(index.postings), POSTINGS)
+            load.replace("dictionary", index.dictionary, DICTIONARY)
+        self.ledger.retire_unused(*TABLES)
 
     def cases(self) -> DataFrame:
         """The cases in their fixed schema of eight fields."""
-        return self.versioned_cases().select(*CASE_FIELDS)
+        return self.ledger.read("cases")
+
+    def versions(self) -> DataFrame:
+        """Each case's file and ``delivery``, its ``n_writes``, and an update's ``updated_at``."""
+        return self.ledger.read("versions").where(~F.col("deleted"))
+
+    def versioned_cases(self) -> DataFrame:
+        """The cases with the columns of their ``versions``."""
+        return self.cases().join(self.versions(), "id")
 
     def index(self) -> SearchIndex:
-        """The index as it is now. Later changes to the collection do not affect it."""
-        return SearchIndex(self.ledger.read("postings"), self.ledger.read("field_stats"))
+        """The index as it is now. Later updates of the collection do not affect it."""
+        dictionary = self.ledger.read("dictionary").where(F.col("df") > 0)
+        postings, field_stats = map(self.ledger.read, ("postings", "field_stats"))
+        return SearchIndex(postings, dictionary, field_stats)
 
     def rejected(self) -> DataFrame:
-        """The delivered files that were set aside as malformed, each once."""
+        """The files that ``upsert`` set aside as malformed, each once."""
         return self.ledger.read("rejected").dropDuplicates(["file_id"])
 
+    def receipts(self) -> DataFrame:
+        """The ``status`` of each file that ``put`` was given, and the bytes of malformed ones."""
+        return self.ledger.read("receipts")
 
-def _stored_form(cases: DataFrame) -> DataFrame:
-    return cases.select(*CASE_FIELDS, *VERSION, field_lengths().alias("field_lengths"))
 
+def _name_of(load_id: LoadId | None) -> Column:
+    return F.lit(load_id).cast("string")
 
-def _length_totals(stored: DataFrame, sign: int = 1) -> DataFrame:
-    """What each field of each case adds to the field statistics, or with ``sign=-1`` takes away."""
-    lengths = stored.select(F.explode("field_lengths").alias("field", "length"))
-    return lengths.select(
-        "field",
-        F.when(F.col("length") > 0, sign).otherwise(0).alias("n_docs"),
-        (sign * F.col("length")).alias("total_terms"),
+
+def _versions(
+    files: DataFrame, load_id: LoadId | None = None, n_writes: Column | int = 1
+) -> DataFrame:
+    updated_at = F.col("updated_at") if "updated_at" in files.columns else F.lit(None)
+    return files.select(
+        "id",
+        "file_id",
+        "file_name",
+        updated_at.cast("timestamp_ntz").alias("updated_at"),
+        _name_of(load_id).alias("delivery"),
+        F.lit(n_writes).cast("bigint").alias("n_writes"),
+        F.lit(False).alias("deleted"),
     )
 
 
-def _field_stats(totals: DataFrame) -> DataFrame:
-    return (
-        totals.groupBy("field")
-        .agg(F.sum("n_docs").alias("n_docs"), F.sum("total_terms").alias("total_terms"))
-        .withColumn("avg_len", F.try_divide("total_terms", "n_docs"))
-    )
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows, at most one per id, whose ``id`` a stored table has."""
+    once_each = ids.withColumn("n_rows", F.lit(1))
+    return lookup(narrowed(rows, "id", ids), once_each, ["id"], "left_semi", weight="n_rows")
+
+
+def _by_term(postings: DataFrame) -> DataFrame:
+    """Give each file a narrow range of terms. The id splits a term that most cases hold."""
+    return postings.repartitionByRange("field", "term", "id")

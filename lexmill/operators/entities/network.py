@@ -42,23 +42,28 @@ def shared_cases(cases: DataFrame) -> DataFrame:
             "id", "size", F.concat_ws(":", "kind", "entity").alias("entity")
         )
     )
-    recurring = (
+    recurring = materialize(
         mentions.groupBy("entity")
         .agg(F.count("*").alias("n_cases"), F.max(F.struct("size", "id")).alias("largest"))
         .where(F.col("n_cases") > 1)
+        .sortWithinPartitions("entity")
+        .withColumn("member", F.monotonically_increasing_id())
     )
     members = (
-        lookup(mentions, materialize(recurring), ["entity"], weight="n_cases")
+        lookup(mentions, recurring, ["entity"], weight="n_cases")
         .where(F.col("id") != F.col("largest.id"))
-        .select("id", F.struct("entity", "n_cases", "largest"))
-        .toDF("bucket", "member")
+        .select(F.col("id").alias("bucket"), "member")
     )
+    pairs = bucket_pairs(materialize(members)).groupBy("a", "b").count()
+    facts = recurring.select("member", F.struct("entity", "n_cases", "largest"), "n_cases")
+    for end in ("a", "b"):
+        pairs = lookup(pairs, facts.toDF(end, f"{end}_facts", "reach"), [end], weight="reach")
+        pairs = pairs.drop("reach")
+    ends = "a_facts", "b_facts"
     a, b = F.col("a"), F.col("b")
     other = F.when(a["largest"] < b["largest"], b["entity"]).otherwise(a["entity"])
     return (
-        bucket_pairs(materialize(members))
-        .groupBy("a", "b")
-        .count()
+        pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "count")
         .withColumns({"id": F.least(a["largest"], b["largest"])["id"], "entity": other})
         .join(mentions, ["id", "entity"], "left")
         .select(

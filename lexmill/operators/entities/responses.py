@@ -9,6 +9,8 @@ from lexmill.functions.annotations import entity_kind, parse_answer, token_tag,
 from lexmill.functions.arrays import once
 from lexmill.operators.entities.lists import only_entities, texts_to_tag, with_entity_lists
 from lexmill.operators.skew import lookup
+from lexmill.sources.pruning import narrowed
+from lexmill.sources.scratch import materialize
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -62,8 +64,12 @@ def enrich_from_responses(cases: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def enrich_delivery(cases: DataFrame, responses: DataFrame) -> DataFrame:
-    """As ``enrich_from_responses``, for a few stored cases: no other answers are parsed."""
-    own = lookup(responses, cases.select("file_id"), ["file_id"], "left_semi")
+    """As ``enrich_from_responses``, for a few stored cases.
+
+    Their ids reach the scan of the answers, and no other answers are parsed.
+    """
+    files = materialize(cases.select("file_id"))
+    own = lookup(narrowed(responses, "file_id", files), files, ["file_id"], "left_semi")
     return enrich_from_responses(cases, own)
 
 

@@ -12,10 +12,10 @@ from lexmill.functions.arrays import indexes_where, labelled, once
 from lexmill.functions.case_fields import CASE_FIELDS, field_text
 from lexmill.functions.text import terms
 from lexmill.operators.skew import lookup
+from lexmill.sources.pruning import narrowed
 from lexmill.sources.scratch import materialize
 
-# Up to this many query terms become a filter on the scan; more are only joined.
-PUSHED_TERMS = 1000
+TALLIES = ("df", "total_terms", "n_first")
 
 
 def analyze(
@@ -27,12 +27,6 @@ def analyze(
     return stacked.select(*keys, "field", once(terms=terms("text")))
 
 
-def field_lengths() -> Column:
-    """A map from each field of a case to its number of terms."""
-    lengths = [F.size(terms(field_text(field))) for field in CASE_FIELDS]
-    return F.map_from_arrays(F.lit(list(CASE_FIELDS)), F.array(*lengths))
-
-
 def postings_of(cases: DataFrame, fields: Sequence[str] = CASE_FIELDS) -> DataFrame:
     """``(field, term, id, tf, field_len, positions)``, with positions counted from 1.
 
@@ -63,26 +57,40 @@ def postings_of(cases: DataFrame, fields: Sequence[str] = CASE_FIELDS) -> DataFr
     )
 
 
-def describe_fields(postings: DataFrame) -> DataFrame:
-    """Documents, length and vocabulary of each of the eight fields, also of those without terms."""
-    # Exactly one posting of a case's field has position 1, so no ids need to be told apart.
-    per_term = postings.groupBy("field", "term").agg(
-        F.count_if(F.get("positions", 0) == 1).alias("n_docs"),
-        F.sum("tf").alias("total_terms"),
-        F.max("field_len").alias("max_len"),
-    )
-    per_field = per_term.groupBy("field").agg(
-        F.sum("n_docs").alias("n_docs"),
-        F.sum("total_terms").alias("total_terms"),
-        F.count("*").alias("distinct_terms"),
-        F.max("max_len").alias("max_len"),
+def _tallies() -> list[Column]:
+    """The aggregates named in ``TALLIES``: a term's cases, occurrences, and fields that it opens.
+
+    Exactly one term opens a case's field, so the last adds up to the cases that have the field.
+    """
+    totals = F.count("*"), F.sum("tf"), F.count_if(F.get("positions", 0) == 1)
+    return [total.alias(name) for name, total in zip(TALLIES, totals)]
+
+
+def dictionary_of(postings: DataFrame) -> DataFrame:
+    """``(field, term, df, total_terms, n_first)`` for each term of each field."""
+    return postings.groupBy("field", "term").agg(*_tallies())
+
+
+def field_statistics(dictionary: DataFrame, *more: Column) -> DataFrame:
+    """``(field, n_docs, total_terms, *more, avg_len)`` for all eight fields, empty ones too."""
+    per_field = dictionary.groupBy("field").agg(
+        F.sum("n_first").alias("n_docs"), F.sum("total_terms").alias("total_terms"), *more
     )
     every_field = F.explode(F.lit(list(CASE_FIELDS))).alias("field")
-    fields = postings.sparkSession.range(1).select(every_field)
+    fields = dictionary.sparkSession.range(1, numPartitions=1).select(every_field)
     described = fields.join(per_field, "field", "left").fillna(0)
     return described.withColumn("avg_len", F.try_divide("total_terms", "n_docs"))
 
 
+def describe_fields(postings: DataFrame) -> DataFrame:
+    """Documents, length and vocabulary of each of the eight fields, also of those without terms."""
+    longest = F.max("field_len").alias("field_len")
+    per_term = postings.groupBy("field", "term").agg(*_tallies(), longest)
+    return field_statistics(
+        per_term, F.count("*").alias("distinct_terms"), F.max("field_len").alias("max_len")
+    )
+
+
 def posting_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """``(field, term, id, old_tf, new_tf)`` wherever two sets of postings differ."""
     key = ["field", "term", "id"]
@@ -96,22 +104,23 @@ def posting_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Stored ``postings``, and ``field_stats`` with each field's ``n_docs`` and ``avg_len``."""
+    """Stored ``postings``, the ``dictionary`` of their terms, and the ``field_stats``.
+
+    Each file of postings covers a narrow range of terms, so a lookup reads few of them.
+    """
 
     postings: DataFrame
+    dictionary: DataFrame
     field_stats: DataFrame
 
-    def narrowed_to(self, wanted: DataFrame) -> DataFrame:
-        """Postings that include all those of the terms in a stored table.
-
-        Postings are sorted by term, so a filter on few terms lets the scan skip most of the index.
-        """
-        some = wanted.select("term").distinct().take(PUSHED_TERMS + 1)
-        if len(some) > PUSHED_TERMS:
-            return self.postings
-        return self.postings.where(F.col("term").isin([row.term for row in some]))
+    def entries(self, wanted: DataFrame) -> DataFrame:
+        """The ``(field, term, ...)`` rows whose term is in the index, each with its ``df``."""
+        wanted = materialize(wanted)
+        known = narrowed(self.dictionary, "term", wanted).select("field", "term", "df")
+        return wanted.join(known, ["field", "term"])
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """Join ``(field, term, ...)`` rows with their postings."""
-        wanted = materialize(wanted)
-        return lookup(self.narrowed_to(wanted), wanted, ["field", "term"])
+        wanted, weight = materialize(wanted), "df" if "df" in wanted.columns else None
+        postings = narrowed(self.postings, "term", wanted)
+        return lookup(postings, wanted, ["field", "term"], weight=weight)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import once
@@ -11,7 +11,8 @@ from lexmill.operators.entities.lists import entity_mentions
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.search.index import SearchIndex
 from lexmill.operators.search.matching import match_terms, query_terms, satisfied, wanted_terms
-from lexmill.operators.similarity.cosine import cosines_to_seeds, tfidf_weights
+from lexmill.operators.similarity.cosine import tfidf_weights
+from lexmill.operators.similarity.top_cosines import most_similar
 from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 
@@ -23,17 +24,14 @@ def rank_matches(
 
     The score is BM25 with a non-negative idf, summed over the query's terms and chosen fields.
     """
-    wanted = materialize(wanted_terms(searches, ["any", "all"]))
-    postings = index.narrowed_to(wanted)
-    key = ["field", "term"]
-    reach = postings.groupBy(*key).agg(F.count("*").alias("df"))
-    weighted = materialize(wanted.join(reach, key).join(index.field_stats, "field"))
+    known = index.entries(wanted_terms(searches, ["any", "all"]))
+    hits = index.find(known.join(index.field_stats, "field"))
 
     df, tf = F.col("df"), F.col("tf")
     idf = F.log(1 + (F.col("n_docs") - df + 0.5) / (df + 0.5))
     damping = k1 * (1 - b + b * F.col("field_len") / F.col("avg_len"))
     score = F.round(F.sum(idf * (k1 + 1) * tf / (tf + damping)), 6).alias("score")
-    matches = satisfied(lookup(postings, weighted, key, weight="df"), ["id"], score)
+    matches = satisfied(hits, ["id"], score)
     best = top_per_group(matches, ["search_id"], [F.desc("score"), "id"], k)
     return best.select("search_id", "rank", "id", "score")
 
@@ -82,6 +80,10 @@ def _sentence_counts(index: SearchIndex) -> DataFrame:
     return index.postings.where(F.col("field") == "sentences").select("id", "term", "tf")
 
 
+def _sentence_terms(index: SearchIndex) -> DataFrame:
+    return index.dictionary.where(F.col("field") == "sentences").select("term", "df")
+
+
 def significant_terms(
     index: SearchIndex, searches: DataFrame, n_cases: int, min_cases: int, k: int
 ) -> DataFrame:
@@ -92,7 +94,7 @@ def significant_terms(
     """
     matches = materialize(match_terms(index, searches).select("search_id", "id"))
     holdings = _sentence_counts(index)
-    overall = holdings.groupBy("term").agg(F.count("*").alias("all_cases"))
+    overall = _sentence_terms(index).toDF("term", "all_cases")
     asked = searches.select("search_id", query_terms().alias("asked"))
     sizes = materialize(_match_counts(matches).join(asked, "search_id"))
     counts = materialize(
@@ -114,7 +116,40 @@ def significant_terms(
 
 def more_like_this(index: SearchIndex, seeds: DataFrame, k: int) -> DataFrame:
     """For each seed ``id``, the ``k`` cases whose sentences are most like its own by tf-idf."""
-    cosines = cosines_to_seeds(tfidf_weights(_sentence_counts(index)), seeds)
-    similar = cosines.withColumn("similarity", F.round("similarity", 6)).where("similarity > 0")
-    best = top_per_group(similar, ["seed_id"], [F.desc("similarity"), "id"], k)
-    return best.select("seed_id", "rank", "id", "similarity")
+    return most_similar(tfidf_weights(_sentence_counts(index)), seeds, k)
+
+
+def rank_quality(index: SearchIndex, labelled: DataFrame, min_cases: int, k: int) -> DataFrame:
+    """How well the sentences' ``k`` best hits for each label find the cases that carry it.
+
+    ``labelled`` has each ``(id, label)`` once. Gives, for the labels of ``min_cases`` or more, the
+    numbers of relevant cases and of hits, the reciprocal rank and the normalised discounted gain.
+    """
+    labelled = materialize(labelled.select(F.col("label").alias("search_id"), "id"))
+    tests = materialize(labelled.groupBy("search_id").count().where(F.col("count") >= min_cases))
+    asked = {"kind": F.lit("any"), "query_text": F.col("search_id")}
+    searches = tests.withColumns(asked | {"search_fields": F.lit(["sentences"])})
+
+    def gain(rank: Column) -> Column:
+        return 1 / F.log2(rank + 1)
+
+    relevant_rank = F.when(F.col("relevant"), F.col("rank"))
+    judged = (
+        rank_matches(index, searches, k)
+        .join(labelled.withColumn("relevant", F.lit(True)), ["search_id", "id"], "left")
+        .groupBy("search_id")
+        .agg(
+            F.count("*").cast("int").alias("n_hits"),
+            F.count(relevant_rank).cast("int").alias("n_relevant_hits"),
+            (1 / F.min(relevant_rank)).alias("reciprocal_rank"),
+            F.sum(gain(relevant_rank)).alias("ndcg"),
+        )
+    )
+    best_ranks = F.sequence(F.lit(1), F.least("count", F.lit(k)))
+    ideal = F.aggregate(best_ranks, F.lit(0.0), lambda total, rank: total + gain(rank))
+    return (
+        tests.join(judged, "search_id", "left")
+        .fillna(0)
+        .withColumn("ndcg", F.col("ndcg") / ideal)
+        .withColumnsRenamed({"search_id": "label", "count": "n_relevant"})
+    )

@@ -1,11 +1,12 @@
 """Searches by the spelling of terms: misspelt words and prefixes.
 
-Both are joins on pieces of terms, so no query is compared with the whole vocabulary.
+Both join pieces of the query with pieces of the dictionary's terms, so no query is compared with
+the whole vocabulary, and only the postings of the terms that fit are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import terms
@@ -32,8 +33,8 @@ def _piece(text: str, shift: Column | int = 0) -> Column:
     return F.substring(text, (begin + shift + 1).cast("int"), (end - begin).cast("int"))
 
 
-def _postings_near(index: SearchIndex, wanted: DataFrame) -> DataFrame:
-    """The postings of the terms that fit a ``typed`` query term, with their ``distance``.
+def _terms_near(index: SearchIndex, wanted: DataFrame) -> DataFrame:
+    """The terms of the dictionary that fit a ``typed`` query term, with their ``distance``.
 
     A term fits a query term of up to two characters exactly, one of up to five within one edit,
     and a longer one within two. Two edits leave one of a term's three pieces whole, shifted by two
@@ -51,8 +52,7 @@ def _postings_near(index: SearchIndex, wanted: DataFrame) -> DataFrame:
         .withColumn("piece", _piece("typed", F.col("shift")))
     )
     pieces = (
-        index.postings.select("field", "term")
-        .distinct()
+        index.dictionary.select("field", "term", "df")
         .select("*", F.length("term").alias("length"), piece_numbers.alias("piece_no"))
         .withColumn("piece", _piece("term"))
     )
@@ -61,13 +61,13 @@ def _postings_near(index: SearchIndex, wanted: DataFrame) -> DataFrame:
         .withColumn("distance", F.levenshtein("typed", "term"))
         .where(F.col("distance") <= edits)
     )
-    return index.find(fitting.select("search_id", "typed", "field", "term", "distance").distinct())
+    return fitting.select("search_id", "typed", "field", "term", "df", "distance").distinct()
 
 
 def match_fuzzy(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """``(search_id, id, term, distance)``: each case's closest term for each ``fuzzy`` search."""
     return (
-        _postings_near(index, wanted_terms(searches, ["fuzzy"]))
+        index.find(_terms_near(index, wanted_terms(searches, ["fuzzy"])))
         .groupBy("search_id", "id")
         .agg(F.min(F.struct("distance", "term")).alias("best"))
         .select("search_id", "id", "best.term", "best.distance")
@@ -80,17 +80,22 @@ def corrections(index: SearchIndex, searches: DataFrame) -> DataFrame:
     The proposed term is the closest that fits, and of those the one that most cases hold.
     """
     wanted = wanted_terms(searches, ["any", "all", "phrase", "near", "fuzzy"])
+    least = F.min("distance").over(Window.partitionBy("search_id", "typed"))
+    near = _terms_near(index, wanted).withColumn("least", least)
     options = (
-        _postings_near(index, wanted)
+        index.find(near.where((F.col("distance") == F.col("least")) & (F.col("least") > 0)))
         .groupBy("search_id", "typed", "term", "distance")
         .agg(F.count_distinct("id").alias("n_cases"))
     )
-    best = first_per_group(options, ["search_id", "typed"], ["distance", F.desc("n_cases"), "term"])
-    return best.where(F.col("distance") > 0)
+    return first_per_group(options, ["search_id", "typed"], [F.desc("n_cases"), "term"])
 
 
 def complete_prefixes(index: SearchIndex, searches: DataFrame, k: int) -> DataFrame:
-    """For each ``prefix`` search, the ``k`` terms of most cases that its last term begins."""
+    """For each ``prefix`` search, the ``k`` terms of most cases that its last term begins.
+
+    A term's cases number from its greatest ``df`` in a chosen field to the sum of them. Postings
+    are read only for the terms that these bounds do not rule out.
+    """
     prefixes = (
         searches.where(F.col("kind") == "prefix")
         .select(
@@ -101,12 +106,24 @@ def complete_prefixes(index: SearchIndex, searches: DataFrame, k: int) -> DataFr
         .withColumn("lead", F.left("prefix", F.lit(LEAD)))
     )
     lead_lengths = F.sequence(F.lit(1), F.least(F.length("term"), F.lit(LEAD)))
-    leads = index.postings.select("field", "term", "id", F.explode(lead_lengths).alias("length"))
+    leads = index.dictionary.select("field", "term", "df", F.explode(lead_lengths).alias("length"))
     leads = leads.withColumn("lead", F.left("term", "length"))
-    candidates = (
+    completions = materialize(
         lookup(leads, materialize(prefixes), ["field", "lead"])
         .where(F.startswith("term", "prefix"))
         .groupBy("search_id", "term")
+        .agg(
+            F.max("df").alias("at_least"),
+            F.sum("df").alias("at_most"),
+            F.collect_list(F.struct("field", "df")).alias("entries"),
+        )
+    )
+    leaders = top_per_group(completions, ["search_id"], [F.desc("at_least")], k)
+    bars = materialize(leaders.groupBy("search_id").agg(F.min("at_least").alias("bar")))
+    possible = lookup(completions, bars, ["search_id"]).where(F.col("at_most") >= F.col("bar"))
+    candidates = (
+        index.find(possible.select("search_id", "term", F.inline("entries")))
+        .groupBy("search_id", "term")
         .agg(F.count_distinct("id").alias("n_cases"))
     )
     best = top_per_group(candidates, ["search_id"], [F.desc("n_cases"), "term"], k)

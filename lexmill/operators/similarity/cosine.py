@@ -30,25 +30,6 @@ def tfidf_weights(counts: DataFrame) -> DataFrame:
     return weighted.select("id", "term", weight.alias("weight"))
 
 
-def cosines_to_seeds(weights: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(seed_id, id, similarity)``: the exact cosine of each seed ``id`` to every other document
-    that shares a term with it."""
-    weights = materialize(weights)
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
-    norms = materialize(weights.groupBy("id").agg(norm))
-    probes = weights.join(norms.join(seeds, "id", "left_semi"), "id").select(
-        F.col("id").alias("seed_id"), "term", (F.col("weight") / F.col("norm")).alias("seed_weight")
-    )
-    return (
-        lookup(weights, materialize(probes), ["term"])
-        .where(F.col("id") != F.col("seed_id"))
-        .groupBy("seed_id", "id")
-        .agg(F.sum(F.col("weight") * F.col("seed_weight")).alias("product"))
-        .join(norms, "id")
-        .select("seed_id", "id", (F.col("product") / F.col("norm")).alias("similarity"))
-    )
-
-
 def cosine_pairs(
     weights: DataFrame, threshold: float, bands: int = 96, draws: int = 4
 ) -> DataFrame:

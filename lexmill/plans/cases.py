@@ -15,34 +15,52 @@ from lexmill.operators.cases.history import version_history
 from lexmill.operators.corpus.ngrams import index_entries
 from lexmill.operators.entities.gazetteer import enrich_from_gazetteer
 from lexmill.operators.entities.lists import with_empty_lists
-from lexmill.operators.entities.models import enrich_with_model
+from lexmill.operators.entities.models import EntityModel, enrich_with_model
 from lexmill.operators.entities.responses import enrich_delivery, enrich_from_responses
-from lexmill.operators.learning.token_tagger import TokenTagger
 from lexmill.operators.search.index import posting_changes, postings_of
+from lexmill.operators.search.matching import match_terms
 from lexmill.operators.similarity.cosine import cosine_pairs, tfidf_weights
 from lexmill.operators.validation import OnError
-from lexmill.plans.inputs import clean_cases, enriched_cases, parsed_cases, stored_collection
+from lexmill.plans.inputs import (
+    clean_cases,
+    enriched_cases,
+    entity_model,
+    parsed_cases,
+    stored_collection,
+)
+from lexmill.sources.filesystem import literally, require_input
 from lexmill.sources.scratch import materialize, output_or_scratch
 from lexmill.sources.sinks import write_lines, write_table, write_with_quarantine
 from lexmill.sources.tables import InputFormat, read_input, read_parquet, read_table, table_path
 
 
+def _answers(spark: SparkSession, path: str, input_format: InputFormat) -> DataFrame:
+    """The tagger's answers. Those for the files of a folder name them by ``file_name``."""
+    if input_format == "table":
+        return read_parquet(spark, path, "tagger_responses")
+    answers = spark.read.parquet(literally(require_input(spark, path)))
+    if "file_name" not in answers.columns:
+        raise ValueError("responses for the files of a folder need a file_name column")
+    return answers.withColumn("file_id", F.xxhash64("file_name"))
+
+
 def _enricher(
     spark: SparkSession,
     responses: str | None,
     gazetteer: str | None,
-    model: str | None,
+    model: str | EntityModel | None,
+    input_format: InputFormat,
     is_delivery: bool = False,
 ) -> Enricher:
     if sum(source is not None for source in (responses, gazetteer, model)) > 1:
         raise ValueError("give at most one of responses, gazetteer and model")
     if responses is not None:
-        answers = read_parquet(spark, responses, "tagger_responses")
+        answers = _answers(spark, responses, input_format)
         return partial(enrich_delivery if is_delivery else enrich_from_responses, responses=answers)
     if gazetteer is not None:
         return partial(enrich_from_gazetteer, gazetteer=read_parquet(spark, gazetteer, "gazetteer"))
     if model is not None:
-        return partial(enrich_with_model, model=TokenTagger.load(model))
+        return partial(enrich_with_model, model=entity_model(spark, model))
     return with_empty_lists
 
 
@@ -53,20 +71,20 @@ def build_collection(
     *,
     responses: str | None = None,
     gazetteer: str | None = None,
-    model: str | None = None,
+    model: str | EntityModel | None = None,
     on_error: OnError = "fail",
     input_format: InputFormat = "files",
 ) -> DataFrame:
     """Clean, enrich, store and index a folder of XML cases, in place of any earlier collection.
 
-    Entities come from a table of tagger ``responses``, a ``gazetteer`` or a stored ``model``.
-    Responses name a file by its ``file_id``: in a folder that is the ``xxhash64`` of its name, and
-    with ``input_format="table"`` the input is a table of files that has its own. A malformed file
-    fails the job unless ``on_error="drop"``; a job that fails leaves the earlier collection as it
-    was. Returns the stored cases.
+    Entities come from a table of tagger ``responses``, a ``gazetteer``, or a ``model``: any
+    ``EntityModel``, or the path of a stored tagger or of a table of weights. Responses name a file
+    by its ``file_name``. With ``input_format="table"`` the input is a table of files, and they name
+    it by its ``file_id``. A malformed file fails the job unless ``on_error="drop"``; a job that
+    fails leaves the earlier collection as it was. Returns the stored cases.
     """
     files = read_input(spark, input_path, "case_files", input_format)
-    enrich = _enricher(spark, responses, gazetteer, model)
+    enrich = _enricher(spark, responses, gazetteer, model, input_format)
     cases = enrich(parsing.clean_cases(files, on_error))
     return Collection(spark, collection).replace(cases).cases()
 
@@ -78,15 +96,50 @@ def update_collection(
     *,
     responses: str | None = None,
     gazetteer: str | None = None,
-    model: str | None = None,
+    model: str | EntityModel | None = None,
+    input_format: InputFormat = "table",
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Merge a table of delivered case files into a stored collection and its index."""
-    files = read_parquet(spark, updates, "case_updates")
+    """Merge a table or a folder of delivered case files into a stored collection and its index.
+
+    From a table the version that was modified last wins. With ``input_format="files"`` the input is
+    a folder of XML files, each of which replaces the stored case with its id. Malformed files are
+    set aside. A ``delivery`` whose name is on record is not applied again. Returns the stored cases.
+    """
+    files = read_input(spark, updates, "case_updates", input_format)
+    enrich = _enricher(spark, responses, gazetteer, model, input_format, is_delivery=True)
     stored = Collection(spark, collection)
-    stored.upsert(files, _enricher(spark, responses, gazetteer, model, is_delivery=True))
+    merge = stored.upsert if input_format == "table" else stored.put
+    merge(files, enrich, delivery)
     return stored.cases()
 
 
+def delivery_receipts(spark: SparkSession, collection: str) -> DataFrame:
+    """Whether each file of the delivered folders was stored, superseded, malformed or skipped."""
+    return Collection(spark, collection).receipts().select("delivery", "file_name", "id", "status")
+
+
+def withdraw_cases(spark: SparkSession, collection: str, requests: str) -> DataFrame:
+    """Delete the cases that name certain persons, and report how the index changed.
+
+    ``requests`` is a table of saved searches, of which the word searches in ``person`` alone count.
+    Gives each term of a deleted case with its cases before and after, and its field's new totals.
+    """
+    searches = read_parquet(spark, requests, "saved_searches")
+    searches = searches.where(F.col("search_fields") == F.lit(["person"]))
+    stored, key = Collection(spark, collection), ["field", "term"]
+    before = stored.index()
+    stored.delete(match_terms(before, searches))
+    after = stored.index()
+    return (
+        before.dictionary.select(*key, F.col("df").alias("old_df"))
+        .join(after.dictionary.select(*key, F.col("df").alias("new_df")), key, "left")
+        .fillna(0)
+        .where(F.col("old_df") != F.col("new_df"))
+        .join(after.field_stats.drop("avg_len"), "field")
+    )
+
+
 def compact_collection(spark: SparkSession, collection: str) -> DataFrame:
     """Fold the updates of a stored collection into one load, and return its field statistics."""
     stored = Collection(spark, collection)
@@ -124,6 +177,27 @@ def index_documents(spark: SparkSession, data_dir: str, *, output: str | None =
     )
 
 
+def index_documents_with_tagger(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Build the searchable collection, tagging the cases with the data folder's own model."""
+    return build_collection(
+        spark,
+        table_path(data_dir, "case_files"),
+        output_or_scratch(spark, output),
+        model=table_path(data_dir, "entity_model"),
+        on_error="drop",
+        input_format="table",
+    )
+
+
+def delete_documents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store the collection, withdraw the cases that saved searches for persons find, and report."""
+    output = output_or_scratch(spark, output)
+    stored_collection(spark, data_dir, output)
+    return withdraw_cases(spark, output, table_path(data_dir, "saved_searches"))
+
+
 def _apply_updates(spark: SparkSession, data_dir: str, collection: Collection) -> None:
     enrich = partial(enrich_delivery, responses=read_table(spark, data_dir, "tagger_responses"))
     collection.upsert(read_table(spark, data_dir, "case_updates"), enrich)
@@ -149,7 +223,7 @@ def refresh_index(spark: SparkSession, data_dir: str, *, output: str | None = No
     old = collection.index().postings
     _apply_updates(spark, data_dir, collection)
     new = collection.index().postings
-    touched = collection.versioned_cases().where(F.col("updated_at").isNotNull()).select("id")
+    touched = collection.versions().where(F.col("updated_at").isNotNull()).select("id")
     return posting_changes(*[side.join(touched, "id", "left_semi") for side in (old, new)])
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.operators.cases import parsing
 from lexmill.operators.cases.collection import Collection
 from lexmill.operators.entities import responses
+from lexmill.operators.entities.models import EntityModel
+from lexmill.operators.entities.weights import model_from_weights
+from lexmill.operators.learning.token_tagger import TokenTagger
 from lexmill.operators.logs.requests import valid_requests
+from lexmill.sources.filesystem import require_input
 from lexmill.sources.scratch import output_or_scratch
-from lexmill.sources.tables import read_table
+from lexmill.sources.tables import read_parquet, read_table
 
 
 def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +48,13 @@ def stored_collection(spark: SparkSession, data_dir: str, output: str | None = N
     """The enriched cases, newly stored and indexed."""
     collection = Collection(spark, output_or_scratch(spark, output))
     return collection.replace(enriched_cases(spark, data_dir))
+
+
+def entity_model(spark: SparkSession, model: str | EntityModel) -> EntityModel:
+    """A caller's tagger: the object itself, or the path of a stored tagger or table of weights."""
+    if not isinstance(model, (str, PathLike)):
+        return model
+    location = require_input(spark, model)
+    if location.is_folder() and (location / "stages").exists():
+        return TokenTagger.load(str(location))
+    return model_from_weights(read_parquet(spark, model, "entity_model"))

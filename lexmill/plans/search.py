@@ -7,16 +7,19 @@ data folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexmill.functions.case_fields import CASE_FIELDS
 from lexmill.operators.cases import parsing
+from lexmill.operators.cases.catchphrases import case_labels
 from lexmill.operators.cases.collection import Collection
+from lexmill.operators.entities.lists import with_empty_lists
 from lexmill.operators.search import matching, positional, relevance, spelling
 from lexmill.operators.search.index import SearchIndex, describe_fields, postings_of
 from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_choice
-from lexmill.plans.inputs import enriched_cases, stored_collection
-from lexmill.sources.scratch import materialize
+from lexmill.plans.inputs import enriched_cases, parsed_cases, stored_collection
+from lexmill.sources.scratch import materialize, output_or_scratch
 from lexmill.sources.tables import SCHEMAS, read_table
 
 
@@ -135,7 +138,7 @@ def search_snippets(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataF
     """
     stored, searches = stored_collection(spark, data_dir), _searches(spark, data_dir)
     hits = relevance.rank_matches(stored.index(), searches, k)
-    hits = materialize(hits.join(stored.versioned_cases().select("id", "file_id"), "id"))
+    hits = materialize(hits.join(stored.versions().select("id", "file_id"), "id"))
     files = parsing.case_files_only(read_table(spark, data_dir, "case_files"))
     files = lookup(files, hits.select("file_id"), ["file_id"], "left_semi")
     return relevance.with_snippets(hits, searches, parsing.parse_files(files))
@@ -162,3 +165,20 @@ def search_more_like_this(
     index = _index(spark, data_dir, collection)
     seeds = relevance.rank_matches(index, _searches(spark, data_dir), 1).select("id")
     return relevance.more_like_this(index, seeds, k)
+
+
+def search_rank_quality(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    min_cases: int = 3,
+    collection: str | None = None,
+) -> DataFrame:
+    """How well the search ranks, with catchphrases as test searches and their cases as answers."""
+    parsed = materialize(parsed_cases(spark, data_dir))
+    stored = Collection(spark, output_or_scratch(spark, collection))
+    if collection is None:
+        stored.replace(with_empty_lists(parsing.with_text_fields(parsed)))
+    labelled = parsed.select("id", F.explode(case_labels()).alias("label"))
+    return relevance.rank_quality(stored.index(), labelled, min_cases, k)

@@ -10,10 +10,12 @@ from pyspark.errors import PySparkException
 from lexmill.operators.cases import catchphrases
 from lexmill.operators.cases.collection import Collection
 from lexmill.operators.entities.lists import with_empty_lists
+from lexmill.operators.entities.models import PythonModel
 from lexmill.plans import cases, search
 from lexmill.sources.tables import SCHEMAS, table_path
 from tests.brute_force import cases as brute
-from tests.support.awkward import at, case_xml
+from tests.brute_force import search as brute_search
+from tests.support.awkward import answer, at, case_xml
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows, text_output, write_rows
 
@@ -24,10 +26,13 @@ def assert_holds(collection, expected):
     index = collection.index()
     counts = [(*key, tf) for key, tf in brute.term_counts(expected).items()]
     assert_rows(index.postings.select("field", "term", "id", "tf"), counts)
+    dictionary = Counter(row[:2] for row in counts)
+    assert_rows(index.dictionary["field", "term", "df"], [(*k, df) for k, df in dictionary.items()])
     stats = []
     for field in brute.FIELDS:
         lengths = [n for case in expected if (n := len(brute.terms(case[field])))]
-        stats.append((field, len(lengths), sum(lengths), sum(lengths) / len(lengths)))
+        mean = sum(lengths) / len(lengths) if lengths else None
+        stats.append((field, len(lengths), sum(lengths), mean))
     assert_rows(index.field_stats, stats)
 
 
@@ -118,6 +123,71 @@ class TestFolderToCollection:
         cases.build_collection(spark, folder, stored, on_error="drop")
         indexed = Collection(spark, stored).index().postings.select("id").distinct()
         assert_rows(indexed, [("c1",), ("c 2",)])
+        plainly_read = spark.read.parquet(str(stored / "cases")).drop("load")
+        assert_rows(plainly_read, Collection(spark, stored).cases().collect(), brute.COLUMNS)
+        assert len(list(stored.glob("_retired/cases/*"))) == 1
+
+    def test_the_callers_own_tagger_gives_the_entities(self, spark, folder, tmp_path):
+        def load():
+            return lambda batch: [["LOCATION" * (t == "Perth") for t in tokens] for tokens in batch]
+
+        built = cases.build_collection(spark, folder, tmp_path / "out", model=PythonModel(load))
+        assert_rows(built.select("id", "location"), [("c1", ["Perth"]), ("c 2", ["Perth"])])
+
+    def test_answers_name_the_files_of_a_folder(self, spark, folder, awkward_dir, tmp_path):
+        by_id, by_name = table_path(awkward_dir, "tagger_responses"), str(tmp_path / "answers")
+        with pytest.raises(ValueError, match="file_name"):
+            cases.build_collection(spark, folder, tmp_path / "out", responses=by_id)
+        rows = [("c 2.xml", 1, "sentences", answer([("Borel", "PERSON")]))]
+        answers = spark.createDataFrame(rows, ["file_name", "response_id", "field", "body"])
+        answers.write.parquet(by_name)
+        built = cases.build_collection(spark, folder, tmp_path / "out", responses=by_name)
+        assert_rows(built.select("id", "person"), [("c1", []), ("c 2", ["Borel"])])
+
+    def test_a_later_folder_replaces_and_adds_cases_once(self, spark, folder, tmp_path):
+        later, stored = tmp_path / "later", tmp_path / "collection"
+        later.mkdir()
+        for name in ("c1.xml", "c1_xml", "c3.xml"):
+            (later / name).write_text(case_xml(name))
+        (later / "c 2.xml").write_text("<cut")
+        for delivered in (folder, later, later):
+            options = {"input_format": "files", "delivery": delivered.name}
+            cases.update_collection(spark, delivered, stored, **options)
+        assert_rows(
+            Collection(spark, stored).versioned_cases()["id", "name", "delivery", "n_writes"],
+            [("c1", "c1_xml", "later", 2), ("c 2", "Zoë", "in", 1), ("c3", "c3.xml", "later", 1)],
+        )
+        receipts = cases.delivery_receipts(spark, stored).where("delivery = 'later'")
+        assert dict(receipts.select("file_name", "status").collect()) == {
+            "c1.xml": "superseded",
+            "c1_xml": "stored",
+            "c 2.xml": "malformed",
+            "c3.xml": "stored",
+        }
+        assert_rows(search.search_collection(spark, stored, "borel").select("id"), [("c 2",)])
+
+
+def test_the_collection_tagged_by_a_table_of_weights(spark, data_dir, tmp_path):
+    cases.index_documents_with_tagger(spark, data_dir, output=tmp_path)
+    expected = brute.with_model_entities(data_dir, brute.collection(data_dir).values())
+    assert_holds(Collection(spark, tmp_path), list(expected))
+
+
+def test_withdrawn_cases_leave_the_collection_and_its_index(spark, data_dir, tmp_path):
+    searches = read_rows(data_dir, "saved_searches")
+    requests = {row["search_id"] for row in searches if row["search_fields"] == ["person"]}
+    gone = {key for asked, key, _ in brute_search.search_terms(data_dir) if asked in requests}
+    before = brute.collection(data_dir).values()
+    after = [case for case in before if case["id"] not in gone]
+    old, new = (Counter(key[:2] for key in brute.term_counts(side)) for side in (before, after))
+    lengths = {field: [len(brute.terms(case[field])) for case in after] for field in brute.FIELDS}
+    totals = {field: (sum(map(bool, each)), sum(each)) for field, each in lengths.items()}
+    assert_rows(
+        cases.delete_documents(spark, data_dir, output=tmp_path),
+        [(*key, old[key], new[key], *totals[key[0]]) for key in old - new],
+        "field string, term string, old_df bigint, new_df bigint, n_docs bigint, total_terms bigint",
+    )
+    assert_holds(Collection(spark, tmp_path), after)
 
 
 def test_a_stopped_upsert_changes_nothing_and_can_be_rerun(spark, tmp_path):
@@ -205,6 +275,26 @@ def test_archive_files_are_read_by_their_own_declarations(spark, data_dir, tmp_p
     assert_rows(quarantine.select("archive_id", "raw_bytes"), rejected)
 
 
+def test_only_real_character_sets_are_obeyed(spark, tmp_path):
+    def declared(encoding):
+        return f'<?xml version="1.0" encoding="{encoding}"?>' + case_xml(r"a\x41")
+
+    ok, rejected = ("ok", "UTF-16", r"a\x41"), ("rejected", None, None)
+    files = [
+        (declared("UTF-16").encode("utf-16-le"), ok),
+        (declared("utf-16").encode("utf-16-be"), ok),
+        (declared("UTF-8").encode("utf-16-le"), rejected),
+        (case_xml("undeclared").encode("utf-16-le"), rejected),
+        *[(declared(codec).encode(), rejected) for codec in ("unicode_escape", "idna", "charmap")],
+    ]
+    rows = [(number, f"{number}.xml", raw) for number, (raw, _) in enumerate(files)]
+    write_rows(tmp_path / "case_archive.parquet", "case_archive", rows)
+    assert_rows(
+        cases.decode_case_archive(spark, tmp_path).drop("sentences"),
+        [(number, *outcome) for number, (_, outcome) in enumerate(files)],
+    )
+
+
 def assert_version_history(spark, data_dir):
     compared = ("austlii", "catchphrases", "name", "sentences")
     histories = defaultdict(list)

@@ -9,12 +9,16 @@ import pytest
 from lexmill import cli
 from lexmill.operators.cases.collection import Collection
 from lexmill.operators.corpus import ngrams
+from lexmill.operators.corpus.store import NgramStore
+from lexmill.operators.entities.responses import enrich_delivery
 from lexmill.operators.logs import distribution, statistics
 from lexmill.operators.search.index import postings_of
 from lexmill.plans import cases, entities, inputs, search
 from lexmill.sources.tables import SCHEMAS, read_table
 from tests.support.tables import write_rows
 
+ANSWER_PARSER = "from_json(StructField(answers"
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -58,9 +62,9 @@ def test_top_k_is_cut_before_the_shuffle(spark, awkward_dir, plan_of):
 
 def test_xml_and_json_are_parsed_once_and_only_case_files(spark, awkward_dir, plan_of):
     plan = plan_of(inputs.enriched_cases(spark, awkward_dir))
-    assert steps(plan, "ArrowEvalPython") == plan.count("from_json(") == 1
+    assert steps(plan, "ArrowEvalPython") == plan.count(ANSWER_PARSER) == 1
     assert "StringContains(file_name,xml)" in plan
-    assert plan_of(entities.entity_full_names(spark, awkward_dir)).count("from_json(") == 1
+    assert plan_of(entities.entity_full_names(spark, awkward_dir)).count(ANSWER_PARSER) == 1
 
 
 def test_postings_need_no_shuffle(spark, collection, plan_of):
@@ -71,6 +75,28 @@ def test_query_terms_reach_the_scan_of_the_index(spark, collection, plan_of):
     assert "In(term, [" in plan_of(search.search_collection(spark, collection, "oak kiln"))
 
 
+@pytest.mark.parametrize(
+    "job", [search.search_top_k, search.search_fuzzy, search.suggest_spellings, search.suggest_terms]
+)
+def test_postings_are_scanned_only_for_the_terms_that_the_dictionary_gave(
+    spark, awkward_dir, collection, plan_of, job
+):
+    plan = plan_of(job(spark, awkward_dir, collection=collection))
+    (pushed,) = re.findall(r"Location: .*/postings/.*\n(?:Partition.*\n)?PushedFilters: (.*)", plan)
+    assert "In(term, [" in pushed
+
+
+def test_a_delivery_reads_only_its_own_answers(spark, awkward_dir, plan_of):
+    answers = read_table(spark, awkward_dir, "tagger_responses")
+    assert "In(file_id, [" in plan_of(enrich_delivery(spark.range(2).toDF("file_id"), answers))
+
+
+def test_the_report_of_a_load_reads_only_its_own_ngrams(spark, tmp_path, plan_of):
+    store = NgramStore(spark, tmp_path, 2)
+    store.add("only", spark.createDataFrame([("s", "a b c")], ["source", "text"]))
+    assert "In(ngram, [" in plan_of(store.changes("only", 1))
+
+
 DATA_FOLDER_JOBS = {
     name: job
     for name, job in cli.all_jobs().items()

@@ -1,5 +1,6 @@
 """The term index and the searches."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from lexmill.plans import cases, search
 from tests.brute_force import cases as brute_cases
 from tests.brute_force import search as brute
 from tests.support.compare import assert_rows
+from tests.support.tables import read_rows, write_rows
 
 COLUMNS = {
     "search_terms": "search_id bigint, id string, matched_terms int",
@@ -90,3 +92,29 @@ def test_field_statistics(spark, data_dir):
         "field string, n_docs bigint, total_terms bigint, distinct_terms bigint, max_len bigint, "
         "avg_len double",
     )
+
+
+def test_rank_quality_by_catchphrases(spark, data_dir, tmp_path):
+    labels = {key: set(brute_cases.labels(c)) for key, c in brute_cases.collection(data_dir).items()}
+    counts = Counter(label for own in labels.values() for label in own)
+    tests = [label for label, count in counts.items() if count >= 3]
+    searches = [(number, "any", label, ["sentences"]) for number, label in enumerate(tests)]
+    write_rows(tmp_path / "saved_searches.parquet", "saved_searches", searches)
+    write_rows(tmp_path / "case_files.parquet", "case_files", read_rows(data_dir, "case_files"))
+    write_rows(tmp_path / "tagger_responses.parquet", "tagger_responses", [])
+    hits, expected = list(brute.search_top_k(str(tmp_path))), []
+    for number, label in enumerate(tests):
+        own = [(rank, key) for asked, rank, key, _ in hits if asked == number]
+        ranks = [rank for rank, key in own if label in labels[key]]
+        gain, ideal = (
+            sum(1 / math.log2(rank + 1) for rank in each)
+            for each in (ranks, range(1, min(counts[label], 10) + 1))
+        )
+        first = min(ranks, default=math.inf)
+        expected.append((label, counts[label], len(own), len(ranks), 1 / first, gain / ideal))
+    assert_rows(
+        search.search_rank_quality(spark, data_dir),
+        expected,
+        "label string, n_relevant bigint, n_hits int, n_relevant_hits int, "
+        "reciprocal_rank double, ndcg double",
+    )
