@@ -52,36 +52,3 @@ def weighted_minhash_bands(weights: Column, bands: int, draws: int) -> Column:
 
     hashed = F.transform(F.map_keys(weights), lambda key: F.xxhash64(key))
     return band_hashes(hashed, F.map_values(weights))
-
-
-def _unit_rows(dimensions: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(dimensions), width))
-    rows = np.repeat(np.arange(len(dimensions)), [len(row) for row in dimensions])
-    matrix[rows, np.concatenate(dimensions)] = np.concatenate(values)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _best_cells(cosines: np.ndarray, k: int) -> np.ndarray:
-    """A mask of the ``k`` greatest cells of each row."""
-    best = np.argpartition(-cosines, min(k, cosines.shape[1]) - 1, axis=1)[:, :k]
-    mask = np.zeros(cosines.shape, dtype=bool)
-    np.put_along_axis(mask, best, True, axis=1)
-    return mask
-
-
-def closest_across(left: Column, right: Column, width: int, k: int) -> Column:
-    """Meet two arrays of sparse ``(dimensions, values)`` vectors in one matrix product.
-
-    Gives parallel arrays ``i``, ``j`` and ``cosine``: each vector's ``k`` best on the other side.
-    """
-
-    def meet(*sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        cosines = _unit_rows(*sides[:2], width) @ _unit_rows(*sides[2:], width).T
-        i, j = np.nonzero(_best_cells(cosines, k) | _best_cells(cosines.T, k).T)
-        return i.astype(np.int32), j.astype(np.int32), cosines[i, j]
-
-    @F.pandas_udf("i array<int>, j array<int>, cosine array<double>")
-    def closest(*sides: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(meet, *sides)), columns=["i", "j", "cosine"])
-
-    return closest(left["dimensions"], left["values"], right["dimensions"], right["values"])

@@ -1,98 +1,142 @@
-"""The subjects of a collection, learnt from its sentences by latent Dirichlet allocation."""
+"""The subjects of a collection, learnt from its sentences by latent Dirichlet allocation.
+
+Every eligible term counts. Terms are hashed into a fixed number of features, which bounds the model
+that each pass broadcasts, and the words of a topic are found by a join with the stored terms.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.skew import fan_out
-from lexmill.sources.scratch import materialize
-
+from lexmill.operators.learning.topic_steps import (
+    add_blocks,
+    count_topics,
+    expected_topics,
+    topic_shares,
+)
+from lexmill.operators.ranking import top_per_group
+from lexmill.operators.skew import fan_out, lookup
+from lexmill.operators.validation import require_positive
+from lexmill.sources.ledger import Ledger
+from lexmill.sources.scratch import materialize, release
+
+N_FEATURES = 2**18
 MIX_SCHEMA = "id string, topic int, share double, topic_words string"
 
 
-def _word_entropy(run: LDAModel) -> float:
-    """How uncertain a word is once its topic is known."""
-    weights = run.topicsMatrix().toArray()
-    return -(weights * np.log(weights / weights.sum(axis=0))).sum() / weights.sum()
+def _bags(cases: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(id, features, counts)`` for the cases that hold any of the stored ``terms``."""
+    uses = cases.select("id", F.explode("terms").alias("term"))
+    known = lookup(uses, terms, ["term"], weight="n_uses").select("id", "feature")
+    cells = F.sort_array(F.collect_list(F.struct("feature", "count")))
+    return (
+        fan_out(known, "id")
+        .groupBy("id", "feature")
+        .count()
+        .groupBy("id")
+        .agg(cells["feature"].alias("features"), cells["count"].alias("counts"))
+    )
+
+
+def _reassign(
+    bags: DataFrame, features: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over all cases: the new counts, and each start's log-likelihood per word."""
+    model = bags.sparkSession.sparkContext.broadcast((features, expected_topics(counts)))
+    schema = "block bigint, sums binary"
+    sent = bags.mapInArrow(lambda batches: count_topics(batches, *model.value), schema)
+    summed = sorted(sent.groupBy("block").applyInArrow(add_blocks, schema).collect())
+    model.destroy()
+    likelihoods, *blocks = (np.frombuffer(row.sums) for row in summed)
+    counts = np.concatenate(blocks).reshape(counts.shape)
+    return counts, likelihoods / counts.sum(axis=(0, 2))
+
+
+def _train(
+    bags: DataFrame, features: np.ndarray, n_topics: int, starts: int, tolerance: float
+) -> np.ndarray:
+    counts = np.random.default_rng(0).gamma(100, 0.01, (len(features), starts, n_topics))
+    best = np.full(starts, -np.inf)
+    while True:
+        counts, likelihoods = _reassign(bags, features, counts)
+        if (likelihoods <= best + tolerance).all():
+            return counts[:, likelihoods.argmax()]
+        best = np.maximum(best, likelihoods)
 
 
 class TopicModel:
-    """A vocabulary and the topics over it. Cases that share no terms give neither."""
+    """Stored terms, and the topics over their features. Cases that share no terms give neither."""
 
-    def __init__(self, model: PipelineModel):
-        self._model = model
+    def __init__(self, spark: SparkSession, path: str):
+        self.ledger = Ledger(spark, path)
 
-    @classmethod
-    def train(
-        cls,
+    def fit(
+        self,
         cases: DataFrame,
         n_topics: int,
         max_share: float = 0.2,
-        vocabulary_size: int = 2**16,
-        steps: int = 12,
-        starts: int = 2,
+        tolerance: float = 0.005,
+        starts: int = 3,
     ) -> TopicModel:
-        """Learn from the ``terms`` of stored cases, by online variational Bayes.
+        """Learn from the ``(id, terms)`` of stored cases, in place of any earlier model.
 
         Terms of a single case, or of more than ``max_share`` of them, say nothing about subjects.
-        The model holds ``n_topics * vocabulary_size`` weights, however large the collection. A run
-        can end with two subjects in one topic, so the sharpest of several ``starts`` is kept.
+        Every pass reads all cases, until the log-likelihood per word gains less than ``tolerance``.
+        A run can end with two subjects in one topic, so the best of several ``starts`` is kept.
         """
-        vectorizer = CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            minDF=2,
-            maxDF=max(2.0, max_share * cases.count()),
-            vocabSize=vocabulary_size,
-        ).fit(cases)
-        if not vectorizer.vocabulary:
-            return cls(PipelineModel([vectorizer]))
-        learner = LDA(
-            k=n_topics,
-            maxIter=steps,
-            subsamplingRate=0.5,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
+        require_positive(n_topics=n_topics, starts=starts)
+        if tolerance <= 0:
+            raise ValueError(f"tolerance must be positive, not {tolerance}")
+        eligible = (
+            cases.select("id", F.explode("terms").alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("n_uses"), F.count_distinct("id").alias("df"))
+            .where(F.col("df").between(2, max(2.0, max_share * cases.count())))
+            .withColumn("feature", F.pmod(F.xxhash64("term"), F.lit(N_FEATURES)))
         )
-        counts = materialize(fan_out(vectorizer.transform(cases).select("features")))
-        runs = [learner.fit(counts, {learner.seed: seed}) for seed in range(starts)]
-        return cls(PipelineModel([vectorizer, min(runs, key=_word_entropy)]))
-
-    def save(self, path: str) -> None:
-        """Store the model in a folder that does not exist yet."""
-        self._model.save(path)
-
-    @classmethod
-    def load(cls, path: str) -> TopicModel:
-        """Read a stored model."""
-        return cls(PipelineModel.load(path))
+        with self.ledger.load(afresh=True) as load:
+            terms = load.write("terms", eligible)
+            features = np.sort(terms.select("feature").distinct().toArrow()[0].to_numpy())
+            bags = materialize(_bags(cases, terms))
+            counts = _train(bags, features, n_topics, starts, tolerance) if len(features) else []
+            release(bags)
+            table = {"feature": features, "counts": pa.array(list(counts), pa.list_(pa.float64()))}
+            load.write("topics", self.ledger.spark.createDataFrame(pa.table(table)))
+        return self
 
     def topic_words(self, n_words: int) -> list[list[str]]:
         """The likeliest words of each topic, best first."""
-        vocabulary, topics = self._model.stages[0].vocabulary, self._model.stages[-1]
-        if not vocabulary:
-            return []
-        described = sorted(topics.describeTopics(n_words).collect(), key=lambda row: row.topic)
-        return [[vocabulary[index] for index in row.termIndices] for row in described]
+        total = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + count)
+        weights = (
+            self.ledger.read("terms")
+            .join(self.ledger.read("topics").withColumn("total", total), "feature")
+            .select("*", F.posexplode("counts").alias("topic", "count"))
+            .withColumn("weight", F.col("n_uses") * F.col("count") / F.col("total"))
+        )
+        best = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], n_words)
+        words = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+        return [listed for _, listed in sorted(best.groupBy("topic").agg(words).collect())]
 
     def mixes(self, cases: DataFrame, n_words: int) -> DataFrame:
         """``(id, topic, share, topic_words)``. The shares of a case add up to 1.
 
         A case without a known term has equal shares.
         """
-        words = self.topic_words(n_words)
+        words = [" ".join(each) for each in self.topic_words(n_words)]
         if not words:
             return cases.sparkSession.createDataFrame([], MIX_SCHEMA)
-        shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+        stored = self.ledger.read("topics").toArrow().sort_by("feature")
+        topics = expected_topics(np.stack(stored["counts"].to_numpy())[:, None])
+        model = cases.sparkSession.sparkContext.broadcast((stored["feature"].to_numpy(), topics))
+        fitted = _bags(cases, self.ledger.read("terms")).mapInArrow(
+            lambda batches: topic_shares(batches, *model.value), "id string, shares array<double>"
+        )
+        shares = F.coalesce("shares", F.lit([1 / len(words)] * len(words)))
         return (
-            self._model.transform(cases)
-            .select("id", shares)
-            .replace(0.0, 1 / len(words), ["share"])
-            .withColumn("topic_words", F.get(F.lit([" ".join(each) for each in words]), "topic"))
+            cases.join(fitted, "id", "left")
+            .select("id", F.posexplode(shares).alias("topic", "share"))
+            .withColumn("topic_words", F.get(F.lit(words), "topic"))
         )

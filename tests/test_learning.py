@@ -3,16 +3,19 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from lexmill.operators.entities.models import PythonModel, enrich_with_model
-from lexmill.operators.learning.related_terms import related_terms
+from lexmill.operators.learning.related_terms import related_terms, term_profiles
 from lexmill.operators.learning.subjects import SubjectModel
 from lexmill.operators.learning.token_tagger import TokenTagger
 from lexmill.operators.learning.topics import TopicModel
 from lexmill.plans import learning
 from lexmill.plans.entities_sql import EXPLODE_ANNOTATIONS
+from lexmill.sources.scratch import materialize
 from tests.brute_force import cases as brute
 from tests.support.compare import assert_rows, run_sql
 
@@ -56,18 +59,31 @@ def test_tagger_knows_unseen_names_by_their_neighbours(spark):
     assert_rows(found, [(2, "Zyx", "PERSON"), (5, "Quv", "LOCATION")])
 
 
-def test_model_finds_the_entities_that_the_service_found(spark, sample_dir):
-    tagged = learning.tag_entities_model(spark, sample_dir).where("kind != 'O'")
-    found = set(map(tuple, tagged.select("id", "kind", "token").collect()))
+def assert_finds_the_services_entities(tagged, cases):
+    rows = tagged.where("kind != 'O'").select("id", "kind", "token").collect()
+    found = {tuple(row) for row in rows if row.id in cases}
     known = {
         (key, kind, token)
-        for key, case in brute.collection(sample_dir).items()
+        for key, case in cases.items()
         for kind in brute.KINDS
         for token in case[kind.lower()]
     }
     assert len(found & known) > 0.8 * max(len(found), len(known))
 
 
+def test_the_supplied_model_finds_the_entities_that_the_service_found(spark, sample_dir):
+    tagged = learning.tag_entities_model(spark, sample_dir)
+    assert_finds_the_services_entities(tagged, brute.collection(sample_dir))
+
+
+def test_a_stored_tagger_finds_the_entities_of_held_out_cases(spark, sample_dir, tmp_path):
+    learning.learn_entity_tagger(spark, sample_dir, output=tmp_path / "model")
+    tagged = learning.tag_entities_model(spark, sample_dir, model=tmp_path / "model")
+    cases = brute.collection(sample_dir)
+    held_out = {key: case for key, case in cases.items() if case["file_id"] % 5 == 0}
+    assert_finds_the_services_entities(tagged, held_out)
+
+
 class TestCallersOwnModel:
     @pytest.fixture
     def cases(self, spark):
@@ -81,6 +97,12 @@ class TestCallersOwnModel:
         enriched = enrich_with_model(cases, PythonModel(load)).select("file_id", "person")
         assert_rows(enriched, [(1, ["Ames", "O'Neil-Smith", "Said"]), (2, [])])
 
+    def test_a_job_gives_it_one_sentence_at_a_time(self, spark, awkward_dir):
+        model = PythonModel(lambda: lambda batch: [[" ".join(s)] * len(s) for s in batch])
+        tagged = learning.tag_entities_model(spark, awkward_dir, model=model)
+        first = tagged.where("id = 'c1' AND field = 'sentences' AND sentence_no = 1")
+        assert_rows(first.select("token_no", "tag"), [(n, "tide tide tide .") for n in range(1, 5)])
+
     def test_it_must_tag_every_token(self, cases):
         model = PythonModel(lambda: lambda batch: [[] for _ in batch])
         with pytest.raises(PythonException, match="one tag for each token"):
@@ -123,13 +145,49 @@ def test_every_case_has_a_mix_of_topics(spark, data_dir):
 def test_planted_subjects_become_topics(spark, tmp_path):
     chance = random.Random(0)
     subjects = {name: [f"{name}{i}" for i in range(8)] for name in ("sea", "tax", "land")}
-    rows = [(name, chance.choices(subjects[name], k=30)) for name in subjects for _ in range(40)]
+    rows = [(f"{s} {i}", chance.choices(subjects[s], k=30)) for s in subjects for i in range(40)]
     cases = spark.createDataFrame(rows, ["id", "terms"])
-    TopicModel.train(cases, n_topics=3, max_share=0.5).save(str(tmp_path / "model"))
-    mixes = TopicModel.load(str(tmp_path / "model")).mixes(cases, n_words=8)
-    leading = mixes.where("share > 0.8").collect()
+    TopicModel(spark, tmp_path).fit(cases, n_topics=3, max_share=0.5)
+    leading = TopicModel(spark, tmp_path).mixes(cases, n_words=8).where("share > 0.8").collect()
     assert len(leading) == len(rows)
-    assert all(sorted(row.topic_words.split()) == subjects[row.id] for row in leading)
+    assert all(sorted(row.topic_words.split()) == subjects[row.id.split()[0]] for row in leading)
+
+
+def test_a_subject_of_the_rarest_terms_is_found_in_a_large_vocabulary(spark, tmp_path):
+    common = [f"common{i}" for i in range(70_000)]
+    planted = [f"planted{i}" for i in range(8_000)]
+    table = pa.table({"id": list("abcde"), "terms": [common] * 3 + [planted] * 2})
+    cases = materialize(spark.createDataFrame(table))
+    model = TopicModel(spark, tmp_path).fit(cases, n_topics=2, max_share=1.0)
+    leading = model.mixes(cases, n_words=1).where("share > 0.8")
+    expected = [(key, "common") for key in "abc"] + [(key, "plante") for key in "de"]
+    assert_rows(leading.selectExpr("id", "left(topic_words, 6)"), expected)
+
+
+def test_nine_in_ten_true_neighbours_are_found_in_a_large_tangled_vocabulary(spark):
+    chance, n_terms = np.random.default_rng(0), 9000
+    drifting = chance.normal(chance.integers(n_terms, size=(12_000, 1)), 60, (12_000, 3))
+    words = (np.hstack([drifting.astype(int), chance.zipf(1.3, (12_000, 1))]) % n_terms).astype(str)
+    sentences = materialize(spark.createDataFrame(pa.table({"terms": words.tolist()})))
+    profiles = defaultdict(dict)
+    for term, context, weight in term_profiles(sentences, 5, 1).collect():
+        profiles[term][context] = weight
+    assert len(profiles) > 8192
+    norms = {term: np.linalg.norm([*profile.values()]) for term, profile in profiles.items()}
+
+    asked, right = sorted(profiles)[::60], 0
+    found = related_terms(sentences, k=5, min_count=1)
+    found = found.where(found.term.isin(asked)).collect()
+    for term in asked:
+        cosines = {
+            other: brute.cosine(profiles[term], profiles[other]) / norms[term] / norms[other]
+            for other in profiles.keys() - {term}
+        }
+        fifth = sorted(cosines.values())[-5]
+        for row in (row for row in found if row.term == term):
+            assert row.similarity == pytest.approx(cosines[row.related_term], abs=1e-6)
+            right += row.similarity >= fifth - 1e-6
+    assert right >= 0.9 * 5 * len(asked)
 
 
 def test_planted_synonyms_are_each_others_nearest_terms(spark):
