@@ -8,10 +8,15 @@ Phrases are never spelt out on the way. Each line carries a fingerprint of every
 tokens, and a phrase is identified by the two runs that cover its ends (Karp, Miller and Rosenberg,
 1972). A place goes on to the next pass only while a maximal phrase can still begin there, so the
 inside of a long repeated notice drops out early and the notice costs time linear in its length.
+
+Narrow passes try every length. Wide ones try only the doubled width, and the places that stop there
+then search for their length from coarse steps to fine. So even a line that repeats one word gives
+each place only a logarithmic number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +25,14 @@ from pyspark.sql import functions as F
 from lexmill.functions.arrays import fingerprint, indexes, once
 from lexmill.functions.text import ngram_at
 from lexmill.operators.corpus.ngrams import frequent, long_enough, tokenize_lines
-from lexmill.operators.skew import fan_out, lookup
+from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
-from lexmill.sources.scratch import materialize
+from lexmill.sources.scratch import materialize, release
 
 WIDE = 32
-PLACES_PER_SHARE = 128
+STEPS_PER_SEARCH = 24
+
+PLACE = ["line", "width", "start"]
 
 
 def maximal_phrases(texts: DataFrame, min_count: int) -> DataFrame:
@@ -34,27 +41,35 @@ def maximal_phrases(texts: DataFrame, min_count: int) -> DataFrame:
     lines = long_enough(tokenize_lines(texts.select("source", "text")), 2)
     lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
 
-    width, found = 2, []
+    width, found, wide_passes = 2, [], []
     open_lines = lines.select(
-        "*", once(runs=_doubled(F.col("tokens"), 1), starts=indexes(F.size("tokens") - 1))
+        "*",
+        F.lit(width).alias("width"),
+        once(runs=_doubled(F.col("tokens"), 1), starts=indexes(F.size("tokens") - 1)),
     )
-    while True:
-        places = _places(_shared_out(open_lines) if width >= WIDE else open_lines, width)
-        wanted = _maximal_or_open(_frequent_phrases(places, min_count), width, min_count)
-        hits = materialize(
-            lookup(places.drop("stem", "before"), wanted, ["key"], "left_semi", weight="freq")
-        )
-        found.append(hits.where(F.col("n_tokens") < 2 * width))
+    while not found or not open_lines.isEmpty():
+        shortest = width if width < WIDE else 2 * width
+        lengths = {"shortest": F.lit(shortest), "longest": F.lit(2 * width)}
+        places = _places(_open_places(open_lines).withColumns(lengths))
+        phrases = _frequent_phrases(places, min_count)
+        hits = _occurrences(places, _maximal_or_open(phrases, min_count))
+        if width < WIDE:
+            hits = materialize(hits)
+            found.append(hits.where(F.col("n_tokens") < 2 * width))
+            spent = [phrases, open_lines]
+        else:
+            wide_passes.append(open_lines)
+            spent = [phrases]
         going_on = hits.where(F.col("n_tokens") == 2 * width)
-        if going_on.isEmpty():
-            return _spell_out(reduce(DataFrame.unionByName, found), lines)
         starts = going_on.groupBy("line").agg(F.collect_list("start").alias("starts"))
-        open_lines = materialize(
-            open_lines.drop("starts")
-            .join(starts, "line")
-            .withColumn("runs", _doubled(F.col("runs"), width))
-        )
+        doubled = {"runs": _doubled(F.col("runs"), width), "width": F.lit(2 * width)}
+        open_lines = materialize(open_lines.drop("starts").join(starts, "line").withColumns(doubled))
+        release(*spent)
         width *= 2
+    if wide_passes:
+        wide_lines = reduce(DataFrame.unionByName, wide_passes)
+        found.append(_search_lengths(wide_lines, width // 2, min_count))
+    return _spell_out(reduce(DataFrame.unionByName, found), lines)
 
 
 def _doubled(runs: Column, width: int) -> Column:
@@ -64,46 +79,85 @@ def _doubled(runs: Column, width: int) -> Column:
     )
 
 
-def _shared_out(open_lines: DataFrame) -> DataFrame:
-    """Give the open places of one line to several tasks. In a line that repeats a few words over
-    and over, all places stay open, and its cost grows with the square of its length."""
-    firsts = F.sequence(F.lit(1), F.size("starts"), F.lit(PLACES_PER_SHARE))
-    shares = open_lines.withColumn("first", F.explode(firsts))
-    shares = shares.withColumn("starts", F.slice("starts", F.col("first"), PLACES_PER_SHARE))
-    return fan_out(shares, "line", "first")
+def _open_places(open_lines: DataFrame) -> DataFrame:
+    return open_lines.withColumn("start", F.explode("starts"))
+
 
+def _search_lengths(wide_lines: DataFrame, widest: int, min_count: int) -> DataFrame:
+    """The occurrences of the maximal phrases that begin where the wide passes stopped.
 
-def _places(open_lines: DataFrame, width: int) -> DataFrame:
-    """One row per open place and length: the phrase's ``key``, the key of its ``stem`` without the
-    last token, and the token ``before`` it."""
-    start, length = F.col("start"), F.col("n_tokens")
-    longest = F.least(F.lit(2 * width), F.size("tokens") - start)
+    Each place narrows its range of lengths to the last step at which its phrase is frequent. All
+    occurrences of a maximal phrase stay together in that. The beginning of a longer phrase can
+    seem maximal once the longer ones have left, so what is found is counted again at all places.
+    """
+
+    def within(ranges: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct("start", "shortest", "longest")).alias("ranges")
+        ranged = wide_lines.join(ranges.groupBy("line", "width").agg(listed), ["line", "width"])
+        return _places(materialize(ranged).select("*", F.inline("ranges")))
+
+    width, length = F.col("width"), F.col("n_tokens")
+    everywhere = _open_places(wide_lines).select(*PLACE, F.get("runs", "start").alias("root"))
+    went_on = everywhere.withColumn("width", F.shiftright(width, 1))
+    whole_range = {"shortest": width, "longest": 2 * width - 1}
+    places = within(everywhere.join(went_on, PLACE, "left_anti").withColumns(whole_range))
+    span = widest
+    while span > STEPS_PER_SEARCH:
+        reached = _occurrences(places, _frequent_phrases(places, min_count), "step_end")
+        narrower = F.max(length).alias("shortest"), F.max("step_end").alias("longest")
+        places = within(reached.groupBy(*PLACE).agg(*narrower))
+        span = math.ceil(span / STEPS_PER_SEARCH)
+    suspects = _maximal_or_open(_frequent_phrases(places, min_count), min_count)
+
+    lengths = _occurrences(places, suspects, "root").select("root", length).distinct()
+    rooted = lookup(everywhere, materialize(lengths), ["root"])
+    places = within(rooted.withColumns({"shortest": length, "longest": length}))
+    recounted = places.groupBy("key").agg(F.count("*").alias("freq"))
+    return _occurrences(places, materialize(suspects.join(recounted, ["key", "freq"])))
+
+
+def _places(ranges: DataFrame) -> DataFrame:
+    """One row per place and length, in even steps from the ``shortest`` to the ``longest``.
+
+    It has the phrase's ``key``, the keys of its first run as ``root`` and of its ``stem`` without
+    the last token, the token ``before`` it, and the last length before the next step.
+    """
+    start, width, length = F.col("start"), F.col("width"), F.col("n_tokens")
+    n_lengths = F.col("longest") - F.col("shortest") + 1
+    step = F.when(width < WIDE, 1).otherwise(F.ceil(n_lengths / STEPS_PER_SEARCH)).cast("int")
+    last = F.least("longest", F.size("tokens") - start)
 
     def key(n_tokens: Column) -> Column:
         return fingerprint(n_tokens, F.get("runs", start), F.get("runs", start + n_tokens - width))
 
     return (
-        open_lines.withColumn("start", F.explode("starts"))
-        .withColumn("n_tokens", F.explode(F.sequence(F.lit(width), longest)))
+        ranges.where(F.col("shortest") <= last)
+        .withColumn("n_tokens", F.explode(F.sequence("shortest", last, step)))
         .select(
-            "line",
+            *PLACE,
             "source",
-            "start",
             "n_tokens",
             key(length).alias("key"),
+            F.get("runs", start).alias("root"),
             F.when(length > width, key(length - 1)).alias("stem"),
             F.get("tokens", start - 1).alias("before"),
+            F.least(length + step - 1, "longest").alias("step_end"),
         )
     )
 
 
+def _occurrences(places: DataFrame, phrases: DataFrame, *more: str) -> DataFrame:
+    narrow = places.select("key", *PLACE, "source", "n_tokens", *more)
+    return lookup(narrow, phrases.select("key", "freq"), ["key"], "left_semi", weight="freq")
+
+
 def _frequent_phrases(places: DataFrame, min_count: int) -> DataFrame:
     """The frequent phrases, and whether each ``grows_left`` into another.
 
     A maximal phrase follows no single token ``min_count`` times. ``room`` is how often a phrase
     that begins with this one could occur under that limit.
     """
-    phrase = ["key", "stem", "n_tokens"]
+    phrase = ["key", "stem", "width", "n_tokens"]
     saturated = F.col("before").isNotNull() & (F.col("count") >= min_count)
     counts = (
         places.groupBy(*phrase, "before")
@@ -118,11 +172,10 @@ def _frequent_phrases(places: DataFrame, min_count: int) -> DataFrame:
     return materialize(frequent(counts, min_count))
 
 
-def _maximal_or_open(phrases: DataFrame, width: int, min_count: int) -> DataFrame:
+def _maximal_or_open(phrases: DataFrame, min_count: int) -> DataFrame:
     """The maximal phrases below ``2 * width`` tokens, and possible beginnings of longer ones."""
-    promising = F.when(F.col("n_tokens") == 2 * width, F.col("room") >= min_count).otherwise(
-        ~F.col("grows_left")
-    )
+    is_doubled = F.col("n_tokens") == 2 * F.col("width")
+    promising = F.when(is_doubled, F.col("room") >= min_count).otherwise(~F.col("grows_left"))
     grow_right = phrases.select(F.col("stem").alias("key")).distinct()
     return phrases.where(promising).join(grow_right, "key", "left_anti").select("key", "freq")
 

@@ -117,6 +117,22 @@ def test_maximal_phrases_of_long_edited_copies_over_two_words(spark):
     assert_rows(maximal_phrases(rows, 3), brute.maximal_phrases(lines, 3))
 
 
+def test_maximal_phrases_that_part_after_a_long_common_start(spark):
+    stem = [f"w{i}" for i in range(130)]
+    lines = [
+        (f"s{copy}", (f"own{length}.{copy}", *stem[:length], *tail))
+        for length, tail in [(40, "x"), (70, "y"), (71, ""), (100, "zz"), (130, "")]
+        for copy in range(3)
+    ]
+    rows = texts(spark, *[(source, " ".join(tokens)) for source, tokens in lines])
+    assert_rows(maximal_phrases(rows, 3), brute.maximal_phrases(lines, 3))
+
+
+def test_the_maximal_phrase_of_a_long_line_that_repeats_one_word(spark):
+    found = maximal_phrases(texts(spark, ("s", "a " * 16_000)), 10)
+    assert_rows(found, [(" ".join("a" * 15_991), 15_991, 10, 1)])
+
+
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     lines = brute.token_lines(data_dir)
     estimates = corpus.approx_distinct_ngrams(spark, data_dir).collect()
