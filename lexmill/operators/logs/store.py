@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,18 @@ KEYS = ("base_url", "day")
 LAYOUT = Layout(KEYS, partition_by=["day"])
 
 
+def merged_into(stored: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The moments of the ``groups`` of a load, each together with those ``stored`` for it."""
+    return (
+        stored.withColumn("touched", F.lit(False))
+        .unionByName(groups.withColumn("touched", F.lit(True)))
+        .groupBy(*keys)
+        .agg(*merged_moments(), F.bool_or("touched").alias("touched"))
+        .where("touched")
+        .drop("touched")
+    )
+
+
 class DailyPayloads:
     """Moments per URL and day of the request; requests without a time have a null day."""
 
@@ -37,14 +51,7 @@ class DailyPayloads:
         """The new moments of the groups in a load. Only the days that it spans are read."""
         first, last = groups.agg(F.min("day"), F.max("day")).first()
         stored = self._groups().where(F.col("day").isNull() | F.col("day").between(first, last))
-        return (
-            stored.withColumn("touched", F.lit(False))
-            .unionByName(groups.withColumn("touched", F.lit(True)))
-            .groupBy(*KEYS)
-            .agg(*merged_moments(), F.bool_or("touched").alias("touched"))
-            .where("touched")
-            .drop("touched")
-        )
+        return merged_into(stored, groups, KEYS)
 
     def _groups(self) -> DataFrame:
         return self.ledger.read(TABLE)
@@ -57,3 +64,4 @@ class DailyPayloads:
         """Fold all loads into one."""
         with self.ledger.load() as load:
             load.replace(TABLE, by_partition(self._groups(), "day"), LAYOUT)
+        self.ledger.retire_unused(TABLE)

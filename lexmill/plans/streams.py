@@ -2,6 +2,7 @@
 
 Each call processes the files that have arrived and stops. Called again with the same ``output``, it
 resumes with the newer files. With ``every``, such as ``"1 minute"``, it keeps following the input.
+A backlog is worked off ``files_per_batch`` files at a time. Files may arrive in any order.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from lexmill.operators.entities.responses import enrich_delivery
 from lexmill.sources.scratch import output_or_scratch
 from lexmill.sources.tables import read_table, table_path
 from lexmill.streaming import cases, corpus, logs
-from lexmill.streaming.job import read_stream
+from lexmill.streaming.job import FILES_PER_BATCH, read_stream
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), table)
+def _arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    return read_stream(spark, table_path(data_dir, table), table, files_per_batch)
 
 
 def stream_ngram_index(
@@ -29,66 +30,103 @@ def stream_ngram_index(
     min_count: int = 3,
     output: str | None = None,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the n-gram index current while new text arrives."""
     job = corpus.NgramIndexStream(spark, output_or_scratch(spark, output), n, min_count)
-    return job.run(_arriving(spark, data_dir, "corpus_lines"), every=every)
+    return job.run(_arriving(spark, data_dir, "corpus_lines", files_per_batch), every=every)
 
 
 def stream_payload_stats(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep every URL's payload statistics current while the log grows."""
     job = logs.PayloadStatsStream(spark, output_or_scratch(spark, output))
-    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
+    return job.run(_arriving(spark, data_dir, "request_log", files_per_batch), every=every)
 
 
 def stream_payload_hourly(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep hourly statistics per URL, and set lines aside that come over an hour late."""
     job = logs.HourlyPayloadStream(spark, output_or_scratch(spark, output))
-    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
+    return job.run(_arriving(spark, data_dir, "request_log", files_per_batch), every=every)
 
 
 def stream_log_ingest(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load the arriving log into a typed table exactly once, although lines come again."""
     job = logs.LogIngestStream(spark, output_or_scratch(spark, output))
-    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
+    return job.run(_arriving(spark, data_dir, "request_log", files_per_batch), every=every)
 
 
 def stream_url_activity(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track each URL's periods of traffic without a pause of over half an hour."""
     job = logs.UrlActivityStream(spark, output_or_scratch(spark, output))
-    return job.run(_arriving(spark, data_dir, "request_log"), every=every)
+    return job.run(_arriving(spark, data_dir, "request_log", files_per_batch), every=every)
 
 
 def stream_index_documents(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Clean, enrich, store and index cases as their files arrive."""
     enrich = partial(enrich_delivery, responses=read_table(spark, data_dir, "tagger_responses"))
     job = cases.CaseIndexStream(spark, output_or_scratch(spark, output), enrich)
-    return job.run(_arriving(spark, data_dir, "case_updates"), every=every)
+    return job.run(_arriving(spark, data_dir, "case_updates", files_per_batch), every=every)
 
 
 def stream_search_alerts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert each saved search when an arriving case file matches it."""
     searches = read_table(spark, data_dir, "saved_searches")
     job = cases.SearchAlertStream(spark, output_or_scratch(spark, output), searches)
-    return job.run(_arriving(spark, data_dir, "case_updates"), every=every)
+    return job.run(_arriving(spark, data_dir, "case_updates", files_per_batch), every=every)
 
 
 def stream_case_enrichment(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Pair arriving case files with the answers that the tagger gives within an hour."""
     job = cases.CaseEnrichmentStream(spark, output_or_scratch(spark, output))
-    updates = _arriving(spark, data_dir, "case_updates")
-    return job.run(updates, _arriving(spark, data_dir, "tagger_responses"), every=every)
+    updates = _arriving(spark, data_dir, "case_updates", files_per_batch)
+    answers = _arriving(spark, data_dir, "tagger_responses", files_per_batch)
+    return job.run(updates, answers, every=every)

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.annotations import OUTSIDE, entity_kind, token_tag, token_text
 from lexmill.functions.case_fields import CASE_FIELDS, TAGGED_FIELDS, TEXT_FIELDS
-from lexmill.functions.clock import as_instant
 from lexmill.operators.cases import parsing
 from lexmill.operators.cases.collection import Collection, Enricher
 from lexmill.operators.entities.responses import is_usable, parse_responses
 from lexmill.operators.search.index import analyze
 from lexmill.operators.search.matching import satisfied, wanted_terms
 from lexmill.operators.skew import lookup
-from lexmill.sources.ledger import Layout
+from lexmill.sources.ledger import Layout, LoadId
 from lexmill.sources.scratch import materialize
 from lexmill.streaming.job import StreamJob, time_of
 
@@ -32,7 +31,7 @@ class CaseIndexStream(StreamJob):
     def transform(self, updates: DataFrame) -> DataFrame:
         return updates
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         self.collection.upsert(batch, self._enrich, batch_id)
 
     def result(self) -> DataFrame:
@@ -55,7 +54,7 @@ class SearchAlertStream(StreamJob):
         parsed = parsing.parse_files(parsing.case_files_only(updates))
         return parsing.with_text_fields(parsing.well_formed(parsed))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         file = ["file_id", "id", "received_at"]
         held = analyze(batch, TEXT_FIELDS, file).select(
             *file, "field", F.explode(F.array_distinct("terms")).alias("term")
@@ -71,66 +70,44 @@ class SearchAlertStream(StreamJob):
 class CaseEnrichmentStream(StreamJob):
     """Pairs arriving files with the answers that follow within ``patience``, and stores outcomes.
 
-    The pairing is a stream-stream join whose state expires by the two watermarks. An outer join
-    would report an unanswered file only when later data comes. Here each file is recorded as it
-    arrives, and its outcome is revised with each answer, so the last files are never held back.
+    Arrivals and answers are both stored as events. A batch meets the stored events of its own files
+    and span of time, so either side may be delivered late by any amount. Each file is recorded as
+    it arrives, and its outcome is revised with each answer, so the last files are never held back.
     """
 
-    stateful = True
-
-    # A file waits under this many keys, so that a flood of answers for one is shared out.
-    LANES = 8
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        patience: timedelta = timedelta(hours=1),
-        disorder: str = "1 hour",
-    ):
+    def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(hours=1)):
         super().__init__(spark, path)
-        self._patience = F.expr(f"INTERVAL {int(patience.total_seconds())} SECONDS")
-        self._disorder = disorder
+        self._patience = F.lit(patience)
 
     def transform(self, updates: DataFrame, responses: DataFrame) -> DataFrame:
-        arrivals = parsing.case_files_only(updates).select("file_id", "received_at")
-        waiting = (
-            arrivals.withColumn("asked", as_instant(F.col("received_at")))
-            .withWatermark("asked", self._disorder)
-            .dropDuplicates(["file_id", "asked"])
-            .withColumn("lane", F.explode(F.lit(list(range(self.LANES)))))
+        arrivals = parsing.case_files_only(updates).select(
+            "file_id", F.col("received_at").alias("at"), F.lit(False).alias("is_answer")
         )
-        answers = (
-            parse_responses(responses)
-            .where(is_usable())
-            .select(
-                F.col("file_id").alias("answered_file"),
-                F.pmod(F.hash("response_id"), F.lit(self.LANES)).alias("answer_lane"),
-                as_instant(F.col("responded_at")).alias("answered"),
-                "field",
-                _entities().alias("entities"),
-            )
-            .withWatermark("answered", self._disorder)
+        answers = parse_responses(responses).where(is_usable())
+        answers = answers.select(
+            "file_id",
+            F.col("responded_at").alias("at"),
+            F.lit(True).alias("is_answer"),
+            "field",
+            _entities().alias("entities"),
         )
-        in_time = [
-            F.col("file_id") == F.col("answered_file"),
-            F.col("lane") == F.col("answer_lane"),
-            F.col("answered") >= F.col("asked"),
-            F.col("answered") <= F.col("asked") + self._patience,
-        ]
-        paired = waiting.join(answers, in_time).select(*arrivals.columns, "field", "entities")
-        return paired.unionByName(arrivals, allowMissingColumns=True)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch
-        if self.ledger.has_table("events"):
-            since = time_of(batch, F.min("received_at"))
-            earlier = self.ledger.read("events").where(F.col("received_at") >= since)
-            touched = materialize(batch.select("file_id").distinct())
-            events = batch.unionByName(lookup(earlier, touched, ["file_id"], "left_semi"))
+        return answers.unionByName(arrivals, allowMissingColumns=True)
+
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         with self.ledger.load(batch_id) as load:
-            load.write("events", batch)
-            load.write("outcomes", _outcomes(events), Layout(["file_id"]))
+            events = load.write("events", batch, Layout(sort_by=["at"]))
+            if self.ledger.has_table("events"):
+                events = materialize(events.unionByName(self._stored_around(events)))
+            load.write("outcomes", _outcomes(events, self._patience), Layout(["file_id"]))
+
+    def _stored_around(self, events: DataFrame) -> DataFrame:
+        """The stored arrivals that new events can bear on, with all answers that may count."""
+        first, last = (time_of(events, extreme("at")) for extreme in (F.min, F.max))
+        nearby = F.col("at").between(first - self._patience, last + self._patience)
+        stored = self.ledger.read("events").where(nearby)
+        stored = stored.where(F.col("is_answer") | (F.col("at") <= last))
+        touched = materialize(events.select("file_id").distinct())
+        return lookup(stored, touched, ["file_id"], "left_semi")
 
     def result(self) -> DataFrame:
         return self.ledger.read("outcomes").drop("received_at")
@@ -153,8 +130,13 @@ def _entities() -> Column:
     return F.array_distinct(F.array_compact(F.transform(items, entity)))
 
 
-def _outcomes(events: DataFrame) -> DataFrame:
-    """Each file's outcome from its events: arrivals, which have no field, and answers."""
+def _outcomes(events: DataFrame, patience: Column) -> DataFrame:
+    """Each arrived file's outcome from the answers that came in time."""
+    arrivals = events.where(~F.col("is_answer")).select("file_id", F.col("at").alias("received_at"))
+    arrivals, received = materialize(arrivals.distinct()), F.col("received_at")
+    answers = lookup(events.where("is_answer"), arrivals, ["file_id"])
+    answers = answers.where(F.col("at").between(received, received + patience))
+    events = answers.unionByName(arrivals, allowMissingColumns=True)
     answered = [F.count_if(F.col("field") == field) for field in TAGGED_FIELDS]
     counts = events.groupBy("file_id", "received_at").agg(
         F.count("field").alias("n_responses"), (F.least(*answered) > 0).alias("complete")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.operators.corpus.store import NgramStore
+from lexmill.sources.ledger import LoadId
 from lexmill.streaming.job import StreamJob
 
 
@@ -23,7 +24,7 @@ class NgramIndexStream(StreamJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("source", "text")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         self.index.add(batch_id, batch)
 
     def result(self) -> DataFrame:

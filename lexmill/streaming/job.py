@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lexmill.sources.filesystem import literally, require_input
-from lexmill.sources.ledger import Ledger
+from lexmill.sources.ledger import Ledger, LoadId
 from lexmill.sources.scratch import materialize, scratch_scope
 from lexmill.sources.tables import SCHEMAS
 
-log = logging.getLogger(__name__)
-
-SECONDS_BETWEEN_CHECKS = 10
+FILES_PER_BATCH = 1000
 
 
 def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or one such file, in the named table's schema."""
+    """The Parquet files that arrive in a folder, or one such file, in the named table's schema.
+
+    Files beyond ``files_per_batch`` wait for the next batch, so a failure never repeats a backlog.
+    """
     location = require_input(spark, path)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # Named by a pattern, since a file source takes any plain path for a folder.
-    stream = reader.parquet(f"{literally(location.parent)}/{{{literally(location.name)}}}")
-    cores = spark.sparkContext.defaultParallelism
-    return stream if location.is_folder() else stream.repartition(cores)
+    return reader.parquet(f"{literally(location.parent)}/{{{literally(location.name)}}}")
 
 
 def time_of(rows: DataFrame, moment: Column) -> Column:
@@ -44,33 +40,12 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def _warn_of_lost_rows(query: StreamingQuery, warned: set[tuple[str, int]]) -> None:
-    for progress in query.recentProgress:
-        lost = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        if lost and (query.id, progress.batchId) not in warned:
-            warned.add((query.id, progress.batchId))
-            log.warning("batch %d lost %d rows behind its watermark", progress.batchId, lost)
-
-
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    running, warned = list(queries), set()
-    try:
-        while running:
-            for query in list(running):
-                if query.awaitTermination(SECONDS_BETWEEN_CHECKS):
-                    running.remove(query)
-                _warn_of_lost_rows(query, warned)
-    finally:
-        for query in running:
-            query.stop()
-
-
 class StreamJob(ABC):
     """A stream that keeps the tables in one folder current.
 
     The checkpoint lies in the same folder, so starting the job again resumes it. Spark may hand
-    over a batch twice after a stop; each batch is one load of the tables, so it counts once.
+    over a batch twice after a stop; each batch is one load of the tables, so it counts once. No job
+    has a watermark, so files may arrive in any order and no row is ever too old.
     """
 
     # Whether the stream keeps state of its own, which Spark saves only as a batch is read in full.
@@ -88,7 +63,7 @@ class StreamJob(ABC):
         """The streaming part of the job."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         """Write one batch of the transformed stream as the load ``batch_id``."""
 
     @abstractmethod
@@ -103,28 +78,36 @@ class StreamJob(ABC):
         earlier = self.ledger.read(table).where(F.col("received_at").between(first, last))
         return rows.join(earlier, list(keys), "left_anti")
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start or resume the job and return its running queries."""
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job and return its running query."""
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/_checkpoint")
             .foreachBatch(self.process_batch)
         )
-        return [triggered(writer, every).start()]
+        return triggered(writer, every).start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
-        """Run until the job has caught up, or with ``every`` until it is stopped."""
-        wait_for(self.start(*streams, every=every))
+        """Run until the job has caught up, or with ``every`` until it is stopped.
+
+        If no file has arrived yet, the job's tables are stored empty.
+        """
+        query = self.start(*streams, every=every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if self.ledger.version() == 0:
+            nothing = self.spark.createDataFrame([], self.transform(*streams).schema)
+            self.process_batch(nothing, "empty start")
         return self.result()
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch unless it is in already, or only served to expire state."""
+    def process_batch(self, batch: DataFrame, batch_id: LoadId) -> None:
+        """Store a batch unless it is in already."""
         with scratch_scope(self.spark):
             if self.stateful:
                 batch = materialize(batch)
-                if batch_id > 0 and batch.isEmpty():
-                    return
             if self.ledger.has_applied(batch_id):
                 return
             self.store(batch, batch_id)

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from lexmill.functions.clock import as_instant, hour_start
-from lexmill.functions.moments import merged_moments
+from lexmill.functions.clock import hour_start
 from lexmill.operators.logs import requests
 from lexmill.operators.logs.activity import bursts, join_periods
 from lexmill.operators.logs.statistics import describe, moments_by
+from lexmill.operators.logs.store import merged_into
 from lexmill.operators.skew import lookup
-from lexmill.sources.ledger import Layout
+from lexmill.sources.ledger import Layout, LoadId
 from lexmill.sources.scratch import materialize
-from lexmill.streaming.job import StreamJob, time_of, triggered
+from lexmill.streaming.job import StreamJob, time_of
 
 
 class PayloadStatsStream(StreamJob):
@@ -31,7 +30,7 @@ class PayloadStatsStream(StreamJob):
     def transform(self, log: DataFrame) -> DataFrame:
         return moments_by(requests.valid_requests(log, "drop"), "base_url")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         with self.ledger.load(batch_id) as load:
             load.write("statistics", describe(batch).drop("total_bytes"), Layout(["base_url"]))
 
@@ -42,56 +41,39 @@ class PayloadStatsStream(StreamJob):
 class HourlyPayloadStream(StreamJob):
     """Statistics per URL and hour of the request. Late lines go to a side table.
 
-    A line is late by its own two times, so where batches are cut makes no difference. The watermark
-    follows the collector's clock, which no sender with a wrong clock can push ahead. State is kept
-    per hour of arrival and expires once files are more than ``disorder`` past that hour.
+    A line is late by its own two times, so where batches are cut makes no difference. Moments add
+    up, so each batch is merged with the stored hours that it spans, however old they are.
     """
 
-    stateful = True
-    output_mode = "update"
+    KEYS = ("base_url", "hour_start")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        lateness: timedelta = timedelta(hours=1),
-        disorder: str = "1 day",
-    ):
+    def __init__(self, spark: SparkSession, path: str, lateness: timedelta = timedelta(hours=1)):
         super().__init__(spark, path)
         self._lateness = lateness
-        self._disorder = disorder
-
-    def _in_time(self) -> Column:
-        return (F.col("logged_at") >= F.col("received_at") - F.lit(self._lateness)).eqNullSafe(True)
 
     def transform(self, log: DataFrame) -> DataFrame:
-        timely = (
-            requests.valid_requests(log, "drop")
-            .where(self._in_time())
-            .withColumn("arrival", as_instant(F.col("received_at")))
-            .withWatermark("arrival", self._disorder)
-        )
-        hour = hour_start("logged_at").alias("hour_start")
-        return moments_by(timely, "base_url", hour, F.window("arrival", "1 hour").alias("arrived"))
-
-    def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        late = requests.valid_requests(log, "drop").where(~self._in_time())
-        side_table = late.writeStream.format("parquet").options(
-            path=f"{self.path}/late_lines", checkpointLocation=f"{self.path}/_late_checkpoint"
-        )
-        return [*super().start(log, every=every), triggered(side_table, every).start()]
+        return requests.valid_requests(log, "drop")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
+        delay = F.lit(self._lateness)
+        in_time = (F.col("logged_at") >= F.col("received_at") - delay).eqNullSafe(True)
+        hour = hour_start("logged_at").alias("hour_start")
+        hours = moments_by(batch.where(in_time), "base_url", hour)
+        if self.ledger.has_table("hours"):
+            hours = materialize(hours)
+            first, last = (time_of(hours, extreme("hour_start")) for extreme in (F.min, F.max))
+            stored = self.ledger.read("hours").where(F.col("hour_start").between(first, last))
+            hours = merged_into(stored, hours, self.KEYS)
         with self.ledger.load(batch_id) as load:
-            load.write("hours", batch, Layout(["base_url", "hour_start", "arrived"]))
+            load.write("hours", hours, Layout(self.KEYS, sort_by=["hour_start"]))
+            load.write("late_lines", batch.where(~in_time))
 
     def result(self) -> DataFrame:
-        hours = self.ledger.read("hours").groupBy("base_url", "hour_start").agg(*merged_moments())
-        return describe(hours).drop("total_bytes")
+        return describe(self.ledger.read("hours")).drop("total_bytes")
 
     def late_lines(self) -> DataFrame:
         """The valid lines that were left out as late."""
-        return self.spark.read.parquet(f"{self.path}/late_lines")
+        return self.ledger.read("late_lines")
 
 
 class LogIngestStream(StreamJob):
@@ -105,7 +87,7 @@ class LogIngestStream(StreamJob):
     def transform(self, log: DataFrame) -> DataFrame:
         return log
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         lines = materialize(requests.parse_for_routing(batch.distinct()))
         valid = lines.where(requests.is_valid()).select(*requests.TYPED_COLUMNS, "received_at")
         with self.ledger.load(batch_id) as load:
@@ -137,7 +119,7 @@ class UrlActivityStream(StreamJob):
     def transform(self, log: DataFrame) -> DataFrame:
         return requests.valid_requests(log, "drop").select("base_url", "logged_at", "bytes")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: LoadId) -> None:
         pieces = bursts(batch, self._gap)
         if self.ledger.has_table("periods"):
             periods = self._changes(materialize(pieces))
