@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import both_ways, indexes
 from lexmill.operators.skew import fits_broadcast, lookup
-from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize, release
 
 LINKS_PER_SLICE = 100_000
 STEPS_PER_WRITE = 3
+PASSES_WITHOUT_GAIN = 2
+FREE_SHARE = 0.8
 
 
 def _edges_of(links: DataFrame, *kept: str) -> DataFrame:
@@ -66,6 +67,10 @@ class Graph:
         copies = state.withColumn("slice", F.explode(indexes(self._slices())))
         return self._edges.join(copies.hint(self._state_join), ["node", "slice"])
 
+    def release(self) -> None:
+        """Free the graph's tables."""
+        release(self.links, self.nodes, self._edges)
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """``(node, n_links, score)``: weighted PageRank, each score within a relative ``tolerance``.
@@ -88,7 +93,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         (teleport + damping * F.sum(score * F.col("weight") / strength)).alias("plain"),
         *map(_own, ("n_links", "strength", "score", "previous")),
     ]
-    momentum = 1.0
+    momentum, stored = 1.0, state
     for step in count(1):
         state = (
             graph.send(state)
@@ -106,6 +111,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         momentum = 1 / (1 - damping**2 * (0.5 if step == 1 else momentum / 4))
         if step % STEPS_PER_WRITE == 0:
             state = materialize(state)
+            release(stored)
+            stored = state
             residual, floor = state.agg(
                 F.max(F.abs(F.col("plain") - previous) / strength), F.min(F.col("plain") / strength)
             ).first()
@@ -129,7 +136,9 @@ def _trace(levels: list[DataFrame]) -> DataFrame:
     labels = levels[-1].select("node", "label")
     for finer in reversed(levels[:-1]):
         joined = lookup(finer, labels.toDF("label", "onward"), ["label"], "left")
-        labels = materialize(joined.select("node", F.coalesce("onward", "label").alias("label")))
+        onward = joined.select("node", F.coalesce("onward", "label").alias("label"))
+        coarser, labels = labels, materialize(onward)
+        release(coarser, finer)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -163,46 +172,101 @@ def connected_components(links: DataFrame) -> DataFrame:
     return _trace(levels)
 
 
-def communities(links: DataFrame, n_levels: int = 2, passes: int = 4) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 5e-3) -> DataFrame:
     """``(node, group_id, group_size)``: groups that are linked more densely than by chance.
 
     This is the Louvain method (Blondel et al., 2008): nodes move to the neighbouring community that
-    gains most modularity, and on the next level the communities are the nodes. Unlike plain label
-    propagation, it does not let hubs swallow the graph.
+    gains most modularity, and on the next level the communities are the nodes. Passes and levels go
+    on while modularity rises by more than ``tolerance``. Unlike plain label propagation, it does
+    not let hubs swallow the graph.
     """
-    require_positive(n_levels=n_levels, passes=passes)
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     graph, levels = Graph(links), []
     nodes, total = graph.nodes, graph.total_strength
-    while True:
-        members = nodes.withColumn("label", F.col("node"))
-        for number in range(passes):
-            members = materialize(_move_nodes(graph, members, total, upward_only=number % 2 == 0))
+    while graph.n_nodes > 0:
+        members, gain = _settle(graph, nodes, total, tolerance)
         levels.append(members)
-        if len(levels) == n_levels or graph.n_nodes == 0:
-            return _trace(levels)
-        graph = Graph(_contract(graph.links, members).groupBy("a", "b").agg(_sum("weight")))
+        if gain <= tolerance:
+            break
+        coarser = Graph(_contract(graph.links, members).groupBy("a", "b").agg(_sum("weight")))
+        graph.release()
+        graph = coarser
         strengths = members.groupBy(F.col("label").alias("node")).agg(_sum("strength"))
         nodes = materialize(graph.nodes.drop("strength").join(strengths, "node"))
+    return _trace(levels or [nodes.withColumn("label", F.col("node"))])
+
 
+def _settle(
+    graph: Graph, nodes: DataFrame, total: int, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The best communities that moving single nodes finds, and the modularity that they gain.
 
-def _move_nodes(graph: Graph, members: DataFrame, total: int, upward_only: bool) -> DataFrame:
-    """Move all nodes at once. With ``upward_only`` they may join only larger communities, which
-    breaks the cycles in which two nodes keep swapping places."""
-    volumes = members.groupBy(F.col("label").alias("option")).agg(
-        F.sum("strength").alias("volume"), F.sum("n_links").alias("reach")
+    It ends when all moves together promise no more than ``tolerance``, or several passes in a row
+    have not gained that much. Nodes that move at once can spoil each other's gains, so fewer move
+    after every pass that lost.
+    """
+    members = best = nodes.withColumn("label", F.col("node"))
+    scores, share = [], 1.0
+    for number in count():
+        moved = materialize(_move_nodes(graph, members, total, number, share))
+        score, promise = moved.agg(F.sum("score"), F.sum("promise")).first()
+        if not scores or score > max(scores):
+            release(best)
+            best = members
+        else:
+            release(members)
+        if scores and score < scores[-1]:
+            share /= 2
+        scores.append(score)
+        earlier = scores[:-PASSES_WITHOUT_GAIN]
+        if promise <= tolerance or (earlier and max(scores) <= max(earlier) + tolerance):
+            release(moved)
+            return best, max(scores) - scores[0]
+        members = moved
+
+
+def _move_nodes(
+    graph: Graph, members: DataFrame, total: int, number: int, share: float
+) -> DataFrame:
+    """Pass ``number``: give a hashed ``share`` of the nodes their best ``label``.
+
+    Even passes let nodes join only larger communities, and in odd ones some nodes sit out. Both
+    break the cycles in which nodes keep swapping places. Ties go by hash, since going by name would
+    let labels slide along a chain. Each node also reports its ``score``, the part of the modularity
+    that it had before the pass, and the ``promise`` of its best move.
+    """
+    volumes = materialize(
+        members.groupBy(F.col("label").alias("option")).agg(
+            F.sum("strength").alias("volume"), F.sum("n_links").alias("reach")
+        )
     )
     pulls = graph.send(members).groupBy("neighbour", "label").agg(_sum("weight"))
-    pulls = pulls.toDF("node", "option", "pull")
-    options = lookup(pulls, materialize(volumes), ["option"], weight="reach")
+    options = lookup(pulls.toDF("node", "option", "pull"), volumes, ["option"], weight="reach")
     options = lookup(options, members, ["node"], weight="n_links")
 
     strength, stays = F.col("strength"), F.col("option") == F.col("label")
     others = F.col("volume") - F.when(stays, strength).otherwise(0)
-    gain = F.col("pull") - strength / total * others
-    community = F.struct("volume", "option")
+    gain = (F.col("pull") - strength / total * others) / total
+    lot = F.xxhash64(F.lit(number), "option").alias("lot")
+    community = F.struct("volume", lot, "option")
     choices = options.groupBy("node", "n_links", "strength").agg(
-        F.max_by(community, F.struct(gain, stays, "option")).alias("best"),
+        F.max_by(community, F.struct(gain, stays, lot)).alias("best"),
         F.max(F.when(stays, community)).alias("present"),
+        F.max(gain).alias("best_score"),
+        F.max(F.when(stays, gain)).alias("score"),
+    )
+    upward_only = number % 2 == 0
+    draw = F.pmod(F.hash(F.lit(number), "node"), F.lit(2**20)) / 2**20
+    wish = F.greatest("best", "present") if upward_only else F.col("best")
+    moves = draw < (share if upward_only else share * FREE_SHARE)
+    chosen = F.when(moves, wish).otherwise(F.col("present"))
+    promise = 2 * (F.col("best_score") - F.col("score"))
+    return choices.select(
+        "node",
+        "n_links",
+        "strength",
+        chosen["option"].alias("label"),
+        "score",
+        promise.alias("promise"),
     )
-    chosen = F.greatest("best", "present") if upward_only else F.col("best")
-    return choices.select("node", "n_links", "strength", chosen["option"].alias("label"))

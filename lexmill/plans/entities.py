@@ -86,7 +86,7 @@ def entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("node", "entity")
 
 
-def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_communities(spark: SparkSession, data_dir: str, *, tolerance: float = 5e-3) -> DataFrame:
     """The network of shared cases, divided into densely linked communities."""
-    groups = graph.communities(network.links(enriched_cases(spark, data_dir)))
+    groups = graph.communities(network.links(enriched_cases(spark, data_dir)), tolerance)
     return groups.toDF("entity", "community_id", "community_size")

@@ -3,16 +3,15 @@
 import random
 from itertools import accumulate, combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lexmill.operators import graph
 from lexmill.operators.pairs import bucket_pairs
 from lexmill.operators.ranking import running_totals
-from lexmill.operators.similarity import neighbours
 from lexmill.operators.similarity.cosine import cosine_pairs
 from lexmill.operators.similarity.jaccard import jaccard_pairs
+from lexmill.operators.similarity.top_cosines import contenders
 from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
 from tests.brute_force import graph as brute
@@ -74,30 +73,11 @@ def test_cosine_join_finds_pairs_just_over_the_threshold_and_none_under(spark):
     assert len(found) >= 97
 
 
-class TestNearestNeighbours:
-    @pytest.fixture
-    def points(self):
-        chance = np.random.default_rng(0)
-        return np.repeat(np.eye(8)[:2], 20, axis=0) * 9 + chance.random((40, 8)).round(1)
-
-    def neighbours(self, spark, points, **options):
-        rows = [(i, p.nonzero()[0].tolist(), p[p != 0].tolist()) for i, p in enumerate(points)]
-        schema = "owner int, dimensions array<int>, values array<double>"
-        vectors = spark.createDataFrame(rows, schema)
-        found = neighbours.nearest_neighbours(materialize(vectors), 8, 3, **options)
-        return found.select("owner", "rank", "neighbour")
-
-    def expected(self, points):
-        unit = points / np.linalg.norm(points, axis=1, keepdims=True)
-        order = np.argsort(-(unit @ unit.T).round(6), axis=1, kind="stable")
-        return [(i, rank, order[i, rank]) for i in range(len(points)) for rank in (1, 2, 3)]
-
-    def test_tiles_of_one_cell_give_the_exact_answer(self, spark, points, monkeypatch):
-        monkeypatch.setattr(neighbours, "VECTORS_PER_TILE", 7)
-        assert_rows(self.neighbours(spark, points), self.expected(points))
-
-    def test_cells_follow_clear_clusters(self, spark, points):
-        assert_rows(self.neighbours(spark, points, cell_size=20), self.expected(points))
+def test_a_common_term_does_not_make_every_document_a_contender(spark):
+    rows = [(i, *cell) for i in range(600) for cell in (("common", 0.6), (f"rare{i // 6}", 0.8))]
+    weights = materialize(spark.createDataFrame(rows, ["id", "term", "weight"]))
+    partial, _ = contenders(weights, spark.range(1), k=3)
+    assert_rows(partial.select("seed_id", "id"), [(0, other) for other in range(1, 6)])
 
 
 def as_links(spark, links):
@@ -121,3 +101,18 @@ def test_communities_survive_a_hub_that_links_them_all(spark):
     links |= {(node, 99): 2 for clique in cliques for node in clique}
     found = graph.communities(as_links(spark, links)).where("node != 99").drop("group_size")
     assert_rows(found, [(node, clique[0]) for clique in cliques for node in clique])
+
+
+def test_communities_of_an_ordered_chain(spark):
+    links = {(i, i + 1): 1 for i in range(2000)}
+    found = dict(graph.communities(as_links(spark, links)).select("node", "group_id").collect())
+    stretches = {node: node // 45 for node in found}
+    assert brute.modularity(links, found) >= 0.9 * brute.modularity(links, stretches)
+
+
+def test_communities_of_a_ring_of_cliques(spark):
+    links = {pair: 1 for n in range(200) for pair in combinations(range(5 * n, 5 * n + 5), 2)}
+    links |= {(5 * n + 4, (5 * n + 5) % 1000): 1 for n in range(200)}
+    found = dict(graph.communities(as_links(spark, links)).select("node", "group_id").collect())
+    in_fours = {node: node // 20 for node in found}
+    assert brute.modularity(links, found) >= 0.9 * brute.modularity(links, in_fours)
