@@ -6,6 +6,8 @@ that each pass broadcasts, and the words of a topic are found by a join with the
 
 from __future__ import annotations
 
+from itertools import cycle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +57,19 @@ def _reassign(
     return counts, likelihoods / counts.sum(axis=(0, 2))
 
 
+def _seeded(bags: DataFrame, features: np.ndarray, n_topics: int) -> np.ndarray:
+    """Counts to start from: a little noise, and for each topic the terms of one hashed case."""
+    counts = np.random.default_rng(0).gamma(100, 0.01, (len(features), n_topics))
+    seeds = bags.orderBy(F.xxhash64("id")).take(n_topics)
+    for topic, case in zip(range(n_topics), cycle(seeds)):
+        counts[np.searchsorted(features, case.features), topic] += case.counts
+    return counts
+
+
 def _train(
     bags: DataFrame, features: np.ndarray, n_topics: int, starts: int, tolerance: float
 ) -> np.ndarray:
-    counts = np.random.default_rng(0).gamma(100, 0.01, (len(features), starts, n_topics))
+    counts = _seeded(bags, features, starts * n_topics).reshape(-1, starts, n_topics)
     best = np.full(starts, -np.inf)
     while True:
         counts, likelihoods = _reassign(bags, features, counts)
