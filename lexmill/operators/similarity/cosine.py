@@ -14,7 +14,7 @@ from lexmill.operators.similarity.copies import (
     group_copies,
     originals_of,
 )
-from lexmill.operators.skew import fan_out, lookup
+from lexmill.operators.skew import fan_out, lookup, lookup_ends
 from lexmill.sources.scratch import materialize
 
 
@@ -54,16 +54,16 @@ def cosine_pairs(
         F.explode(weighted_minhash_bands(F.col("weights"), bands, draws)).alias("bucket"),
         F.col("owner").alias("member"),
     )
-    candidates = bucket_pairs(materialize(members)).distinct()
-    for side in ("a", "b"):
-        vector = vectors.select("owner", F.struct("weights", "norm")).toDF(side, f"{side}_vector")
-        candidates = candidates.join(vector, side)
+    candidates = lookup_ends(
+        bucket_pairs(materialize(members)).distinct(),
+        vectors.select("owner", F.struct("weights", "norm")),
+    )
 
     products = F.map_zip_with(
-        "a_vector.weights", "b_vector.weights", lambda _, x, y: F.coalesce(x * y, F.lit(0.0))
+        "a_fact.weights", "b_fact.weights", lambda _, x, y: F.coalesce(x * y, F.lit(0.0))
     )
     dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    cosine = F.least(dot / (F.col("a_vector.norm") * F.col("b_vector.norm")), F.lit(1.0))
+    cosine = F.least(dot / (F.col("a_fact.norm") * F.col("b_fact.norm")), F.lit(1.0))
     different = candidates.select("a", "b", once(similarity=cosine))
     equal = originals.where(F.col("copies") > 1).select("owner", "owner", F.lit(1.0))
     return expand_copies(different.where(F.col("similarity") >= threshold).union(equal), copies)

@@ -50,6 +50,20 @@ def lookup(
     return _salted_join(rows, facts, keys, how, loads)
 
 
+def lookup_ends(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add ``a_fact`` and ``b_fact`` to pairs ``(a, b)``, from the two columns ``(node, fact)``.
+
+    Only the facts of paired nodes travel, and a node with very many partners is salted.
+    """
+    pairs = materialize(pairs)
+    partners = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    needed = materialize(facts.toDF("node", "fact").join(partners, "node"))
+    for end in ("a", "b"):
+        named = needed.toDF(end, f"{end}_fact", "_partners")
+        pairs = lookup(pairs, named, [end], weight="_partners").drop("_partners")
+    return pairs
+
+
 def _salted_join(
     rows: DataFrame, facts: DataFrame, keys: list[str], how: str, loads: DataFrame
 ) -> DataFrame:
