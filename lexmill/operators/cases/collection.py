@@ -18,6 +18,7 @@ from lexmill.operators.search.index import (
     postings_of,
 )
 from lexmill.operators.skew import lookup
+from lexmill.operators.validation import OnError
 from lexmill.sources.ledger import Layout, Ledger, Load, LoadId
 from lexmill.sources.pruning import narrowed
 from lexmill.sources.scratch import materialize, scratch_scope
@@ -46,11 +47,11 @@ class Collection:
     def __init__(self, spark: SparkSession, path: str):
         self.ledger = Ledger(spark, path)
 
-    def replace(self, cases: DataFrame) -> Collection:
-        """Store enriched cases in place of everything earlier. Any update outranks them."""
+    def replace(self, files: DataFrame, enrich: Enricher, on_error: OnError = "fail") -> Collection:
+        """Store the cases of some files in place of everything earlier. Updates outrank them."""
         with scratch_scope(self.ledger.spark), self.ledger.load(afresh=True) as load:
-            cases = materialize(cases)
-            self._write(load, _versions(cases), cases, is_first=True)
+            cases = parsing.stored_clean_cases(files, on_error)
+            self._write(load, _versions(cases), enrich(cases), is_first=True)
         self.ledger.retire_unused(*TABLES)
         return self
 

@@ -90,6 +90,20 @@ def clean_cases(files: DataFrame, on_error: OnError = "fail") -> DataFrame:
     return with_text_fields(winning_files(files, on_error))
 
 
+def stored_clean_cases(files: DataFrame, on_error: OnError = "fail") -> DataFrame:
+    """As ``clean_cases``, for a caller that reads them several times. No text is shuffled by id.
+
+    The files are parsed once into a scratch table, and the few that lose their id to another are
+    found on its narrow columns.
+    """
+    parsed = well_formed(parse_files(case_files_only(files)), on_error)
+    usable = materialize(with_text_fields(parsed))
+    names = usable.select("id", "file_name", "file_id")
+    winners = first_per_group(names, ["id"], [F.desc("file_name"), F.desc("file_id")])
+    losers = materialize(names.select("file_id").join(winners, "file_id", "left_anti"))
+    return usable.join(losers, "file_id", "left_anti")
+
+
 def cleaned_elements(parsed: DataFrame, part: str) -> DataFrame:
     """One row per element of a part: its place ``<part>_no`` from 1 and its cleaned ``text``."""
     kept = [name for name in parsed.columns if name != "parts"]

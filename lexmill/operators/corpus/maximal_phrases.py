@@ -63,7 +63,8 @@ def maximal_phrases(texts: DataFrame, min_count: int) -> DataFrame:
         going_on = hits.where(F.col("n_tokens") == 2 * width)
         starts = going_on.groupBy("line").agg(F.collect_list("start").alias("starts"))
         doubled = {"runs": _doubled(F.col("runs"), width), "width": F.lit(2 * width)}
-        open_lines = materialize(open_lines.drop("starts").join(starts, "line").withColumns(doubled))
+        still_open = open_lines.drop("starts").join(starts, "line")
+        open_lines = materialize(still_open.withColumns(doubled))
         release(*spent)
         width *= 2
     if wide_passes:

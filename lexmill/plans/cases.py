@@ -85,8 +85,7 @@ def build_collection(
     """
     files = read_input(spark, input_path, "case_files", input_format)
     enrich = _enricher(spark, responses, gazetteer, model, input_format)
-    cases = enrich(parsing.clean_cases(files, on_error))
-    return Collection(spark, collection).replace(cases).cases()
+    return Collection(spark, collection).replace(files, enrich, on_error).cases()
 
 
 def update_collection(
@@ -104,7 +103,7 @@ def update_collection(
 
     From a table the version that was modified last wins. With ``input_format="files"`` the input is
     a folder of XML files, each of which replaces the stored case with its id. Malformed files are
-    set aside. A ``delivery`` whose name is on record is not applied again. Returns the stored cases.
+    set aside. A ``delivery`` whose name is on record is not applied again. Returns the cases.
     """
     files = read_input(spark, updates, "case_updates", input_format)
     enrich = _enricher(spark, responses, gazetteer, model, input_format, is_delivery=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexmill.operators.cases import parsing
 from lexmill.operators.cases.collection import Collection
 from lexmill.operators.entities import responses
+from lexmill.operators.entities.lists import with_empty_lists
 from lexmill.operators.entities.models import EntityModel
 from lexmill.operators.entities.weights import model_from_weights
 from lexmill.operators.learning.token_tagger import TokenTagger
@@ -47,7 +49,18 @@ def enriched_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> Collection:
     """The enriched cases, newly stored and indexed."""
     collection = Collection(spark, output_or_scratch(spark, output))
-    return collection.replace(enriched_cases(spark, data_dir))
+    answers = read_table(spark, data_dir, "tagger_responses")
+    enrich = partial(responses.enrich_from_responses, responses=answers)
+    return collection.replace(read_table(spark, data_dir, "case_files"), enrich, on_error="drop")
+
+
+def untagged_collection(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> Collection:
+    """The cases without entities, newly stored and indexed."""
+    collection = Collection(spark, output_or_scratch(spark, output))
+    files = read_table(spark, data_dir, "case_files")
+    return collection.replace(files, with_empty_lists, on_error="drop")
 
 
 def entity_model(spark: SparkSession, model: str | EntityModel) -> EntityModel:

@@ -13,13 +13,17 @@ from lexmill.functions.case_fields import CASE_FIELDS
 from lexmill.operators.cases import parsing
 from lexmill.operators.cases.catchphrases import case_labels
 from lexmill.operators.cases.collection import Collection
-from lexmill.operators.entities.lists import with_empty_lists
 from lexmill.operators.search import matching, positional, relevance, spelling
 from lexmill.operators.search.index import SearchIndex, describe_fields, postings_of
 from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_choice
-from lexmill.plans.inputs import enriched_cases, parsed_cases, stored_collection
-from lexmill.sources.scratch import materialize, output_or_scratch
+from lexmill.plans.inputs import (
+    enriched_cases,
+    parsed_cases,
+    stored_collection,
+    untagged_collection,
+)
+from lexmill.sources.scratch import materialize
 from lexmill.sources.tables import SCHEMAS, read_table
 
 
@@ -176,9 +180,6 @@ def search_rank_quality(
     collection: str | None = None,
 ) -> DataFrame:
     """How well the search ranks, with catchphrases as test searches and their cases as answers."""
-    parsed = materialize(parsed_cases(spark, data_dir))
-    stored = Collection(spark, output_or_scratch(spark, collection))
-    if collection is None:
-        stored.replace(with_empty_lists(parsing.with_text_fields(parsed)))
-    labelled = parsed.select("id", F.explode(case_labels()).alias("label"))
+    stored = Collection(spark, collection) if collection else untagged_collection(spark, data_dir)
+    labelled = parsed_cases(spark, data_dir).select("id", F.explode(case_labels()).alias("label"))
     return relevance.rank_quality(stored.index(), labelled, min_cases, k)

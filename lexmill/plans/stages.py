@@ -14,10 +14,9 @@ from lexmill.functions.case_fields import (
 )
 from lexmill.functions.sizes import format_bytes
 from lexmill.operators.cases import parsing
-from lexmill.operators.cases.collection import Collection
 from lexmill.operators.corpus import ngrams
 from lexmill.operators.entities.gazetteer import tag_from_gazetteer
-from lexmill.operators.entities.lists import only_entities, with_empty_lists
+from lexmill.operators.entities.lists import only_entities
 from lexmill.operators.logs import requests
 from lexmill.operators.logs.statistics import REPORTED, statistics_by
 from lexmill.operators.search.index import analyze
@@ -229,8 +228,7 @@ def untagged_collection(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Replace a collection by the clean cases, to search them before the tagger has run."""
-    untagged = with_empty_lists(inputs.clean_cases(spark, data_dir))
-    return Collection(spark, output_or_scratch(spark, output)).replace(untagged).cases()
+    return inputs.untagged_collection(spark, data_dir, output).cases()
 
 
 def written_documents(

@@ -123,8 +123,8 @@ def with_listed_entities(data_dir, cases):
 
 def with_model_entities(data_dir, cases):
     """The cases with the entities that the table of weights gives them."""
-    weights = defaultdict(Counter)
-    for feature, value, tag, weight in {(*r.values(),) for r in read_rows(data_dir, "entity_model")}:
+    weights, rows = defaultdict(Counter), read_rows(data_dir, "entity_model")
+    for feature, value, tag, weight in {tuple(row.values()) for row in rows}:
         weights[feature, value][tag] += weight
     tags = ["O", *sorted(set().union(*weights.values()))]
     token = r"""[\p{L}\p{M}\p{N}]+(?:['-][\p{L}\p{M}\p{N}]+)*|[^\s"]"""

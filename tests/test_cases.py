@@ -185,7 +185,8 @@ def test_withdrawn_cases_leave_the_collection_and_its_index(spark, data_dir, tmp
     assert_rows(
         cases.delete_documents(spark, data_dir, output=tmp_path),
         [(*key, old[key], new[key], *totals[key[0]]) for key in old - new],
-        "field string, term string, old_df bigint, new_df bigint, n_docs bigint, total_terms bigint",
+        "field string, term string, old_df bigint, new_df bigint, "
+        "n_docs bigint, total_terms bigint",
     )
     assert_holds(Collection(spark, tmp_path), after)
 

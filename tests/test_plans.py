@@ -76,7 +76,8 @@ def test_query_terms_reach_the_scan_of_the_index(spark, collection, plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", [search.search_top_k, search.search_fuzzy, search.suggest_spellings, search.suggest_terms]
+    "job",
+    [search.search_top_k, search.search_fuzzy, search.suggest_spellings, search.suggest_terms],
 )
 def test_postings_are_scanned_only_for_the_terms_that_the_dictionary_gave(
     spark, awkward_dir, collection, plan_of, job

@@ -95,7 +95,8 @@ def test_field_statistics(spark, data_dir):
 
 
 def test_rank_quality_by_catchphrases(spark, data_dir, tmp_path):
-    labels = {key: set(brute_cases.labels(c)) for key, c in brute_cases.collection(data_dir).items()}
+    stored = brute_cases.collection(data_dir)
+    labels = {key: set(brute_cases.labels(case)) for key, case in stored.items()}
     counts = Counter(label for own in labels.values() for label in own)
     tests = [label for label, count in counts.items() if count >= 3]
     searches = [(number, "any", label, ["sentences"]) for number, label in enumerate(tests)]
