@@ -22,7 +22,7 @@ from lexmill.llm.common_words import ANCHORS, STOP_WORDS
 from lexmill.operators.graph import connected_components
 from lexmill.operators.pairs import bucket_pairs
 from lexmill.operators.ranking import first_per_group
-from lexmill.operators.skew import lookup, shuffled_join
+from lexmill.operators.skew import lookup, lookup_ends, shuffled_join
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def _lengths_allow(a: Column, b: Column, threshold: float) -> Column:
 
 
 def pruned_jaccard(a: Column, b: Column, threshold: float = 0.0) -> Column:
-    """The overlap of two sets from 0 to 1; null, unseen, if their lengths rule out ``threshold``."""
+    """The overlap of two sets from 0 to 1, or null if their lengths rule out ``threshold``."""
     overlap = let(
         F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared)
     )
@@ -117,10 +117,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The links ``(a, b)`` among pairs ``(a, a_size, b, b_size)``."""
     possible = _lengths_allow(F.col("a_size"), F.col("b_size"), threshold)
     pairs = pairs.where(possible & (F.col("a") != F.col("b"))).select("a", "b").distinct()
-    for end in ("a", "b"):
-        pairs = lookup(materialize(pairs), sets.toDF(end, f"{end}_set"), [end])
-    likeness = pruned_jaccard(F.col("a_set"), F.col("b_set"), threshold)
-    return materialize(pairs.where(likeness >= threshold).select("a", "b"))
+    likeness = pruned_jaccard(F.col("a_fact"), F.col("b_fact"), threshold)
+    return materialize(lookup_ends(pairs, sets).where(likeness >= threshold).select("a", "b"))
 
 
 def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:

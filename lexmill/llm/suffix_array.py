@@ -41,8 +41,8 @@ def _double_prefixes(items: DataFrame) -> list[DataFrame]:
 
     A rank orders the prefixes of one width, and the ranks of neighbouring prefixes give that of a
     wider one. A suffix is ``tied`` while it shares its rank and goes on beyond that width. Its
-    ``path`` lists its ranks until then, so that paths order like suffixes. A sequence stays ``open``
-    for the next round only while it has a tied suffix.
+    ``path`` lists its ranks until then, so that paths order like suffixes. A sequence stays
+    ``open`` for the next round only while it has a tied suffix.
     """
     suffixes = items.select(
         "at",
