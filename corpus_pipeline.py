@@ -69,7 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, its ``position`` in the stored mix, and whether they decode to its text.
+    """Each row's ``position`` in the stored mix, its token ids, and if they decode to its text.
 
     Null and empty texts have no tokens; very long ones are encoded whole.
     """
