@@ -130,13 +130,12 @@ def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
 def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links that connect exactly what all pairs that reach the threshold connect.
 
-    Each set is first compared with one pivot per bucket, which gathers a crowd of near copies in
-    linear work. After that only sets of different groups still need to meet.
+    Each set is first compared with one hashed pivot per bucket, which gathers a crowd of near
+    copies in linear work. After that only sets of different groups still need to meet.
     """
     index = _pruned_index(sets, threshold)
-    pivots = index.groupBy("bucket").agg(
-        F.min(F.struct("node", "size")).alias("pivot"), F.count("*").alias("count")
-    )
+    pivot = F.min_by(F.struct("node", "size"), F.xxhash64("bucket", "node")).alias("pivot")
+    pivots = index.groupBy("bucket").agg(pivot, F.count("*").alias("count"))
     with_pivot = lookup(index, materialize(pivots), ["bucket"], weight="count")
     stars = with_pivot.select("pivot.*", "node", "size").toDF("a", "a_size", "b", "b_size")
     links = _verified(stars, sets, threshold)
