@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
+from itertools import islice
 from operator import itemgetter
 
 import numpy as np
@@ -30,7 +30,8 @@ from lexmill.sources.filesystem import require_input
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-CACHED_PIECES = 1 << 18
+PIECES_AT_ONCE = 1 << 16
+CACHED_PIECES = 1 << 19
 LONGEST_CACHED_PIECE = 64
 NO_SYMBOL = -1
 
@@ -62,11 +63,16 @@ def _require_plain_byte_level(definition: dict) -> None:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the id of each byte, and the ``(rank, id)`` that two ids merge to."""
+    """The bytes of each id, the id of each byte, and the merges.
+
+    ``ranks[left]`` maps each id that may follow ``left`` to the rank of their merge, and
+    ``merged_ids`` gives each rank's result. The last map, that of ``NO_SYMBOL``, is empty.
+    """
 
     strings: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    ranks: list[dict[int, int]]
+    merged_ids: list[int]
     special_ids: dict[str, int]
 
     @classmethod
@@ -80,34 +86,38 @@ class Vocabulary:
         for token, number in (ids | special).items():
             in_alphabet = all(character in byte_of for character in token)
             strings[number] = bytes(map(byte_of.get, token)) if in_alphabet else token.encode()
-        merges = {}
+        ranks, merged_ids = [{} for _ in range(len(strings) + 1)], []
         for rank, merge in enumerate(definition["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            merges[ids[left], ids[right]] = rank, ids[left + right]
-        return cls(strings, [ids[c] for c in sorted(byte_of, key=byte_of.get)], merges, special)
+            ranks[ids[left]][ids[right]] = rank
+            merged_ids.append(ids[left + right])
+        byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
+        return cls(strings, byte_ids, ranks, merged_ids, special)
 
     def merge_bytes(self, piece: bytes) -> list[int]:
         """The ids of one piece: the merge of least rank goes first, and of equals the leftmost."""
-        symbols = [*[self.byte_ids[byte] for byte in piece], NO_SYMBOL]
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
-        merges, queue = self.merges, []
-
-        def offer(left: int, right: int) -> None:
-            if merge := merges.get((symbols[left], symbols[right])):
-                heappush(queue, (merge, left))
-
-        for left in range(len(piece) - 1):
-            offer(left, left + 1)
+        symbols = [*map(self.byte_ids.__getitem__, piece), NO_SYMBOL]
+        size, ranks, merged_ids = len(symbols), self.ranks, self.merged_ids
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        # An entry is one number that orders by rank and then by the place of the left symbol.
+        queue = [
+            rank * size + left
+            for left in range(size - 2)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
+        heapify(queue)
         while queue:
-            merge, left = heappop(queue)
+            rank, left = divmod(heappop(queue), size)
             right = after[left]
-            if merges.get((symbols[left], symbols[right])) != merge:
+            if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
-            symbols[left], symbols[right] = merge[1], NO_SYMBOL
-            after[left] = after[right]
-            before[after[left]] = left
-            offer(before[left], left)
-            offer(left, after[left])
+            merged, previous, following = merged_ids[rank], before[left], after[right]
+            symbols[left], symbols[right] = merged, NO_SYMBOL
+            after[left], before[following] = following, left
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                heappush(queue, rank * size + previous)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(queue, rank * size + left)
         return [symbol for symbol in symbols if symbol != NO_SYMBOL]
 
 
@@ -116,15 +126,33 @@ def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     return Vocabulary.from_json(require_input(spark, path).read_text())
 
 
+class _PackedIds(dict):
+    """The ids of any piece, as bytes. A bounded number of short pieces is remembered."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._merge_bytes = vocabulary.merge_bytes
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("i", self._merge_bytes(piece.encode())).tobytes()
+        if len(piece) <= LONGEST_CACHED_PIECE:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = packed
+        return packed
+
+
 def _encoder(vocabulary: Vocabulary) -> Converter:
-    cutter = regex.compile(PIECE)
+    cutter, packed_ids = regex.compile(PIECE), _PackedIds(vocabulary)
     longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
     specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-    def packed(piece: str) -> bytes:
-        return array("i", vocabulary.merge_bytes(piece.encode())).tobytes()
-
-    remembered = lru_cache(CACHED_PIECES)(packed)
+    def piece_lists(part: str) -> Iterator[list[str]]:
+        if len(part) <= PIECE_BYTES:
+            yield cutter.findall(part, concurrent=False)
+            return
+        one_by_one = map(itemgetter(0), cutter.finditer(part))
+        while pieces := list(islice(one_by_one, PIECES_AT_ONCE)):
+            yield pieces
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, ends = array("i"), [0]
@@ -133,10 +161,8 @@ def _encoder(vocabulary: Vocabulary) -> Converter:
                 if part in vocabulary.special_ids:
                     ids.append(vocabulary.special_ids[part])
                     continue
-                one_by_one = map(itemgetter(0), cutter.finditer(part))
-                for piece in cutter.findall(part) if len(part) <= PIECE_BYTES else one_by_one:
-                    short = len(piece) <= LONGEST_CACHED_PIECE
-                    ids.frombytes(remembered(piece) if short else packed(piece))
+                for pieces in piece_lists(part):
+                    ids.frombytes(b"".join(map(packed_ids.__getitem__, pieces)))
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.array(ids, np.int32))
 
