@@ -8,6 +8,7 @@ shouting or a stammered word in words that it has never seen. Only the text deci
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -32,6 +33,7 @@ SHAPE = bytes.maketrans(
     b"0" * 10 + b"A" * 26 + b"a" * (26 + 0x80),
 )
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MODEL_SCHEMA = "ratios binary, weights binary, bias double, slope double, shift double"
 
 
 def ngram_indicators(text: bytes) -> np.ndarray:
@@ -54,6 +56,16 @@ def _indicators_of(texts: pa.Array) -> pa.Array:
     return pa.array([*map(ngram_indicators, texts.to_pylist())], pa.list_(pa.int32()))
 
 
+def _fit(batches: Iterator[pa.RecordBatch], cost: float) -> Iterator[pa.RecordBatch]:
+    """The model of a sample, as one row. Coordinate descent takes its examples in sequence."""
+    rows = [row for batch in batches for row in zip(*batch.columns)]
+    rows.sort(key=lambda row: row[0].as_py())
+    positive = np.array([label.as_py() == 1 for _, label, _ in rows], bool)
+    model = nbsvm.fit([features.values.to_numpy() for *_, features in rows], positive, cost)
+    packed = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes()}
+    yield pa.RecordBatch.from_pylist([vars(model) | packed])
+
+
 def _in_utf8(text: Column | str) -> Column:
     return text_or_empty(text).cast("binary")
 
@@ -72,7 +84,7 @@ def train_quality_model(
 
     The model is fitted on a sample of whole texts, taken in order of a hash of the id. It has at
     most ``max_examples`` documents, and at most ``max_indicators`` features in all, which bounds
-    the memory of the fit at 8 bytes for each.
+    the memory of the task that fits it at 8 bytes for each.
 
     Null ids, other labels and ids with both labels teach nothing. An id counts once, with its
     greatest text, however often it is repeated. With one class or none, all texts score alike.
@@ -101,11 +113,14 @@ def train_quality_model(
     sizes = sorted(examples.select("order", F.size("features")).collect())
     n_fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_indicators, "right")
     fits = F.col("order") < sizes[n_fitting][0] if n_fitting < len(sizes) else F.lit(True)
-    table = examples.where(fits).toArrow()
+    (fitted,) = (
+        examples.where(fits)
+        .coalesce(1)
+        .mapInArrow(lambda batches: _fit(batches, cost), MODEL_SCHEMA)
+        .collect()
+    )
     release(examples)
-    order = np.argsort(table["order"].to_numpy())
-    rows = [row.values.to_numpy() for row in table["features"]]
-    return nbsvm.fit([rows[i] for i in order], table["label"].to_numpy()[order] == 1, cost)
+    return Model(*[np.frombuffer(packed, np.float32) for packed in fitted[:2]], *fitted[2:])
 
 
 def score_quality(

@@ -84,10 +84,14 @@ def test_odd_rows_and_labels(spark):
 
 @pytest.mark.parametrize("bound", [{"max_examples": 10}, {"max_indicators": 500}])
 def test_the_sample_keeps_its_bounds(spark, monkeypatch, bound):
-    monkeypatch.setattr(nbsvm, "fit", lambda examples, *_: examples)
-    examples = train_quality_model(documents(spark, TRAINING), labels(spark, LABELS), **bound)
-    assert 5 < len(examples) <= bound.get("max_examples", 90)
-    assert sum(map(len, examples)) <= bound.get("max_indicators", 10**6)
+    def measure(examples, *_):
+        sizes = np.array([*map(len, examples)], np.float32)
+        return nbsvm.Model(sizes, sizes, 0.0)
+
+    monkeypatch.setattr(nbsvm, "fit", measure)
+    sizes = train_quality_model(documents(spark, TRAINING), labels(spark, LABELS), **bound).weights
+    assert 5 < len(sizes) <= bound.get("max_examples", 90)
+    assert sizes.sum() <= bound.get("max_indicators", 10**6)
 
 
 def test_without_rows_or_labels_every_text_gets_even_odds(spark):
