@@ -69,3 +69,7 @@ def test_odd_rows_and_a_long_copy(spark):
 def test_a_run_takes_its_short_and_blank_lines_along(spark):
     texts = ["Yes.\nA longer notice\nNo.", "No.\nnew\nYes.\n\nA longer notice\nNo.\n\nnewer\nYes."]
     assert_rows(copied_line_runs(documents(spark, enumerate(texts)), min_chars=12), [(1, 2, 5)])
+
+
+def test_no_rows_give_no_rows(spark):
+    assert drop_copied_lines(documents(spark, [])).isEmpty()

@@ -89,6 +89,26 @@ def test_the_mix_is_encoded_and_keeps_its_order(results):
     assert all(row["n_tokens"] == len(row["token_ids"]) for row in encoded)
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.keep_good_documents, []),
+        (corpus_pipeline.delete_copied_lines, [None]),
+        (corpus_pipeline.keep_one_of_near_duplicates, [2, 4, 5, 8, None]),
+        (corpus_pipeline.encode_documents, []),
+    ],
+)
+def test_each_stage_on_odd_unlabelled_rows(spark, folder, stage, dropped):
+    kept = stage(spark, with_clashes(documents(spark, ODD_ROWS)), folder).collect()
+    assert ids(kept) + Counter(dropped) == Counter(row[0] for row in ODD_ROWS)
+
+
+def test_odd_rows_are_mixed_with_null_as_a_source(spark, folder):
+    mix = corpus_pipeline.mix_sources(spark, with_clashes(documents(spark, ODD_ROWS)), folder)
+    sources = Counter(row.source for row in mix.collect())
+    assert sources[None] == 3 and sources.total() >= 0.79 * len(ODD_ROWS)
+
+
 def test_positions_count_through_files_and_are_null_without_any(spark):
     stored = materialize(spark.range(50, numPartitions=7))
     assert_rows(with_stored_position(stored), [(i, i) for i in range(50)])
