@@ -30,6 +30,21 @@ from lexmill.sources.filesystem import require_input
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# The letters and numbers that Unicode 17 and 18 added. The tokenizers library follows Unicode 16,
+# and so cuts a text as if they were marks.
+NEWER_CHARACTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+
 PIECES_AT_ONCE = 1 << 16
 CACHED_PIECES = 1 << 19
 LONGEST_CACHED_PIECE = 64
@@ -141,27 +156,37 @@ class _PackedIds(dict):
         return packed
 
 
+def _piece_lists(part: str, cutter: regex.Pattern) -> Iterator[list[str]]:
+    if len(part) <= PIECE_BYTES:
+        yield cutter.findall(part, concurrent=False)
+        return
+    one_by_one = map(itemgetter(0), cutter.finditer(part))
+    while pieces := list(islice(one_by_one, PIECES_AT_ONCE)):
+        yield pieces
+
+
+def _without_newer_characters(pattern: str) -> regex.Pattern:
+    """The pattern with the letters and numbers of Unicode 16, which take longer to match."""
+    for category in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(category, f"[{category}--[{NEWER_CHARACTERS}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def _encoder(vocabulary: Vocabulary) -> Converter:
-    cutter, packed_ids = regex.compile(PIECE), _PackedIds(vocabulary)
+    quick, careful = regex.compile(PIECE), _without_newer_characters(PIECE)
+    packed_ids = _PackedIds(vocabulary)
     longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
     specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-    def piece_lists(part: str) -> Iterator[list[str]]:
-        if len(part) <= PIECE_BYTES:
-            yield cutter.findall(part, concurrent=False)
-            return
-        one_by_one = map(itemgetter(0), cutter.finditer(part))
-        while pieces := list(islice(one_by_one, PIECES_AT_ONCE)):
-            yield pieces
-
     def encode(texts: pa.Array) -> pa.Array:
         ids, ends = array("i"), [0]
-        for text in texts.to_pylist():
+        with_newer = pc.match_substring_regex(texts, f"[{NEWER_CHARACTERS}]")
+        for text, has_newer in zip(texts.to_pylist(), with_newer.to_pylist()):
             for part in specials.split(text):
                 if part in vocabulary.special_ids:
                     ids.append(vocabulary.special_ids[part])
                     continue
-                for pieces in piece_lists(part):
+                for pieces in _piece_lists(part, careful if has_newer else quick):
                     ids.frombytes(b"".join(map(packed_ids.__getitem__, pieces)))
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.array(ids, np.int32))

@@ -74,6 +74,15 @@ def test_odd_rows_match_the_library_and_decode_to_their_texts(spark, vocabulary,
         assert row.decoded == (row.text or "")
 
 
+def test_every_character_is_classed_as_in_the_library(spark, vocabulary, library):
+    """A contraction is one token after a letter or a number, but is split after a mark."""
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["'s".join(characters[at : at + 64]) + "'s" for at in range(0, len(characters), 64)]
+    rows = encode_texts(documents(spark, enumerate(texts)), vocabulary).collect()
+    assert len(rows) == len(texts)
+    assert [row.doc_id for row in rows if row.token_ids != library_ids(library, row.text)] == []
+
+
 def test_broken_ids_decode_as_in_the_library(spark, vocabulary, library):
     cut_short = library_ids(library, "a😀")[:-1]
     rows = [(cut_short,), ([64, None, -1, 10**6, 65],), (None,), ([],)]
