@@ -63,6 +63,11 @@ class Location:
         matches = self._glob(pattern)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def some_names(self, pattern: str, at_most: int) -> list[str]:
+        """A few of the children's names that match a glob pattern. The rest stay in the JVM."""
+        found = self._fs.listStatus(self._path, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return [found[i].getPath().getName() for i in range(min(len(found), at_most))]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

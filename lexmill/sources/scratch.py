@@ -7,7 +7,7 @@ which lets later joins choose between broadcasting and shuffling on facts.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -69,15 +69,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
-    folder = TemporaryFolder(rows.sparkSession, scratch_path(rows.sparkSession))
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    folder = TemporaryFolder(rows.sparkSession, path)
     save_parquet(rows, f"{folder}/rows")
     table = read_back(rows, f"{folder}/rows")
     _table_folders[table] = folder
     return table
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table."""
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a step, and free all scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(step(), path)
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned and that nothing will read again.
 

@@ -39,6 +39,17 @@ def test_whole_files_include_empty_ones_but_no_subfolders(spark, folder):
     assert_rows(files.read_whole_files(spark, folder), expected, "file_name string, content string")
 
 
+def test_hidden_files_are_reported_but_the_success_mark_is_not(spark, folder, caplog):
+    (folder / "_SUCCESS").touch()
+    files.read_text_lines(spark, folder)
+    assert not caplog.messages
+    (folder / "_draft.txt").write_text("hidden")
+    (folder / ".notes.txt").write_text("hidden")
+    assert files.read_text_lines(spark, folder).where("text = 'hidden'").isEmpty()
+    (message,) = caplog.messages
+    assert message.endswith(".notes.txt, _draft.txt")
+
+
 def test_subfolders_are_read_on_request(spark, folder):
     lines = files.read_text_lines(spark, folder, recursive=True)
     assert_rows(lines.where("text = 'nested'"), [("nested.txt", "nested")])
@@ -145,6 +156,17 @@ class TestScratch:
         assert self.file_of(kept).is_relative_to(urlparse(scratch.shared_folder(spark)).path)
         assert kept.count() == 5
 
+    def test_a_step_leaves_only_its_result(self, spark):
+        on_the_way = []
+
+        def step():
+            numbers = scratch.materialize(spark.range(5))
+            on_the_way.append(self.file_of(numbers))
+            return numbers.where("id > 2")
+
+        assert_rows(scratch.materialize_step(spark, step), [(3,), (4,)])
+        assert not on_the_way[0].exists()
+
     def test_a_cluster_must_name_its_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
