@@ -7,6 +7,8 @@ columns are ignored, whatever their names, and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from lexmill.llm.mixing import schedule_mix, tempered_weights
 from lexmill.llm.ordering import with_stored_position
 from lexmill.llm.quality import score_quality, train_quality_model
 from lexmill.llm.simhash import drop_near_duplicates
-from lexmill.sources.scratch import materialize, release
+from lexmill.sources.scratch import materialize_step, release
 from lexmill.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -98,10 +100,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor never
-    costs more than part of one stage.
+    costs more than part of one stage. A stage's input and working tables are freed when it is done.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
