@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -52,11 +53,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, default=parameter.default, help=hint, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="lexmill", description=lexmill.__doc__)
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, package: ModuleType = lexmill
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of a package's jobs; by default for ``all_jobs``."""
+    summary = inspect.getdoc(package).split("\n\n")[0]
+    parser = argparse.ArgumentParser(prog=package.__name__, description=summary)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_arguments(command, job)
@@ -74,9 +78,9 @@ def _run(job: Job, save: str | None, **arguments: object) -> None:
         write_table(job(spark, **arguments), save)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = parser or build_parser()
     try:
         _run(**vars(parser.parse_args(argv)))
     except (FileExistsError, FileNotFoundError) as problem:
