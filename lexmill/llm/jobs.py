@@ -18,6 +18,8 @@ from lexmill.llm.quality import score_quality, train_quality_model
 from lexmill.llm.secret_scan import KINDS, OPAQUE, find_secrets
 from lexmill.llm.sharding import assign_shards
 from lexmill.llm.simhash import simhash_groups
+from lexmill.llm.spotsigs import spotsig_classes
+from lexmill.operators.skew import shuffled_join
 from lexmill.sources.filesystem import literally, require_input
 from lexmill.sources.tables import read_table, table_path
 
@@ -51,6 +53,11 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     return read_vocabulary(spark, path)
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's class of texts whose spot signatures overlap by the threshold or more."""
+    return spotsig_classes(_documents(spark, data_dir), threshold)
+
+
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group of equal texts and the one that stays."""
     return exact_duplicates(_documents(spark, data_dir))
@@ -117,7 +124,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: their numbers by kind and verdict, and their places.
 
     A source counts as an owner, and each of its documents as a repository. ``base_sha256`` digests
-    the places that the patterns alone give; ``spans`` adds those found by ownership.
+    the places that the patterns alone give; ``spans`` adds those found by ownership. Every row is
+    given the findings of its own text, also where its id is null or used twice.
     """
     docs, kind, verdict = _documents(spark, data_dir), F.col("kind"), F.col("verdict")
     counts = {f"n_{name}": kind == name for name in KINDS}
@@ -125,13 +133,15 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = {"base": kind != OPAQUE, "spans": F.lit(True), "live_spans": verdict == "live"}
     found = (
         find_secrets(docs, owner="source", repository="doc_id")
-        .groupBy("doc_id")
+        .groupBy(F.struct("doc_id", "text_hash", "owner").alias("holder"))
         .agg(
             *[F.count_if(test).alias(name) for name, test in counts.items()],
             *[_listed_spans(test).alias(name) for name, test in lists.items()],
         )
     )
-    report = docs.select("doc_id").join(found, "doc_id", "left")
+    text_hash, owner = F.xxhash64("text").alias("text_hash"), F.col("source").alias("owner")
+    holders = docs.select("doc_id", F.struct("doc_id", text_hash, owner).alias("holder"))
+    report = shuffled_join(holders, found, ["holder"], "left")
     return report.fillna(dict.fromkeys(counts, 0) | dict.fromkeys(lists, "")).select(
         "doc_id",
         "n_assign",

@@ -136,7 +136,8 @@ def find_secrets(
 
     Texts of any length are scanned whole; null and empty ones hold nothing. Null owners count as
     one owner, and so do an owner's null repositories. A null id is reported as it is, and repeated
-    rows are reported once. Other columns are ignored, and no rows give no rows.
+    rows are reported once. ``text_hash``, the text's ``xxhash64``, tells apart texts that share an
+    id. Other columns are ignored, and no rows give no rows.
     """
     require_positive(example_owners=example_owners, example_repositories=example_repositories)
     named = docs.select(
@@ -158,6 +159,7 @@ def find_secrets(
     )
     return counted.select(
         F.col("doc.id").alias("doc_id"),
+        "doc.text_hash",
         "owner",
         "repository",
         F.get(F.lit(KINDS), "detector").alias("kind"),

@@ -51,6 +51,14 @@ def test_matches_are_leftmost_and_placed_by_code_point(spark, tmp_path):
     assert_rows(assert_report(spark, tmp_path).select("doc_id", "spans"), expected)
 
 
+def test_rows_with_null_or_repeated_ids_get_their_own_findings(spark, tmp_path):
+    held = [(None, HEX, None), (None, f"a {ACCESS}", "a"), (None, None, None)]
+    held += [(1, HEX, "a"), (1, HEX, "a"), (1, HEX, "b"), (1, "token=abcdefgh", "a"), (1, "", "a")]
+    rows = [(doc_id, text, None, source, None) for doc_id, text, source in held]
+    write_rows(tmp_path / "documents.parquet", "documents", rows)
+    assert_report(spark, tmp_path)
+
+
 def test_ownership_tells_examples_from_live_secrets(spark, as_if_large):
     rows = [(i, f"{ACCESS} {OPAQUE[::-1]}", f"owner{i % 3}") for i in range(30)]
     rows += [(100 + i, f"{OPAQUE} {OPAQUE}", "owner0") for i in range(12)]
