@@ -4,14 +4,16 @@ Block ``j``, from 0, of a source of weight ``w`` is released at slot ``floor(j /
 slot ``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline. After
 any number of slots, every source is then less than one block away from its share.
 
-The schedule repeats as soon as all sources are exactly on their share. Only that one cycle is
-worked out in sequence; every block of the corpus finds its slot from it by arithmetic.
+The schedule repeats as soon as all sources are exactly on their share. If a mapping of weights has
+a short cycle, only that is worked out, and every block finds its slot from it by arithmetic. Else
+the executors schedule the blocks themselves, for any number of sources. Both give the same mix.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from fractions import Fraction
 from heapq import heappop, heappush
 
@@ -20,13 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.llm.columns import integer_array, quotient, spare_name
+from lexmill.llm.deadlines import with_slots
 from lexmill.llm.ordering import shuffle_partitions, sums_before
-from lexmill.operators.skew import shuffled_join
+from lexmill.operators.skew import fan_out, fits_broadcast, shuffled_join
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
 MAX_CYCLE = 100_000
 RANGES_PER_TASK = 4
+SLOTS_PER_SPAN = 250_000
+QUOTA_DIGITS = 38
 
 # The key None stands for all sources that are not named, and for the null source, as one.
 Weights = Mapping[str | None, float]
@@ -72,47 +77,127 @@ def tempered_weights(
     docs: DataFrame,
     exponent: float = 0.5,
     max_boost: float = 1.25,
-    least_share: float = 0.001,
     source: str = "source",
     size: str | None = None,
-) -> Weights:
-    """Weights in proportion to each source's size to the power ``exponent``, to tame large ones.
+) -> DataFrame:
+    """``(source, weight)``, in proportion to size to the power ``exponent``, to tame large sources.
 
-    No source gets more than ``max_boost`` times its share of the corpus, so that a small one cannot
-    end the mix before about ``1 / max_boost`` of the corpus is used. Sources below ``least_share``
-    are pooled with the null source, which bounds the number of weights.
+    Every source has a weight of its own, however small it is, and so has the null source. None gets
+    more than ``max_boost`` times its share of the corpus, so that a small one cannot end the mix
+    before about ``1 / max_boost`` of the corpus is used.
     """
-    if max_boost < 1 or least_share <= 0:
-        raise ValueError("max_boost must be at least 1, and least_share positive")
-    name = F.col(source).cast("string").alias("name")
+    if max_boost < 1:
+        raise ValueError("max_boost must be at least 1")
+    name = F.col(source).cast("string").alias("source")
     sizes = materialize(docs.groupBy(name).agg(F.sum(_amount(size)).alias("amount")))
-    total = sizes.agg(F.sum("amount")).first()[0]
-    if total is None:
-        return {None: 1.0}
-    pooled = F.when(F.col("amount") >= least_share * total, F.col("name"))
-    shares = dict(sizes.groupBy(pooled).agg(F.sum("amount") / total).collect())
-
-    weights, unassigned = {}, 1.0
-    wanted = math.fsum(share**exponent for share in shares.values())
-    for key in sorted(shares, key=lambda key: (shares[key] ** (1 - exponent), key is None, key)):
-        wish = shares[key] ** exponent
-        weights[key] = min(unassigned * wish / wanted, max_boost * shares[key])
-        unassigned, wanted = unassigned - weights[key], wanted - wish
-    return weights
-
-
-def _with_source_number(docs: DataFrame, source: str, names: list, number: str) -> DataFrame:
+    # A total of n has fewer than sqrt(2 n) different sizes, however many sources share it.
+    counts = dict(sizes.groupBy("amount").count().collect())
+    if not counts:
+        return docs.sparkSession.sql("SELECT string(NULL) AS source, 1D AS weight")
+    total = sum(amount * count for amount, count in counts.items())
+
+    # From the size that is capped last to the one that is capped first.
+    amounts = sorted(counts, key=lambda amount: (-((amount / total) ** (1 - exponent)), amount))
+    scale, wanted, capped = 0.0, 0.0, total
+    for amount in amounts:
+        wanted += counts[amount] * (amount / total) ** exponent
+        capped -= counts[amount] * amount
+        scale = max(scale, (1 - max_boost * capped / total if capped else 1) / wanted)
+    share = F.col("amount") / total
+    weight = F.least(scale * share**exponent, max_boost * share)
+    return sizes.select("source", weight.alias("weight"))
+
+
+def _listed_sources(docs: DataFrame, quotas: Mapping[str | None, int]) -> DataFrame:
+    """``(name, quota, number)``, numbered from 0 in the given order."""
+    columns = {
+        "name": pa.array(list(quotas), pa.string()),
+        "quota": pa.array(map(Decimal, quotas.values()), pa.decimal128(QUOTA_DIGITS)),
+        "number": range(len(quotas)),
+    }
+    return materialize(docs.sparkSession.createDataFrame(pa.table(columns)))
+
+
+def _weighted_sources(weights: DataFrame) -> DataFrame:
+    """``(name, quota, number)`` of the sources with weight. Numbers rise with the name."""
+    name, weight = F.col("source").cast("string").alias("name"), F.col("weight")
+    valid = F.every(F.coalesce(weight.between(0, 1), F.lit(False))) & (F.max(weight) > 0)
+    if not weights.agg(valid & (F.count_distinct(F.struct(name)) == F.count("*"))).first()[0]:
+        raise ValueError("each source needs one weight from 0 to 1, and one must be positive")
+    # Scaled in two steps, since Spark rounds a product of wider decimals.
+    step = Decimal(10**12)
+    scaled = (weight.cast("decimal(25, 24)") * step).cast("decimal(25, 12)") * step
+    quota = F.greatest(scaled.cast(f"decimal({QUOTA_DIGITS})"), F.lit(1))
+    return materialize(
+        weights.where(weight > 0)
+        .select(name, quota.alias("quota"))
+        .orderBy(F.asc_nulls_last("name"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+
+
+def _with_source_number(docs: DataFrame, source: str, sources: DataFrame, number: str) -> DataFrame:
     name = spare_name(docs, "name")
-    table = pa.table({name: pa.array(names, pa.string()), number: range(len(names))})
-    known = F.broadcast(docs.sparkSession.createDataFrame(table))
+    known = sources.select(F.col("name").alias(name), F.col("number").alias(number))
+    known = F.broadcast(known) if fits_broadcast(sources) else known
     joined = docs.join(known, F.col(source).cast("string") == F.col(name), "left").drop(name)
-    others = names.index(None) if None in names else len(names)
-    return joined.withColumn(number, F.coalesce(number, F.lit(others)).cast("int"))
+    others = sources.agg(F.max(F.col("number") + F.col("name").isNotNull().cast("int"))).first()[0]
+    return joined.withColumn(number, F.coalesce(number, F.lit(others)))
+
+
+def _place_by_cycle(
+    rows: DataFrame, number: str, block: str, place: str, supply: DataFrame, quotas: list[int]
+) -> tuple[DataFrame, int]:
+    """The rows with the ``place`` of their block, and the slot at which the mix ends."""
+    cycle, length, whole = pfair_cycle(quotas), sum(quotas), dict(supply.collect())
+    end = min(_slot_of(whole.get(index, 0), slots, length) for index, slots in enumerate(cycle))
+    turn, in_cycle = spare_name(rows, "turn"), spare_name(rows, "slot")
+    turns = pa.table({turn: range(length), in_cycle: [slot for slots in cycle for slot in slots]})
+    quota, index = F.get(integer_array(quotas), F.col(number).cast("int")), F.col(block)
+    found = F.struct(
+        index.alias("block"),
+        quotient(index * length, quota).alias("release"),
+        quotient((index + 1) * length + quota - 1, quota).alias("deadline"),
+        (quotient(index, quota) * length + F.col(in_cycle)).alias("slot"),
+    )
+    placed = (
+        rows.withColumn(turn, sums_before(dict(enumerate(quotas)), F.col(number)) + index % quota)
+        .join(F.broadcast(rows.sparkSession.createDataFrame(turns)), turn, "left")
+        .withColumn(place, F.when(quota.isNotNull(), found))
+    )
+    return placed.drop(turn, in_cycle), end
+
+
+def _place_by_spans(
+    rows: DataFrame, number: str, block: str, place: str, supply: DataFrame, sources: DataFrame
+) -> tuple[DataFrame, int]:
+    """The same without a cycle. A source is scheduled up to its first block that is not whole."""
+    sources = materialize(sources.drop("name").join(supply, "number", "left").fillna({"whole": 0}))
+    quota, index, whole = F.col("quota"), F.col("block"), F.col("whole")
+    length, n_blocks, most, cycles = sources.agg(
+        F.sum(quota), F.sum(whole + 1), F.max(whole + 1), F.max((whole + 1) / quota.cast("double"))
+    ).first()
+    if (most + 1) * int(length) >= 10**QUOTA_DIGITS or cycles * int(length) >= 2**62:
+        raise ValueError("the weights are too far apart to number the slots")
+    width = min(-(-n_blocks // shuffle_partitions(rows)), SLOTS_PER_SPAN)
+    first, last = F.col("first"), F.least(F.col("first") + width - 1, whole)
+    pieces = sources.withColumn("first", F.explode(F.sequence(F.lit(0), whole, F.lit(width))))
+    blocks = (
+        fan_out(pieces, "number", "first")
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("release", quotient(index * length, quota))
+        .withColumn("deadline", quotient((index + 1) * length + quota - 1, quota))
+    )
+    slots = materialize(with_slots(blocks, width))
+    missing = slots.join(sources.select("number", whole.alias("block")), ["number", "block"])
+    places = slots.select("number", "block", F.struct("block", "release", "deadline", "slot"))
+    placed = shuffled_join(rows, places.toDF(number, block, place), [number, block], "left")
+    return placed, missing.agg(F.min("slot")).first()[0]
 
 
 def schedule_mix(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 1,
     seed: int = 0,
     doc_id: str = "doc_id",
@@ -122,6 +207,9 @@ def schedule_mix(
 ) -> DataFrame:
     """Add ``block``, its ``release``, ``deadline`` and ``slot``, ``position`` and ``in_mix``.
 
+    ``weights`` is a mapping, or a table ``(source, weight)`` of weights from 0 to 1, which are read
+    to 24 decimal places. Its null source has the meaning of the key None.
+
     Each source is shuffled by a seeded hash and cut into blocks of ``block_size`` documents. With
     ``size``, a block holds that much of this column instead, such as tokens; a document then counts
     at least 1 and belongs to the block in which it starts, however long it is.
@@ -132,16 +220,16 @@ def schedule_mix(
     mix. Null ids and null or empty texts are like any others. An empty table stays empty.
     """
     require_positive(block_size=block_size)
-    quotas = cycle_quotas(weights)
-    cycle, length = pfair_cycle(list(quotas.values())), sum(quotas.values())
-    number, order, part, offset, turn, in_cycle = (
-        spare_name(docs, name) for name in ("number", "order", "range", "offset", "turn", "slot")
+    quotas = {} if isinstance(weights, DataFrame) else cycle_quotas(weights)
+    sources = _listed_sources(docs, quotas) if quotas else _weighted_sources(weights)
+    number, order, part, offset, block, place = (
+        spare_name(docs, name) for name in ("number", "order", "range", "offset", "block", "place")
     )
 
     # Ranges of the hash split a large source over all tasks, and keep its order.
     range_width = 2**62 // (RANGES_PER_TASK * shuffle_partitions(docs))
     rows = (
-        _with_source_number(docs, source, list(quotas), number)
+        _with_source_number(docs, source, sources, number)
         .withColumn(order, F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 2))
         .withColumn(part, quotient(F.col(order), range_width))
     )
@@ -153,30 +241,18 @@ def schedule_mix(
         rows, totals.select(number, part, before_range.alias(offset)), [number, part]
     ).withColumn(offset, F.col(offset) + within - _amount(size))
 
-    supply = dict(totals.groupBy(number).agg(F.sum("amount")).collect())
-    end = min(
-        _slot_of(supply.get(index, 0) // block_size, slots, length)
-        for index, slots in enumerate(cycle)
-    )
-    turns = pa.table({turn: range(length), in_cycle: [slot for slots in cycle for slot in slots]})
-    quota = F.get(integer_array(quotas.values()), number)
-    block = F.when(quota.isNotNull(), quotient(F.col(offset), block_size))
-    first_turn = sums_before(dict(enumerate(quotas.values())), F.col(number))
-    slot = quotient(block, quota) * length + F.col(in_cycle)
-    results = {
-        "block": block,
-        "release": quotient(block * length, quota),
-        "deadline": quotient((block + 1) * length + quota - 1, quota),
-        "slot": slot,
-        "position": slot * block_size + F.col(offset) % block_size,
-        "in_mix": F.coalesce(slot < end, F.lit(False)),
-    }
-    return (
-        rows.withColumn(turn, first_turn + block % quota)
-        .join(F.broadcast(docs.sparkSession.createDataFrame(turns)), turn, "left")
-        .withColumns(results)
-        .drop(number, order, part, offset, turn, in_cycle)
+    rows = rows.withColumn(block, quotient(F.col(offset), block_size))
+    supply = totals.groupBy(F.col(number).alias("number")).agg(
+        quotient(F.sum("amount"), block_size).alias("whole")
     )
+    if 0 < sum(quotas.values()) <= MAX_CYCLE:
+        rows, end = _place_by_cycle(rows, number, block, place, supply, list(quotas.values()))
+    else:
+        rows, end = _place_by_spans(rows, number, block, place, supply, sources)
+    results = {name: F.col(place)[name] for name in ("block", "release", "deadline", "slot")}
+    results["position"] = results["slot"] * block_size + F.col(offset) % block_size
+    results["in_mix"] = F.coalesce(results["slot"] < end, F.lit(False))
+    return rows.withColumns(results).drop(number, order, part, offset, block, place)
 
 
 def _slot_of(block: int, slots: Sequence[int], cycle_length: int) -> int:

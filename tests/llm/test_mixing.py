@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexmill.llm import jobs
+from lexmill.llm import jobs, mixing
 from lexmill.llm.mixing import (
     MAX_CYCLE,
     cycle_quotas,
@@ -89,15 +89,47 @@ def test_blocks_can_be_measured_by_a_column(spark):
 
 
 def test_a_tiny_source_does_not_end_a_tempered_mix(spark):
-    weights = tempered_weights(corpus(spark, big=890, small=109, tiny=1), least_share=0.01)
-    assert weights == pytest.approx({"big": 0.8625, "small": 0.13625, None: 0.00125})
+    weights = dict(tempered_weights(corpus(spark, big=890, small=109, tiny=1)).collect())
+    assert weights == pytest.approx({"big": 0.8625, "small": 0.13625, "tiny": 0.00125})
+
+
+def test_a_long_tail_is_kept_and_the_hot_source_thinned(spark):
+    docs = corpus(spark, hot=2000, **{f"s{i}": 2 for i in range(2000)})
+    mix = schedule_mix(docs, tempered_weights(docs)).where("in_mix").orderBy("slot").collect()
+    kept = Counter(row.source for row in mix)
+    assert kept.pop("hot") == pytest.approx(800, abs=1) and kept.total() == 4000
+    assert [row.slot for row in mix] == list(range(len(mix)))
+    for row in mix:
+        period = 6 if row.source == "hot" else 2400
+        assert row.release <= row.slot < row.deadline
+        assert abs(row.release - row.block * period) <= 1
+        assert abs(row.deadline - (row.block + 1) * period) <= 1
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_a_table_of_weights_gives_the_sequential_schedule(spark, as_if_large, monkeypatch, width):
+    monkeypatch.setattr(mixing, "SLOTS_PER_SPAN", width)
+    weights = {"a": 401, "b": 97, **{f"s{i}": 1 + i % 11 for i in range(30)}}
+    sizes = weights | {"a": 500, "s0": 9}
+    shares = [(name, weight / 1000) for name, weight in weights.items()]
+    table = spark.createDataFrame(shares, "source string, weight double")
+    rows = schedule_mix(with_clashes(corpus(spark, other=3, **sizes)), table).collect()
+    assert_carried(rows, "block", "slot", "position")
+    mix = sorted((row for row in rows if row.in_mix), key=lambda row: row.slot)
+    found = [(row.slot, (row.source, row.block, row.release, row.deadline)) for row in mix]
+    assert found == list(enumerate(earliest_deadline_first(weights, sizes)))
+    weighted = [row for row in rows if row.source != "other"]
+    assert len({row.slot for row in weighted}) == sum(sizes.values()) == len(rows) - 3
+    assert all(row.release <= row.slot < row.deadline for row in weighted)
+    assert {(row.slot, row.in_mix) for row in rows if row.source == "other"} == {(None, False)}
 
 
 def test_the_schedule_of_the_documents_is_fair_and_uses_most_of_them(spark, data_dir):
     docs, rows = read_table(spark, data_dir, "documents"), jobs.mixing_schedule(spark, data_dir)
     mix = rows.where("in_mix").orderBy("slot").collect()
     assert [row.slot for row in mix] == list(range(len(mix)))
-    assert_fair([row.source for row in mix], cycle_quotas(tempered_weights(docs)))
+    weights = {name: Fraction(str(weight)) for name, weight in tempered_weights(docs).collect()}
+    assert_fair([row.source for row in mix], weights)
     assert rows.count() == docs.count() <= len(mix) / 0.79
 
 
