@@ -28,6 +28,7 @@ from lexmill.operators.skew import fan_out, fits_broadcast, shuffled_join
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
 
+# Weights with a longer cycle are scheduled by the executors.
 MAX_CYCLE = 100_000
 RANGES_PER_TASK = 4
 SLOTS_PER_SPAN = 250_000
@@ -40,8 +41,7 @@ Weights = Mapping[str | None, float]
 def cycle_quotas(weights: Weights) -> dict[str | None, int]:
     """The slots that each source has in one cycle, in order of name.
 
-    Weights are exact if a cycle of ``MAX_CYCLE`` slots can express them, and else are rounded down
-    to whole slots of such a cycle. A source without a slot is left out.
+    The cycle is the shortest that expresses all weights exactly, so every positive one has a slot.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
@@ -49,9 +49,9 @@ def cycle_quotas(weights: Weights) -> dict[str | None, int]:
     if not exact:
         raise ValueError("at least one weight must be positive")
     total = sum(exact.values())
-    length = min(math.lcm(*[(weight / total).denominator for weight in exact.values()]), MAX_CYCLE)
+    length = math.lcm(*[(weight / total).denominator for weight in exact.values()])
     names = sorted(exact, key=lambda name: (name is None, name))
-    return {name: quota for name in names if (quota := exact[name] * length // total)}
+    return {name: exact[name] * length // total for name in names}
 
 
 def pfair_cycle(quotas: Sequence[int]) -> list[list[int]]:

@@ -56,9 +56,11 @@ def test_every_cycle_is_fair(quotas):
     assert_fair([owners[slot] for slot in range(sum(quotas))], dict(enumerate(quotas)))
 
 
-def test_weights_are_exact_where_a_cycle_can_hold_them():
+def test_weights_are_exact_however_long_their_cycle():
     assert cycle_quotas({None: 0.1, "b": 0.3, "a": 0.6, "c": 0}) == {"a": 6, "b": 3, None: 1}
-    assert cycle_quotas({"a": math.pi, "b": 10 - math.pi}) == {"a": 31415, "b": MAX_CYCLE - 31416}
+    quotas = cycle_quotas({"a": math.pi, "b": 10 - math.pi})
+    assert quotas == {"a": 3_141_592_653_589_793, "b": 6_858_407_346_410_207}
+    assert cycle_quotas({"a": 1, None: 1e-9}) == {"a": 10**9, None: 1}
     for weights in ({}, {"a": 0}, {"a": 1, "b": -1}, {"a": math.nan}):
         with pytest.raises(ValueError, match="weight"):
             cycle_quotas(weights)
@@ -76,6 +78,21 @@ def test_the_mix_equals_a_sequential_schedule(spark, as_if_large):
     assert {(row.slot, row.in_mix) for row in rows if row.source == "e"} == {(None, False)}
 
 
+def test_a_minute_weight_is_neither_dropped_nor_raised(spark):
+    docs = documents(spark, [(0, "x", None), *[(i, "x", "a") for i in range(1, 30)]])
+    rows = sorted(schedule_mix(docs, {"a": 10 * MAX_CYCLE - 1, None: 1}).collect())
+    assert (rows[0].block, rows[0].release, rows[0].deadline) == (0, 0, 10 * MAX_CYCLE)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert len({row.slot for row in rows}) == 30 and all(row.in_mix for row in rows[1:])
+
+
+def test_one_row_among_very_many_is_in_the_mix(spark):
+    docs = spark.range(3 * MAX_CYCLE).selectExpr(
+        "id AS doc_id", "'x' AS text", "if(id = 0, NULL, 'a') AS source"
+    )
+    assert schedule_mix(docs, tempered_weights(docs)).where("in_mix").count() == 3 * MAX_CYCLE
+
+
 def test_partitioning_does_not_move_a_document(spark):
     docs, weights = corpus(spark, a=60, b=40), {"a": 1, "b": 1}
     once = schedule_mix(docs.coalesce(1), weights).collect()
