@@ -4,6 +4,10 @@ Lines end at line feeds and are compared without the spaces, tabs and carriage r
 Blank lines neither start nor break a run. A run counts from ``min_lines`` lines and ``min_chars``
 characters, so a short line that recurs by chance stays, unless it is part of a longer copy.
 
+A line is boilerplate if it is in ``boilerplate_share`` of the documents that are not blank, and in
+``boilerplate_docs`` at least. Its later copies go however short it is, unless ``min_lines`` rules
+out single lines.
+
 Where the shortest such run from some line has occurred before, in an earlier document or earlier in
 the same one, it is a copy for as long as it agrees with that first occurrence. Documents are in
 order of id, null last, with ties decided by a hash of the text. The first occurrence of every line
@@ -48,7 +52,6 @@ def _repeated_lines(lines: DataFrame, min_lines: int, min_chars: int) -> DataFra
     No repeated run can cross a line that occurs once, so most lines need not be sorted at all.
     ``depth`` is the length of the shortest run from a line that counts.
     """
-    lines = materialize(lines)
     repeats = lines.groupBy("high", "low").count().where(F.col("count") > 1)
     line_ids = materialize(
         repeats.sortWithinPartitions("high", "low").withColumn(
@@ -77,17 +80,48 @@ def _repeated_lines(lines: DataFrame, min_lines: int, min_chars: int) -> DataFra
         .withColumn("at", F.monotonically_increasing_id())
         .select("at", "symbol", "remaining", "depth", "doc", "line_no")
     )
-    release(lines, line_ids)
+    release(line_ids)
     return items
 
 
+def _boilerplate_copies(items: DataFrame, least_docs: float) -> DataFrame:
+    """``(at, length)`` of the later copies of short lines that are in ``least_docs`` documents."""
+    short = items.where(F.col("depth") > 1)
+    common = materialize(
+        short.groupBy("symbol")
+        .agg(
+            F.min("at").alias("original"),
+            F.count("*").alias("count"),
+            F.count_distinct("doc").alias("n_docs"),
+        )
+        .where(F.col("n_docs") >= least_docs)
+    )
+    found = lookup(short.select("at", "symbol"), common, ["symbol"], weight="count")
+    return found.where(F.col("at") > F.col("original")).select("at", F.lit(1).alias("length"))
+
+
 def _copied_runs(
-    docs: DataFrame, min_lines: int, min_chars: int, doc_id: str, text: str
+    docs: DataFrame,
+    min_lines: int,
+    min_chars: int,
+    doc_id: str,
+    text: str,
+    boilerplate_share: float,
+    boilerplate_docs: int,
 ) -> DataFrame:
     """``(doc, first_line, last_line)``; copies that overlap make one run."""
-    require_positive(min_lines=min_lines, min_chars=min_chars)
-    items = _repeated_lines(_lines(docs, doc_id, text), min_lines, min_chars)
+    require_positive(min_lines=min_lines, min_chars=min_chars, boilerplate_docs=boilerplate_docs)
+    if not 0 <= boilerplate_share <= 1:
+        raise ValueError("boilerplate_share must be from 0 to 1")
+    lines = materialize(_lines(docs, doc_id, text))
+    items = _repeated_lines(lines, min_lines, min_chars)
+    n_docs = lines.where(F.col("number") == 0).select("doc").distinct().count()
+    release(lines)
     copies = later_copies(suffix_array(items).join(items.select("at", "depth"), "at"))
+    if min_lines == 1:
+        common = _boilerplate_copies(items, max(boilerplate_docs, boilerplate_share * n_docs))
+        both = copies.select("at", "length").unionByName(common)
+        copies = both.groupBy("at").agg(F.max("length").alias("length"))
 
     at, in_document = F.col("at"), Window.partitionBy("doc").orderBy("at")
     earlier = in_document.rowsBetween(Window.unboundedPreceding, -1)
@@ -110,9 +144,13 @@ def copied_line_runs(
     min_chars: int = 50,
     doc_id: str = "doc_id",
     text: str = "text",
+    boilerplate_share: float = 0.001,
+    boilerplate_docs: int = 10,
 ) -> DataFrame:
     """``(doc_id, first_line, last_line)`` of each maximal run to delete, with lines from 0."""
-    runs = _copied_runs(docs, min_lines, min_chars, doc_id, text)
+    runs = _copied_runs(
+        docs, min_lines, min_chars, doc_id, text, boilerplate_share, boilerplate_docs
+    )
     return runs.select(F.col("doc.id").alias("doc_id"), "first_line", "last_line")
 
 
@@ -129,6 +167,8 @@ def drop_copied_lines(
     min_chars: int = 50,
     doc_id: str = "doc_id",
     text: str = "text",
+    boilerplate_share: float = 0.001,
+    boilerplate_docs: int = 10,
 ) -> DataFrame:
     """Every row, with its copied runs deleted from the text, and ``n_deleted_lines``.
 
@@ -137,7 +177,7 @@ def drop_copied_lines(
     """
     doc, runs = spare_name(docs, "doc"), spare_name(docs, "runs")
     by_document = materialize(
-        _copied_runs(docs, min_lines, min_chars, doc_id, text)
+        _copied_runs(docs, min_lines, min_chars, doc_id, text, boilerplate_share, boilerplate_docs)
         .groupBy(F.col("doc").alias(doc))
         .agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias(runs))
     )

@@ -1,6 +1,7 @@
 """What the corpus operators compute, said as plainly as possible and at any cost."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import regex
@@ -62,7 +63,10 @@ def jaccard(a, b):
 
 def without_copied_lines(texts, min_lines=1, min_chars=50):
     """``(text, n_deleted_lines)`` for distinct documents in their order."""
-    first_seen, cleaned = {}, []
+    first_seen, seen_lines, cleaned = {}, set(), []
+    held = [{line.strip(" \t\r") for line in (text or "").split("\n")} - {""} for text in texts]
+    holders = Counter(line for lines in held for line in lines)
+    least_docs = max(10, sum(map(bool, held)) / 1000)
     for text in texts:
         lines = (text or "").split("\n")
         numbers = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
@@ -76,6 +80,10 @@ def without_copied_lines(texts, min_lines=1, min_chars=50):
                 doomed.update(range(numbers[start], numbers[last] + 1))
             elif shortest:
                 first_seen[shortest] = filled[start:]
+            line = filled[start]
+            if min_lines == 1 and line in seen_lines and holders[line] >= least_docs:
+                doomed.add(numbers[start])
+            seen_lines.add(line)
         kept = "\n".join(line for i, line in enumerate(lines) if i not in doomed)
         cleaned.append((kept if doomed else text, len(doomed)))
     return cleaned

@@ -71,5 +71,21 @@ def test_a_run_takes_its_short_and_blank_lines_along(spark):
     assert_rows(copied_line_runs(documents(spark, enumerate(texts)), min_chars=12), [(1, 2, 5)])
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark, as_if_large):
+    bodies = [f"Page {i}" + "\nYes.\nYes." * (i < 9) for i in range(10)]
+    texts = [f"{body}\nAll rights reserved." for body in bodies]
+    assert_rows(
+        drop_copied_lines(documents(spark, [*enumerate(texts), (1, texts[1])])).select("text"),
+        [(text,) for text in [texts[0], *bodies[1:], bodies[1]]],
+    )
+
+
+def test_boilerplate_needs_its_share_and_does_not_cut_a_longer_copy(spark):
+    texts = ["Menu\none\nNo.", "Menu\nA notice", "Menu\nA notice", "No.\ntwo"]
+    docs = documents(spark, enumerate(texts))
+    runs = copied_line_runs(docs, min_chars=12, boilerplate_share=0.75, boilerplate_docs=2)
+    assert_rows(runs, [(1, 0, 0), (2, 0, 1)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_copied_lines(documents(spark, [])).isEmpty()
