@@ -1,11 +1,9 @@
 """Numeric kernels for similarity search. They run in NumPy, on Arrow batches."""
 
 import sys
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,25 +52,3 @@ def weighted_minhash_bands(weights: Column, bands: int, draws: int) -> Column:
 
     hashed = F.transform(F.map_keys(weights), lambda key: F.xxhash64(key))
     return band_hashes(hashed, F.map_values(weights))
-
-
-def top_scorer(n: int) -> Callable:
-    """A function for one seed's rows ``(seed_id, seed_weight, keys, weights)`` of posting lists.
-
-    It adds up each key's weighted postings, and gives the ``n`` best ``(seed_id, key, score)``.
-    """
-
-    def top_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, scores = np.empty(0, np.int64), np.empty(0)
-        for batch in batches:
-            lengths = batch["keys"].value_lengths().to_numpy()
-            factors = np.repeat(batch["seed_weight"].to_numpy(), lengths)
-            products = factors * batch["weights"].flatten().to_numpy()
-            met = np.concatenate([keys, batch["keys"].flatten().to_numpy()])
-            keys, places = np.unique(met, return_inverse=True)
-            scores = np.bincount(places, np.concatenate([scores, products]))
-        best = np.argsort(-scores, kind="stable")[:n]
-        seed_id = pa.repeat(batch["seed_id"][0], len(best))
-        yield pa.record_batch({"seed_id": seed_id, "key": keys[best], "score": scores[best]})
-
-    return top_scores
