@@ -10,8 +10,9 @@ from lexmill.functions.text import strip_control_chars, terms
 from lexmill.operators.entities.lists import entity_mentions
 from lexmill.operators.ranking import top_per_group
 from lexmill.operators.search.index import SearchIndex
-from lexmill.operators.search.matching import match_terms, query_terms, satisfied, wanted_terms
+from lexmill.operators.search.matching import match_terms, query_terms, wanted_terms
 from lexmill.operators.similarity.cosine import tfidf_weights
+from lexmill.operators.similarity.products import blocks_of, deal_cells, top_products
 from lexmill.operators.similarity.top_cosines import most_similar
 from lexmill.operators.skew import lookup
 from lexmill.sources.scratch import materialize
@@ -22,18 +23,31 @@ def rank_matches(
 ) -> DataFrame:
     """``(search_id, rank, id, score)``: the ``k`` best matches of each ``any`` or ``all`` search.
 
-    The score is BM25 with a non-negative idf, summed over the query's terms and chosen fields.
+    The score is BM25 with a non-negative idf, summed over the query's terms and chosen fields. A
+    posting is weighed and shuffled once, however many searches ask for its term.
     """
-    known = index.entries(wanted_terms(searches, ["any", "all"]))
-    hits = index.find(known.join(index.field_stats, "field"))
+    known = materialize(index.entries(wanted_terms(searches, ["any", "all"])))
+    entries = known.groupBy("field", "term", "df").count()
+    n_asked, n_postings = entries.agg(F.sum("count"), F.sum("df")).fillna(0).first()
+    term = F.concat_ws(":", "field", "term").alias("term")
+    asked = known.select(
+        F.struct("search_id", "kind", "n_terms").alias("id"),
+        term,
+        F.lit(1.0).alias("weight"),
+        F.col("offset").alias("clause"),
+        F.when(F.col("kind") == "all", F.col("n_terms")).otherwise(0).alias("needs"),
+    )
 
     df, tf = F.col("df"), F.col("tf")
     idf = F.log(1 + (F.col("n_docs") - df + 0.5) / (df + 0.5))
     damping = k1 * (1 - b + b * F.col("field_len") / F.col("avg_len"))
-    score = F.round(F.sum(idf * (k1 + 1) * tf / (tf + damping)), 6).alias("score")
-    matches = satisfied(hits, ["id"], score)
-    best = top_per_group(matches, ["search_id"], [F.desc("score"), "id"], k)
-    return best.select("search_id", "rank", "id", "score")
+    weight = (idf * (k1 + 1) * tf / (tf + damping)).alias("weight")
+    held = index.find(entries.join(index.field_stats, "field")).select("id", term, weight)
+    seeds = materialize(blocks_of(deal_cells(asked, n_asked)))
+    best = top_products(seeds, blocks_of(deal_cells(held, n_postings)), k, places=6)
+    matches = best.select("seed_id.search_id", "id", F.round("score", 6).alias("score"))
+    ranked = top_per_group(matches, ["search_id"], [F.desc("score"), "id"], k)
+    return ranked.select("search_id", "rank", "id", "score")
 
 
 def with_snippets(hits: DataFrame, searches: DataFrame, parsed_cases: DataFrame) -> DataFrame:
