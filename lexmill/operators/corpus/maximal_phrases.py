@@ -1,10 +1,12 @@
 """Frequent phrases at their full length, however long that is.
 
-A frequent phrase is *maximal* if no token before or after it gives another frequent phrase. Each
+A frequent phrase is *maximal* if no token before or after it gives another frequent phrase. Most
+are short, and those are found by sorting the places that open with the same two tokens, in a single
+shuffle. Longer ones, and those whose opening is too common for one task, are found in passes. Each
 pass looks at the lengths from ``width`` to ``2 * width`` and then doubles the width, so a phrase of
 L tokens takes log2(L) passes.
 
-Phrases are never spelt out on the way. Each line carries a fingerprint of every run of ``width``
+The passes never spell out a phrase. Each line carries a fingerprint of every run of ``width``
 tokens, and a phrase is identified by the two runs that cover its ends (Karp, Miller and Rosenberg,
 1972). A place goes on to the next pass only while a maximal phrase can still begin there, so the
 inside of a long repeated notice drops out early and the notice costs time linear in its length.
@@ -19,16 +21,18 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import fingerprint, indexes, once
 from lexmill.functions.text import ngram_at
-from lexmill.operators.corpus.ngrams import frequent, long_enough, tokenize_lines
+from lexmill.operators.corpus.gathering import gather
+from lexmill.operators.corpus.ngrams import frequent, long_enough, opening_pair, tokenize_lines
 from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize, release
 
+SHORT = 8
 WIDE = 32
 STEPS_PER_SEARCH = 24
 
@@ -41,18 +45,26 @@ def maximal_phrases(texts: DataFrame, min_count: int) -> DataFrame:
     lines = long_enough(tokenize_lines(texts.select("source", "text")), 2)
     lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
 
+    size = F.octet_length(F.array_join("tokens", " "))
+    gathered, crowded = gather(lines, size, _short_runs, opening_pair("run"), growth=4)
+    short = materialize(_short_phrases(_frequent_beginnings(gathered, min_count), min_count))
+    going_on = short.where(F.col("n_tokens") == SHORT).select("line", "start")
+
     width, found, wide_passes = 2, [], []
-    open_lines = lines.select(
-        "*",
-        F.lit(width).alias("width"),
-        once(runs=_doubled(F.col("tokens"), 1), starts=indexes(F.size("tokens") - 1)),
-    )
+    if crowded is not None:
+        while width < SHORT:
+            open_lines = _opened(lines, crowded, width)
+            phrases, hits = _one_pass(open_lines, width, min_count)
+            hits = materialize(hits)
+            release(phrases, open_lines)
+            width *= 2
+            found.append(hits.where(F.col("n_tokens") < width))
+            crowded = hits.where(F.col("n_tokens") == width)
+        going_on = going_on.union(crowded.select("line", "start"))
+
+    width, open_lines = SHORT, _opened(lines, going_on, SHORT)
     while not found or not open_lines.isEmpty():
-        shortest = width if width < WIDE else 2 * width
-        lengths = {"shortest": F.lit(shortest), "longest": F.lit(2 * width)}
-        places = _places(_open_places(open_lines).withColumns(lengths))
-        phrases = _frequent_phrases(places, min_count)
-        hits = _occurrences(places, _maximal_or_open(phrases, min_count))
+        phrases, hits = _one_pass(open_lines, width, min_count)
         if width < WIDE:
             hits = materialize(hits)
             found.append(hits.where(F.col("n_tokens") < 2 * width))
@@ -70,7 +82,94 @@ def maximal_phrases(texts: DataFrame, min_count: int) -> DataFrame:
     if wide_passes:
         wide_lines = reduce(DataFrame.unionByName, wide_passes)
         found.append(_search_lengths(wide_lines, width // 2, min_count))
-    return _spell_out(reduce(DataFrame.unionByName, found), lines)
+    spelt = _spell_out(reduce(DataFrame.unionByName, found), lines)
+    return short.where(F.col("n_tokens") < SHORT).select(*spelt.columns).union(spelt)
+
+
+def _short_runs(lines: DataFrame) -> DataFrame:
+    """Each place with the token ``before`` it and a ``run`` of up to ``SHORT`` tokens.
+
+    A space follows every token, so that runs which begin with the same tokens sort side by side.
+    """
+    start = F.col("start")
+    return lines.withColumn("start", F.explode(indexes(F.size("tokens") - 1))).select(
+        "source",
+        "line",
+        "start",
+        F.get("tokens", start - 1).alias("before"),
+        F.concat(ngram_at("tokens", start, SHORT), F.lit(" ")).alias("run"),
+    )
+
+
+def _frequent_beginnings(runs: DataFrame, min_count: int) -> DataFrame:
+    """The runs that begin with a frequent phrase, each with the longest such ``phrase``.
+
+    In sorted order, a frequent phrase is one that a run shares with the run ``min_count - 1`` rows
+    on. It then begins all the runs between them too.
+    """
+    in_order = Window.partitionBy("key", "pair").orderBy("run")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def length_if_frequent(n: int) -> Column:
+        shared = F.col("ahead").startswith(F.concat(F.substring_index("run", " ", n), F.lit(" ")))
+        last_shared = F.max(F.when(shared, F.col("row"))).over(so_far)
+        return F.when(F.col("row") - last_shared < min_count, n)
+
+    ahead = F.lead("run", min_count - 1).over(in_order)
+    return (
+        runs.withColumn("pair", opening_pair("run"))
+        .withColumn("key", F.xxhash64("pair"))
+        .withColumns({"row": F.row_number().over(in_order), "ahead": ahead})
+        .withColumn("n_tokens", F.greatest(*map(length_if_frequent, range(2, SHORT + 1))))
+        .where(F.col("n_tokens").isNotNull())
+        .withColumn("phrase", F.expr("substring_index(run, ' ', n_tokens) || ' '"))
+    )
+
+
+def _short_phrases(beginnings: DataFrame, min_count: int) -> DataFrame:
+    """The maximal phrases below ``SHORT`` tokens, and each place where a longer one may begin."""
+    phrase, is_open = F.col("phrase"), F.col("n_tokens") == SHORT
+    in_order = Window.partitionBy("key", "pair").orderBy("phrase", "before")
+    alike = Window.partitionBy("key", "pair", "phrase")
+
+    def repeats(name: str) -> Column:
+        return F.lag(name, min_count - 1).over(in_order) == F.col(name)
+
+    following = F.lead("phrase").over(in_order)
+    marks = {
+        "saturated": repeats("phrase") & repeats("before"),
+        "extended": following.startswith(phrase) & (following != phrase),
+    }
+    saturated, extended = (F.count_if(name).over(alike) for name in marks)
+    has_room = F.count("*").over(alike) - saturated >= min_count
+    place = [F.when(is_open, F.col(name)).alias(name) for name in ("line", "start")]
+    return (
+        beginnings.withColumns(marks)
+        .withColumn("promising", F.when(is_open, has_room).otherwise(saturated + extended == 0))
+        .where("promising")
+        .groupBy("pair", F.rtrim(phrase).alias("phrase"), "n_tokens", *place)
+        .agg(F.count("*").alias("freq"), F.count_distinct(F.struct("source")).alias("n_sources"))
+        .drop("pair")
+    )
+
+
+def _opened(lines: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """The lines of some places, stored with those ``starts`` and their ``runs`` of ``width``."""
+    starts = places.groupBy("line").agg(F.collect_list("start").alias("starts"))
+    opened = lines.join(starts, "line").withColumn("width", F.lit(width))
+    kept, runs = opened.columns, "tokens"
+    for level in range(int(math.log2(width))):
+        opened, runs = opened.select(*kept, once(runs=_doubled(F.col(runs), 2**level))), "runs"
+    return materialize(opened)
+
+
+def _one_pass(open_lines: DataFrame, width: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The stored frequent phrases of one width, and the places of the maximal or open ones."""
+    shortest = width if width < WIDE else 2 * width
+    lengths = {"shortest": F.lit(shortest), "longest": F.lit(2 * width)}
+    places = _places(_open_places(open_lines).withColumns(lengths))
+    phrases = _frequent_phrases(places, min_count)
+    return phrases, _occurrences(places, _maximal_or_open(phrases, min_count))
 
 
 def _doubled(runs: Column, width: int) -> Column:

@@ -126,6 +126,11 @@ def source_counts(texts: DataFrame, n: int, min_count: int) -> DataFrame:
     return lookup(counts, materialize(totals), ["ngram"], weight="n_sources").drop("n_sources")
 
 
+def opening_pair(run: Column | str) -> Column:
+    """The first two of some tokens that are joined by single spaces."""
+    return F.substring_index(run, " ", 2)
+
+
 def counts_up_to(texts: DataFrame, max_n: int, min_count: int) -> DataFrame:
     """``(n, ngram, freq, n_sources)`` for all lengths up to ``max_n``, from one scan."""
     counts = count_ngrams(occurrences_up_to(texts, max_n), "n", "source")
