@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.arrays import indexes, indexes_where, once
 from lexmill.functions.text import LINE_BREAK, TOKEN, ngram_at, split_lines, whitespace_tokens
+from lexmill.operators.corpus.gathering import gather
 from lexmill.operators.skew import lookup
 from lexmill.operators.validation import require_positive
 from lexmill.sources.scratch import materialize
@@ -88,22 +89,40 @@ def frequent(entries: DataFrame, min_count: int) -> DataFrame:
     return entries.where(F.col("freq") >= min_count)
 
 
+def _hashed(occurrences: DataFrame) -> DataFrame:
+    # Spark sorts for windows and to collect sets, which is faster if the key begins with a hash.
+    return occurrences.withColumn("_hash", F.xxhash64("ngram"))
+
+
+def _without_rare(gathered: DataFrame, min_count: int, *by: str) -> DataFrame:
+    """Drop the occurrences whose very hash is rare, which is cheaper than giving each an entry."""
+    if min_count <= 1:
+        return gathered
+    alike = F.count("*").over(Window.partitionBy("_hash", *by))
+    return frequent(gathered.withColumn("freq", alike), min_count).drop("freq")
+
+
 def index_entries(
     texts: DataFrame, n: int, min_count: int = 1, text: str = "text", source: str = "source"
 ) -> DataFrame:
     """``(ngram, freq, sources)`` for every n-gram that occurs at least ``min_count`` times.
 
-    It takes one shuffle, to which each task sends an n-gram and each of its sources only once. An
-    entry lists all its sources, so where those are too many for one row use ``source_counts``.
+    An occurrence is shuffled once, and very common n-grams are counted before they travel. An entry
+    lists all its sources, so where those are too many for one row use ``source_counts``.
     """
+    require_positive(n=n)
+
+    def entries_of(occurrences: DataFrame) -> DataFrame:
+        totals = F.count("*").alias("freq"), F.collect_set("source").alias("sources")
+        return occurrences.groupBy("_hash", "ngram").agg(*totals).drop("_hash")
+
     named = texts.select(F.col(source).alias("source"), F.col(text).alias("text"))
-    # Spark collects sets by sorting on the key, which is faster if the key begins with a hash.
-    entries = (
-        ngram_occurrences(named, n)
-        .groupBy(F.xxhash64("ngram").alias("_hash"), "ngram")
-        .agg(F.count("*").alias("freq"), F.collect_set("source").alias("sources"))
-        .drop("_hash")
+    gathered, crowded = gather(
+        named, F.octet_length("text"), lambda some: ngram_occurrences(some, n), F.xxhash64("ngram")
     )
+    entries = entries_of(_without_rare(_hashed(gathered), min_count))
+    if crowded is not None:
+        entries = entries.union(entries_of(_hashed(crowded)))
     return frequent(entries, min_count).withColumn("sources", F.sort_array("sources"))
 
 

@@ -271,7 +271,8 @@ def case_ngram_index(
     spark: SparkSession, data_dir: str, *, n: int = 5, min_count: int = 3
 ) -> DataFrame:
     """Stock legal wording: the n-gram index of the cases' sentences, with the ids that use each."""
-    entries = index_entries(clean_cases(spark, data_dir), n, min_count, "sentences", "id")
+    cases = materialize(clean_cases(spark, data_dir).select("id", "sentences"))
+    entries = index_entries(cases, n, min_count, "sentences", "id")
     return entries.withColumnRenamed("sources", "ids")
 
 

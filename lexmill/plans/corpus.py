@@ -17,7 +17,7 @@ from lexmill.operators.validation import require_positive
 from lexmill.sources.filesystem import literally, require_unused
 from lexmill.sources.scratch import materialize, output_or_scratch
 from lexmill.sources.sinks import write_lines, write_table
-from lexmill.sources.tables import InputFormat, read_input, read_table, spread, table_path
+from lexmill.sources.tables import InputFormat, read_input, read_table, table_path
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def ngram_index_from_table(
     output: str | None = None,
 ) -> DataFrame:
     """The n-gram index of any table of whole, multi-line texts, stored as a table."""
-    texts = spread(spark.read.parquet(literally(table_path(data_dir, table))))
+    texts = spark.read.parquet(literally(table_path(data_dir, table)))
     entries = ngrams.index_entries(texts, n, min_count, text, source)
     return write_table(entries, output_or_scratch(spark, output))
 
