@@ -151,6 +151,31 @@ def opening_pair(run: Column | str) -> Column:
 
 
 def counts_up_to(texts: DataFrame, max_n: int, min_count: int) -> DataFrame:
-    """``(n, ngram, freq, n_sources)`` for all lengths up to ``max_n``, from one scan."""
-    counts = count_ngrams(occurrences_up_to(texts, max_n), "n", "source")
-    return frequent(sum_over_sources(counts, "n"), min_count)
+    """``(n, ngram, freq, n_sources)`` for all lengths up to ``max_n``.
+
+    Each place sends only its longest n-gram, to the task of its first two tokens, and the shorter
+    ones are counted there as its beginnings (Berberich and Bedathur, 2013).
+    """
+    require_positive(max_n=max_n)
+
+    def runs_of(some: DataFrame) -> DataFrame:
+        run = ngram_at("tokens", F.col("start"), max_n)
+        return _starts(tokenize_lines(some), 2).select("source", run.alias("run"))
+
+    def beginnings_of(runs: DataFrame) -> DataFrame:
+        lengths = F.explode(F.sequence(F.lit(2), F.size(F.split("run", " "))))
+        each = runs.withColumn("pair", opening_pair("run")).withColumn("n", lengths)
+        return each.withColumn("ngram", F.expr("substring_index(run, ' ', n)"))
+
+    def totals_of(occurrences: DataFrame, *by: str) -> DataFrame:
+        return sum_over_sources(count_ngrams(occurrences, *by, "n", "source"), *by, "n").drop(*by)
+
+    texts = texts.select("source", "text")
+    totals = totals_of(occurrences_up_to(texts, 1))
+    if max_n > 1:
+        runs, crowded = gather(texts, F.octet_length("text"), runs_of, opening_pair("run"), max_n)
+        repeated = _without_rare(_hashed(beginnings_of(runs)), min_count, "pair")
+        totals = totals.union(totals_of(repeated, "pair"))
+        if crowded is not None:
+            totals = totals.union(totals_of(beginnings_of(crowded)))
+    return frequent(totals, min_count)
