@@ -14,9 +14,10 @@ from pyspark import cloudpickle
 # The steps travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CASES_AT_ONCE = 64
+TERMS_AT_ONCE = 16_384
 FEATURES_PER_BLOCK = 8192
 SHARE_TOLERANCE = 2e-3
+LEAST_CHANCE = 1e-30
 
 
 def _exp_digamma(values: np.ndarray) -> np.ndarray:
@@ -30,40 +31,68 @@ def expected_topics(counts: np.ndarray) -> np.ndarray:
     return (_exp_digamma(smoothed) / _exp_digamma(smoothed.sum(axis=0))).astype(np.float32)
 
 
-def _assign(weights: np.ndarray, counts: np.ndarray, sizes: np.ndarray, mixes: np.ndarray):
-    """Share out each term's count among the topics, by its case's present mix."""
-    joint = weights * np.repeat(_exp_digamma(mixes), sizes, axis=0) + 1e-30
-    return joint * (counts[:, None, None] / joint.sum(axis=-1, keepdims=True))
+def _scales(weights: np.ndarray, counts: np.ndarray, leanings: np.ndarray) -> np.ndarray:
+    """Each term's count, over the weight that all topics of its case's present mix give it."""
+    chances = (leanings[:, :, None] @ weights)[:, :, 0]
+    return counts[:, None] / (chances + leanings.shape[-1] * LEAST_CHANCE)
 
 
-def _mixes(weights: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The topic counts of cases that have ``sizes`` terms. Each drops out once it has settled."""
-    prior = 1 / weights.shape[-1]
-    mixes, moving = np.ones((len(sizes), *weights.shape[1:]), np.float32), np.arange(len(sizes))
+def _mixes(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The topic counts of cases, from ``weights`` by case, start, topic and term.
+
+    Each case drops out once it has settled.
+    """
+    prior = 1 / weights.shape[2]
+    mixes, moving = np.ones(weights.shape[:3], np.float32), np.arange(len(weights))
+    goes_on = np.ones(len(moving), bool)
     while len(moving):
-        assigned = _assign(weights, counts, sizes, mixes[moving])
-        better = prior + np.add.reduceat(assigned, np.cumsum(sizes) - sizes)
-        change = np.abs(better - mixes[moving]) / better.sum(axis=-1, keepdims=True)
-        mixes[moving], goes_on = better, change.max(axis=(1, 2)) > SHARE_TOLERANCE
-        terms = np.repeat(goes_on, sizes)
-        weights, counts = weights[terms], counts[terms]
-        moving, sizes = moving[goes_on], sizes[goes_on]
+        present = mixes[moving]
+        leanings = _exp_digamma(present)
+        scales = _scales(weights, counts, leanings)
+        better = prior + leanings * (weights @ scales[..., None])[..., 0]
+        better += LEAST_CHANCE * scales.sum(axis=-1, keepdims=True)
+        change = np.abs(better - present) / better.sum(axis=-1, keepdims=True)
+        mixes[moving[goes_on]] = better[goes_on]
+        goes_on &= change.max(axis=(1, 2)) > SHARE_TOLERANCE
+        # Copying the weights costs as much as a step, so settled cases are taken out in bulk.
+        if goes_on.mean() < 0.75:
+            weights, counts, moving = weights[goes_on], counts[goes_on], moving[goes_on]
+            goes_on = goes_on[goes_on]
     return mixes
 
 
+def _like_sized(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Groups of cases with about as many terms each, so that little padding makes them equal."""
+    sizes = batch["features"].value_lengths().to_numpy()
+    order, start = np.argsort(-sizes, kind="stable"), 0
+    while start < len(order):
+        end = start + max(1, TERMS_AT_ONCE // int(sizes[order[start]]))
+        yield batch.take(order[start:end])
+        start = end
+
+
 def _fitted(batches: Iterator[pa.RecordBatch], features: np.ndarray, topics: np.ndarray):
     """For a few cases at a time: their rows, terms, assigned counts, shares and log-likelihood."""
+    row_of = np.zeros(features[-1] + 1, np.int32)
+    row_of[features] = np.arange(len(features))
     for batch in batches:
-        for start in range(0, len(batch), CASES_AT_ONCE):
-            cases = batch.slice(start, CASES_AT_ONCE)
+        for cases in _like_sized(batch):
             sizes = cases["features"].value_lengths().to_numpy()
-            rows = np.searchsorted(features, cases["features"].flatten().to_numpy())
-            weights, counts = topics[rows], cases["counts"].flatten().to_numpy().astype(np.float32)
-            mixes = _mixes(weights, counts, sizes)
+            filled = np.arange(sizes.max()) < sizes[:, None]
+            rows, counts = np.zeros(filled.shape, np.int32), np.zeros(filled.shape, np.float32)
+            rows[filled] = row_of[cases["features"].flatten().to_numpy()]
+            counts[filled] = cases["counts"].flatten().to_numpy()
+            assigned = topics.take(rows, axis=0)
+            weights = assigned.transpose(0, 2, 3, 1).copy()
+            mixes = _mixes(weights, counts)
             shares = mixes / mixes.sum(axis=-1, keepdims=True, dtype=np.float64)
-            chances = (weights * np.repeat(shares, sizes, axis=0)).sum(axis=-1) + 1e-30
-            assigned = _assign(weights, counts, sizes, mixes)
-            yield cases, rows, assigned, shares, counts @ np.log(chances)
+            chances = (shares.astype(np.float32)[:, :, None] @ weights)[:, :, 0] + LEAST_CHANCE
+            likelihood = (counts[:, None] * np.log(chances)).sum(axis=(0, 2), dtype=np.float64)
+            leanings = _exp_digamma(mixes)
+            assigned *= leanings[:, None]
+            assigned += LEAST_CHANCE
+            assigned *= _scales(weights, counts, leanings).transpose(0, 2, 1)[..., None]
+            yield cases, rows[filled], assigned[filled], shares, likelihood
 
 
 def count_topics(
@@ -72,9 +101,8 @@ def count_topics(
     """A task's assigned counts in blocks of features, and as block -1 its log-likelihoods."""
     totals, likelihoods = np.zeros(topics.shape), np.zeros(topics.shape[1])
     for _, rows, assigned, _, likelihood in _fitted(batches, features, topics):
-        order = np.argsort(rows)
-        held, starts = np.unique(rows[order], return_index=True)
-        totals[held] += np.add.reduceat(assigned[order], starts)
+        cells = rows[:, None].astype(np.int64) * totals[0].size + np.arange(totals[0].size)
+        np.add.at(totals.reshape(-1), cells.ravel(), assigned.astype(np.float64).ravel())
         likelihoods += likelihood
     cuts = range(FEATURES_PER_BLOCK, len(totals), FEATURES_PER_BLOCK)
     for number, block in enumerate([likelihoods, *np.split(totals, cuts)], -1):
